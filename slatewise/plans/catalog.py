@@ -9,12 +9,16 @@ from slatewise.plans import (
     ads,
     baselines,
     candidates,
+    click_models,
     encodings,
     evaluation,
     items,
     logs,
+    ranker,
+    rating_models,
     ratings,
     sessions,
+    slot_models,
     splits,
     streams,
     training_tables,
@@ -29,8 +33,12 @@ AREAS = (
     splits,
     training_tables,
     baselines,
+    ranker,
+    click_models,
+    slot_models,
     evaluation,
     ratings,
+    rating_models,
     ads,
     streams,
 )

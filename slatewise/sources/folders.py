@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN = f"slatewise-{uuid.uuid4().hex}"
+# The name of the subfolder that intermediate tables go to; ``discard_scratch`` opens a new one for a while.
+_runs = [f"slatewise-{uuid.uuid4().hex}"]
 
 
 def child(folder: str, *names: str) -> str:
@@ -56,7 +59,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in this run's part of the cluster's shared folder."""
-    return child(_shared_folder(spark), _RUN, f"{label}-{uuid.uuid4().hex}")
+    return child(_shared_folder(spark), _runs[-1], f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def discard_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate tables of a block in a new folder of their own, and remove that folder afterwards.
+
+    Results read those tables lazily, so they have to be used up or saved inside the block.
+    """
+    run = f"slatewise-{uuid.uuid4().hex}"
+    file_system, own_folder = _locate(spark, child(_shared_folder(spark), run))
+    file_system.mkdirs(own_folder)
+    _runs.append(run)
+    try:
+        yield
+    finally:
+        _runs.remove(run)
+        file_system.delete(own_folder, True)
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:
@@ -64,7 +84,7 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else scratch_path(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write the rows to the shared folder and go on from there.
 
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the table can be read
@@ -72,5 +92,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
