@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -63,7 +62,9 @@ def sigmoid(margin: Column) -> Column:
 
 
 def _rational(coefficients: Sequence[Sequence[float]], x: Column) -> Column:
-    numerator, denominator = (reduce(lambda value, term: value * x + term, terms) for terms in coefficients)
+    numerator, denominator = (
+        F.aggregate(F.lit(list(terms)), F.lit(0.0), lambda value, term: value * x + term) for terms in coefficients
+    )
     return numerator / denominator
 
 

@@ -54,6 +54,6 @@ def wide_and_factor_model(
         regressor = LinearRegression(regParam=2 / n_rows, standardization=False, solver="l-bfgs", maxIter=steps, **columns)
     else:
         regressor = FMRegressor(
-            factorSize=EMBEDDING_SIZE, fitLinear=mode == "combined", stepSize=0.01, maxIter=steps, seed=seed, **columns
+            factorSize=EMBEDDING_SIZE, fitLinear=mode == "combined", stepSize=0.01, initStd=0.0001, maxIter=5, seed=seed, **columns
         )
     return regressor.fit(train).transform

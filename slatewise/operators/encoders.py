@@ -122,16 +122,22 @@ def hash_buckets(rows: DataFrame, columns: Sequence[str], n: int = HASH_BUCKETS)
     return rows.withColumns({f"{column}_bucket": hash_bucket(F.lit(column), column, n) for column in columns})
 
 
-def mean_encode(train: DataFrame, rows: DataFrame, means: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """For each ``name: (key, value)`` add the mean value of the training rows with the same key, or null.
-
-    All means come from one pass over ``train``.
-    """
+def fit_means(train: DataFrame, means: Mapping[str, tuple[str, str]]) -> dict[str, DataFrame]:
+    """For each ``name: (key, value)`` the mean value per key, as one stored table per key. Takes one pass."""
     keys = list(dict.fromkeys(key for key, _ in means.values()))
     values = dict.fromkeys(value for _, value in means.values())
     grouped = train.groupingSets([[key] for key in keys], *keys)
     fitted = materialize(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
-    for key in keys:
-        wanted = [F.col(f"_mean_{value}").alias(name) for name, (by, value) in means.items() if by == key]
-        rows = rows.join(fitted.where(F.col(key).isNotNull()).select(key, *wanted), key, "left")
+    return {
+        key: fitted.where(F.col(key).isNotNull()).select(
+            key, *[F.col(f"_mean_{value}").alias(name) for name, (by, value) in means.items() if by == key]
+        )
+        for key in keys
+    }
+
+
+def mean_encode(rows: DataFrame, fitted: Mapping[str, DataFrame]) -> DataFrame:
+    """Add the training means from ``fit_means``; they are null for a null or unseen key."""
+    for key, table in fitted.items():
+        rows = rows.join(table, key, "left")
     return rows

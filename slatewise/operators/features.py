@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.functions.numeric import flag, or_zero
 from slatewise.operators import candidates, history, items, logs, properties, sessions
 from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity, item_cooccurrence
-from slatewise.operators.encoders import dictionary_encode, first_seen_dictionary, mean_encode
+from slatewise.operators.encoders import dictionary_encode, first_seen_dictionary, fit_means, mean_encode
 from slatewise.operators.profiles import offers
 from slatewise.operators.scaling import gauss_rank, quantile_bins
 from slatewise.operators.sessions import Sessions
@@ -95,32 +94,21 @@ def _described_lists(log_sessions: Sessions) -> DataFrame:
     return lists.drop("item_id", "action", "action_type", "impressions", "prices")
 
 
-def _item_histories(log_sessions: Sessions) -> DataFrame:
-    """Per list, its ``LOCAL_MEANS`` and a map ``history`` over only those positions that the session had touched."""
-    cands = history.session_item_history(log_sessions)
-    cands = history.item_recency(history.item_dwell(history.session_item_counts(cands)))
-    own = [name for name in _ITEM_HISTORY if name not in history.LOCAL_MEANS]
-    return _by_position(cands.where(F.col("is_interacted") == 1), F.struct(*own), "history", *history.LOCAL_MEANS)
+def _labelled(lists: DataFrame) -> DataFrame:
+    return candidates.price_rank(candidates.label_candidates(candidates.candidates(lists)))
 
 
-def _user_histories(log: DataFrame) -> DataFrame:
-    """Per list, ``avg_is_clicked`` and a map ``click_diffs`` over only those positions that the user had clicked."""
-    clicked = history.user_click_history(log).where(F.col("is_clicked") == 1)
-    return _by_position(clicked, F.col("click_diff"), "click_diffs", "avg_is_clicked")
-
-
-def _by_position(cands: DataFrame, value, name: str, *list_columns: str) -> DataFrame:
-    """Fold the few candidates that have a history into their list, so that joins move lists and not candidates."""
-    entries = F.map_from_entries(F.collect_list(F.struct("impression_index", value)))
-    return cands.groupBy(*event_key(cands), *list_columns).agg(entries.alias(name))
-
-
-def _point_in_time_candidates(lists: DataFrame) -> DataFrame:
-    """Expand described lists that carry their item histories into labelled candidates."""
-    cands = candidates.price_rank(candidates.label_candidates(candidates.candidates(lists)))
-    cands = history.price_against_last_click(history.position_trajectory(cands))
-    unfolded = cands.withColumn("history", F.try_element_at("history", "impression_index")).select("*", "history.*")
-    return unfolded.fillna(0, [name for name in _ITEM_HISTORY if name not in history.DWELL_AND_RECENCY])
+def _with_session_inputs(cands: DataFrame) -> DataFrame:
+    """The inputs of candidates whose list is described and carries its ``session_item_history``."""
+    for step in (
+        history.session_item_counts,
+        history.item_dwell,
+        history.item_recency,
+        history.position_trajectory,
+        history.price_against_last_click,
+    ):
+        cands = step(cands)
+    return cands
 
 
 def _item_inputs(metadata: DataFrame) -> DataFrame:
@@ -134,19 +122,18 @@ def point_in_time_features(log: DataFrame, metadata: DataFrame, *carry: str) ->
     same as if that part had been used alone. ``carry`` names further log columns to keep.
     """
     log_sessions = Sessions.of(log, "impressions", "prices", *carry)
-    lists = candidates.attach_event_features(_described_lists(log_sessions), _item_histories(log_sessions))
-    cands = _point_in_time_candidates(lists.where(F.col("target_index").isNotNull()))
+    lists = candidates.attach_event_features(_described_lists(log_sessions), history.session_item_history(log_sessions))
+    cands = _with_session_inputs(_labelled(lists.where(F.col("target_index").isNotNull())))
     described = candidates.attach_item_features(cands, _item_inputs(metadata))
     return described.select(*event_key(log), *carry, "clicked_item", "label", *POINT_IN_TIME_INPUTS)
 
 
-def _sides(log: DataFrame, validation_lists: int) -> DataFrame:
-    """The ``side`` of each list that is of use. Training lists without a click in their list have none."""
-    labelled = candidates.clicked_position(candidates.priced_lists(log)).select(*event_key(log))
-    split = validation_split(labelled.where(~F.col(IS_TEST)), validation_lists).drop("is_last")
-    masked = candidates.priced_lists(logs.prediction_targets(log.where(IS_TEST))).select(*event_key(log))
-    test_sides = labelled.where(IS_TEST).withColumn("side", F.lit("labelled_test"))
-    return split.unionByName(test_sides).unionByName(masked.withColumn("side", F.lit("test")))
+def _with_sides(lists: DataFrame, validation_lists: int) -> DataFrame:
+    """The lists that show their click or are masked in the test log, each with its ``side``."""
+    shows_click, is_test = F.col("target_index").isNotNull(), F.col(IS_TEST)
+    train = validation_split(lists.where(~is_test & shows_click), validation_lists).drop("is_last")
+    test = lists.where(is_test & (shows_click | F.col("reference").isNull()))
+    return train.unionByName(test.withColumn("side", F.when(shows_click, "labelled_test").otherwise("test")))
 
 
 def _price_scales(log: DataFrame) -> DataFrame:
@@ -170,41 +157,40 @@ def candidate_features(
     cost grows with the square of a session's length.
     """
     log = logs.valid_clickouts(logs.stack_logs(train, test), as_text=False)
+    key = event_key(log)
     log_sessions = Sessions.of(log, "impressions", "prices", "city", "platform", "device")
-    parts = {
-        "lists": lambda: logs.cross_categories(logs.split_location(_described_lists(log_sessions))),
-        "item_histories": lambda: _item_histories(log_sessions),
-        "user_histories": lambda: _user_histories(log),
-        "gaps": lambda: ranked_time_gaps(sessions.time_gaps(log_sessions)).select(*event_key(log), "rg_time_diff"),
+    builders = {
         "prices": lambda: _price_scales(log),
-        "sides": lambda: _sides(log, validation_lists),
+        "gaps": lambda: ranked_time_gaps(sessions.time_gaps(log_sessions)).select(*key, "rg_time_diff"),
         "dictionary": lambda: category_dictionary(logs.with_categories(log)),
         "items": lambda: items.item_engagement(log).join(_item_inputs(metadata), "item_id", "left"),
+        "lists": lambda: logs.cross_categories(logs.split_location(_described_lists(log_sessions))),
+        "session_history": lambda: history.session_item_history(log_sessions),
+        "user_history": lambda: history.user_item_history(log),
     }
-    stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in parts.values()])
-    part = dict(zip(parts, stored))
-
-    lists = part["lists"].join(part["sides"], event_key(log))
-    for name in ("item_histories", "user_histories", "gaps"):
-        lists = candidates.attach_event_features(lists, part[name])
-    fields = {name: name for name in CONTEXT_CATEGORIES} | {"last_action": "action"}
-    lists = materialize(dictionary_encode(lists, part["dictionary"], fields))
-    prices = dictionary_encode(part["prices"], part["dictionary"], ["city"])
-
-    shown = candidates.candidates(lists).join(part["items"], "item_id")
-    statistics = [statistic.alias(name) for name, statistic in items.engagement_statistics().items()]
-    lists = candidates.attach_event_features(lists, shown.groupBy(*event_key(log)).agg(*statistics))
-    cands = _point_in_time_candidates(lists).join(part["items"], "item_id").join(prices, ["city", "price"])
-    click_diff = F.try_element_at("click_diffs", "impression_index")
-    cands = cands.withColumns(
-        {"is_clicked": flag(click_diff.isNotNull()), "click_diff": click_diff, "avg_is_clicked": or_zero("avg_is_clicked")}
-    )
+    stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in builders.values()])
+    part = dict(zip(builders, stored))
+    lists = candidates.attach_event_features(_with_sides(part["lists"], validation_lists), part["gaps"])
+
+    # What is looked up by item or price joins narrow candidates; what belongs to a whole list joins lists.
+    # The two meet last, so the wide rows are never shuffled.
+    context = ("side", "city", "platform", "device", "country", "rg_time_diff")
+    narrow = _labelled(lists).select(*key, *context, "impression_index", "item_id", "price", "price_rank", "label")
+    shown = materialize(narrow.join(part["items"], "item_id").join(part["prices"], ["city", "price"]))
+    means = fit_means(shown.where(F.col("side") == "train"), TRAINING_MEANS)
+    cands = mean_encode(shown.drop(*context), {by: table for by, table in means.items() if by not in context})
     if with_affinity:
         affinity = cooccurrence_affinity(log_sessions, item_cooccurrence(log))
-        cands = cands.join(affinity.drop("item_id"), [*event_key(log), "impression_index"])
+        cands = cands.join(affinity.drop("item_id"), [*key, "impression_index"])
     else:
         cands = cands.withColumns({name: F.lit(0.0) for name in AFFINITY})
 
-    fitting = candidates.price_rank(candidates.label_candidates(shown.where(F.col("side") == "train")))
-    labels = ("clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT)
-    return mean_encode(fitting, cands, TRAINING_MEANS).select("side", *KEY, *labels, *RANKER_INPUTS)
+    statistics = shown.groupBy(*key).agg(*[value.alias(name) for name, value in items.engagement_statistics().items()])
+    fields = {name: name for name in CONTEXT_CATEGORIES} | {"last_action": "action"}
+    lists = mean_encode(lists, {by: table for by, table in means.items() if by in context})
+    lists = dictionary_encode(lists, part["dictionary"], fields).withColumn("number_of_impressions", F.col("list_len"))
+    for per_list in (part["session_history"], part["user_history"], statistics):
+        lists = candidates.attach_event_features(lists, per_list)
+
+    table = history.user_click_history(_with_session_inputs(cands.join(materialize(lists), key)))
+    return table.select("side", *KEY, "clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT, *RANKER_INPUTS)

@@ -85,7 +85,7 @@ def pivot_attributes(rows: DataFrame, key: str, attribute: str, value: str | Non
     if levels is None:
         raise ValueError(f"{attribute} has more than {MAX_LEVELS} values; keep it long, as sparse_features does")
     return rows.groupBy(key).agg(
-        F.count(attribute).alias("n_attributes"),
+        F.count(attribute).alias(f"n_{attribute}_rows"),
         *[
             F.coalesce(F.avg(F.when(F.col(attribute) == level, F.col(value) if value else 1)), F.lit(0.0)).alias(
                 column_name(attribute, place, level)

@@ -39,6 +39,10 @@ class Running:
     def min(cls, value: Column | str) -> "Running":
         return cls(value, F.min, F.least)
 
+    @classmethod
+    def bit_or(cls, value: Column | str) -> "Running":
+        return cls(value, F.bit_or, lambda left, right: F.coalesce(left.bitwiseOR(right), left, right))
+
 
 def _slices_if_skewed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
     spark = rows.sparkSession

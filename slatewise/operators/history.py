@@ -3,6 +3,9 @@
 Joining candidates to earlier events would pair every clickout of a session with every event before it.
 Instead each event leaves *records* on the timeline of its item, each shown item takes a place on the same
 timeline, and one running aggregate answers all of them. The work is linear in the size of the log.
+
+Few candidates have any history, so the answers are kept per list, as a map from position to answer. They are
+joined to lists, and only then are the lists expanded into candidates.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions import events
-from slatewise.functions.lists import as_ids, first_index, parse_id
+from slatewise.functions.lists import first_index, parse_id
 from slatewise.functions.numeric import flag, or_zero
-from slatewise.operators.candidates import clicked_item_context, list_statistics, with_list_arrays
+from slatewise.operators.candidates import clicked_item_context, with_list_arrays
 from slatewise.operators.groups import OrderedGroups, Running
 from slatewise.operators.logs import clickouts
 from slatewise.operators.sessions import PREVIOUS_ITEMS, Sessions
@@ -55,70 +58,95 @@ def _is_record(number: int) -> Column:
     return F.col("_entry") == number
 
 
+def _item_bit(item: str) -> Column:
+    """One of 64 bits, chosen by the item; null for no item."""
+    return F.when(F.col(item) != NO_ITEM, F.expr(f"shiftleft(1L, pmod(hash({item}), 64))"))
+
+
 def _as_of(
     groups: OrderedGroups, rows: DataFrame, records: Sequence[str], aggregates: Mapping[str, Running]
 ) -> DataFrame:
-    """The candidates of the well-formed clickouts among ``rows``, with aggregates over earlier records of their item.
+    """The shown items of ``rows`` that may have earlier records, with aggregates over those records.
 
     ``records`` names the item columns that each row leaves a record for; ``_is_record`` tells them apart.
+    ``_seen`` holds the bits of all items recorded before. A shown item whose bit is not among them certainly
+    has no record, so it need not be sorted at all.
     """
-    shown = F.when(events.is_well_formed(), as_ids("impressions")).otherwise(F.array())
+    shown = F.coalesce(F.when(F.col("_seen").isNotNull(), events.shown_items()), F.array())
     entries = (
         rows.select("*", F.posexplode(F.concat(F.array(*records), shown)).alias("_entry", "_item"))
-        .where(F.col("_item") != NO_ITEM)
         .withColumn("_is_record", F.col("_entry") < len(records))
+        .where(_item_bit("_item").bitwiseAND(F.when(F.col("_is_record"), -1).otherwise(F.col("_seen"))) != 0)
     )
-    # Candidates sort before the records of their own clickout, which keeps its click out of its features.
+    # Shown items sort before the records of their own clickout, which keeps its click out of its features.
     answered = groups.before(entries, aggregates, within=["_item"], tie_break=["_is_record"])
-    return (
-        answered.where(~F.col("_is_record"))
-        .withColumns({"impression_index": F.col("_entry") - len(records), "item_id": F.col("_item")})
-        .drop("_entry", "_item", "_is_record")
-    )
+    return answered.where(~F.col("_is_record")).withColumn("impression_index", F.col("_entry") - len(records))
+
+
+def _by_position(answer: Column) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct("impression_index", answer)))
 
 
 def session_item_history(sessions: Sessions) -> DataFrame:
-    """One row per candidate with the session's earlier actions on its item, and the times that they took.
+    """Per clickout that shows items which its session had acted on: those actions and the time that they took.
 
-    ``sessions`` must carry ``impressions`` and ``prices``. ``session_item_counts``, ``item_dwell`` and
-    ``item_recency`` turn the result into features.
+    ``sessions`` must carry ``impressions``. Attach the result to lists with ``attach_event_features``; then
+    ``session_item_counts``, ``item_dwell`` and ``item_recency`` apply to their candidates.
     """
     groups = sessions.groups
     lagged = groups.pin(groups.lag(sessions.events, {"_left_item": ("item_id", 1), "_left_at": ("timestamp", 1)}))
+    marked = groups.pin(groups.before(lagged, {"_seen": Running.bit_or(_item_bit("item_id"))}))
     # An event ends the visit to the item before it. The clickout's own such record is not yet visible to it.
     touch, dwell = _is_record(0), F.when(_is_record(1), F.col("timestamp") - F.col("_left_at"))
     aggregates = {
         **{name: Running.sum(flag(touch & events.is_action(*kinds))) for name, kinds in LOCAL_COUNTS.items()},
+        "is_interacted": Running.max(flag(touch)),
         "last_touched": Running.max(F.when(touch, F.col("timestamp"))),
-        "max_time_elapse": Running.max(dwell),
-        "sum_time_elapse": Running.sum(dwell),
+        "longest_dwell": Running.max(dwell),
+        "total_dwell": Running.sum(dwell),
         "n_dwells": Running.sum(flag(_is_record(1))),
     }
-    return _as_of(groups, lagged, ["item_id", "_left_item"], aggregates).drop("_left_item", "_left_at")
+    touched = _as_of(groups, marked, ["item_id", "_left_item"], aggregates).where(F.col("is_interacted") == 1)
+    return touched.groupBy(*event_key(touched)).agg(
+        _by_position(F.struct(*aggregates)).alias("item_history"),
+        F.struct(*[F.sum(column).alias(column) for column in LOCAL_MEANS.values()]).alias("list_totals"),
+        F.max("local_interaction_image_count").alias("most_images"),
+    )
 
 
-def session_item_counts(history: DataFrame) -> DataFrame:
-    """Counts of earlier actions on the item, their means over the list, and a flag for the most viewed pictures."""
-    images = F.col("local_interaction_image_count")
-    counted = history.withColumns(
-        {**{name: or_zero(name) for name in LOCAL_COUNTS}, "is_interacted": flag(F.col("last_touched").isNotNull())}
-    )
-    statistics = {name: F.avg(column) for name, column in LOCAL_MEANS.items()}
-    return (
-        list_statistics(counted, {**statistics, "_most_images": F.max(images)})
-        .withColumn("equal_max_liic", flag((images > 0) & (images == F.col("_most_images"))))
-        .drop("_most_images")
+def _own_history() -> Column:
+    return F.try_element_at("item_history", "impression_index")
+
+
+def session_item_counts(cands: DataFrame) -> DataFrame:
+    """Add counts of earlier actions on the item, their means over the list, and a flag for the most seen pictures."""
+    own = _own_history()
+    images = own["local_interaction_image_count"]
+    means = {name: or_zero(f"list_totals.{column}") / F.col("number_of_impressions") for name, column in LOCAL_MEANS.items()}
+    return cands.withColumns(
+        {
+            **{name: or_zero(own[name]) for name in (*LOCAL_COUNTS, "is_interacted")},
+            "equal_max_liic": flag((images > 0) & (images == F.col("most_images"))),
+            **means,
+        }
     )
 
 
-def item_dwell(history: DataFrame) -> DataFrame:
-    """Add the mean to the greatest and total seconds that passed between an event on the item and the next event."""
-    return history.withColumn("avg_time_elapse", F.try_divide("sum_time_elapse", "n_dwells"))
+def item_dwell(cands: DataFrame) -> DataFrame:
+    """Add the greatest, total and mean seconds between an earlier event on the item and the event after it."""
+    own = _own_history()
+    return cands.withColumns(
+        {
+            "max_time_elapse": own["longest_dwell"],
+            "sum_time_elapse": own["total_dwell"],
+            "avg_time_elapse": F.try_divide(own["total_dwell"], own["n_dwells"]),
+        }
+    )
 
 
-def item_recency(history: DataFrame) -> DataFrame:
+def item_recency(cands: DataFrame) -> DataFrame:
     """Add ``item_time_diff``, the seconds since the session's latest event on the item."""
-    return history.withColumn("item_time_diff", F.col("timestamp") - F.col("last_touched"))
+    return cands.withColumn("item_time_diff", F.col("timestamp") - _own_history()["last_touched"])
 
 
 def session_lists(sessions: Sessions) -> DataFrame:
@@ -170,18 +198,24 @@ def price_against_last_click(cands: DataFrame) -> DataFrame:
     return cands.withColumns({"price_diff": price - last, "price_ratio": price / last})
 
 
-def user_click_history(log: DataFrame) -> DataFrame:
-    """One row per candidate: whether its user had clicked the item in any session, and how many clickouts ago."""
-    rows = clickouts(log, [*event_key(log), "action_type", "reference", "impressions", "prices"])
+def user_item_history(log: DataFrame) -> DataFrame:
+    """Per clickout that shows items which its user had clicked in any session: how many clickouts ago that was.
+
+    Attach the result to lists with ``attach_event_features``; then ``user_click_history`` applies to their candidates.
+    """
+    rows = clickouts(log, [*event_key(log), "action_type", "reference", "impressions"])
     users = OrderedGroups(rows, ["user_id"], [*USER_ORDER, *log_key(log)])
-    numbered = users.pin(users.index(users.distinct(rows), "_number"))
-    clicked = numbered.withColumn("clicked_item", parse_id(F.col("reference")))
-    latest = Running.max(F.when(_is_record(0), F.col("_number")))
-    cands = _as_of(users, clicked, ["clicked_item"], {"_clicked_at": latest}).select(
-        *event_key(log),
-        "impression_index",
-        "item_id",
-        flag(F.col("_clicked_at").isNotNull()).alias("is_clicked"),
-        (F.col("_number") - F.col("_clicked_at") - 1).alias("click_diff"),
-    )
-    return list_statistics(cands, {"avg_is_clicked": F.avg("is_clicked")})
+    clicked = users.distinct(rows).withColumn("clicked_item", parse_id(F.col("reference")))
+    so_far = {"_number": Running.sum(F.lit(1)), "_seen": Running.bit_or(_item_bit("clicked_item"))}
+    numbered = users.pin(users.before(clicked, so_far))
+    latest = {"_clicked_at": Running.max(F.when(_is_record(0), or_zero("_number")))}
+    repeats = _as_of(users, numbered, ["clicked_item"], latest).where(F.col("_clicked_at").isNotNull())
+    click_diffs = _by_position(F.col("_number") - F.col("_clicked_at") - 1)
+    return repeats.groupBy(*event_key(log)).agg(click_diffs.alias("click_diffs"))
+
+
+def user_click_history(cands: DataFrame) -> DataFrame:
+    """Add whether the user had clicked the item before, the clickouts since, and the list's share of such items."""
+    click_diff = F.try_element_at("click_diffs", "impression_index")
+    share = or_zero(F.array_size(F.map_keys("click_diffs"))) / F.col("number_of_impressions")
+    return cands.withColumns(dict(zip(USER_HISTORY, (flag(click_diff.isNotNull()), click_diff, share))))

@@ -96,7 +96,7 @@ def target_mean_encoding(spark: SparkSession, data: str) -> DataFrame:
     fitting = training_candidates(split_location(train)).join(stars, "item_id", "left")
     targets = price_rank(candidates(priced_lists(split_location(prediction_targets(test)))))
     means = features.LABEL_MEANS | features.PRICE_MEANS
-    encoded = encoders.mean_encode(fitting, targets.join(stars, "item_id", "left"), means)
+    encoded = encoders.mean_encode(targets.join(stars, "item_id", "left"), encoders.fit_means(fitting, means))
     return encoded.select(*CANDIDATE_KEY, "item_id", *means)
 
 

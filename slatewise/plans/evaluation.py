@@ -97,6 +97,11 @@ def classification_report(spark: SparkSession, data: str) -> DataFrame:
     return metrics.classification_report(_confusion(_examples(spark, data)))
 
 
+def threshold_metrics(spark: SparkSession, data: str) -> DataFrame:
+    """Accuracy, precision, recall and F1 of the saved scores when rounded, as watched while a network trains."""
+    return _examples(spark, data).agg(*metrics.threshold_metrics())
+
+
 def score_quality_summary(spark: SparkSession, data: str) -> DataFrame:
     """Accuracy, balanced accuracy, log loss and exact area under the ROC curve of the saved scores."""
     examples = materialize(_examples(spark, data))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from slatewise.operators import ratings
 from slatewise.operators.encoders import HASH_BUCKETS, hash_bucket
 from slatewise.operators.flags import Levels
-from slatewise.operators.frames import stack, value_distribution
+from slatewise.operators.frames import pivot_attributes, stack, value_distribution
 from slatewise.sources.delimited import read_delimited
 from slatewise.sources.folders import child, output_folder
 from slatewise.sources.sinks import write_table
@@ -28,6 +28,11 @@ def load_movie_files(spark: SparkSession, data: str, output: str | None = None)
     return rows.select("source", "movie_id", "user_id", "rating", "name", "ranking")
 
 
+def movie_genre_pivot(spark: SparkSession, data: str) -> DataFrame:
+    """The genre table laid out wide: one row per movie and one 0/1 column per genre."""
+    return pivot_attributes(read_table(spark, data, "movie_genres"), "movie_id", "genre")
+
+
 def rating_genre_matrix(spark: SparkSession, data: str, as_columns: bool = False) -> DataFrame:
     """Each rating as like or dislike, with its movie's genre flags; ``as_columns`` adds a 0/1 column per genre."""
     rated, genres = read_tables(spark, data, "movie_ratings", "movie_genres")

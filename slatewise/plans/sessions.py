@@ -17,6 +17,11 @@ def session_sequences(spark: SparkSession, data: str, pad: int = 0) -> DataFrame
     return sessions.session_sequences(_sessions(spark, data), pad)
 
 
+def session_sequence_parts(spark: SparkSession, data: str) -> DataFrame:
+    """The same sequences in rows of bounded size, for logs in which a session is too long for one row."""
+    return sessions.session_sequence_parts(_sessions(spark, data))
+
+
 def session_ranks(spark: SparkSession, data: str) -> DataFrame:
     """Each event's rank in its session by step and by time, and each clickout's rank from the session's end."""
     return sessions.session_ranks(_sessions(spark, data)).select(*KEY, "step_rank", "sess_step", "clickout_rank")

@@ -18,6 +18,11 @@ def defined_jobs() -> list[str]:
     return sorted(names - {_SHARED})
 
 
+def with_shared_terms(query: str) -> str:
+    """One complete statement from a query that uses the shared terms."""
+    return f"{_text(_SHARED)}SELECT * FROM (\n{query}\n)"
+
+
 def sql_definition(job: str) -> str:
     """One complete statement that gives the job's result."""
-    return f"{_text(_SHARED)}SELECT * FROM (\n{_text(job)})"
+    return with_shared_terms(_text(job))

@@ -1,7 +1,8 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,7 +10,16 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+WIDE_ROWS = {
+    # The JVM never compiles a method of over 8,000 bytes, and code generated for dozens of columns is that long.
+    # With this limit Spark splits such code into small methods, which run several times faster.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A task that writes a few partitions keeps a file open for each instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
+}
+
 SETTINGS = {
+    **WIDE_ROWS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -27,8 +37,21 @@ def start_session(name: str = "slatewise", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the work that a block starts, fill in the settings that the session leaves open."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that the small stages of one leave no executor idle."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with default_settings(spark, WIDE_ROWS), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

@@ -8,6 +8,8 @@ from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slatewise.session import WIDE_ROWS, default_settings
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The name of the subfolder that intermediate tables go to; ``discard_scratch`` opens a new one for a while.
@@ -92,5 +94,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    with default_settings(spark, WIDE_ROWS):
+        rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from slatewise.session import default_settings
+
+# State grows with the log, so it lives on disk, and only its changes go to the checkpoint after each batch.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def run_stream(
     stream: DataFrame,
@@ -19,7 +30,8 @@ def run_stream(
     """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    query = writer.foreachBatch(store_batch).start()
+    with default_settings(stream.sparkSession, LARGE_STATE):
+        query = writer.foreachBatch(store_batch).start()
     try:
         query.awaitTermination()
     finally:

@@ -33,6 +33,11 @@ def sample_data() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def small(sample_data) -> str:
+    return str(sample_data / "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def medium(sample_data) -> str:
     return str(sample_data / "sf0.01")
@@ -43,6 +48,14 @@ def awkward(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())
 
 
+@pytest.fixture(scope="session")
+def reshuffled(tmp_path_factory) -> str:
+    """The awkward tables with both logs reversed and every log row repeated."""
+    tables = awkward_tables()
+    doubled = {name: tables[name][::-1] * 2 for name in ("train_log", "test_log")}
+    return write_tables(tmp_path_factory.mktemp("reshuffled"), **tables | doubled)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

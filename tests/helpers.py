@@ -1,5 +1,6 @@
 """Building small tables and comparing results."""
 
+import csv
 import math
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from slatewise.plans.sql import with_shared_terms
 from slatewise.schemas import SESSION_LOG
 from slatewise.sources.tables import TABLES
 
@@ -54,6 +56,24 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         return connection.sql(statement).to_arrow_table()
 
 
+def with_terms(folder: str, query: str):
+    """The result of a query over the shared SQL terms, as a pandas table."""
+    return run_sql(folder, with_shared_terms(query)).to_pandas()
+
+
+def table_rows(folder: str, name: str) -> list[dict]:
+    return pq.read_table(Path(folder) / f"{name}.parquet").to_pylist()
+
+
+def csv_rows(path: Path) -> list[dict]:
+    """The rows of all part files of a CSV output, read without Spark."""
+    rows = []
+    for part in sorted(path.glob("part-*")):
+        with part.open(newline="", encoding="utf-8") as text:
+            rows += csv.DictReader(text)
+    return rows
+
+
 def column(rows, name: str, order=None) -> list:
     """A column's values, in the order of other columns or else in their own."""
     return [row[name] for row in rows.orderBy(order or name).collect()]

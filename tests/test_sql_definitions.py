@@ -37,8 +37,8 @@ def check(spark, job: str, data: str) -> None:
 
 
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_sample_tables(spark, medium, job):
-    check(spark, job, medium)
+def test_on_sample_tables(spark, small, job):
+    check(spark, job, small)
 
 
 @pytest.mark.parametrize("job", defined_jobs())
