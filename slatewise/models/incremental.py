@@ -76,7 +76,8 @@ def incremental_logistic(batches: Sequence[DataFrame], inputs: Sequence[str], pa
     model, done = IncrementalLogistic.untrained(inputs), max(states.numbers(), default=-1)
     if done >= 0:
         state = states.read_batches([done]).first()
-        model = IncrementalLogistic(model.inputs, np.reshape(state.curvature, model.curvature.shape), np.array(state.pull))
+        curvature = np.reshape(state.curvature, model.curvature.shape)
+        model = IncrementalLogistic(model.inputs, curvature, np.array(state.pull))
     for number in range(done + 1, len(batches)):
         model = model.update(batches[number])
         state = {"curvature": model.curvature.ravel().tolist(), "pull": model.pull.tolist()}

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.ml.feature import CountVectorizer, HashingTF
 from pyspark.ml.regression import FMRegressor, LinearRegression
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,23 +38,33 @@ def rating_logistic(train: DataFrame, indicators: str) -> BinaryModel:
 
 
 def wide_and_factor_model(
-    train: DataFrame, indicators: str, mode: str, steps: int = 20, seed: int = 0
+    train: DataFrame, indicators: str, mode: str, steps: int = 10, seed: int = 0
 ) -> Callable[[DataFrame], DataFrame]:
-    """Fit a regressor of ``label`` and return a function that adds its ``<mode>_score``.
+    """Fit a regressor of a 0/1 ``label`` and return a function that adds its ``<mode>_score``.
 
     ``wide`` is linear in the indicators. ``deep`` learns a vector for each and scores by their products, as a
-    factorisation machine does. ``combined`` has both parts.
+    factorisation machine does. ``combined`` has both parts. All learn the label's distance from its mean, so an
+    id that was never fitted scores about the mean.
     """
     if mode not in ("wide", "deep", "combined"):
         raise ValueError(f"Unknown mode {mode!r}; use 'wide', 'deep' or 'combined'")
-    columns = {"featuresCol": indicators, "predictionCol": f"{mode}_score"}
-    n_rows, least, greatest = train.agg(F.count("*"), F.min("label"), F.max("label")).first()
-    if least == greatest:
-        return lambda rows: rows.withColumn(f"{mode}_score", F.lit(float(least or 0)))
+    score = f"{mode}_score"
+    n_rows, mean = train.agg(F.count("*"), F.avg("label")).first()
+    if mean in (None, 0, 1):
+        return lambda rows: rows.withColumn(score, F.lit(mean or 0.0))
+
+    shared = {"featuresCol": indicators, "predictionCol": score, "fitIntercept": False, "maxIter": steps}
     if mode == "wide":
-        regressor = LinearRegression(regParam=2 / n_rows, standardization=False, solver="l-bfgs", maxIter=steps, **columns)
+        regressor = LinearRegression(regParam=2 / n_rows, standardization=False, solver="l-bfgs", **shared)
+    elif mode == "deep":
+        regressor = FMRegressor(factorSize=EMBEDDING_SIZE, fitLinear=False, stepSize=0.01, seed=seed, **shared)
     else:
+        # Plain gradient steps move an id in proportion to its rows, which keeps rare ids from being overfitted.
+        # The commonest id sets the longest step that is stable.
+        commonest = train.agg(Summarizer.sum(F.col(indicators))).first()[0].toArray().max()
+        step = n_rows / (2 * float(commonest))
         regressor = FMRegressor(
-            factorSize=EMBEDDING_SIZE, fitLinear=mode == "combined", stepSize=0.01, initStd=0.0001, maxIter=5, seed=seed, **columns
+            factorSize=EMBEDDING_SIZE, solver="gd", stepSize=step, initStd=0.05, seed=seed, **shared
         )
-    return regressor.fit(train).transform
+    model = regressor.fit(train.withColumn("label", F.col("label") - mean))
+    return lambda rows: model.transform(rows).withColumn(score, F.col(score) + mean)

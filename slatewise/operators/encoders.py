@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions import events
 from slatewise.operators.frames import constant_rows, lookup, stack
-from slatewise.operators.groups import OrderedGroups
+from slatewise.operators.groups import index_within
 from slatewise.operators.ordering import row_index
 from slatewise.schemas import LOG_ORDER
 from slatewise.sources.folders import materialize
@@ -19,8 +19,7 @@ HASH_BUCKETS = 10_000
 
 
 def _number_within_field(values: DataFrame, order: Sequence[str]) -> DataFrame:
-    values = materialize(values)
-    return OrderedGroups(values, ["field"], order).index(values, "code")
+    return index_within(materialize(values), ["field"], order, "code")
 
 
 def first_seen_dictionary(rows: DataFrame, fields: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -37,7 +36,9 @@ def sorted_dictionary(values: DataFrame) -> DataFrame:
     return _number_within_field(values.select("field", "value").dropna().distinct(), ["value"])
 
 
-def _translate(rows: DataFrame, dictionary: DataFrame, fields: Mapping[str, str], source: str, target: str) -> DataFrame:
+def _translate(
+    rows: DataFrame, dictionary: DataFrame, fields: Mapping[str, str], source: str, target: str
+) -> DataFrame:
     columns = rows.columns
     for column, field in fields.items():
         entries = dictionary.where(F.col("field") == field).select(
@@ -78,9 +79,10 @@ def label_encode(rows: DataFrame, columns: Sequence[str], shared: bool = False)
 
 def item_mentions(log: DataFrame) -> DataFrame:
     """Every mention of an ``item_id`` with its ``place`` in the log: a row's list first, then its reference."""
-    mentioned = F.array_append(F.coalesce(events.shown_items(), F.array()), events.referenced_item(*events.ITEM_ACTIONS))
+    shown = F.coalesce(events.shown_items(), F.array())
+    mentioned = F.array_append(shown, events.referenced_item(*events.ITEM_ACTIONS))
     mentions = log.select(*LOG_ORDER, F.posexplode(mentioned).alias("position", "item_id"))
-    return mentions.where(F.col("item_id").isNotNull()).select("item_id", F.struct(*LOG_ORDER, "position").alias("place"))
+    return mentions.dropna(subset="item_id").select("item_id", F.struct(*LOG_ORDER, "position").alias("place"))
 
 
 def extend_dictionary(known: DataFrame, rows: DataFrame, column: str, order: str) -> DataFrame:

@@ -8,7 +8,7 @@ from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity, it
 from slatewise.operators.encoders import dictionary_encode, first_seen_dictionary, fit_means, mean_encode
 from slatewise.operators.profiles import offers
 from slatewise.operators.scaling import gauss_rank, quantile_bins
-from slatewise.operators.sessions import Sessions
+from slatewise.operators.sessions import SessionLog, Sessions
 from slatewise.operators.splits import VALIDATION_LISTS, validation_split
 from slatewise.schemas import IS_TEST, KEY, LOG_ORDER, event_key, log_key
 from slatewise.session import concurrently
@@ -121,8 +121,9 @@ def point_in_time_features(log: DataFrame, metadata: DataFrame, *carry: str) ->
     No input depends on later rows or on other sessions, so the rows of any leading part of the log are the
     same as if that part had been used alone. ``carry`` names further log columns to keep.
     """
-    log_sessions = Sessions.of(log, "impressions", "prices", *carry)
-    lists = candidates.attach_event_features(_described_lists(log_sessions), history.session_item_history(log_sessions))
+    log_sessions = SessionLog(log, "impressions", "prices", *carry)
+    histories = log_sessions.map(history.session_item_history)
+    lists = candidates.attach_event_features(log_sessions.map(_described_lists), histories)
     cands = _with_session_inputs(_labelled(lists.where(F.col("target_index").isNotNull())))
     described = candidates.attach_item_features(cands, _item_inputs(metadata))
     return described.select(*event_key(log), *carry, "clicked_item", "label", *POINT_IN_TIME_INPUTS)
@@ -158,14 +159,14 @@ def candidate_features(
     """
     log = logs.valid_clickouts(logs.stack_logs(train, test), as_text=False)
     key = event_key(log)
-    log_sessions = Sessions.of(log, "impressions", "prices", "city", "platform", "device")
+    log_sessions = SessionLog(log, "impressions", "prices", "city", "platform", "device")
     builders = {
         "prices": lambda: _price_scales(log),
-        "gaps": lambda: ranked_time_gaps(sessions.time_gaps(log_sessions)).select(*key, "rg_time_diff"),
+        "gaps": lambda: ranked_time_gaps(log_sessions.map(sessions.time_gaps)).select(*key, "rg_time_diff"),
         "dictionary": lambda: category_dictionary(logs.with_categories(log)),
         "items": lambda: items.item_engagement(log).join(_item_inputs(metadata), "item_id", "left"),
-        "lists": lambda: logs.cross_categories(logs.split_location(_described_lists(log_sessions))),
-        "session_history": lambda: history.session_item_history(log_sessions),
+        "lists": lambda: logs.cross_categories(logs.split_location(log_sessions.map(_described_lists))),
+        "session_history": lambda: log_sessions.map(history.session_item_history),
         "user_history": lambda: history.user_item_history(log),
     }
     stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in builders.values()])

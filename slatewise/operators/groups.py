@@ -1,23 +1,22 @@
 """Window functions over groups of any size.
 
 A window sends each group to one task, which fails when a robot's session or a shared account holds a large
-part of the log. ``OrderedGroups`` checks a sample for such groups. Without one it is a plain window. With one
-it cuts the order into slices, runs the window per slice, and hands each slice a summary of the slices before
-it. Both ways give the same rows.
+part of the log. ``split_groups`` looks for such groups in a sample and sets them apart. The ordinary groups get
+plain windows. The large ones are cut into slices: the window runs per slice, and each slice is handed a summary
+of the slices before it. Both ways give the same rows, so the sample never affects a result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import or_zero
-from slatewise.operators.slices import SAMPLES_PER_SLICE, Slices, min_slice_rows, rows_per_slice
+from slatewise.operators.frames import stack
+from slatewise.operators.slices import SAMPLES_PER_SLICE, SLICE, Slices, min_slice_rows, rows_per_slice
 from slatewise.sources.folders import materialize
 
-_SLICE = "_slice"
-
 
 @dataclass(frozen=True)
 class Running:
@@ -44,43 +43,32 @@ class Running:
         return cls(value, F.bit_or, lambda left, right: F.coalesce(left.bitwiseOR(right), left, right))
 
 
-def _slices_if_skewed(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Slices | None:
-    spark = rows.sparkSession
-    rate = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
-    sizes = rows.select(*keys).sample(rate, seed=0).groupBy(*keys).count()
-    total, largest = (size / rate for size in sizes.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first())
-    return Slices.of(rows, [*keys, *order], total) if largest > rows_per_slice(spark, total) else None
-
-
+@dataclass(frozen=True)
 class OrderedGroups:
-    """The groups of ``rows`` by the non-null ``keys``, each in ascending ``order``.
+    """The groups of ``rows`` by the non-null ``keys``, each in ascending ``order``; large ones have ``slices``.
 
     The methods accept any table derived from ``rows`` that still has those columns.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
-        self.keys, self.order = list(keys), list(order)
-        self._slices = _slices_if_skewed(rows, keys, order)
-        self._divided = self._slices.may_divide(rows.sparkSession, keys) if self._slices else None
-
-    @property
-    def is_sliced(self) -> bool:
-        return self._slices is not None
+    rows: DataFrame
+    keys: Sequence[str]
+    order: Sequence[str]
+    slices: Slices | None = None
 
     def pin(self, rows: DataFrame) -> DataFrame:
-        """Call between steps: over slices each step reads its input twice, which would double with every step."""
-        return materialize(rows) if self.is_sliced else rows
+        """Call before a step that uses an earlier one's result: over slices, a step reads its input twice."""
+        return materialize(rows) if self.slices else rows
 
-    def distinct(self, rows: DataFrame) -> DataFrame:
+    def distinct(self) -> DataFrame:
         """One row per place in a group.
 
-        Where all groups are small, this shuffle also serves the windows that follow. Otherwise the large group
-        may consist of copies, so they are dropped before they are shuffled.
+        For ordinary groups this shuffle also serves all windows that follow. A large group may consist of
+        copies, so there they are dropped before they are shuffled.
         """
         places = [*self.keys, *self.order]
-        if self.is_sliced:
-            return materialize(rows.dropDuplicates(places))
-        return rows.repartition(*self.keys).dropDuplicates(places)
+        if self.slices:
+            return materialize(self._sliced(self.rows.dropDuplicates(places)))
+        return self.rows.repartition(*self.keys).dropDuplicates(places)
 
     def before(
         self,
@@ -96,26 +84,20 @@ class OrderedGroups:
         group = [*self.keys, *within]
         earlier = self._window(group, tie_break).rowsBetween(Window.unboundedPreceding, -1)
         local = {name: running.aggregate(running.value).over(earlier) for name, running in aggregates.items()}
-        if not self.is_sliced:
+        if not self.slices:
             return rows.withColumns(local)
 
-        carried = {f"_carried_{name}": running for name, running in aggregates.items()}
-        earlier_slices = Window.partitionBy(*group).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        sliced, carried = self._sliced(rows), {f"_carried_{name}": running for name, running in aggregates.items()}
+        earlier_slices = Window.partitionBy(*group).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carry = (
-            self._with_slice(rows.where(self._divided))
-            .groupBy(*group, _SLICE)
+            sliced.groupBy(*group, SLICE)
             .agg(*[running.aggregate(running.value).alias(name) for name, running in carried.items()])
             .withColumns({name: running.aggregate(name).over(earlier_slices) for name, running in carried.items()})
             .dropna(how="all", subset=list(carried))
         )
         whole = {name: running.combine(F.col(name), F.col(f"_carried_{name}")) for name, running in aggregates.items()}
-        return (
-            self._with_slice(rows)
-            .withColumns(local)
-            .join(carry, [*group, _SLICE], "left")
-            .withColumns(whole)
-            .select(*rows.columns, *aggregates)
-        )
+        joined = sliced.withColumns(local).join(carry, [*group, SLICE], "left")
+        return joined.withColumns(whole).select(*rows.columns, *aggregates)
 
     def index(self, rows: DataFrame, name: str) -> DataFrame:
         """Number the rows of each group from 0."""
@@ -125,28 +107,22 @@ class OrderedGroups:
         """For each ``name: (column, places)`` add the column's value that many rows earlier, or null."""
         window = self._window(self.keys)
         local = {name: F.lag(column, places).over(window) for name, (column, places) in lags.items()}
-        if not self.is_sliced:
+        if not self.slices:
             return rows.withColumns(local)
 
-        columns = sorted({column for column, _ in lags.values()})
-        depth = max(places for _, places in lags.values())
-        reaches_back = {
-            name: F.when(F.col("_place") > places, F.col(name)).otherwise(
-                F.get("_earlier", places - F.col("_place"))[column]
-            )
+        sliced, columns = self._sliced(rows), sorted({column for column, _ in lags.values()})
+        earlier = self._rows_before_slice(sliced, columns, depth=max(places for _, places in lags.values()))
+        place = F.col("_place")
+        whole = {
+            name: F.when(place > places, F.col(name)).otherwise(F.get("_earlier", places - place)[column])
             for name, (column, places) in lags.items()
         }
-        return (
-            self._with_slice(rows)
-            .withColumns({**local, "_place": F.row_number().over(window)})
-            .join(self._rows_before_slice(rows, columns, depth), [*self.keys, _SLICE], "left")
-            .withColumns(reaches_back)
-            .select(*rows.columns, *lags)
-        )
+        placed = sliced.withColumns({**local, "_place": F.row_number().over(window)})
+        return placed.join(earlier, [*self.keys, SLICE], "left").withColumns(whole).select(*rows.columns, *lags)
 
     def count_up_to(self, rows: DataFrame, values: Mapping[str, Column]) -> DataFrame:
         """Per value, count the group's rows in which it is at most as great; null where the value is null."""
-        if not self.is_sliced:
+        if not self.slices:
             by_group = Window.partitionBy(*self.keys)
             counts = {name: F.count(value).over(by_group.orderBy(value)) for name, value in values.items()}
             return rows.withColumns({name: F.when(values[name].isNotNull(), counts[name]) for name in values})
@@ -155,37 +131,58 @@ class OrderedGroups:
         ranked = rows
         for name, value in values.items():
             ties = materialize(rows.where(value.isNotNull()).groupBy(*self.keys, value.alias("_value")).count())
-            counts = (
-                OrderedGroups(ties, self.keys, ["_value"])
-                .before(ties, {"_lower": Running.sum("count")})
-                .select(*self.keys, "_value", (or_zero("_lower") + F.col("count")).alias(name))
-            )
+            parts = split_groups(ties, self.keys, ["_value"])
+            lower = stack(part.before(part.rows, {"_lower": Running.sum("count")}) for part in parts)
+            counts = lower.select(*self.keys, "_value", (or_zero("_lower") + F.col("count")).alias(name))
             ranked = ranked.withColumn("_value", value).join(counts, [*self.keys, "_value"], "left")
         return ranked.select(*rows.columns, *values)
 
     def collect(self, rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
         """Each group's rows, in order, as arrays of bounded length: one per ``part`` of the group."""
-        part = self._slices.number() if self.is_sliced else F.lit(0)
+        parts = self._sliced(rows) if self.slices else rows.withColumn(SLICE, F.lit(0))
         entry = F.struct(F.struct(*self.order).alias("place"), F.struct(*columns).alias("row"))
-        return rows.groupBy(*self.keys, part.alias("part")).agg(F.sort_array(F.collect_list(entry))["row"].alias(name))
+        in_order = F.sort_array(F.collect_list(entry))["row"]
+        return parts.groupBy(*self.keys, F.col(SLICE).alias("part")).agg(in_order.alias(name))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SLICE, self._slices.number())
+    def _sliced(self, rows: DataFrame) -> DataFrame:
+        return rows if SLICE in rows.columns else self.slices.assign(rows)
 
-    def _window(self, group: Sequence[str], tie_break: Sequence[str] = ()):
-        return Window.partitionBy(*group, *([_SLICE] if self.is_sliced else [])).orderBy(*self.order, *tie_break)
+    def _window(self, group: Sequence[str], tie_break: Sequence[str] = ()) -> WindowSpec:
+        return Window.partitionBy(*group, *([SLICE] if self.slices else [])).orderBy(*self.order, *tie_break)
 
-    def _rows_before_slice(self, rows: DataFrame, columns: Sequence[str], depth: int) -> DataFrame:
-        """For each slice of a divided group, the ``depth`` rows before it as ``_earlier``, nearest first."""
-        backwards = Window.partitionBy(*self.keys, _SLICE).orderBy(*[F.desc(column) for column in self.order])
+    def _rows_before_slice(self, sliced: DataFrame, columns: Sequence[str], depth: int) -> DataFrame:
+        """For each slice of a group, the ``depth`` rows before it as ``_earlier``, nearest first."""
+        backwards = Window.partitionBy(*self.keys, SLICE).orderBy(*[F.desc(column) for column in self.order])
         tails = (
-            self._with_slice(rows.where(self._divided))
-            .withColumn("_from_end", F.row_number().over(backwards))
+            sliced.withColumn("_from_end", F.row_number().over(backwards))
             .where(F.col("_from_end") <= depth)
-            .groupBy(*self.keys, _SLICE)
+            .groupBy(*self.keys, SLICE)
             .agg(F.sort_array(F.collect_list(F.struct("_from_end", *columns))).alias("_tail"))
         )
         # Every slice holds a row, so the last ``depth`` slices hold enough of them.
-        previous = Window.partitionBy(*self.keys).orderBy(_SLICE).rowsBetween(-depth, -1)
+        previous = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(-depth, -1)
         earlier = F.slice(F.flatten(F.reverse(F.collect_list("_tail").over(previous))), 1, depth)
-        return tails.select(*self.keys, _SLICE, earlier.alias("_earlier"))
+        return tails.select(*self.keys, SLICE, earlier.alias("_earlier"))
+
+
+def split_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[OrderedGroups]:
+    """The ordinary groups and, if there are any, the groups that are too large for one task."""
+    spark, group = rows.sparkSession, f"xxhash64({', '.join(keys)})"
+    rate = min(1.0, SAMPLES_PER_SLICE / min_slice_rows(spark))
+    sample = rows.select(*keys).sample(rate, seed=0)
+    sizes = sample.groupBy(F.expr(group).alias("group")).agg((F.count("*") / rate).alias("size"))
+    total, largest = sizes.agg(or_zero(F.sum("size")), or_zero(F.max("size"))).first()
+    limit = rows_per_slice(spark, total)
+    # Each of these groups exceeds a slice, so there are fewer of them than slices.
+    large = sizes.where(F.col("size") > limit).collect() if largest > limit else []
+    if not large:
+        return [OrderedGroups(rows, keys, order)]
+
+    is_large = F.expr(f"{group} IN ({', '.join(f'{row.group}L' for row in large)})")
+    slices = Slices.of(rows.where(is_large), [*keys, *order], sum(row.size for row in large))
+    return [OrderedGroups(rows.where(~is_large), keys, order), OrderedGroups(rows.where(is_large), keys, order, slices)]
+
+
+def index_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each group from 0. The input is read more than once."""
+    return stack(groups.index(groups.rows, name) for groups in split_groups(rows, keys, order))

@@ -17,7 +17,8 @@ from slatewise.functions import events
 from slatewise.functions.lists import first_index, parse_id
 from slatewise.functions.numeric import flag, or_zero
 from slatewise.operators.candidates import clicked_item_context, with_list_arrays
-from slatewise.operators.groups import OrderedGroups, Running
+from slatewise.operators.frames import stack
+from slatewise.operators.groups import OrderedGroups, Running, split_groups
 from slatewise.operators.logs import clickouts
 from slatewise.operators.sessions import PREVIOUS_ITEMS, Sessions
 from slatewise.schemas import LIST_WIDTH, NO_ITEM, SESSION_ORDER, USER_ORDER, event_key, log_key
@@ -94,17 +95,17 @@ def session_item_history(sessions: Sessions) -> DataFrame:
     ``session_item_counts``, ``item_dwell`` and ``item_recency`` apply to their candidates.
     """
     groups = sessions.groups
-    lagged = groups.pin(groups.lag(sessions.events, {"_left_item": ("item_id", 1), "_left_at": ("timestamp", 1)}))
+    lagged = groups.lag(sessions.events, {"_left_item": ("item_id", 1), "_left_at": ("timestamp", 1)})
     marked = groups.pin(groups.before(lagged, {"_seen": Running.bit_or(_item_bit("item_id"))}))
     # An event ends the visit to the item before it. The clickout's own such record is not yet visible to it.
     touch, dwell = _is_record(0), F.when(_is_record(1), F.col("timestamp") - F.col("_left_at"))
     aggregates = {
-        **{name: Running.sum(flag(touch & events.is_action(*kinds))) for name, kinds in LOCAL_COUNTS.items()},
-        "is_interacted": Running.max(flag(touch)),
+        **{name: Running.sum(F.when(touch & events.is_action(*kinds), 1)) for name, kinds in LOCAL_COUNTS.items()},
+        "is_interacted": Running.max(F.when(touch, 1)),
         "last_touched": Running.max(F.when(touch, F.col("timestamp"))),
         "longest_dwell": Running.max(dwell),
         "total_dwell": Running.sum(dwell),
-        "n_dwells": Running.sum(flag(_is_record(1))),
+        "n_dwells": Running.sum(F.when(_is_record(1), 1)),
     }
     touched = _as_of(groups, marked, ["item_id", "_left_item"], aggregates).where(F.col("is_interacted") == 1)
     return touched.groupBy(*event_key(touched)).agg(
@@ -122,7 +123,8 @@ def session_item_counts(cands: DataFrame) -> DataFrame:
     """Add counts of earlier actions on the item, their means over the list, and a flag for the most seen pictures."""
     own = _own_history()
     images = own["local_interaction_image_count"]
-    means = {name: or_zero(f"list_totals.{column}") / F.col("number_of_impressions") for name, column in LOCAL_MEANS.items()}
+    length = F.col("number_of_impressions")
+    means = {name: or_zero(f"list_totals.{column}") / length for name, column in LOCAL_MEANS.items()}
     return cands.withColumns(
         {
             **{name: or_zero(own[name]) for name in (*LOCAL_COUNTS, "is_interacted")},
@@ -181,7 +183,7 @@ def previous_clickout(sessions: Sessions) -> DataFrame:
     groups = sessions.groups
     lists = clicked_item_context(session_lists(sessions))
     lags = {"_item": ("clicked_item", 1), "_list": ("item_list", 1), "_time": ("timestamp", 1)}
-    earlier = groups.before(groups.pin(groups.lag(lists, lags)), {"_click": Running.max(listed_click())})
+    earlier = groups.before(groups.lag(lists, lags), {"_click": Running.max(listed_click())})
     return earlier.withColumns(
         {
             "last_click_item": F.coalesce("_item", F.lit(NO_ITEM)),
@@ -198,20 +200,23 @@ def price_against_last_click(cands: DataFrame) -> DataFrame:
     return cands.withColumns({"price_diff": price - last, "price_ratio": price / last})
 
 
+def _repeated_clicks(users: OrderedGroups) -> DataFrame:
+    clicked = users.distinct().withColumn("clicked_item", parse_id(F.col("reference")))
+    so_far = {"_number": Running.sum(F.lit(1)), "_seen": Running.bit_or(_item_bit("clicked_item"))}
+    numbered = users.pin(users.before(clicked, so_far))
+    latest = {"_clicked_at": Running.max(F.when(_is_record(0), or_zero("_number")))}
+    repeats = _as_of(users, numbered, ["clicked_item"], latest).where(F.col("_clicked_at").isNotNull())
+    click_diffs = _by_position(F.col("_number") - F.col("_clicked_at") - 1)
+    return repeats.groupBy(*event_key(repeats)).agg(click_diffs.alias("click_diffs"))
+
+
 def user_item_history(log: DataFrame) -> DataFrame:
     """Per clickout that shows items which its user had clicked in any session: how many clickouts ago that was.
 
     Attach the result to lists with ``attach_event_features``; then ``user_click_history`` applies to their candidates.
     """
     rows = clickouts(log, [*event_key(log), "action_type", "reference", "impressions"])
-    users = OrderedGroups(rows, ["user_id"], [*USER_ORDER, *log_key(log)])
-    clicked = users.distinct(rows).withColumn("clicked_item", parse_id(F.col("reference")))
-    so_far = {"_number": Running.sum(F.lit(1)), "_seen": Running.bit_or(_item_bit("clicked_item"))}
-    numbered = users.pin(users.before(clicked, so_far))
-    latest = {"_clicked_at": Running.max(F.when(_is_record(0), or_zero("_number")))}
-    repeats = _as_of(users, numbered, ["clicked_item"], latest).where(F.col("_clicked_at").isNotNull())
-    click_diffs = _by_position(F.col("_number") - F.col("_clicked_at") - 1)
-    return repeats.groupBy(*event_key(log)).agg(click_diffs.alias("click_diffs"))
+    return stack(_repeated_clicks(users) for users in split_groups(rows, ["user_id"], [*USER_ORDER, *log_key(log)]))
 
 
 def user_click_history(cands: DataFrame) -> DataFrame:

@@ -95,7 +95,8 @@ def classification_report(confusion: DataFrame) -> DataFrame:
     scopes = F.explode(F.array(F.col("class").cast("string"), F.lit("macro"), F.lit("weighted")))
     weight = F.when(F.col("scope") == "weighted", F.col("support")).otherwise(1)
     means = [share(F.sum(weight * measure), F.sum(weight)).alias(name) for name, measure in measures.items()]
-    return _class_counts(confusion).withColumn("scope", scopes).groupBy("scope").agg(*means, F.sum("support").alias("support"))
+    scoped = _class_counts(confusion).withColumn("scope", scopes)
+    return scoped.groupBy("scope").agg(*means, F.sum("support").alias("support"))
 
 
 def threshold_metrics(score: str = "score") -> list[Column]:

@@ -6,25 +6,24 @@ unless it is a plain scan.
 """
 
 import json
+from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from slatewise.operators.slices import Slices
+from slatewise.operators.slices import SLICE, Slices
 from slatewise.sources.folders import materialize
 
-_SLICE = "_slice"
-
 
 def _slice_offsets(
     rows: DataFrame, slices: Slices, counts: Mapping[str, Column]
 ) -> tuple[DataFrame, dict[str, list[int]]]:
     """The rows with their slice and, per count, its sum before each slice followed by its grand total."""
-    sliced = rows.withColumn(_SLICE, slices.number())
-    sums = sliced.groupBy(_SLICE).agg(*[F.sum(count).alias(name) for name, count in counts.items()])
-    by_slice = {row[_SLICE]: row.asDict() for row in sums.collect()}
+    sliced = slices.assign(rows)
+    sums = sliced.groupBy(SLICE).agg(*[F.sum(count).alias(name) for name, count in counts.items()])
+    by_slice = {row[SLICE]: row.asDict() for row in sums.collect()}
     numbers = range(slices.n_cuts + 1)
     return sliced, {
         name: list(accumulate((by_slice.get(number, {}).get(name, 0) for number in numbers), initial=0))
@@ -33,8 +32,8 @@ def _slice_offsets(
 
 
 def _running(count: Column, offsets: list[int], order: Sequence[str]) -> Column:
-    so_far = Window.partitionBy(_SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), _SLICE) + F.sum(count).over(so_far)
+    so_far = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return F.get(F.from_json(F.lit(json.dumps(offsets)), "array<bigint>"), SLICE) + F.sum(count).over(so_far)
 
 
 def running_totals(
@@ -44,7 +43,7 @@ def running_totals(
     n_rows = (rows.agg(F.sum(weight)).first()[0] or 0) if weight else rows.count()
     sliced, offsets = _slice_offsets(rows, Slices.of(rows, order, n_rows, weight), counts)
     running = {name: _running(count, offsets[name], order) for name, count in counts.items()}
-    return sliced.withColumns(running).drop(_SLICE), {name: offsets[name][-1] for name in counts}
+    return sliced.withColumns(running).drop(SLICE), {name: offsets[name][-1] for name in counts}
 
 
 def row_index(rows: DataFrame, order: Sequence[str], name: str) -> tuple[DataFrame, int]:
@@ -59,10 +58,12 @@ def row_index_with_copies(rows: DataFrame, order: Sequence[str], name: str) -> t
     Copies travel as a count and are restored last. A large count travels as its square root of bundles,
     which can fall into different slices.
     """
-    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")))
-    bundle = F.ceil(F.sqrt("_copies"))
-    bundles = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, bundle))).withColumn(
-        "_copies", F.least(bundle, F.col("_copies") - F.col("_start"))
+    copies, bundle = F.col("_copies"), F.ceil(F.sqrt("_copies"))
+    bundles = materialize(
+        rows.groupBy(*rows.columns)
+        .agg(F.count("*").alias("_copies"))
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), copies - 1, bundle)))
+        .withColumn("_copies", F.least(bundle, copies - F.col("_start")))
     )
     ends, totals = running_totals(bundles, [*order, "_start"], {"_end": F.col("_copies")}, weight="_copies")
     numbers = F.sequence(F.col("_end") - F.col("_copies"), F.col("_end") - 1)
@@ -77,16 +78,13 @@ def row_range(rows: DataFrame, order: Sequence[str], offset: int, limit: int) ->
     n_rows = rows.count()
     if offset == 0 and limit >= n_rows:
         return rows
-    sliced, offsets = _slice_offsets(rows, Slices.of(rows, order, n_rows), {"rows": F.lit(1)})
-    starts, end = offsets["rows"], offset + limit
-    touched = [number for number in range(len(starts) - 1) if starts[number] < end and starts[number + 1] > offset]
-    inner = [number for number in touched if starts[number] >= offset and starts[number + 1] <= end]
-    edges = (
-        sliced.where(F.col(_SLICE).isin(sorted(set(touched) - set(inner))))
+    slices, end = Slices.of(rows, order, n_rows), offset + limit
+    starts = _slice_offsets(rows, slices, {"rows": F.lit(1)})[1]["rows"]
+    first, last = (min(bisect_right(starts, place) - 1, slices.n_cuts) for place in (offset, end))
+    ends = (
+        slices.assign(rows.where(slices.between(first, first) | slices.between(last, last)))
         .withColumn("_place", _running(F.lit(1), starts, order))
         .where(F.col("_place").between(offset + 1, end))
         .select(*rows.columns)
     )
-    if not inner:
-        return edges
-    return sliced.where(F.col(_SLICE).between(inner[0], inner[-1])).select(*rows.columns).union(edges)
+    return ends.union(rows.where(slices.between(first + 1, last - 1))) if last - first > 1 else ends

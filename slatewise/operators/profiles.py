@@ -56,7 +56,8 @@ def approx_daily_reach(log: DataFrame) -> DataFrame:
         F.count("*").alias("n_rows"), sketch("session_id").alias("n_sessions"), sketch("user_id").alias("n_users")
     )
     items = showings(dated, "date").groupBy("date").agg(sketch("item_id").alias("n_items"))
-    periods = stack([visits, items]).withColumn("period", F.explode(F.array(F.col("date").cast("string"), F.lit("all"))))
+    own_day_and_all = F.array(F.col("date").cast("string"), F.lit("all"))
+    periods = stack([visits, items]).withColumn("period", F.explode(own_day_and_all))
     estimates = [
         F.expr(f"theta_sketch_estimate(theta_union_agg({name}, {SKETCH_BITS})) AS {name}")
         for name in ("n_sessions", "n_users", "n_items")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import erfinv, flag, quotient, share
 from slatewise.operators.frames import lookup, stack
-from slatewise.operators.groups import OrderedGroups
+from slatewise.operators.groups import index_within
 from slatewise.operators.ordering import row_index, running_totals
 from slatewise.sources.folders import materialize
 
@@ -77,7 +77,7 @@ def quantile_bins(rows: DataFrame, group: str, column: str, q: int = 40) -> Data
     bins = F.least(F.col("_n"), F.lit(q))
     # No bin of a group stays empty, so its codes simply follow those of the groups before it.
     sizes, _ = running_totals(sizes, [group], {"_codes_so_far": bins})
-    ranked = OrderedGroups(values, [group], [column]).index(values, "_rank")
+    ranked = index_within(values, [group], [column], "_rank")
     above_least = flag(F.col("_rank") > 0)
     number = above_least * quotient(F.col("_rank") * bins - 1, F.greatest(F.col("_n") - 1, F.lit(1)))
     return lookup(ranked, sizes, group, "inner").select(

@@ -1,4 +1,7 @@
-"""Features of an event that depend on the other events of its session."""
+"""Features of an event that depend on the other events of its session.
+
+The operators take ``Sessions`` and are applied to a log as ``SessionLog(log).map(operator)``.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -8,7 +11,9 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.events import CLICKOUT, action_name, event_item, is_action
 from slatewise.functions.numeric import flag, or_zero
-from slatewise.operators.groups import OrderedGroups, Running
+from slatewise.operators.frames import stack
+from slatewise.operators.groups import OrderedGroups, Running, split_groups
+from slatewise.operators.slices import SLICE
 from slatewise.schemas import NO_ITEM, SESSION_ORDER, event_key, session_key
 
 PREVIOUS_ITEMS = ("last_item", "second_last_item", "third_last_item")
@@ -18,26 +23,37 @@ SESSION_CONTEXT = ("last_action", "num_interacted_items", "last_item_interaction
 
 @dataclass(frozen=True)
 class Sessions:
-    """The distinct events of a log, grouped by session and ordered by timestamp, step and user."""
+    """The distinct events of some whole sessions, each ordered by timestamp, step and user."""
 
     events: DataFrame
     groups: OrderedGroups
 
-    @classmethod
-    def of(cls, log: DataFrame, *columns: str) -> "Sessions":
-        """Events keep their key, ``action_type``, ``reference`` and ``columns``, and gain ``action`` and ``item_id``."""
-        groups = OrderedGroups(log, session_key(log), SESSION_ORDER)
-        events = groups.distinct(log.select(*event_key(log), "action_type", "reference", *columns))
-        return cls(events.withColumns({"action": action_name(), "item_id": event_item()}), groups)
-
-    def apply(self, *steps: Callable[["Sessions"], DataFrame]) -> "Sessions":
-        """Chain operators that add columns to the events; together they cost one shuffle unless a session is huge."""
+    def apply(self, *operators: Callable[["Sessions"], DataFrame]) -> "Sessions":
+        """Chain operators that add columns to the events. Ordinary sessions are not shuffled again for it."""
         sessions = self
-        for step in steps:
-            sessions = Sessions(self.groups.pin(step(sessions)), self.groups)
+        for operator in operators:
+            sessions = Sessions(self.groups.pin(operator(sessions)), self.groups)
         return sessions
 
 
+class SessionLog:
+    """A log by session, with the sessions that are too large for one task set apart.
+
+    Events keep their key, ``action_type``, ``reference`` and ``columns``, and gain ``action`` and ``item_id``.
+    """
+
+    def __init__(self, log: DataFrame, *columns: str):
+        rows = log.select(*event_key(log), "action_type", "reference", *columns)
+        self._parts = [
+            Sessions(groups.distinct().withColumns({"action": action_name(), "item_id": event_item()}), groups)
+            for groups in split_groups(rows, session_key(log), SESSION_ORDER)
+        ]
+
+    def map(self, operator: Callable[..., DataFrame], **options) -> DataFrame:
+        """The operator's result for all sessions."""
+        return stack(operator(part, **options).drop(SLICE) for part in self._parts)
+
+
 def session_ranks(sessions: Sessions) -> DataFrame:
     """Rank each event by step and by time, and each clickout from the session's end. Ties take the highest rank."""
     values = {
@@ -84,7 +100,7 @@ def session_context(sessions: Sessions) -> DataFrame:
     new_action = flag(F.col("_repeats").isNull())
     actions = groups.before(groups.pin(repeats), {"_known": Running.sum(new_action)}, within=["item_id"])
     actions = groups.pin(actions.withColumn("_actions", or_zero("_known") + new_action))
-    lagged = groups.pin(groups.lag(actions, {"last_action": ("action", 1), "_last_actions": ("_actions", 1)}))
+    lagged = groups.lag(actions, {"last_action": ("action", 1), "_last_actions": ("_actions", 1)})
     so_far = groups.before(
         lagged,
         {
@@ -122,7 +138,7 @@ def session_sequences(sessions: Sessions, pad: int = 0) -> DataFrame:
     """
     names = ("item_sequence", "action_sequence", "gap_sequence")
     whole = session_sequence_parts(sessions)
-    if sessions.groups.is_sliced:
+    if sessions.groups.slices:
         parts = F.sort_array(F.collect_list(F.struct("part", *names)))
         whole = whole.groupBy(*sessions.groups.keys).agg(*[F.flatten(parts[name]).alias(name) for name in names])
     return whole.select(

@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+SLICE = "_slice"
+
 MIN_SLICE_ROWS_SETTING = "spark.slatewise.minSliceRows"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 
@@ -56,18 +58,21 @@ class Slices:
         layout = ArrayType(rows.select(*order).schema)
         return cls(tuple(order), F.sort_array(F.from_json(F.lit(text), layout)), n_cuts)
 
-    def number(self) -> Column:
-        """A row's slice: the number of cut points at or below it, found by binary search."""
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice: the number of cut points at or below it.
+
+        Each step of the binary search is a projection of its own, which compiles to a plain comparison. Select
+        slices with ``between``, since a filter on the number would be pushed down with all steps spelled out.
+        """
+        below = F.col(SLICE)
+        rows = rows.withColumns({"_point": F.struct(*self.order), SLICE: F.lit(0)})
+        for stride in (2**power for power in reversed(range(self.n_cuts.bit_length()))):
+            passed = F.get(self.cuts, below + (stride - 1)) <= F.col("_point")
+            rows = rows.withColumn(SLICE, below + F.when(passed, stride).otherwise(0))
+        return rows.drop("_point")
+
+    def between(self, first: int, last: int) -> Column:
+        """Whether a row is in one of the slices ``first`` to ``last``."""
         point = F.struct(*self.order)
-        strides = F.lit([2**power for power in range(self.n_cuts.bit_length(), -1, -1)])
-
-        def advance(below: Column, stride: Column) -> Column:
-            return F.when(F.get(self.cuts, below + stride - 1) <= point, below + stride).otherwise(below)
-
-        return F.aggregate(strides, F.lit(0), advance)
-
-    def may_divide(self, spark: SparkSession, keys: Sequence[str]) -> Column:
-        """Holds for the rows of every group, by the leading columns ``keys``, that has a cut point inside it."""
-        hashes = F.transform(self.cuts, lambda cut: F.xxhash64(*[cut[key] for key in keys]))
-        listed = ", ".join(f"{value}L" for value in set(spark.range(1).select(hashes).first()[0]))
-        return F.expr(f"xxhash64({', '.join(keys)}) IN ({listed})") if listed else F.lit(False)
+        from_first = F.get(self.cuts, first - 1) <= point if first > 0 else F.lit(True)
+        return from_first & (point < F.get(self.cuts, last)) if last < self.n_cuts else from_first

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from slatewise.functions.numeric import or_zero
 from slatewise.operators import items, ranking, splits
 from slatewise.operators.candidates import attach_item_features, candidates, shown_lists
-from slatewise.operators.frames import constant_rows
 from slatewise.operators.logs import clicks, last_timestamp, recent_events, within_days
 from slatewise.operators.metrics import compare_rankers
 from slatewise.operators.submissions import score_submission, verify_submission
@@ -88,7 +87,7 @@ def holdout_recommend_verify_score(
     submission = _submit(ranking.rank_by_item(targets, popularity, "n_clicks"), folder, "popular")
 
     named = submission.withColumn("file_name", F.lit("popular"))
-    checks = verify_submission(named, truth, constant_rows(spark, [{"file_name": "popular"}], "file_name: string"))
+    checks = verify_submission(named, truth, ["popular"])
     return checks.select(
         truth.agg(F.count("*")).scalar().alias("n_targets"),
         F.col("n_rows").alias("n_submitted"),

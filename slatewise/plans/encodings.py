@@ -26,7 +26,7 @@ from slatewise.operators.logs import (
 )
 from slatewise.operators.profiles import offers
 from slatewise.operators.properties import item_quality
-from slatewise.operators.sessions import Sessions, time_gaps
+from slatewise.operators.sessions import SessionLog, time_gaps
 from slatewise.schemas import CANDIDATE_KEY, IS_TEST, KEY
 from slatewise.sources.batches import BatchedTable
 from slatewise.sources.folders import child, materialize, output_folder
@@ -50,7 +50,8 @@ def first_seen_dictionaries(spark: SparkSession, data: str, output: str | None =
     """
     log, folder = with_categories(_both_logs(spark, data)), output_folder(spark, output)
     dictionary = write_parquet(features.category_dictionary(log), child(folder, "dictionaries.parquet"))
-    encoded = encoders.dictionary_encode(log.select(source(), *KEY, *features.CATEGORIES), dictionary, features.CATEGORIES)
+    categories = log.select(source(), *KEY, *features.CATEGORIES)
+    encoded = encoders.dictionary_encode(categories, dictionary, features.CATEGORIES)
     stored = write_parquet(encoded, child(folder, "encoded_logs.parquet"))
     counts = value_distribution(stored, features.CATEGORIES).toDF("field", "code", "n_rows")
     return counts.join(dictionary, ["field", "code"]).select("field", "value", "code", "n_rows")
@@ -107,7 +108,7 @@ def gauss_rank_prices(spark: SparkSession, data: str) -> DataFrame:
 
 def gauss_rank_time_gaps(spark: SparkSession, data: str) -> DataFrame:
     """Every event's time gap on a bell-shaped scale, by its rank among all events of both logs."""
-    ranked = features.ranked_time_gaps(time_gaps(Sessions.of(_both_logs(spark, data))))
+    ranked = features.ranked_time_gaps(SessionLog(_both_logs(spark, data)).map(time_gaps))
     return ranked.select(source(), *KEY, "time_diff", "gap_order", "rg_time_diff")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slatewise.functions.numeric import flag
 from slatewise.operators import metrics
 from slatewise.operators.candidates import shown_lists
-from slatewise.operators.frames import constant_rows, stack
+from slatewise.operators.frames import stack
 from slatewise.operators.logs import clickouts, clicks, prediction_targets
 from slatewise.operators.ranking import attach_scores, best_scores
 from slatewise.operators.submissions import RowMetric, reciprocal_rank, score_submission, verify_submission
@@ -40,7 +40,7 @@ def verify_submissions(
     if missing or extra:
         _log.warning("%s lacks the columns %s and should not have %s", submission_file, sorted(missing), sorted(extra))
     named = rows.withColumnRenamed("file_name", "own_file_name").withColumn("file_name", F.lit(submission_file))
-    return verify_submission(named, targets, constant_rows(spark, [{"file_name": submission_file}], "file_name: string"))
+    return verify_submission(named, targets, [submission_file])
 
 
 def score_submissions(

@@ -36,7 +36,8 @@ def property_flag_table(spark: SparkSession, data: str, output: str | None = Non
     write_table(vocabulary.legend(), child(folder, "property_columns.csv"))
     flagged = properties.property_flags(properties.property_count(metadata), vocabulary)
     table = flagged.select("item_id", "flags", "sum_of_properties")
-    return write_parquet(vocabulary.widen(table, "flags"), child(folder, "property_flags.parquet")).select(*table.columns)
+    stored = write_parquet(vocabulary.widen(table, "flags"), child(folder, "property_flags.parquet"))
+    return stored.select(*table.columns)
 
 
 def item_feature_table(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
@@ -61,7 +62,8 @@ def item_quality(spark: SparkSession, data: str) -> DataFrame:
     metadata, train, test = read_tables(spark, data, "item_metadata", "train_log", "test_log")
     observed = items.observed_items(metadata, stack_logs(train, test))
     quality = properties.ordinal_quality(properties.item_quality(properties.property_count(observed)))
-    return quality.select("item_id", "num_properties", "rating_level", "rating", "star", "stars", *properties.AMENITY_TAGS)
+    grades = ("rating_level", "rating", "star", "stars")
+    return quality.select("item_id", "num_properties", *grades, *properties.AMENITY_TAGS)
 
 
 def clickouts_with_property_count(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

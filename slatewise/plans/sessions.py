@@ -3,48 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.operators import logs, sessions
-from slatewise.operators.sessions import Sessions
+from slatewise.operators.sessions import SessionLog
 from slatewise.schemas import KEY
 from slatewise.sources.tables import read_table, read_tables
 
 
-def _sessions(spark: SparkSession, data: str) -> Sessions:
-    return Sessions.of(read_table(spark, data, "train_log"))
+def _sessions(spark: SparkSession, data: str) -> SessionLog:
+    return SessionLog(read_table(spark, data, "train_log"))
 
 
 def session_sequences(spark: SparkSession, data: str, pad: int = 0) -> DataFrame:
     """Each session's items, actions and time gaps in order, as input for sequence features."""
-    return sessions.session_sequences(_sessions(spark, data), pad)
+    return _sessions(spark, data).map(sessions.session_sequences, pad=pad)
 
 
 def session_sequence_parts(spark: SparkSession, data: str) -> DataFrame:
     """The same sequences in rows of bounded size, for logs in which a session is too long for one row."""
-    return sessions.session_sequence_parts(_sessions(spark, data))
+    return _sessions(spark, data).map(sessions.session_sequence_parts)
 
 
 def session_ranks(spark: SparkSession, data: str) -> DataFrame:
     """Each event's rank in its session by step and by time, and each clickout's rank from the session's end."""
-    return sessions.session_ranks(_sessions(spark, data)).select(*KEY, "step_rank", "sess_step", "clickout_rank")
+    return _sessions(spark, data).map(sessions.session_ranks).select(*KEY, "step_rank", "sess_step", "clickout_rank")
 
 
 def previous_items(spark: SparkSession, data: str) -> DataFrame:
     """Each event with its item and the items of the three events before it."""
-    return sessions.previous_items(_sessions(spark, data)).select(*KEY, "item_id", *sessions.PREVIOUS_ITEMS)
+    return _sessions(spark, data).map(sessions.previous_items).select(*KEY, "item_id", *sessions.PREVIOUS_ITEMS)
 
 
 def time_gaps(spark: SparkSession, data: str) -> DataFrame:
     """Each event with the seconds since the one before it, earlier gaps, and how the gaps change."""
-    return sessions.time_gaps(_sessions(spark, data)).select(*KEY, *sessions.TIME_GAPS)
+    return _sessions(spark, data).map(sessions.time_gaps).select(*KEY, *sessions.TIME_GAPS)
 
 
 def longest_runs(spark: SparkSession, data: str) -> DataFrame:
     """Per session and item, the longest unbroken run of events on that item."""
-    return sessions.longest_runs(_sessions(spark, data))
+    return _sessions(spark, data).map(sessions.longest_runs)
 
 
 def session_context(spark: SparkSession, data: str) -> DataFrame:
     """What the session had done before each clickout: its last action, its breadth and its pace."""
-    return logs.clickouts(sessions.session_context(_sessions(spark, data)), [*KEY, *sessions.SESSION_CONTEXT])
+    return logs.clickouts(_sessions(spark, data).map(sessions.session_context), [*KEY, *sessions.SESSION_CONTEXT])
 
 
 def event_time_features(spark: SparkSession, data: str) -> DataFrame:

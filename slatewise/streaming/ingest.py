@@ -10,7 +10,7 @@ from slatewise.sources.folders import child
 from slatewise.sources.tables import batch_limit
 from slatewise.streaming.runner import run_stream
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def stream_export_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

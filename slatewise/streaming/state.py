@@ -28,7 +28,8 @@ def _first_sightings(rows: DataFrame, group: str, member: Column) -> DataFrame:
 def daily_activity(log: DataFrame) -> DataFrame:
     """The distinct sessions and distinct events of each UTC date."""
     sightings = _first_sightings(log.select(*KEY, utc_date().alias("event_date")), "event_date", F.col("session_id"))
-    return sightings.groupBy("event_date").agg(F.count("member").alias("n_sessions"), F.count("event").alias("n_events"))
+    days = sightings.groupBy("event_date")
+    return days.agg(F.count("member").alias("n_sessions"), F.count("event").alias("n_events"))
 
 
 def session_state(log: DataFrame) -> DataFrame:

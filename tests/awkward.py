@@ -7,7 +7,9 @@ from slatewise.schemas import AD_CLICK_LOG, KEY, SESSION_LOG
 from tests.helpers import CLICKOUT, event
 
 ITEMS = [0, *range(5, 34), 120, 700_000_000_001, 10**18 - 1]
-CITIES = ["Porto, Portugal", "Nowhere", ' Ås "on sea" ,  Øy ', "A, B, Portugal", "", "Tab\t,\tland", "😀, Ｚ", "Back\\, x\\"]
+ACTIONS = [CLICKOUT] * 6 + [*INTERACTIONS] * 2 + ["filter selection", "change of sort order", "search for poi"]
+CITIES = ["Porto, Portugal", "Nowhere", ' Ås "on sea" ,  Øy ', "A, B, Portugal", "", "Tab\t,\tland", "😀, Ｚ",
+          "Back\\, x\\"]
 USERS = ["shared", "shared", "shared", "ann", " pad ", "", 'q"u,ote', "Ｚ", "😀", "007", "7"]
 FILTERS = [None] * 6 + ["", "|", "2 Nights|3 Nights", "12 Nights|Sort By Price", "Sort by Price||2 Nights",
                         "Breakfast Included|Sort By Popularity|Breakfast Included"]
@@ -42,11 +44,12 @@ def _log(rng: random.Random, sessions: dict[str, int], start: int, span: int) ->
         for _ in range(length):
             time += rng.choice([0, 0, 1, 5, 40, -3, 9_000])
             step = 1 if rng.random() < 0.05 else step + 1
-            action = rng.choice([CLICKOUT] * 6 + [*INTERACTIONS] * 2 + ["filter selection", "change of sort order", "search for poi"])
+            action = rng.choice(ACTIONS)
             if action == CLICKOUT:
                 columns = previous = _clickout_columns(rng, previous)
             else:
-                columns = {"reference": rng.choice([*ITEMS, rows[-1]["reference"] if rows else None, None, "unknown", "5 "])}
+                again = rows[-1]["reference"] if rows else None
+                columns = {"reference": rng.choice([*ITEMS, again, None, "unknown", "5 "])}
                 columns |= {"impressions": "5|6", "prices": "1|2"} if rng.random() < 0.03 else {}
             rows.append(
                 event(
@@ -82,7 +85,7 @@ def _export_lines() -> list[dict]:
         "",
         sound[:40],
         sound + ",extra",
-        *[sound.replace(",12,1,", numbers) for numbers in (",+12,1,", ",-1,1,", ",1.0,1,", ", 12,1,", ",,1,", ",١٢,1,")],
+        *[sound.replace(",12,", f",{time},") for time in ("+12", "-1", "1.0", " 12", "", "١٢")],
         sound.replace(",12,1,", ",9223372036854775808,1,"),
         sound.replace(",12,1,", ",12,2147483648,"),
         sound.replace("u,", '"",', 1),
@@ -126,13 +129,15 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     """All input tables. One session, one user and one repeated row each hold a large part of the training log."""
     rng = random.Random(seed)
     lengths = [1, 2, 3, 8, 15]
-    train = _log(rng, {"robot": 300, "": 5} | {f"{n:03}": rng.choice(lengths) for n in range(50)}, 1_708_700_000, 900_000)
+    ordinary = {f"{n:03}": rng.choice(lengths) for n in range(50)}
+    train = _log(rng, {"robot": 300, "": 5} | ordinary, 1_708_700_000, 900_000)
     train += [event(-4, timestamp=-90_000, session_id="early"), event(2**31 - 1, timestamp=0, session_id="early")]
     test = _log(rng, {"robot": 60} | {f"{n:03}": rng.choice(lengths) for n in range(45, 80)}, 1_709_500_001, 200_000)
     clickouts = [row for row in train if row["action_type"] == CLICKOUT]
     test += rng.sample(clickouts, 5)
     masked = [row for row in test if row["action_type"] == CLICKOUT and row["reference"] is None]
-    sound = next(row for row in clickouts if row["reference"] and (row["impressions"] or "").startswith(row["reference"]))
+    clicks = [row for row in clickouts if row["reference"] and row["impressions"]]
+    sound = next(row for row in clicks if row["impressions"].startswith(row["reference"]))
     ratings = [None, float("nan"), float("inf"), *[0.5, 2.0, 3.5, 4.0, 5.0] * 4]
     return {
         "train_log": _with_copies(rng, train, sound, 150),

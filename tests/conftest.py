@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from slatewise.operators.slices import MIN_SLICE_ROWS_SETTING
+from slatewise.plans.catalog import JOBS
 from slatewise.session import start_session
 from tests.awkward import awkward_tables
-from tests.helpers import settings, write_tables
+from tests.helpers import Prefetched, settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +18,7 @@ def spark():
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.ui.showConsoleProgress": "false",
             # Far from UTC, so that a result that depends on the time zone fails.
             "spark.sql.session.timeZone": "Pacific/Chatham",
@@ -61,6 +63,17 @@ def empty(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def prefetched() -> Prefetched:
+    return Prefetched()
+
+
+@pytest.fixture
+def result_on(spark, request, prefetched):
+    """Gives the result of the test's ``job`` on a data folder, as an Arrow table."""
+    return lambda data: prefetched.result(request, lambda job: JOBS[job](spark, data).toArrow())
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes groups of a few rows count as too large for one task."""

@@ -2,6 +2,7 @@
 
 import csv
 import math
+from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -30,7 +31,8 @@ def event(step, action_type="interaction item image", reference=None, **others)
         "city": "Porto, Portugal",
         "device": "desktop",
     }
-    return row | {name: "|".join(map(str, value)) if isinstance(value, list) else value for name, value in others.items()}
+    lists = {name: "|".join(map(str, value)) for name, value in others.items() if isinstance(value, list)}
+    return row | others | lists
 
 
 def clickout(step, reference, items, prices=None, **others) -> dict:
@@ -74,6 +76,22 @@ def csv_rows(path: Path) -> list[dict]:
     return rows
 
 
+class Prefetched:
+    """Runs the jobs of a parametrised test side by side, since small inputs leave most cores idle."""
+
+    def __init__(self):
+        self._pool, self._running = ThreadPoolExecutor(6), {}
+
+    def result(self, request, compute):
+        """``compute(job)`` for the test's own ``job``. The first call also starts it for the test's other cases."""
+        if request.node.nodeid not in self._running:
+            cases = [item for item in request.session.items if item.function is request.function]
+            started = {case.nodeid: self._pool.submit(compute, case.callspec.params["job"]) for case in cases}
+            wait(started.values())
+            self._running |= started
+        return self._running.pop(request.node.nodeid).result()
+
+
 def column(rows, name: str, order=None) -> list:
     """A column's values, in the order of other columns or else in their own."""
     return [row[name] for row in rows.orderBy(order or name).collect()]

@@ -50,7 +50,8 @@ def test_time_gaps_are_ranked_over_both_logs(spark, awkward, tiny_slices):
 
 
 def test_decoding_undoes_encoding_and_unseen_values_become_null(spark):
-    rows = spark.createDataFrame([(1, "b", "x"), (2, "B", "x"), (3, "b", None), (4, "new", "y")], "at int, p string, q string")
+    values = [(1, "b", "x"), (2, "B", "x"), (3, "b", None), (4, "new", "y")]
+    rows = spark.createDataFrame(values, "at int, p string, q string")
     dictionary = materialize(encoders.first_seen_dictionary(rows.where("at < 4"), ["p", "q"], ["at"]))
     encoded = encoders.dictionary_encode(rows, dictionary, ["p", "q"]).orderBy("at")
     assert encoded.collect() == [(1, 0, 0), (2, 1, 0), (3, 0, None), (4, None, None)]
@@ -67,8 +68,8 @@ def test_encoded_slates_decode_to_their_lists(spark, awkward, tmp_path):
     codes = encodings.sorted_label_codes(spark, awkward, tmp_path).where("field = 'item'").collect()
     item = {row.code: int(row.value) for row in codes} | {None: -1}
     slates = spark.read.parquet(str(tmp_path / "encoded_slates.parquet")).orderBy(*KEY).collect()
-    query = f"SELECT item_list, coalesce(number, -1) AS click FROM lists WHERE source = 'train' ORDER BY {', '.join(KEY)}"
-    lists = with_terms(awkward, query)
+    query = "SELECT *, coalesce(number, -1) AS click FROM lists WHERE source = 'train'"
+    lists = with_terms(awkward, query).sort_values(list(KEY))
     assert [item[slate.clicked_item] for slate in slates] == list(lists.click)
     decoded = [[item[slate[f"position_{slot}"]] for slot in range(1, 26)] for slate in slates]
     assert decoded == [[*shown, *[-1] * (25 - len(shown))] for shown in lists.item_list]
@@ -110,7 +111,8 @@ def test_flags_are_offered_as_numbers(spark, awkward):
 
 
 def test_pivot_averages_repeats_and_fills_with_zero(spark):
-    rows = spark.createDataFrame([(1, "a", 2.0), (1, "a", 4.0), (2, "A", 5.0), (3, None, 1.0)], "id int, tag string, v double")
+    values = [(1, "a", 2.0), (1, "a", 4.0), (2, "A", 5.0), (3, None, 1.0)]
+    rows = spark.createDataFrame(values, "id int, tag string, v double")
     wide = frames.pivot_attributes(rows, "id", "tag", "v").orderBy("id")
     assert wide.columns == ["id", "n_tag_rows", "tag_0_a", "tag_1_a"]
     assert wide.collect() == [(1, 2, 0.0, 3.0), (2, 1, 5.0, 0.0), (3, 0, 0.0, 0.0)]
@@ -146,7 +148,8 @@ def test_any_contiguous_slice_of_the_logs_can_be_taken(spark, awkward):
 def test_complete_and_incomplete_candidates_are_all_candidates(spark, awkward, tmp_path):
     lacking = training_tables.incomplete_candidates(spark, awkward, tmp_path).select(*CANDIDATE_KEY)
     complete = spark.read.parquet(str(tmp_path / "complete_candidates.parquet")).dropna().select(*CANDIDATE_KEY)
-    wanted = with_terms(awkward, f"SELECT {', '.join(CANDIDATE_KEY)} FROM shown WHERE source = 'test' AND reference IS NULL")
+    masked = with_terms(awkward, "SELECT * FROM shown WHERE source = 'test' AND reference IS NULL")
+    wanted = masked[list(CANDIDATE_KEY)]
     assert sorted(lacking.union(complete).collect()) == sorted(wanted.itertuples(index=False))
 
 
@@ -176,7 +179,8 @@ def test_reach_estimates_are_close(spark, sample_data, awkward, size):
     exact = with_terms(
         data,
         """SELECT coalesce(day, 'all') AS period, count(*) AS n_rows, count(DISTINCT session_id) AS n_sessions,
-            count(DISTINCT user_id) AS n_users, coalesce(list_unique(flatten(list(item_list) FILTER (is_clickout))), 0) AS n_items
+            count(DISTINCT user_id) AS n_users,
+            coalesce(list_unique(flatten(list(item_list) FILTER (is_clickout))), 0) AS n_items
         FROM (SELECT *, utc_time::DATE::VARCHAR AS day FROM parsed WHERE source = 'train') GROUP BY ROLLUP (day)""",
     ).set_index("period")
     estimate = logs.approx_daily_reach(spark, data).toPandas().set_index("period")
@@ -193,7 +197,8 @@ def test_copies_do_not_move_reach_estimates(spark, awkward, reshuffled):
 def test_price_cuts_are_offered_prices_at_the_right_shares(spark, sample_data, awkward, size):
     data = awkward if size == "awkward" else str(sample_data / size)
     offers = with_terms(
-        data, "SELECT city, unnest(price_list) AS price FROM parsed WHERE is_clickout AND len(item_list) = len(price_list)"
+        data,
+        "SELECT city, unnest(price_list) AS price FROM parsed WHERE is_clickout AND len(item_list) = len(price_list)",
     )
     by_city = {city: np.sort(rows.price) for city, rows in offers.groupby("city")}
     cuts = logs.approx_city_price_quantiles(spark, data).orderBy("cut_no").toPandas()

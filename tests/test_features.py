@@ -18,7 +18,10 @@ OPENING = [
     clickout(4, 20, ITEMS, PRICES, timestamp=1030),
     event(5, "interaction item deals", 30, timestamp=1070),
 ]
-METADATA = [{"item_id": 10, "properties": "Good Rating|Very Good Rating|Beach"}, {"item_id": 20, "properties": "3 Star"}]
+METADATA = [
+    {"item_id": 10, "properties": "Good Rating|Very Good Rating|Beach"},
+    {"item_id": 20, "properties": "3 Star"},
+]
 
 # Worked out by hand for the clickout that follows OPENING at time 1100.
 BY_ITEM = {
@@ -89,7 +92,8 @@ def test_a_session_worked_out_by_hand(spark, tmp_path):
 
 def test_neither_the_click_nor_later_events_reach_the_inputs(spark):
     def inputs(*ending):
-        table = features.point_in_time_features(frame(spark, [*OPENING, *ending]), frame(spark, METADATA, ITEM_METADATA))
+        log, metadata = frame(spark, [*OPENING, *ending]), frame(spark, METADATA, ITEM_METADATA)
+        table = features.point_in_time_features(log, metadata)
         return table.where("step = 6").select(*features.POINT_IN_TIME_INPUTS).toArrow()
 
     same_second = [event(7, reference=20, timestamp=1100), clickout(8, 20, ITEMS, timestamp=1100)]

@@ -20,9 +20,11 @@ from tests.helpers import assert_same_table, column, csv_rows, run_sql, with_ter
 
 LABELLED = "SELECT * FROM train_offered WHERE number IS NOT NULL"
 DESCRIBED = f"{LABELLED} AND item_id IN (SELECT item_id FROM item_metadata)"
+HAS_GENRE = "movie_id IN (SELECT movie_id FROM movie_genres WHERE genre IS NOT NULL)"
 SLATES = """SELECT user_id, session_id, timestamp, step, count(*) AS length,
     min(impression_index + 1) FILTER (label = 1) AS clicked_position
-    FROM train_offered LEFT JOIN described USING (item_id) GROUP BY ALL HAVING max(label) = 1 AND count(tags) = count(*)"""
+    FROM train_offered LEFT JOIN described USING (item_id)
+    GROUP BY ALL HAVING max(label) = 1 AND count(tags) = count(*)"""
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -55,7 +57,8 @@ def test_click_models_learn(spark, medium, tmp_path, job, population, share, lea
     assert result.held_out.mean() == pytest.approx(share, abs=0.03)
     assert result.probability.between(0, 1).all() and (result.prediction == (result.probability > 0.5)).all()
     assert area_under_roc(held_out.label, held_out.probability) > least_area
-    assert float(report(tmp_path, summary)[0]["accuracy"]) == pytest.approx((held_out.label == held_out.prediction).mean())
+    accuracy = (held_out.label == held_out.prediction).mean()
+    assert float(report(tmp_path, summary)[0]["accuracy"]) == pytest.approx(accuracy)
 
 
 def test_held_out_clicks_reach_no_input(spark, small):
@@ -69,7 +72,8 @@ def test_held_out_clicks_reach_no_input(spark, small):
 
     def listwise(rows):
         slates = random_split(examples.labelled_slates(rows, metadata), KEY)
-        return examples.slate_examples(slates, metadata, [F.col("held_out")]).select(*KEY, examples.slate_inputs(0).alias("x"))
+        prepared = examples.slate_examples(slates, metadata, [F.col("held_out")])
+        return prepared.select(*KEY, examples.slate_inputs(0).alias("x"))
 
     assert not other.exceptAll(log).isEmpty()
     assert_same_table(pointwise(log), pointwise(other))
@@ -99,7 +103,8 @@ def test_the_logistic_ranker_places_every_candidate(spark, awkward, tmp_path):
     wanted = with_terms(awkward, f"{query} AND reference IS NULL")
     assert same_rows(result.assign(unknown=result.probability.isna()), wanted, [*CANDIDATE_KEY, "item_id", "unknown"])
     written = {tuple(row[name] for name in KEY): row for row in csv_rows(tmp_path / "submission_logistic.csv")}
-    for key, rows in result.sort_values(["probability", "impression_index"], ascending=[False, True]).groupby(list(KEY)):
+    best_first = result.sort_values(["probability", "impression_index"], ascending=[False, True])
+    for key, rows in best_first.groupby(list(KEY)):
         assert list(rows.place) == list(range(1, len(rows) + 1))
         assert written[tuple(map(str, key))]["item_recommendations"] == " ".join(map(str, rows.item_id))
 
@@ -120,7 +125,8 @@ def test_incremental_training_goes_on_after_a_stop(planted, tmp_path):
     batches = [rows.where(F.col("id") % 4 == number) for number in range(4)]
     unreadable = rows.withColumn("label", F.raise_error(F.lit("an earlier batch was read again")).cast("int"))
     incremental.incremental_logistic(batches[:2], inputs, str(tmp_path / "stopped"))
-    resumed = incremental.incremental_logistic([unreadable, unreadable, *batches[2:]], inputs, str(tmp_path / "stopped"))
+    remaining = [unreadable, unreadable, *batches[2:]]
+    resumed = incremental.incremental_logistic(remaining, inputs, str(tmp_path / "stopped"))
     unbroken = incremental.incremental_logistic(batches, inputs, str(tmp_path / "unbroken"))
     np.testing.assert_allclose(resumed.coefficients, unbroken.coefficients, rtol=1e-8)
     scored = resumed.score(rows).toPandas()
@@ -140,7 +146,8 @@ def test_the_boosted_ranker_beats_display_order(spark, medium, tmp_path):
     wanted = with_terms(
         medium,
         """SELECT 'test' AS side, * FROM lists WHERE source = 'test' AND well_formed AND reference IS NULL
-        UNION ALL SELECT 'validation', * FROM lists WHERE source = 'train' AND well_formed AND list_contains(item_list, number)
+        UNION ALL SELECT 'validation', * FROM lists
+        WHERE source = 'train' AND well_formed AND list_contains(item_list, number)
         QUALIFY event_no = max(event_no) OVER (PARTITION BY session_id)""",
     )
     assert same_rows(result, wanted, ["side", *KEY])
@@ -207,7 +214,7 @@ def test_cross_validation_predicts_every_slate_once_per_scheme(spark, small, tmp
 @pytest.mark.parametrize(
     "job, condition",
     [
-        (rating_models.rating_logistic_model, "movie_id IN (SELECT movie_id FROM movie_genres WHERE genre IS NOT NULL)"),
+        (rating_models.rating_logistic_model, HAS_GENRE),
         (rating_models.rating_neural_model, "true"),
     ],
     ids=["logistic", "neural"],
@@ -242,15 +249,16 @@ def test_too_many_names_are_hashed(planted):
 
 
 @pytest.mark.parametrize("job", sorted(name for name in JOBS if name.endswith("_model")))
-def test_models_predict_every_awkward_row(spark, awkward, job):
-    result = JOBS[job](spark, awkward).toPandas()
+def test_models_predict_every_awkward_row(result_on, awkward, job):
+    result = result_on(awkward).to_pandas()
     assert np.isfinite(result.select_dtypes("number")).all(axis=None)
 
 
 @pytest.mark.parametrize("job", sorted(set(JOBS) - set(defined_jobs()) - {"ranker_learning_curve"}))
-def test_empty_tables_give_no_rows(spark, empty, job):
-    assert JOBS[job](spark, empty).collect() == []
+def test_empty_tables_give_no_rows(result_on, empty, job):
+    assert result_on(empty).num_rows == 0
 
 
 def test_an_empty_learning_curve_has_no_quality(spark, empty):
-    assert ranker.ranker_learning_curve(spark, empty).collect() == [(size, 0, 0, None, None) for size in ranker.TRAIN_SIZES]
+    curve = ranker.ranker_learning_curve(spark, empty)
+    assert curve.collect() == [(size, 0, 0, None, None) for size in ranker.TRAIN_SIZES]

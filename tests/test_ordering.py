@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from slatewise.operators.groups import OrderedGroups, Running
+from slatewise.operators.frames import stack
+from slatewise.operators.groups import Running, split_groups
 from slatewise.operators.ordering import row_index, row_index_with_copies, row_range, running_totals
 from slatewise.plans import sessions
 from slatewise.sources.folders import materialize
@@ -38,7 +39,8 @@ def test_running_totals_cross_slices(words, tiny_slices):
 def test_nulls_and_special_numbers_have_a_place(spark, tiny_slices):
     values = [None, float("-inf"), -1.5, 0.0, 1e-300, float("inf"), float("nan")]
     rows = [(value, tie, place * 9 + tie) for place, value in enumerate(values) for tie in range(9)]
-    numbered, _ = row_index(materialize(spark.createDataFrame(rows, "x double, tie int, wanted int")), ["x", "tie"], "got")
+    table = materialize(spark.createDataFrame(rows, "x double, tie int, wanted int"))
+    numbered, _ = row_index(table, ["x", "tie"], "got")
     assert numbered.where("got != wanted").isEmpty()
 
 
@@ -67,25 +69,26 @@ def skewed(spark):
 
 
 def test_small_groups_are_left_whole(skewed):
-    assert not OrderedGroups(skewed.where("owner != 'hot'"), ["owner"], ["time", "id"]).is_sliced
+    (groups,) = split_groups(skewed.where("owner != 'hot'"), ["owner"], ["time", "id"])
+    assert groups.slices is None
 
 
-def test_a_large_group_is_spread_over_slices(skewed):
-    parts = OrderedGroups(skewed, ["owner"], ["time", "id"]).collect(skewed, ["id"], "rows").where("owner = 'hot'")
-    sizes = column(parts.select(F.size("rows").alias("size")), "size")
+def test_a_large_group_is_set_apart_and_spread_over_slices(skewed):
+    _, large = split_groups(skewed, ["owner"], ["time", "id"])
+    sizes = column(large.collect(large.rows, ["id"], "rows").select(F.size("rows").alias("size")), "size")
     assert sum(sizes) == 40_000 and max(sizes) < 20_000
 
 
 def test_sliced_windows_equal_plain_windows(skewed):
-    groups = OrderedGroups(skewed, ["owner"], ["time", "id"])
+    parts = split_groups(skewed, ["owner"], ["time", "id"])
     aggregates = {"sum": Running.sum("value"), "min": Running.min("value"), "bits": Running.bit_or("value")}
-    sliced = groups.before(groups.pin(groups.lag(skewed, {"third": ("value", 3)})), aggregates)
+    sliced = stack(groups.before(groups.lag(groups.rows, {"third": ("value", 3)}), aggregates) for groups in parts)
 
     ordered = Window.partitionBy("owner").orderBy("time", "id")
     earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
     running = {name: running.aggregate("value").over(earlier) for name, running in aggregates.items()}
     plain = skewed.withColumns({"third": F.lag("value", 3).over(ordered), **running})
-    assert groups.is_sliced
+    assert parts[-1].slices
     assert_same_table(sliced.toArrow(), plain.toArrow())
 
 
@@ -94,4 +97,5 @@ def test_sequence_parts_join_up_to_whole_sessions(spark, awkward, tiny_slices):
     assert sum(part.session_id == "robot" for part in parts) > 5
     for whole in sessions.session_sequences(spark, awkward).collect():
         for name in ("item_sequence", "action_sequence", "gap_sequence"):
-            assert [value for part in parts if part.session_id == whole.session_id for value in part[name]] == whole[name]
+            joined = [value for part in parts if part.session_id == whole.session_id for value in part[name]]
+            assert joined == whole[name]

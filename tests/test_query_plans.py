@@ -71,7 +71,8 @@ def test_whole_tables_are_neither_sorted_in_one_task_nor_crossed(spark, medium,
 
 
 def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, plan_of):
-    facts = spark.range(300_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS load")
+    ids = spark.range(300_000, numPartitions=8)
+    facts = ids.selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS load")
     with settings(spark, NO_BROADCAST | SMALL_PARTITIONS):
         joined = lookup(facts, facts.groupBy("key").count(), "key").agg(F.max("load"), F.count("count"))
         assert joined.collect()[0][1] == 300_000

@@ -62,7 +62,8 @@ def test_undersampling_keeps_the_smaller_class_and_draws_evenly_from_the_larger(
     result, cands = splits.undersample_candidates(spark, medium).toPandas(), with_terms(medium, LABELLED)
     assert tuples(result[result.label == 1], result.columns) == tuples(cands[cands.label == 1], result.columns)
     kept, negatives = result[result.label == 0], cands[cands.label == 0]
-    assert len(set(tuples(kept, result.columns)) & set(tuples(negatives, result.columns))) == len(kept) == len(result) / 2
+    genuine = set(tuples(kept, result.columns)) & set(tuples(negatives, result.columns))
+    assert len(genuine) == len(kept) == len(result) / 2
     for name in ("timestamp", "impression_index"):
         assert abs(kept[name].mean() - negatives[name].mean()) < 4 * negatives[name].std() / math.sqrt(len(kept))
 

@@ -2,7 +2,6 @@
 
 import pytest
 
-from slatewise.plans.catalog import JOBS
 from slatewise.plans.sql import defined_jobs, sql_definition
 from tests.helpers import assert_same_table, run_sql
 
@@ -32,25 +31,21 @@ ORDERING_JOBS = (
 )
 
 
-def check(spark, job: str, data: str) -> None:
-    assert_same_table(JOBS[job](spark, data).toArrow(), run_sql(data, sql_definition(job)))
-
-
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_sample_tables(spark, small, job):
-    check(spark, job, small)
+def test_on_sample_tables(result_on, small, job):
+    assert_same_table(result_on(small), run_sql(small, sql_definition(job)))
 
 
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_awkward_rows(spark, awkward, job):
-    check(spark, job, awkward)
+def test_on_awkward_rows(result_on, awkward, job):
+    assert_same_table(result_on(awkward), run_sql(awkward, sql_definition(job)))
 
 
 @pytest.mark.parametrize("job", defined_jobs())
-def test_on_empty_tables(spark, empty, job):
-    check(spark, job, empty)
+def test_on_empty_tables(result_on, empty, job):
+    assert_same_table(result_on(empty), run_sql(empty, sql_definition(job)))
 
 
 @pytest.mark.parametrize("job", ORDERING_JOBS)
-def test_with_large_groups_cut_into_slices(spark, awkward, tiny_slices, job):
-    check(spark, job, awkward)
+def test_with_large_groups_cut_into_slices(result_on, awkward, tiny_slices, job):
+    assert_same_table(result_on(awkward), run_sql(awkward, sql_definition(job)))

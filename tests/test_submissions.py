@@ -70,7 +70,8 @@ def test_verifying_a_csv_file(spark, tmp_path, text, failed):
     (tmp_path / "log.csv").write_text(",".join(SESSION_LOG.names) + "\n" + masked)
     (tmp_path / "mine.csv").write_text(text)
     (verdict,) = evaluation.verify_submissions(spark, tmp_path, "mine.csv", "log.csv").collect()
-    assert {name for name, value in verdict.asDict().items() if value is False} == ({failed, "passed"} if failed else set())
+    failures = {name for name, value in verdict.asDict().items() if value is False}
+    assert failures == ({failed, "passed"} if failed else set())
 
 
 def test_a_rerun_replaces_the_submission(spark, small, awkward, tmp_path):
