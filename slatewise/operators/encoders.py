@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions import events
-from slatewise.operators.frames import constant_rows, lookup, stack
+from slatewise.operators.frames import broadcast_if_small, constant_rows, lookup, lookup_table, stack
 from slatewise.operators.groups import index_within
 from slatewise.operators.ordering import row_index
 from slatewise.schemas import LOG_ORDER
@@ -39,7 +39,7 @@ def sorted_dictionary(values: DataFrame) -> DataFrame:
 def _translate(
     rows: DataFrame, dictionary: DataFrame, fields: Mapping[str, str], source: str, target: str
 ) -> DataFrame:
-    columns = rows.columns
+    columns, dictionary = rows.columns, broadcast_if_small(dictionary)
     for column, field in fields.items():
         entries = dictionary.where(F.col("field") == field).select(
             F.col(source).alias("_from"), F.col(target).alias(column)
@@ -129,7 +129,7 @@ def fit_means(train: DataFrame, means: Mapping[str, tuple[str, str]]) -> dict[st
     keys = list(dict.fromkeys(key for key, _ in means.values()))
     values = dict.fromkeys(value for _, value in means.values())
     grouped = train.groupingSets([[key] for key in keys], *keys)
-    fitted = materialize(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
+    fitted = lookup_table(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
     return {
         key: fitted.where(F.col(key).isNotNull()).select(
             key, *[F.col(f"_mean_{value}").alias(name) for name, (by, value) in means.items() if by == key]

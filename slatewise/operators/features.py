@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from slatewise.operators import candidates, history, items, logs, properties, sessions
 from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity, item_cooccurrence
 from slatewise.operators.encoders import dictionary_encode, first_seen_dictionary, fit_means, mean_encode
+from slatewise.operators.frames import broadcast_if_small
 from slatewise.operators.profiles import offers
 from slatewise.operators.scaling import gauss_rank, quantile_bins
 from slatewise.operators.sessions import SessionLog, Sessions
@@ -177,7 +178,8 @@ def candidate_features(
     # The two meet last, so the wide rows are never shuffled.
     context = ("side", "city", "platform", "device", "country", "rg_time_diff")
     narrow = _labelled(lists).select(*key, *context, "impression_index", "item_id", "price", "price_rank", "label")
-    shown = materialize(narrow.join(part["items"], "item_id").join(part["prices"], ["city", "price"]))
+    by_item, by_price = broadcast_if_small(part["items"]), broadcast_if_small(part["prices"])
+    shown = materialize(narrow.join(by_item, "item_id").join(by_price, ["city", "price"]))
     means = fit_means(shown.where(F.col("side") == "train"), TRAINING_MEANS)
     cands = mean_encode(shown.drop(*context), {by: table for by, table in means.items() if by not in context})
     if with_affinity:

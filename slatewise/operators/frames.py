@@ -11,20 +11,42 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import flag
 from slatewise.sources.delimited import quoted
-from slatewise.sources.folders import materialize
+from slatewise.sources.folders import file_size, materialize
 
 # The most distinct values that may become columns or a literal.
 MAX_LEVELS = 2_000
 
+# The largest stored table that is broadcast. Compression hides size, so both its bytes and its rows are bounded.
+MAX_BROADCAST_BYTES = 32 * 2**20
+MAX_BROADCAST_ROWS = 2_000_000
+_TOO_SMALL_TO_COUNT = 2**20
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Join facts to a derived table on a key that may be very skewed among the facts.
 
-    The table is stored first, which gives it a measured size. Spark broadcasts it only if that is below
-    ``spark.sql.autoBroadcastJoinThreshold``. Beyond that both sides are shuffled and adaptive execution splits
-    the hot keys, which it cannot do for a table that comes straight from an aggregation on the same key.
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Prepare a stored table for a join on a key that may be very skewed on the other side.
+
+    A table that is measured to be small is broadcast. A larger one is shuffled, and adaptive execution splits the
+    hot keys, which it can do for a stored table but not for one straight from an aggregation on the same key.
     """
-    return facts.join(materialize(table), on if isinstance(on, str) else list(on), how)
+    spark, size = stored.sparkSession, 0
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return stored
+    for file in stored.inputFiles():
+        size += file_size(spark, file)
+        if size > MAX_BROADCAST_BYTES:
+            return stored
+    few_rows = 0 < size <= _TOO_SMALL_TO_COUNT or stored.count() <= MAX_BROADCAST_ROWS
+    return F.broadcast(stored) if few_rows else stored
+
+
+def lookup_table(table: DataFrame) -> DataFrame:
+    """Store a derived table, so that it has a measured size, and prepare it for joins."""
+    return broadcast_if_small(materialize(table))
+
+
+def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts to a ``lookup_table`` that is needed only once."""
+    return facts.join(lookup_table(table), on if isinstance(on, str) else list(on), how)
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -32,6 +54,14 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows to all shuffle partitions ahead of work that is heavy for their size.
+
+    Spark sizes tasks by their input bytes and would otherwise leave such work to a few of them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], layout: str) -> DataFrame:
     """A few fixed rows as part of the plan, which unlike ``createDataFrame`` starts no Python worker."""
     entries = F.from_json(F.lit(json.dumps(list(rows))), f"array<struct<{layout}>>")

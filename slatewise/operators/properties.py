@@ -12,7 +12,7 @@ from slatewise.functions.events import shows_items
 from slatewise.functions.lists import pieces
 from slatewise.functions.numeric import flag, or_zero
 from slatewise.operators.flags import Levels
-from slatewise.operators.frames import explode_list
+from slatewise.operators.frames import explode_list, spread
 from slatewise.operators.items import item_counts
 from slatewise.operators.logs import clicks
 
@@ -64,7 +64,7 @@ def property_levels(items: DataFrame) -> Levels:
 
 def property_flags(items: DataFrame, vocabulary: Levels) -> DataFrame:
     """Add ``flags``, one character per property of the vocabulary. ``Levels.widen`` turns them into columns."""
-    return vocabulary.flags(with_tags(items), F.col("tags"), "flags")
+    return vocabulary.flags(with_tags(spread(items, "item_id")), F.col("tags"), "flags")
 
 
 def property_count(items: DataFrame) -> DataFrame:

@@ -65,11 +65,11 @@ class Slices:
         slices with ``between``, since a filter on the number would be pushed down with all steps spelled out.
         """
         below = F.col(SLICE)
-        rows = rows.withColumns({"_point": F.struct(*self.order), SLICE: F.lit(0)})
+        rows = rows.withColumns({"_slice_key": F.struct(*self.order), SLICE: F.lit(0)})
         for stride in (2**power for power in reversed(range(self.n_cuts.bit_length()))):
-            passed = F.get(self.cuts, below + (stride - 1)) <= F.col("_point")
+            passed = F.get(self.cuts, below + (stride - 1)) <= F.col("_slice_key")
             rows = rows.withColumn(SLICE, below + F.when(passed, stride).otherwise(0))
-        return rows.drop("_point")
+        return rows.drop("_slice_key")
 
     def between(self, first: int, last: int) -> Column:
         """Whether a row is in one of the slices ``first`` to ``last``."""

@@ -15,7 +15,7 @@ from slatewise.operators.candidates import (
     training_candidates,
 )
 from slatewise.operators.flags import one_hot
-from slatewise.operators.frames import value_distribution
+from slatewise.operators.frames import lookup_table, value_distribution
 from slatewise.operators.logs import (
     clickouts,
     distinct_events,
@@ -73,7 +73,8 @@ def sorted_label_codes(spark: SparkSession, data: str, output: str | None = None
 
     Writes ``label_codes.parquet`` and the lists in those codes as ``encoded_slates.parquet``.
     """
-    lists, folder = shown_lists(read_table(spark, data, "train_log")), output_folder(spark, output)
+    log, folder = read_table(spark, data, "train_log"), output_folder(spark, output)
+    lists = materialize(shown_lists(log).select(*KEY, "platform", "device", "clicked_item", "item_list"))
     dictionary = write_parquet(slates.slate_dictionary(lists), child(folder, "label_codes.parquet"))
     write_parquet(slates.encode_slates(lists, dictionary), child(folder, "encoded_slates.parquet"))
     return dictionary
@@ -93,7 +94,7 @@ def one_hot_context(spark: SparkSession, data: str, as_columns: bool = False) ->
 def target_mean_encoding(spark: SparkSession, data: str) -> DataFrame:
     """Give each masked test candidate the training click rate and mean price of its categories."""
     train, test, metadata = read_tables(spark, data, "train_log", "test_log", "item_metadata")
-    stars = materialize(item_quality(metadata).select("item_id", "star"))
+    stars = lookup_table(item_quality(metadata).select("item_id", "star"))
     fitting = training_candidates(split_location(train)).join(stars, "item_id", "left")
     targets = price_rank(candidates(priced_lists(split_location(prediction_targets(test)))))
     means = features.LABEL_MEANS | features.PRICE_MEANS

@@ -15,7 +15,7 @@ from slatewise.operators.submissions import RowMetric, reciprocal_rank, score_su
 from slatewise.schemas import KEY, SUBMISSION
 from slatewise.sources.delimited import read_ground_truth, read_sessions, read_submission, read_text_columns
 from slatewise.sources.folders import child, materialize
-from slatewise.sources.tables import read_table, read_tables
+from slatewise.sources.tables import read_as_stored, read_table, read_tables
 
 CUTOFF_PERCENTS = (50, 70)
 CLASSES = (0, 1)
@@ -33,7 +33,7 @@ def verify_submissions(
     test = read_sessions(spark, child(data, test_file)) if test_file else read_table(spark, data, "test_log")
     targets = prediction_targets(test)
     if not submission_file:
-        return verify_submission(read_table(spark, data, "submissions"), targets)
+        return verify_submission(read_as_stored(spark, data, "submissions"), targets)
 
     rows = read_text_columns(spark, child(data, submission_file))
     missing, extra = set(SUBMISSION.names) - set(rows.columns), set(rows.columns) - set(SUBMISSION.names)

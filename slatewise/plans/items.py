@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.utc import utc_date
 from slatewise.operators import cooccurrence, items, properties
-from slatewise.operators.frames import merge_counts, stack
+from slatewise.operators.frames import merge_counts, spread, stack
 from slatewise.operators.logs import stack_logs
 from slatewise.schemas import KEY
 from slatewise.sources.delimited import read_items
@@ -34,7 +34,7 @@ def property_flag_table(spark: SparkSession, data: str, output: str | None = Non
     metadata, folder = read_table(spark, data, "item_metadata"), output_folder(spark, output)
     vocabulary = properties.property_levels(metadata)
     write_table(vocabulary.legend(), child(folder, "property_columns.csv"))
-    flagged = properties.property_flags(properties.property_count(metadata), vocabulary)
+    flagged = properties.property_count(properties.property_flags(metadata, vocabulary))
     table = flagged.select("item_id", "flags", "sum_of_properties")
     stored = write_parquet(vocabulary.widen(table, "flags"), child(folder, "property_flags.parquet"))
     return stored.select(*table.columns)
@@ -50,10 +50,10 @@ def item_feature_table(spark: SparkSession, data: str, output: str | None = None
     folder = output_folder(spark, output)
     vocabulary = properties.property_levels(metadata)
     write_table(vocabulary.legend(), child(folder, "property_columns.csv"))
-    described = properties.property_flags(properties.property_count(metadata), vocabulary)
+    described = properties.property_count(properties.property_flags(metadata, vocabulary))
     table = items.item_ctr(log).join(described.select("item_id", "sum_of_properties", "flags"), "item_id", "left")
     path = child(folder, "item_features.parquet")
-    write_parquet(vocabulary.widen(table, "flags"), path)
+    write_parquet(vocabulary.widen(spread(table, "item_id"), "flags"), path)
     return read_items(spark, path, table.drop("flags").columns)
 
 

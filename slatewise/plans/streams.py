@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.functions.numeric import or_zero
 from slatewise.operators.candidates import candidates, shown_lists
+from slatewise.operators.frames import lookup_table
 from slatewise.operators.items import item_counts, item_popularity
 from slatewise.operators.logs import prediction_targets, recent_events
 from slatewise.operators.ranking import rank_candidates
 from slatewise.schemas import KEY, SUBMISSION
 from slatewise.sources.batches import BatchedTable, KeyedTable
-from slatewise.sources.folders import child, materialize, output_folder
+from slatewise.sources.folders import child, output_folder
 from slatewise.sources.tables import read_table, stream_table
 from slatewise.streaming.runner import run_stream
 from slatewise.streaming.state import daily_activity, session_state
@@ -72,7 +73,7 @@ def stream_recommendations(
     days: float = 7,
 ) -> DataFrame:
     """Answer each masked clickout once as it arrives, by last week's training clicks; append to ``submission``."""
-    popularity = materialize(item_popularity(recent_events(read_table(spark, data, "train_log"), days)))
+    popularity = lookup_table(item_popularity(recent_events(read_table(spark, data, "train_log"), days)))
     path = child(output_folder(spark, output), "submission")
     submission = BatchedTable(spark, path, SUBMISSION)
 

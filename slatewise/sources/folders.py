@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,6 +41,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
+def create_empty_file(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.createNewFile(location)
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder; a file lists itself, and a missing path nothing."""
     file_system, location = _locate(spark, path)

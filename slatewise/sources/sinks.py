@@ -8,17 +8,24 @@ from pyspark.sql import functions as F
 from slatewise import schemas
 from slatewise.session import WIDE_ROWS, default_settings
 from slatewise.sources.delimited import DIALECT
-from slatewise.sources.folders import list_names
+from slatewise.sources.folders import base_name, create_empty_file, exists, list_names
 
 # A text that no field holds. Naming it as the null value keeps a quoted empty field from being read as null.
 _NEVER_WRITTEN = "\0null\0"
+_SPARK_FILES = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
 
 
 def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces an earlier output at ``path`` and refuses to replace anything else."""
-    for name in list_names(rows.sparkSession, path):
-        if not (name.startswith(("part-", "_SUCCESS", "_temporary", ".spark-staging")) or "=" in name):
-            raise FileExistsError(f"{path} holds {name}, which is no part of an earlier output")
+    """A writer that replaces this library's earlier output at ``path`` and refuses to replace anything else.
+
+    A hidden file beside the output records whose it is. It is written first, so it also covers a broken-off write.
+    """
+    spark, path, name = rows.sparkSession, path.rstrip("/"), base_name(path)
+    claim = f"{path.removesuffix(name)}.{name}.slatewise"
+    found = list_names(spark, path)
+    if found and not (exists(spark, claim) and all(entry.startswith(_SPARK_FILES) or "=" in entry for entry in found)):
+        raise FileExistsError(f"{path} holds files that are no earlier output of this library")
+    create_empty_file(spark, claim)
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from slatewise import schemas
-from slatewise.sources.delimited import DIALECT, read_delimited
+from slatewise.sources.delimited import DIALECT, read_delimited, read_text_columns
 from slatewise.sources.folders import base_name, child, exists, is_folder
 
 # Bounds a micro-batch, and with it what a single task can receive, however large the backlog is.
-MAX_BYTES_PER_BATCH = 64 * 2**30
+MAX_BYTES_PER_BATCH = 8 * 2**30
 
 
 @dataclass(frozen=True)
@@ -60,6 +60,12 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_delimited(spark, path, table.schema, table.sep, table.header, table.encoding, aliases=_ALIASES)
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table with whatever columns it has, for jobs that check those."""
+    path = find_table(spark, folder, name)
+    return spark.read.parquet(path) if path.endswith(".parquet") else read_text_columns(spark, path, TABLES[name].sep)
+
+
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, folder, name) for name in names]
 

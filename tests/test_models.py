@@ -10,6 +10,7 @@ from slatewise.models.clicks import boosted_ranker, feature_importance
 from slatewise.models.likes import rating_logistic, with_indicators
 from slatewise.operators import examples
 from slatewise.operators.features import CLICK_INPUTS, RANKER_INPUTS
+from slatewise.operators.ratings import with_feature_ids
 from slatewise.operators.splits import random_split
 from slatewise.plans import click_models, ranker, rating_models, slot_models
 from slatewise.plans.catalog import JOBS
@@ -241,6 +242,14 @@ def test_long_tail_models_learn(spark, sample_data, tmp_path):
     assert {row["model"]: float(row["roc_auc"]) for row in report(tmp_path, "roc_auc")} == pytest.approx(areas)
 
 
+def test_a_huge_cast_is_hashed_into_a_bounded_number_of_inputs(spark):
+    actors = spark.range(503).selectExpr("IF(id < 3, 1L, 2L) AS movie_id", "string(id) AS actor_id")
+    pairs = spark.range(1, 4).selectExpr("7L AS user_id", "id AS movie_id")
+    genres = actors.selectExpr("movie_id", "string(NULL) AS genre")
+    described = with_feature_ids(pairs, genres, actors, most_per_movie=8)
+    assert [len(ids) for ids in column(described, "indicators", "movie_id")] == [2 + 3, 2 + 8, 2]
+
+
 def test_too_many_names_are_hashed(planted):
     rows = with_indicators(planted, F.array(F.col("signal").cast("string")), "x", max_inputs=64)
     model = rating_logistic(rows, "x")

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from slatewise.operators import frames
 from slatewise.operators.frames import lookup
 from slatewise.operators.items import item_popularity
 from slatewise.operators.logs import recent_events
@@ -70,6 +71,15 @@ def test_whole_tables_are_neither_sorted_in_one_task_nor_crossed(spark, medium,
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition|Cartesian|Broadcast|EvalPython", plan)
 
 
+@pytest.mark.parametrize("bound", [None, "MAX_BROADCAST_BYTES", "MAX_BROADCAST_ROWS"])
+def test_a_lookup_is_broadcast_only_within_both_bounds(spark, plan_of, monkeypatch, bound):
+    table = spark.range(200_000).withColumn("load", F.xxhash64("id"))
+    if bound:
+        monkeypatch.setattr(frames, bound, 100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        assert ("Broadcast" in plan_of(lookup(spark.range(10), table, "id"))) == (bound is None)
+
+
 def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, plan_of):
     ids = spark.range(300_000, numPartitions=8)
     facts = ids.selectExpr("IF(id % 3 = 0, 0, id % 5000) AS key", "xxhash64(id) AS load")

@@ -70,6 +70,13 @@ def test_an_output_never_replaces_other_files(spark, tmp_path):
     assert (tmp_path / "train.csv").read_text() == "precious"
 
 
+def test_an_output_never_replaces_a_table_that_others_wrote(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "theirs"))
+    with pytest.raises(FileExistsError):
+        sinks.write_parquet(spark.range(1), str(tmp_path / "theirs"))
+    assert spark.read.parquet(str(tmp_path / "theirs")).count() == 3
+
+
 def test_the_property_list_is_one_json_list(spark, awkward, tmp_path):
     names = column(items.property_vocabulary(spark, awkward, tmp_path), "property")
     assert json.loads(lines_of(tmp_path / "properties.json")) == names
