@@ -74,6 +74,16 @@ def result_on(spark, request, prefetched):
     return lambda data: prefetched.result(request, lambda job: JOBS[job](spark, data).toArrow())
 
 
+@pytest.fixture
+def trial_on(spark, request, prefetched, tmp_path):
+    """Gives the result of the test's ``job`` on a data folder as a pandas table, and the folder that it wrote to."""
+
+    def run(data: str, job):
+        return job(spark, data, tmp_path / job.__name__).toPandas(), tmp_path / job.__name__
+
+    return lambda data: prefetched.result(request, lambda job: run(data, job))
+
+
 @pytest.fixture
 def tiny_slices(spark):
     """Makes groups of a few rows count as too large for one task."""

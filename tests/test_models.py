@@ -51,15 +51,15 @@ def report(folder, name: str) -> list[dict]:
     ],
     ids=["logistic", "neural", "incremental", "oversampled"],
 )
-def test_click_models_learn(spark, medium, tmp_path, job, population, share, least_area, summary):
-    result = job(spark, medium, tmp_path).toPandas()
+def test_click_models_learn(trial_on, medium, job, population, share, least_area, summary):
+    result, output = trial_on(medium)
     held_out = result[result.held_out]
     assert same_rows(result, with_terms(medium, population), [*CANDIDATE_KEY, "item_id", "label"])
     assert result.held_out.mean() == pytest.approx(share, abs=0.03)
     assert result.probability.between(0, 1).all() and (result.prediction == (result.probability > 0.5)).all()
     assert area_under_roc(held_out.label, held_out.probability) > least_area
     accuracy = (held_out.label == held_out.prediction).mean()
-    assert float(report(tmp_path, summary)[0]["accuracy"]) == pytest.approx(accuracy)
+    assert float(report(output, summary)[0]["accuracy"]) == pytest.approx(accuracy)
 
 
 def test_held_out_clicks_reach_no_input(spark, small):
@@ -163,7 +163,9 @@ def test_the_boosted_ranker_beats_display_order(spark, medium, tmp_path):
     )
     assert mrr > display_mrr + 0.1
     assert float(report(tmp_path, "validation_mrr")[0]["mrr"]) == pytest.approx(mrr)
-    assert {row["side"] for row in report(tmp_path, "log_loss")} == {"train", "validation"}
+    losses = {row["side"]: float(row["log_loss"]) for row in report(tmp_path, "log_loss")}
+    rate = len(validation) / sum(map(len, validation.ranked))
+    assert losses["train"] < losses["validation"] < -rate * np.log(rate) - (1 - rate) * np.log(1 - rate)
     written = csv_rows(tmp_path / "submission_boosted.csv")
     assert len(written) == len(test) and list(written[0]) == SUBMISSION.names
     assert spark.read.parquet(str(tmp_path / "test_scores.parquet")).count() == sum(map(len, test.ranked))
@@ -189,13 +191,13 @@ def test_the_learning_curve_rises_above_display_order(spark, medium):
     "job, shortest",
     [(slot_models.neural_slot_model, 1), (slot_models.boosted_slot_model, 1), (slot_models.tree_slot_model, 25)],
 )
-def test_slot_models_learn(spark, medium, tmp_path, job, shortest):
-    result, slates = job(spark, medium, tmp_path).toPandas(), with_terms(medium, SLATES)
+def test_slot_models_learn(trial_on, medium, job, shortest):
+    (result, output), slates = trial_on(medium), with_terms(medium, SLATES)
     hit = result.predicted_position == result.clicked_position
     assert same_rows(result, slates[slates.length >= shortest], [*KEY, "clicked_position"])
     assert result.predicted_position.between(1, 25).all() and result.held_out.mean() == pytest.approx(0.2, abs=0.03)
     assert hit[~result.held_out].mean() > result.clicked_position[~result.held_out].value_counts(normalize=True).max()
-    assert float(report(tmp_path, "accuracy")[0]["accuracy"]) == pytest.approx(hit[result.held_out].mean())
+    assert float(report(output, "accuracy")[0]["accuracy"]) == pytest.approx(hit[result.held_out].mean())
     assert hit[result.held_out].mean() > 0.12
 
 
@@ -220,15 +222,15 @@ def test_cross_validation_predicts_every_slate_once_per_scheme(spark, small, tmp
     ],
     ids=["logistic", "neural"],
 )
-def test_rating_models_learn(spark, medium, tmp_path, job, condition):
-    result = job(spark, medium, tmp_path).toPandas()
+def test_rating_models_learn(trial_on, medium, job, condition):
+    result, output = trial_on(medium)
     query = f"SELECT *, (rating > avg(rating) OVER ())::INTEGER AS liked FROM finite_ratings WHERE {condition}"
     held_out = result[result.held_out]
     area = area_under_roc(held_out.liked, held_out.probability)
     assert same_rows(result, with_terms(medium, query), ["user_id", "movie_id", "rating", "liked"])
     assert result.probability.between(0, 1).all() and result.held_out.mean() == pytest.approx(0.2, abs=0.03)
     assert (result.groupby(["user_id", "movie_id"]).probability.nunique() == 1).all()
-    assert area > 0.75 and float(report(tmp_path, "roc_auc")[0]["roc_auc"]) == pytest.approx(area)
+    assert area > 0.75 and float(report(output, "roc_auc")[0]["roc_auc"]) == pytest.approx(area)
 
 
 def test_long_tail_models_learn(spark, sample_data, tmp_path):

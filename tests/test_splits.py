@@ -21,8 +21,9 @@ def tuples(table: pd.DataFrame, columns) -> list[tuple]:
     "job",
     [splits.last_clickout_split, splits.stratified_folds, splits.undersample_candidates, splits.adaptive_oversample],
 )
-def test_row_order_and_copies_change_nothing(spark, awkward, reshuffled, job):
-    assert_same_table(job(spark, awkward).toArrow(), job(spark, reshuffled).toArrow())
+def test_row_order_and_copies_change_nothing(spark, request, prefetched, awkward, reshuffled, job):
+    results = prefetched.result(request, lambda run: [run(spark, data).toArrow() for data in (awkward, reshuffled)])
+    assert_same_table(*results)
 
 
 def test_last_clickouts_are_whole_rows_split_by_session(spark, medium):
