@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slatewise.models.clicks import logistic_ranker
 from slatewise.models.scoring import BinaryModel
+from slatewise.sources.folders import materialize
 
 # MLlib keeps one coefficient per input in a single process, so the number of inputs needs a bound.
 MAX_INPUTS = 2**22
@@ -22,7 +23,7 @@ def with_indicators(rows: DataFrame, names: Column, output: str, max_inputs: int
     Each name has an input of its own while there are at most ``max_inputs`` names. Beyond that, names are hashed
     into that many inputs.
     """
-    named = rows.withColumn("_names", names)
+    named = materialize(rows.withColumn("_names", names))
     n_names = named.select(F.explode("_names")).distinct().count()
     if 0 < n_names <= max_inputs:
         encoder = CountVectorizer(inputCol="_names", outputCol=output, binary=True, vocabSize=n_names).fit(named)

@@ -10,7 +10,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-WIDE_ROWS = {
+# These change no result, so the library also applies them to its own writes in a session that it did not start.
+EXECUTION = {
+    # Split a skewed join even where the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method of over 8,000 bytes, and code generated for dozens of columns is that long.
     # With this limit Spark splits such code into small methods, which run several times faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
@@ -19,12 +22,10 @@ WIDE_ROWS = {
 }
 
 SETTINGS = {
-    **WIDE_ROWS,
+    **EXECUTION,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Split a skewed join even where the next step then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -52,6 +53,6 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that the small stages of one leave no executor idle."""
-    with default_settings(spark, WIDE_ROWS), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with default_settings(spark, EXECUTION), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

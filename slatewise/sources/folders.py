@@ -9,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slatewise.session import WIDE_ROWS, default_settings
+from slatewise.session import EXECUTION, default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -105,6 +105,6 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    with default_settings(spark, WIDE_ROWS):
+    with default_settings(spark, EXECUTION):
         rows.write.partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise import schemas
-from slatewise.session import WIDE_ROWS, default_settings
+from slatewise.session import EXECUTION, default_settings
 from slatewise.sources.delimited import DIALECT
 from slatewise.sources.folders import base_name, create_empty_file, exists, list_names
 
@@ -31,7 +31,7 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table for later jobs, and return it as stored."""
-    with default_settings(rows.sparkSession, WIDE_ROWS):
+    with default_settings(rows.sparkSession, EXECUTION):
         replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
