@@ -44,8 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
     spark = start_session(f"slatewise {name}")
     with discard_scratch(spark):
-        result = JOBS[name](spark, **options)
-        if save:
-            result = write_parquet(result, save)
+        try:
+            result = JOBS[name](spark, **options)
+            if save:
+                result = write_parquet(result, save)
+        except (FileNotFoundError, FileExistsError) as error:
+            raise SystemExit(f"slatewise {name}: {error}") from error
         if show:
             result.show(show, truncate=80)

@@ -1,5 +1,7 @@
 """Training tables: the six inputs of the click models, and the 84 inputs of the boosted ranker."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ LABEL_MEANS = {
 PRICE_MEANS = {f"{key}_price_avg": (key, "price") for key in ("city", "impression_index", "platform")}
 TRAINING_MEANS = LABEL_MEANS | PRICE_MEANS | {"city_td_avg": ("city", "rg_time_diff")}
 
+# The columns of a whole list that those means are fitted from.
+_LIST_CONTEXT = ("side", "city", "platform", "device", "country", "rg_time_diff")
+
 ITEM_INPUTS = ("num_properties", "star", "rating", *properties.AMENITY_TAGS)
 _ITEM_HISTORY = (
     *[name for name in history.LOCAL_COUNTS if name != "local_interaction_rating_count"],
@@ -144,6 +149,55 @@ def _price_scales(log: DataFrame) -> DataFrame:
     return bins.join(ranks.select("price", "rg_price"), "price")
 
 
+class _Parts(NamedTuple):
+    """The stored tables that the ranker's table is joined from."""
+
+    prices: DataFrame
+    gaps: DataFrame
+    dictionary: DataFrame
+    items: DataFrame
+    lists: DataFrame
+    session_history: DataFrame
+    user_history: DataFrame
+
+
+def _build_parts(log: DataFrame, log_sessions: SessionLog, metadata: DataFrame) -> _Parts:
+    """No part depends on another, so they are built side by side."""
+    key = event_key(log)
+    builders = {
+        "prices": lambda: _price_scales(log),
+        "gaps": lambda: ranked_time_gaps(log_sessions.map(sessions.time_gaps)).select(*key, "rg_time_diff"),
+        "dictionary": lambda: category_dictionary(logs.with_categories(log)),
+        "items": lambda: items.item_engagement(log).join(_item_inputs(metadata), "item_id", "left"),
+        "lists": lambda: logs.cross_categories(logs.split_location(log_sessions.map(_described_lists))),
+        "session_history": lambda: log_sessions.map(history.session_item_history),
+        "user_history": lambda: history.user_item_history(log),
+    }
+    stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in builders.values()])
+    return _Parts(**dict(zip(builders, stored)))
+
+
+def _shown_items(lists: DataFrame, parts: _Parts) -> DataFrame:
+    """Narrow candidates with everything that is looked up by item or by price."""
+    own = ("impression_index", "item_id", "price", "price_rank", "label")
+    return (
+        _labelled(lists)
+        .select(*event_key(lists), *_LIST_CONTEXT, *own)
+        .join(broadcast_if_small(parts.items), "item_id")
+        .join(broadcast_if_small(parts.prices), ["city", "price"])
+    )
+
+
+def _completed_lists(lists: DataFrame, shown: DataFrame, parts: _Parts) -> DataFrame:
+    """Lists with coded categories, their session's and their user's history, and statistics over their items."""
+    statistics = [value.alias(name) for name, value in items.engagement_statistics().items()]
+    fields = {name: name for name in CONTEXT_CATEGORIES} | {"last_action": "action"}
+    lists = dictionary_encode(lists, parts.dictionary, fields).withColumn("number_of_impressions", F.col("list_len"))
+    for per_list in (parts.session_history, parts.user_history, shown.groupBy(*event_key(lists)).agg(*statistics)):
+        lists = candidates.attach_event_features(lists, per_list)
+    return lists
+
+
 def candidate_features(
     train: DataFrame,
     test: DataFrame,
@@ -159,41 +213,21 @@ def candidate_features(
     cost grows with the square of a session's length.
     """
     log = logs.valid_clickouts(logs.stack_logs(train, test), as_text=False)
-    key = event_key(log)
     log_sessions = SessionLog(log, "impressions", "prices", "city", "platform", "device")
-    builders = {
-        "prices": lambda: _price_scales(log),
-        "gaps": lambda: ranked_time_gaps(log_sessions.map(sessions.time_gaps)).select(*key, "rg_time_diff"),
-        "dictionary": lambda: category_dictionary(logs.with_categories(log)),
-        "items": lambda: items.item_engagement(log).join(_item_inputs(metadata), "item_id", "left"),
-        "lists": lambda: logs.cross_categories(logs.split_location(log_sessions.map(_described_lists))),
-        "session_history": lambda: log_sessions.map(history.session_item_history),
-        "user_history": lambda: history.user_item_history(log),
-    }
-    stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in builders.values()])
-    part = dict(zip(builders, stored))
-    lists = candidates.attach_event_features(_with_sides(part["lists"], validation_lists), part["gaps"])
-
-    # What is looked up by item or price joins narrow candidates; what belongs to a whole list joins lists.
-    # The two meet last, so the wide rows are never shuffled.
-    context = ("side", "city", "platform", "device", "country", "rg_time_diff")
-    narrow = _labelled(lists).select(*key, *context, "impression_index", "item_id", "price", "price_rank", "label")
-    by_item, by_price = broadcast_if_small(part["items"]), broadcast_if_small(part["prices"])
-    shown = materialize(narrow.join(by_item, "item_id").join(by_price, ["city", "price"]))
+    parts = _build_parts(log, log_sessions, metadata)
+    lists = candidates.attach_event_features(_with_sides(parts.lists, validation_lists), parts.gaps)
+    shown = materialize(_shown_items(lists, parts))
+
     means = fit_means(shown.where(F.col("side") == "train"), TRAINING_MEANS)
-    cands = mean_encode(shown.drop(*context), {by: table for by, table in means.items() if by not in context})
+    lists = mean_encode(lists, {by: means[by] for by in means if by in _LIST_CONTEXT})
+    cands = mean_encode(shown.drop(*_LIST_CONTEXT), {by: means[by] for by in means if by not in _LIST_CONTEXT})
     if with_affinity:
         affinity = cooccurrence_affinity(log_sessions, item_cooccurrence(log))
-        cands = cands.join(affinity.drop("item_id"), [*key, "impression_index"])
+        cands = cands.join(affinity.drop("item_id"), [*event_key(log), "impression_index"])
     else:
         cands = cands.withColumns({name: F.lit(0.0) for name in AFFINITY})
 
-    statistics = shown.groupBy(*key).agg(*[value.alias(name) for name, value in items.engagement_statistics().items()])
-    fields = {name: name for name in CONTEXT_CATEGORIES} | {"last_action": "action"}
-    lists = mean_encode(lists, {by: table for by, table in means.items() if by in context})
-    lists = dictionary_encode(lists, part["dictionary"], fields).withColumn("number_of_impressions", F.col("list_len"))
-    for per_list in (part["session_history"], part["user_history"], statistics):
-        lists = candidates.attach_event_features(lists, per_list)
-
-    table = history.user_click_history(_with_session_inputs(cands.join(materialize(lists), key)))
+    # Lists and candidates meet last, so the wide rows are never shuffled.
+    joined = cands.join(materialize(_completed_lists(lists, shown, parts)), event_key(log))
+    table = history.user_click_history(_with_session_inputs(joined))
     return table.select("side", *KEY, "clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT, *RANKER_INPUTS)

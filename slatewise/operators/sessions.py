@@ -120,7 +120,10 @@ def session_context(sessions: Sessions) -> DataFrame:
 
 
 def session_sequence_parts(sessions: Sessions) -> DataFrame:
-    """Each session's items, actions and gaps as arrays of bounded length; a huge session takes several ``part``s."""
+    """Each session's items, actions and gaps as arrays of bounded length; a huge session takes several ``part``s.
+
+    Where a session is cut may differ between runs. Its parts, in order, always make up the whole session.
+    """
     parts = sessions.groups.collect(time_gaps(sessions), ["item_id", "action", "time_diff"], "events")
     return parts.select(
         *sessions.groups.keys,

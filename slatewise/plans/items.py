@@ -86,7 +86,7 @@ def property_click_rates(spark: SparkSession, data: str, output: str | None = No
     """How often items with each property are clicked, relative to how often they are shown.
 
     Each UTC day of the log is a batch whose counts are stored in ``property_counts.parquet``, replacing earlier
-    counts of that day. The rates cover all stored days, so a run needs only the days that are new or changed.
+    counts of that day. The rates cover all stored days, so a run needs only new or changed days, each whole.
     """
     log, metadata = read_tables(spark, data, "train_log", "item_metadata")
     daily = properties.property_counts(log.withColumn("event_date", utc_date()), metadata, by=["event_date"])

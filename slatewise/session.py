@@ -10,15 +10,14 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# These change no result, so the library also applies them to its own writes in a session that it did not start.
+# The library also applies these to its own writes in a session that it did not start. Another thread may see them
+# change in the middle of a query, so only settings for which that is harmless belong here.
 EXECUTION = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The JVM never compiles a method of over 8,000 bytes, and code generated for dozens of columns is that long.
     # With this limit Spark splits such code into small methods, which run several times faster.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A task that writes a few partitions keeps a file open for each instead of sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "6",
 }
 
 SETTINGS = {
@@ -26,6 +25,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task that writes a few partitions keeps a file open for each instead of sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "6",
     # Recording a Python call site for every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

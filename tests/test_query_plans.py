@@ -63,7 +63,15 @@ def test_lists_are_expanded_after_the_last_shuffle(spark, small, plan_of, job):
 
 
 @pytest.mark.parametrize(
-    "job", ["gauss_rank_time_gaps", "numbered_log_chunks", "roc_curve", "stratified_folds", "verify_submissions"]
+    "job",
+    [
+        "gauss_rank_time_gaps",
+        "holdout_recommend_verify_score",
+        "numbered_log_chunks",
+        "roc_curve",
+        "stratified_folds",
+        "verify_submissions",
+    ],
 )
 def test_whole_tables_are_neither_sorted_in_one_task_nor_crossed(spark, medium, plan_of, job):
     with settings(spark, NO_BROADCAST):

@@ -135,6 +135,11 @@ def test_every_job_has_a_command(capsys, job):
     assert "--data" in capsys.readouterr().out
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path):
+    with pytest.raises(SystemExit, match="holds none of train_log.parquet"):
+        cli.main(["daily_sessions", "--data", str(tmp_path)])
+
+
 def test_recommend_verify_and_score_from_the_command_line(spark, small, tmp_path, capsys):
     export(table_rows(small, "train_log"), "train_log", tmp_path / "train.csv")
     export(table_rows(small, "test_log"), "test_log", tmp_path / "test.csv")
