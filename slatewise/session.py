@@ -1,8 +1,8 @@
 """Starting a Spark session, and keeping it busy with independent jobs."""
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,8 +10,7 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The library also applies these to its own writes in a session that it did not start. Another thread may see them
-# change in the middle of a query, so only settings for which that is harmless belong here.
+# In a session that the library did not start, it sets these before its first write unless the caller has chosen.
 EXECUTION = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -39,21 +38,16 @@ def start_session(name: str = "slatewise", settings: Mapping[str, str] | None =
     return SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the work that a block starts, fill in the settings that the session leaves open."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def default_settings(spark: SparkSession, settings: Mapping[str, str] = EXECUTION) -> None:
+    """Fill in the settings that the session leaves open. They stay, so no running query sees them come and go."""
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def concurrently(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps side by side, so that the small stages of one leave no executor idle."""
-    with default_settings(spark, EXECUTION), ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    default_settings(spark)
+    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]

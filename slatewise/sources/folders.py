@@ -2,19 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slatewise.session import EXECUTION, default_settings
+from slatewise.session import default_settings
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The name of the subfolder that intermediate tables go to; ``discard_scratch`` opens a new one for a while.
-_runs = [f"slatewise-{uuid.uuid4().hex}"]
+_run = ContextVar("run", default=f"slatewise-{uuid.uuid4().hex}")
 
 
 def child(folder: str, *names: str) -> str:
@@ -36,6 +37,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path with its file system, the same however it was spelled."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isDirectory(location)
@@ -72,23 +79,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet, in this run's part of the cluster's shared folder."""
-    return child(_shared_folder(spark), _runs[-1], f"{label}-{uuid.uuid4().hex}")
+    return child(_shared_folder(spark), _run.get(), f"{label}-{uuid.uuid4().hex}")
 
 
 @contextmanager
 def discard_scratch(spark: SparkSession) -> Iterator[None]:
     """Keep the intermediate tables of a block in a new folder of their own, and remove that folder afterwards.
 
-    Results read those tables lazily, so they have to be used up or saved inside the block.
+    Results read those tables lazily, so they have to be used up or saved inside the block. Other threads are not
+    affected, except those that the block starts through ``concurrently``.
     """
     run = f"slatewise-{uuid.uuid4().hex}"
     file_system, own_folder = _locate(spark, child(_shared_folder(spark), run))
     file_system.mkdirs(own_folder)
-    _runs.append(run)
+    opened = _run.set(run)
     try:
         yield
     finally:
-        _runs.remove(run)
+        _run.reset(opened)
         file_system.delete(own_folder, True)
 
 
@@ -103,8 +111,19 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     This cuts the lineage and survives the loss of any executor. Unlike a checkpoint, the table can be read
     column by column and has a measured size, on which Spark bases its choice of join.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, "table"), partition_by)
+
+
+def materialize_result(
+    spark: SparkSession, build: Callable[[], DataFrame], partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """``materialize`` what ``build`` returns, and release the intermediate tables that it took to get there."""
     path = scratch_path(spark, "table")
-    with default_settings(spark, EXECUTION):
-        rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with discard_scratch(spark):
+        return _store(build(), path, partition_by)
+
+
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    default_settings(rows.sparkSession)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

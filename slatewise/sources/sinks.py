@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise import schemas
-from slatewise.session import EXECUTION, default_settings
+from slatewise.session import default_settings
 from slatewise.sources.delimited import DIALECT
 from slatewise.sources.folders import base_name, create_empty_file, exists, list_names
 
@@ -31,14 +31,8 @@ def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table for later jobs, and return it as stored."""
-    with default_settings(rows.sparkSession, EXECUTION):
-        replacing(rows, path).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def update_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
-    """Replace only those partitions of a stored table that ``rows`` has rows for; return the whole table."""
-    replacing(rows, path).option("partitionOverwriteMode", "dynamic").partitionBy(partition).parquet(path)
+    default_settings(rows.sparkSession)
+    replacing(rows, path).partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -70,25 +64,27 @@ def write_scores(scored: DataFrame, path: str, score: str = "probability") -> Da
 def store_vocabulary(
     vocabulary: DataFrame, column: str, path: str, fmt: str = "json", order: Sequence[str] | None = None
 ) -> None:
-    """Write names in ``order`` (by default their own): one per line (``text``) or as JSON lists (``json``).
+    """Write distinct names in ``order`` (by default their own), one per line, as ``text`` or as a ``json`` list.
 
-    Part files follow each other in that order. A vocabulary that fits one task gives one file.
+    The part files, joined in the order of their names, are the same document however many there are.
     """
-    order = list(order or [column])
-    ranges = vocabulary.repartitionByRange(*order)
-    if fmt == "text":
-        lines = ranges.sortWithinPartitions(*order).select(column)
-    elif fmt == "json":
-        names = F.sort_array(F.collect_list(F.struct(F.struct(*order).alias("place"), F.col(column).alias("name"))))
-        lists = ranges.groupBy(F.spark_partition_id().alias("part")).agg(F.to_json(names["name"]).alias("names"))
-        lines = lists.orderBy("part").select("names")
-    else:
+    entries = vocabulary.select(F.lit(0).alias("section"), F.struct(*order or [column]).alias("place"), column)
+    if fmt == "json":
+        first = entries.agg(F.min("place")).scalar()
+        name = F.regexp_extract(F.to_json(F.array(column)), r"(?s)^\[(.*)\]$", 1)
+        names = entries.withColumn(column, F.concat(F.when(F.col("place") == first, " ").otherwise(","), name))
+        brackets = vocabulary.sparkSession.range(1).selectExpr(f"stack(2, -1, '[', 1, ']') AS (section, {column})")
+        entries = names.unionByName(brackets, allowMissingColumns=True)
+    elif fmt != "text":
         raise ValueError(f"Unknown vocabulary format {fmt!r}; use 'json' or 'text'")
+    lines = entries.repartitionByRange("section", "place").sortWithinPartitions("section", "place").select(column)
     replacing(lines, path).text(path)
 
 
 def read_vocabulary(spark: SparkSession, column: str, path: str, fmt: str = "json") -> DataFrame:
     """The names that ``store_vocabulary`` wrote, one per row."""
     lines = spark.read.text(path, lineSep="\n")
-    name = F.explode(F.from_json("value", "array<string>")) if fmt == "json" else F.col("value")
-    return lines.select(name.alias(column))
+    if fmt != "json":
+        return lines.toDF(column)
+    as_list = F.expr("concat('[', substr(value, 2), ']')")
+    return lines.select(F.explode(F.from_json(as_list, "array<string>")).alias(column))

@@ -1,10 +1,10 @@
 """Running a streaming query into a table, with exactly-once results."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
-
-from slatewise.session import default_settings
+from pyspark.sql import DataFrame, SparkSession
 
 # State grows with the log, so it lives on disk, and only its changes go to the checkpoint after each batch.
 LARGE_STATE = {
@@ -15,6 +15,22 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
+
+@contextmanager
+def _large_state(spark: SparkSession) -> Iterator[None]:
+    """A stream copies its settings when it starts, so these need not outlast that, and no batch query reads them."""
+    with _starting:
+        unset = [name for name in LARGE_STATE if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, LARGE_STATE[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
 
 def run_stream(
     stream: DataFrame,
@@ -30,7 +46,7 @@ def run_stream(
     """
     trigger = {"processingTime": f"{poll_seconds} seconds"} if poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    with default_settings(stream.sparkSession, LARGE_STATE):
+    with _large_state(stream.sparkSession):
         query = writer.foreachBatch(store_batch).start()
     try:
         query.awaitTermination()

@@ -2,6 +2,7 @@
 
 import csv
 import json
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,8 +12,9 @@ from slatewise import cli
 from slatewise.plans import ads, items
 from slatewise.plans.catalog import JOBS
 from slatewise.schemas import MOVIE_GENRES
+from slatewise.session import concurrently
 from slatewise.sources import delimited, sinks
-from slatewise.sources.folders import CHECKPOINT_SETTING, discard_scratch, materialize, scratch_path
+from slatewise.sources.folders import CHECKPOINT_SETTING, discard_scratch, exists, materialize, scratch_path
 from slatewise.sources.tables import TABLES, read_table
 from tests.awkward import TEXTS
 from tests.helpers import assert_same_table, column, frame, settings, table_rows
@@ -88,6 +90,8 @@ def test_a_vocabulary_may_span_many_files(spark, tmp_path, fmt):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         sinks.store_vocabulary(names, "name", str(tmp_path / "names"), fmt)
     assert len(list((tmp_path / "names").glob("part-*"))) > 1
+    parse = json.loads if fmt == "json" else str.splitlines
+    assert parse(lines_of(tmp_path / "names")) == column(names, "name")
     assert column(sinks.read_vocabulary(spark, "name", str(tmp_path / "names"), fmt), "name") == column(names, "name")
 
 
@@ -155,3 +159,14 @@ def test_recommend_verify_and_score_from_the_command_line(spark, small, tmp_path
     capsys.readouterr()
     cli.main(["score_submissions", *here, *submission, "--ground-truth-file", "ground_truth.csv"])
     assert str(spark.read.parquet(str(tmp_path / "trial")).first().mrr)[:10] in capsys.readouterr().out
+
+
+def test_discarding_covers_the_block_s_own_threads_and_no_others(spark):
+    def store() -> str:
+        return materialize(spark.range(1)).inputFiles()[0]
+
+    with ThreadPoolExecutor(1) as elsewhere:
+        elsewhere.submit(lambda: None).result()
+        with discard_scratch(spark):
+            (own,), foreign = concurrently(spark, [store]), elsewhere.submit(store).result()
+    assert not exists(spark, own) and exists(spark, foreign)
