@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions import events
-from slatewise.operators.frames import broadcast_if_small, constant_rows, lookup, lookup_table, stack
+from slatewise.operators.frames import constant_rows, lookup, lookup_parts, stack
 from slatewise.operators.groups import index_within
 from slatewise.operators.ordering import row_index
 from slatewise.schemas import LOG_ORDER
@@ -39,11 +39,11 @@ def sorted_dictionary(values: DataFrame) -> DataFrame:
 def _translate(
     rows: DataFrame, dictionary: DataFrame, fields: Mapping[str, str], source: str, target: str
 ) -> DataFrame:
-    columns, dictionary = rows.columns, broadcast_if_small(dictionary)
+    columns = rows.columns
+    by_field = {field: dictionary.where(F.col("field") == field).select(source, target) for field in fields.values()}
+    tables = lookup_parts(dictionary, by_field)
     for column, field in fields.items():
-        entries = dictionary.where(F.col("field") == field).select(
-            F.col(source).alias("_from"), F.col(target).alias(column)
-        )
+        entries = tables[field].toDF("_from", column)
         keyed = rows.withColumn("_from", F.col(column).cast(dictionary.schema[source].dataType)).drop(column)
         rows = keyed.join(entries, "_from", "left")
     return rows.select(*columns)
@@ -92,6 +92,12 @@ def extend_dictionary(known: DataFrame, rows: DataFrame, column: str, order: str
     return numbered.select(column, (F.col("code") + known.count()).alias("code"))
 
 
+def item_dictionary(log: DataFrame) -> DataFrame:
+    """(item_id, item_code) for every mentioned item, numbered from 0 by its first mention."""
+    first_seen = materialize(item_mentions(log).groupBy("item_id").agg(F.min("place").alias("place")))
+    return row_index(first_seen, ["place", "item_id"], "item_code")[0].drop("place")
+
+
 def one_hot_schema(rows: DataFrame, columns: Sequence[str], fixed: Sequence[str], order: str) -> DataFrame:
     """The (line_no, column_name) of a one-hot table: the fixed names, then ``<column>_<value>`` as first seen.
 
@@ -129,13 +135,14 @@ def fit_means(train: DataFrame, means: Mapping[str, tuple[str, str]]) -> dict[st
     keys = list(dict.fromkeys(key for key, _ in means.values()))
     values = dict.fromkeys(value for _, value in means.values())
     grouped = train.groupingSets([[key] for key in keys], *keys)
-    fitted = lookup_table(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
-    return {
+    fitted = materialize(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
+    by_key = {
         key: fitted.where(F.col(key).isNotNull()).select(
             key, *[F.col(f"_mean_{value}").alias(name) for name, (by, value) in means.items() if by == key]
         )
         for key in keys
     }
+    return lookup_parts(fitted, by_key)
 
 
 def mean_encode(rows: DataFrame, fitted: Mapping[str, DataFrame]) -> DataFrame:

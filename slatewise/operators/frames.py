@@ -13,30 +13,30 @@ from slatewise.functions.numeric import flag
 from slatewise.sources.delimited import quoted
 from slatewise.sources.folders import file_size, materialize
 
-# The most distinct values that may become columns or a literal.
-MAX_LEVELS = 2_000
-
 # The largest stored table that is broadcast. Compression hides size, so both its bytes and its rows are bounded.
 MAX_BROADCAST_BYTES = 32 * 2**20
 MAX_BROADCAST_ROWS = 2_000_000
 _TOO_SMALL_TO_COUNT = 2**20
 
 
+def _is_small(stored: DataFrame) -> bool:
+    spark, size = stored.sparkSession, 0
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    for file in stored.inputFiles():
+        size += file_size(spark, file)
+        if size > MAX_BROADCAST_BYTES:
+            return False
+    return 0 < size <= _TOO_SMALL_TO_COUNT or stored.count() <= MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Prepare a stored table for a join on a key that may be very skewed on the other side.
 
     A table that is measured to be small is broadcast. A larger one is shuffled, and adaptive execution splits the
     hot keys, which it can do for a stored table but not for one straight from an aggregation on the same key.
     """
-    spark, size = stored.sparkSession, 0
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
-    for file in stored.inputFiles():
-        size += file_size(spark, file)
-        if size > MAX_BROADCAST_BYTES:
-            return stored
-    few_rows = 0 < size <= _TOO_SMALL_TO_COUNT or stored.count() <= MAX_BROADCAST_ROWS
-    return F.broadcast(stored) if few_rows else stored
+    return F.broadcast(stored) if _is_small(stored) else stored
 
 
 def lookup_table(table: DataFrame) -> DataFrame:
@@ -44,6 +44,12 @@ def lookup_table(table: DataFrame) -> DataFrame:
     return broadcast_if_small(materialize(table))
 
 
+def lookup_parts(stored: DataFrame, parts: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Prepare parts of a stored table for joins. If it is large each is measured, so small ones are still broadcast."""
+    prepare = F.broadcast if _is_small(stored) else lookup_table
+    return {name: prepare(part) for name, part in parts.items()}
+
+
 def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a ``lookup_table`` that is needed only once."""
     return facts.join(lookup_table(table), on if isinstance(on, str) else list(on), how)
@@ -68,12 +74,6 @@ def constant_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]], lay
     return spark.range(1, numPartitions=1).select(F.inline(entries))
 
 
-def few_values(rows: DataFrame, column: str, at_most: int = MAX_LEVELS) -> list | None:
-    """A column's sorted distinct non-null values, or None if it has more than ``at_most``."""
-    values = rows.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).take(at_most + 1)
-    return [row[0] for row in values] if len(values) <= at_most else None
-
-
 def explode_list(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
     """One row per element of a list; rows with a null or empty list vanish."""
     return rows.withColumn(name or column, F.explode(column))
@@ -109,27 +109,6 @@ def select_features(
     return kept.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in (casts or {}).items()})
 
 
-def pivot_attributes(rows: DataFrame, key: str, attribute: str, value: str | None = None) -> DataFrame:
-    """One column per distinct attribute: the mean ``value`` per key (1 without a value column), else 0."""
-    levels = few_values(rows, attribute)
-    if levels is None:
-        raise ValueError(f"{attribute} has more than {MAX_LEVELS} values; keep it long, as sparse_features does")
-    return rows.groupBy(key).agg(
-        F.count(attribute).alias(f"n_{attribute}_rows"),
-        *[
-            F.coalesce(F.avg(F.when(F.col(attribute) == level, F.col(value) if value else 1)), F.lit(0.0)).alias(
-                column_name(attribute, place, level)
-            )
-            for place, level in enumerate(levels)
-        ],
-    )
-
-
-def column_name(prefix: str, place: int, level: object) -> str:
-    """A portable column name for a value. Its place keeps values apart that differ only by case or punctuation."""
-    return f"{prefix}_{place}_{re.sub('[^a-z0-9]+', '_', str(level).lower()).strip('_')}".rstrip("_")
-
-
 def merge_counts(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Add up count tables that were computed on separate batches."""
     rows = stack(parts)

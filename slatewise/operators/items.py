@@ -40,17 +40,15 @@ def item_views(log: DataFrame, name: str = "views") -> DataFrame:
     return showings(log).groupBy("item_id").agg(F.count("*").alias(name))
 
 
-def item_counts(log: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def item_counts(log: DataFrame) -> DataFrame:
     """``n_clicks``, ``views`` and their ratio for each clicked or shown item. Also works on a stream."""
-    mentions = stack(
-        [
-            references(log, [events.CLICKOUT], *by).withColumn("is_click", F.lit(True)),
-            showings(log, *by).withColumn("is_click", F.lit(False)),
-        ]
-    )
+    click_then_list = F.array_prepend(F.coalesce(events.shown_items(), F.array()), parse_id(F.col("reference")))
     return (
-        mentions.groupBy("item_id", *by)
-        .agg(F.count_if("is_click").alias("n_clicks"), F.count_if(~F.col("is_click")).alias("views"))
+        log.where(events.is_action(events.CLICKOUT))
+        .select(F.posexplode_outer(click_then_list).alias("place", "item_id"))
+        .where(F.col("item_id").isNotNull())
+        .groupBy("item_id")
+        .agg(F.count_if(F.col("place") == 0).alias("n_clicks"), F.count_if(F.col("place") > 0).alias("views"))
         .withColumn("clicks_views_ratio", F.try_divide("n_clicks", "views"))
     )
 

@@ -3,8 +3,6 @@
 An item's properties are the non-empty pipe-separated pieces of its list, matched whole and exactly.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,15 +89,15 @@ def ordinal_quality(items: DataFrame) -> DataFrame:
     return with_tags(items).withColumns({"stars": stars, "rating_level": or_zero(_rating_level())})
 
 
-def property_counts(log: DataFrame, items: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def property_counts(log: DataFrame, items: DataFrame) -> DataFrame:
     """Clicks and showings of the items with each property, over the clickouts with a click and a valid list.
 
     The log is counted per item first, so each item's properties are expanded once, not once per showing.
     """
-    counts = item_counts(clicks(log).where(shows_items()), by)
+    counts = item_counts(clicks(log).where(shows_items()))
     return (
         item_properties(counts.join(items, "item_id"))
-        .groupBy("property", *by)
+        .groupBy("property")
         .agg(F.sum("n_clicks").alias("clicked_occurrences"), F.sum("views").alias("all_occurrences"))
     )
 

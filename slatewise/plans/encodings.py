@@ -62,7 +62,7 @@ def extend_item_dictionary(spark: SparkSession, data: str, output: str | None =
     dictionary = BatchedTable(spark, child(output_folder(spark, output), "item_dictionary"), ITEM_DICTIONARY)
     for name in ("train", "test"):
         mentions = encoders.item_mentions(read_table(spark, data, f"{name}_log"))
-        additions = encoders.extend_dictionary(dictionary.read(), mentions, "item_id", "place")
+        additions = materialize(encoders.extend_dictionary(dictionary.read(), mentions, "item_id", "place"))
         if not additions.isEmpty():
             dictionary.append(additions.withColumn("added_from", F.lit(name)))
     return dictionary.read()
@@ -80,15 +80,15 @@ def sorted_label_codes(spark: SparkSession, data: str, output: str | None = None
     return dictionary
 
 
-def one_hot_context(spark: SparkSession, data: str, as_columns: bool = False) -> DataFrame:
+def one_hot_context(spark: SparkSession, data: str, as_columns: bool = False, as_vectors: bool = False) -> DataFrame:
     """One-hot flags for the platform and device of all clickouts, with levels from the training log alone.
 
-    ``as_columns`` adds one numeric 0/1 column per level, ready for a model.
+    For models, ``as_columns`` adds one numeric 0/1 column per level, and ``as_vectors`` a sparse vector per field.
     """
     rows = clickouts(_both_logs(spark, data), [IS_TEST, *KEY, "platform", "device"])
-    encoded = one_hot(rows.where(~F.col(IS_TEST)), distinct_events(rows), ["platform", "device"])
-    flags = encoded.drop(*rows.columns).columns if as_columns else ["platform_flags", "device_flags"]
-    return encoded.select(source(), *KEY, *flags)
+    encoded = one_hot(rows.where(~F.col(IS_TEST)), distinct_events(rows), ["platform", "device"], as_columns)
+    unwanted = [] if as_vectors else ["platform_vector", "device_vector"]
+    return encoded.select(source(), *KEY, *encoded.drop(*rows.columns, *unwanted).columns)
 
 
 def target_mean_encoding(spark: SparkSession, data: str) -> DataFrame:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewise.functions.utc import utc_date
 from slatewise.operators import cooccurrence, items, properties
+from slatewise.operators.flags import Levels
 from slatewise.operators.frames import merge_counts, spread, stack
 from slatewise.operators.logs import stack_logs
 from slatewise.schemas import KEY
+from slatewise.sources.batches import BatchedTable, batch_number
 from slatewise.sources.delimited import read_items
-from slatewise.sources.folders import child, materialize, output_folder
-from slatewise.sources.sinks import read_vocabulary, store_vocabulary, update_partitions, write_parquet, write_table
-from slatewise.sources.tables import read_table, read_tables
+from slatewise.sources.folders import child, discard_scratch, full_path, materialize, output_folder
+from slatewise.sources.sinks import read_vocabulary, store_vocabulary, write_table
+from slatewise.sources.tables import find_table, read_table, read_tables
 
 # A property's click rate counts as well supported above this many clicks.
 SUPPORTED_CLICKS = 20_000
@@ -25,35 +26,39 @@ def property_vocabulary(spark: SparkSession, data: str, output: str | None = Non
     return read_vocabulary(spark, "property", path).join(vocabulary, "property")
 
 
+def _flagged_items(metadata: DataFrame, folder: str) -> tuple[Levels, DataFrame]:
+    """The properties, whose legend this writes, and each item's flags."""
+    vocabulary = properties.property_levels(metadata)
+    write_table(vocabulary.legend(), child(folder, "property_columns.csv"))
+    flagged = properties.property_count(properties.property_flags(metadata, vocabulary))
+    return vocabulary, flagged.select("item_id", "flags", "sum_of_properties")
+
+
 def property_flag_table(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """One 0/1 flag per item and property, and their sum.
 
-    Writes ``property_flags.parquet`` with a column per property, and ``property_columns.csv``, which says what
-    each column stands for.
+    Writes ``property_flags.parquet`` with a column per property, continued in ``property_flags_<group>.parquet``
+    if there are many, and ``property_columns.csv``, which says what each column stands for and in which group it is.
     """
     metadata, folder = read_table(spark, data, "item_metadata"), output_folder(spark, output)
-    vocabulary = properties.property_levels(metadata)
-    write_table(vocabulary.legend(), child(folder, "property_columns.csv"))
-    flagged = properties.property_count(properties.property_flags(metadata, vocabulary))
-    table = flagged.select("item_id", "flags", "sum_of_properties")
-    stored = write_parquet(vocabulary.widen(table, "flags"), child(folder, "property_flags.parquet"))
-    return stored.select(*table.columns)
+    with discard_scratch(spark):
+        vocabulary, described = _flagged_items(metadata, folder)
+        return vocabulary.write_wide(described, "item_id", "flags", child(folder, "property_flags.parquet"))
 
 
 def item_feature_table(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Clicks, showings, click rate and property count of each shown item.
 
-    Writes them with the property flags to ``item_features.parquet``, from which ``read_items`` reads chosen
-    columns, and the flags' meanings to ``property_columns.csv``.
+    Writes them with the property flags, grouped as in ``property_flag_table``, to ``item_features.parquet``, from
+    which ``read_items`` reads chosen columns, and the flags' meanings to ``property_columns.csv``.
     """
     log, metadata = read_tables(spark, data, "train_log", "item_metadata")
     folder = output_folder(spark, output)
-    vocabulary = properties.property_levels(metadata)
-    write_table(vocabulary.legend(), child(folder, "property_columns.csv"))
-    described = properties.property_count(properties.property_flags(metadata, vocabulary))
-    table = items.item_ctr(log).join(described.select("item_id", "sum_of_properties", "flags"), "item_id", "left")
     path = child(folder, "item_features.parquet")
-    write_parquet(vocabulary.widen(spread(table, "item_id"), "flags"), path)
+    with discard_scratch(spark):
+        vocabulary, described = _flagged_items(metadata, folder)
+        table = items.item_ctr(log).join(described, "item_id", "left")
+        vocabulary.write_wide(spread(table, "item_id"), "item_id", "flags", path)
     return read_items(spark, path, table.drop("flags").columns)
 
 
@@ -82,16 +87,20 @@ def clickouts_with_item_properties(spark: SparkSession, data: str) -> DataFrame:
     return clicks.select(*KEY, "platform", "city", "device", "item_id", "flags")
 
 
-def property_click_rates(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+def property_click_rates(
+    spark: SparkSession, data: str, output: str | None = None, batch: str | None = None
+) -> DataFrame:
     """How often items with each property are clicked, relative to how often they are shown.
 
-    Each UTC day of the log is a batch whose counts are stored in ``property_counts.parquet``, replacing earlier
-    counts of that day. The rates cover all stored days, so a run needs only new or changed days, each whole.
+    The log of a run is one batch, whose counts are stored in ``property_counts``; the rates cover all stored batches.
+    A batch may hold any rows, late ones too. It is known by ``batch``, or else by the path of its log, and running it
+    again replaces its counts.
     """
     log, metadata = read_tables(spark, data, "train_log", "item_metadata")
-    daily = properties.property_counts(log.withColumn("event_date", utc_date()), metadata, by=["event_date"])
-    stored = update_partitions(daily, child(output_folder(spark, output), "property_counts.parquet"), "event_date")
-    return properties.rates_from_counts(merge_counts([stored.drop("event_date")], ["property"]), metadata)
+    counts = properties.property_counts(log, metadata)
+    stored = BatchedTable(spark, child(output_folder(spark, output), "property_counts"), counts.schema)
+    stored.write(counts, batch_number(batch or full_path(spark, find_table(spark, data, "train_log"))))
+    return properties.rates_from_counts(merge_counts([stored.read()], ["property"]), metadata)
 
 
 def top_properties(spark: SparkSession, data: str, min_clicks: int = SUPPORTED_CLICKS) -> DataFrame:

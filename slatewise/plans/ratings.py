@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from slatewise.operators import ratings
 from slatewise.operators.encoders import HASH_BUCKETS, hash_bucket
-from slatewise.operators.flags import Levels
-from slatewise.operators.frames import pivot_attributes, stack, value_distribution
+from slatewise.operators.flags import Levels, pivot_attributes
+from slatewise.operators.frames import stack, value_distribution
 from slatewise.sources.delimited import read_delimited
 from slatewise.sources.folders import child, output_folder
 from slatewise.sources.sinks import write_table
@@ -33,12 +33,15 @@ def movie_genre_pivot(spark: SparkSession, data: str) -> DataFrame:
     return pivot_attributes(read_table(spark, data, "movie_genres"), "movie_id", "genre")
 
 
-def rating_genre_matrix(spark: SparkSession, data: str, as_columns: bool = False) -> DataFrame:
-    """Each rating as like or dislike, with its movie's genre flags; ``as_columns`` adds a 0/1 column per genre."""
+def rating_genre_matrix(spark: SparkSession, data: str, as_columns: bool = False, as_vector: bool = False) -> DataFrame:
+    """Each rating as like or dislike, with its movie's genre flags.
+
+    ``as_columns`` adds a 0/1 column per genre, and ``as_vector`` the sparse ``genre_vector``.
+    """
     rated, genres = read_tables(spark, data, "movie_ratings", "movie_genres")
     levels = Levels(genres, "genre")
     liked = ratings.with_likes(ratings.with_genres(rated, genres))
-    matrix = levels.flags(liked, F.col("genres"), "genre_flags").drop("genres")
+    matrix = levels.flags(liked, F.col("genres"), "genre_flags", "genre_vector" if as_vector else None).drop("genres")
     return levels.widen(matrix, "genre_flags") if as_columns else matrix
 
 

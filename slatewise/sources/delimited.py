@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from slatewise import schemas
 from slatewise.functions.lists import matches
+from slatewise.sources.folders import exists
 
 # Quotes are doubled inside quotes, so backslashes are ordinary; blanks belong to their value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -62,11 +63,21 @@ def read_sessions(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, schemas.SESSION_LOG)
 
 
+def column_group_path(path: str, group: int) -> str:
+    """Where a wide Parquet table keeps its further groups of columns, numbered from 1."""
+    return f"{path.removesuffix('.parquet')}_{group}.parquet"
+
+
 def read_items(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Item metadata from headed CSV or, given ``columns``, those columns of a stored item feature table."""
     if columns is None:
         return read_delimited(spark, path, schemas.ITEM_METADATA)
-    return spark.read.parquet(path).select(*dict.fromkeys(["item_id", *columns]))
+    table, group = spark.read.parquet(path), 1
+    while (lacking := set(columns) - set(table.columns)) and exists(spark, column_group_path(path, group)):
+        further, group = spark.read.parquet(column_group_path(path, group)), group + 1
+        if found := lacking & set(further.columns):
+            table = table.join(further.select("item_id", *found), "item_id")
+    return table.select(*dict.fromkeys(["item_id", *columns]))
 
 
 def read_submission(spark: SparkSession, path: str) -> DataFrame:

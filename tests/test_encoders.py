@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewise.operators import encoders, frames, scaling
-from slatewise.operators.flags import Levels, flag_array
+from slatewise.operators.flags import Levels, flag_array, pivot_attributes
 from slatewise.operators.properties import item_properties, property_flags
 from slatewise.plans import encodings, items, logs, ratings, sessions, training_tables
 from slatewise.schemas import CANDIDATE_KEY, KEY
@@ -90,6 +90,8 @@ def test_a_vocabulary_too_large_for_a_literal_gives_the_same_flags(spark, awkwar
     assert joined.names is None and joined.size == listed.size
     assert_same_table(property_flags(metadata, joined).toArrow(), property_flags(metadata, listed).toArrow())
     assert column(joined.legend(), "property", "place") == listed.names
+    wide = [levels.widen(property_flags(metadata, levels), "flags").toArrow() for levels in (joined, listed)]
+    assert_same_table(*wide)
 
 
 def test_each_property_column_stands_for_one_exact_property(spark, awkward, tmp_path):
@@ -113,7 +115,7 @@ def test_flags_are_offered_as_numbers(spark, awkward):
 def test_pivot_averages_repeats_and_fills_with_zero(spark):
     values = [(1, "a", 2.0), (1, "a", 4.0), (2, "A", 5.0), (3, None, 1.0)]
     rows = spark.createDataFrame(values, "id int, tag string, v double")
-    wide = frames.pivot_attributes(rows, "id", "tag", "v").orderBy("id")
+    wide = pivot_attributes(rows, "id", "tag", "v").orderBy("id")
     assert wide.columns == ["id", "n_tag_rows", "tag_0_a", "tag_1_a"]
     assert wide.collect() == [(1, 2, 0.0, 3.0), (2, 1, 5.0, 0.0), (3, 0, 0.0, 0.0)]
 

@@ -79,11 +79,14 @@ def test_a_folder_of_exports_is_loaded_once(spark, awkward, tmp_path, monkeypatc
     assert {"misplaced quote", "wrong number of fields", "missing or broken step"} < {row.problem for row in rejected}
 
 
-def test_property_counts_of_separate_runs_add_up(spark, awkward, tmp_path):
+@pytest.mark.parametrize("named", [False, True], ids=["by path", "by name"])
+def test_property_counts_add_up_over_any_split_a_late_row_and_a_rerun(spark, awkward, tmp_path, named):
     log, metadata = table_rows(awkward, "train_log"), table_rows(awkward, "item_metadata")
-    for run, parity in enumerate((0, 1, 0)):
-        (tmp_path / str(run)).mkdir()
-        days = [row for row in log if row["timestamp"] // 86_400 % 2 == parity]
-        data = write_tables(tmp_path / str(run), train_log=days, item_metadata=metadata)
-        rates = items.property_click_rates(spark, data, tmp_path / "output")
+    late = next(row for row in log if row["reference"] in (row["impressions"] or "").split("|"))
+    log.remove(late)
+    for run, (name, rows) in enumerate([("even", log[::2]), ("odd", log[1::2]), ("late", [late]), ("even", log[::2])]):
+        folder = tmp_path / (str(run) if named else name)
+        folder.mkdir(exist_ok=True)
+        data = write_tables(folder, train_log=rows, item_metadata=metadata)
+        rates = items.property_click_rates(spark, data, tmp_path / "output", name if named else None)
     assert_same_table(rates.toArrow(), run_sql(awkward, sql_definition("property_click_rates")))
