@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slatewise.functions.numeric import or_zero
+from slatewise.functions.numeric import or_zero, quotient
 from slatewise.operators.frames import stack
 from slatewise.operators.slices import SAMPLES_PER_SLICE, SLICE, Slices, min_slice_rows, rows_per_slice
 from slatewise.sources.folders import materialize
@@ -137,12 +137,14 @@ class OrderedGroups:
             ranked = ranked.withColumn("_value", value).join(counts, [*self.keys, "_value"], "left")
         return ranked.select(*rows.columns, *values)
 
-    def collect(self, rows: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
-        """Each group's rows, in order, as arrays of bounded length: one per ``part`` of the group."""
-        parts = self._sliced(rows) if self.slices else rows.withColumn(SLICE, F.lit(0))
+    def collect(self, rows: DataFrame, columns: Sequence[str], name: str, part_size: int | None = None) -> DataFrame:
+        """Each group's rows, in order, as one array or as one per ``part`` of ``part_size`` rows, numbered from 0."""
+        keys = list(self.keys)
+        if part_size:
+            rows = self.index(self.pin(rows), "_index").withColumn("part", quotient(F.col("_index"), part_size))
+            keys.append(F.col("part").cast("int").alias("part"))
         entry = F.struct(F.struct(*self.order).alias("place"), F.struct(*columns).alias("row"))
-        in_order = F.sort_array(F.collect_list(entry))["row"]
-        return parts.groupBy(*self.keys, F.col(SLICE).alias("part")).agg(in_order.alias(name))
+        return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry))["row"].alias(name))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows if SLICE in rows.columns else self.slices.assign(rows)

@@ -3,7 +3,8 @@
 The operators take ``Sessions`` and are applied to a log as ``SessionLog(log).map(operator)``.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,6 +21,8 @@ PREVIOUS_ITEMS = ("last_item", "second_last_item", "third_last_item")
 TIME_GAPS = ("time_diff", "time_diff_diff", "time_diff_diff_diff", "time_diff_2", "time_diff_3")
 SESSION_CONTEXT = ("last_action", "num_interacted_items", "last_item_interaction", "time_diff_sess_avg")
 
+PART_SIZE = 1_000
+
 
 @dataclass(frozen=True)
 class Sessions:
@@ -53,6 +56,18 @@ class SessionLog:
         """The operator's result for all sessions."""
         return stack(operator(part, **options).drop(SLICE) for part in self._parts)
 
+    @contextmanager
+    def shuffled_once(self) -> Iterator[None]:
+        """Keep the events where their shuffle put them, so that all operators run inside the block share it."""
+        kept = [part.events.persist() for part in self._parts if not part.groups.slices]
+        try:
+            for events in kept:
+                events.count()
+            yield
+        finally:
+            for events in kept:
+                events.unpersist()
+
 
 def session_ranks(sessions: Sessions) -> DataFrame:
     """Rank each event by step and by time, and each clickout from the session's end. Ties take the highest rank."""
@@ -119,28 +134,30 @@ def session_context(sessions: Sessions) -> DataFrame:
     )
 
 
-def session_sequence_parts(sessions: Sessions) -> DataFrame:
-    """Each session's items, actions and gaps as arrays of bounded length; a huge session takes several ``part``s.
-
-    Where a session is cut may differ between runs. Its parts, in order, always make up the whole session.
-    """
-    parts = sessions.groups.collect(time_gaps(sessions), ["item_id", "action", "time_diff"], "events")
+def _sequences(sessions: Sessions, part_size: int | None) -> DataFrame:
+    parts = sessions.groups.collect(time_gaps(sessions), ["item_id", "action", "time_diff"], "events", part_size)
     return parts.select(
-        *sessions.groups.keys,
-        "part",
+        *parts.drop("events").columns,
         F.col("events.item_id").alias("item_sequence"),
         F.col("events.action").alias("action_sequence"),
         F.array_compact("events.time_diff").alias("gap_sequence"),
     )
 
 
+def session_sequence_parts(sessions: Sessions, part_size: int = PART_SIZE) -> DataFrame:
+    """Each session's items, actions and gaps as arrays, one ``part``, from 0, for every ``part_size`` events."""
+    if part_size < 1:
+        raise ValueError("part_size must be at least 1")
+    return _sequences(sessions, part_size)
+
+
 def session_sequences(sessions: Sessions, pad: int = 0) -> DataFrame:
     """One row per session with all its items, actions and gaps; ``pad`` puts that many blanks before the first two.
 
     A row must fit an executor's memory. Where a session may not, use ``session_sequence_parts``.
     """
     names = ("item_sequence", "action_sequence", "gap_sequence")
-    whole = session_sequence_parts(sessions)
+    whole = _sequences(sessions, PART_SIZE if sessions.groups.slices else None)
     if sessions.groups.slices:
         parts = F.sort_array(F.collect_list(F.struct("part", *names)))
         whole = whole.groupBy(*sessions.groups.keys).agg(*[F.flatten(parts[name]).alias(name) for name in names])

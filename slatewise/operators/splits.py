@@ -78,13 +78,15 @@ def cross_validation_folds(rows: DataFrame, keys: Sequence[str], label: str, see
 def undersample(rows: DataFrame, keys: Sequence[str], label: str, seed: int = 0) -> DataFrame:
     """Cut every class to exactly the size of the smallest, keeping the rows with the lowest draws.
 
-    A histogram of the draws shows which of its buckets are needed, so the dropped rows are never shuffled.
+    A histogram of the draws shows which of its buckets are kept whole. Those pass a filter, and only the bucket in
+    which a class ends is ranked.
     """
     drawn = rows.withColumn("_draw", draw(seed, *keys)).withColumn("_bucket", F.floor(F.col("_draw") * _DRAW_BUCKETS))
     histogram = materialize(drawn.groupBy(label, "_bucket").count())
     smallest = histogram.groupBy(label).agg(F.sum("count").alias("size")).agg(F.min("size")).first()[0] or 0
     lower_buckets = Window.partitionBy(label).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    room = histogram.select(label, "_bucket", (smallest - or_zero(F.sum("count").over(lower_buckets))).alias("_room"))
-    place = F.row_number().over(Window.partitionBy(label, "_bucket").orderBy("_draw", *keys))
-    needed = lookup(drawn, room.where(F.col("_room") > 0), [label, "_bucket"], "inner")
-    return needed.withColumn("_place", place).where(F.col("_place") <= F.col("_room")).select(*rows.columns)
+    room = smallest - or_zero(F.sum("count").over(lower_buckets))
+    buckets = histogram.select(label, "_bucket", room.alias("_room"), (room >= F.col("count")).alias("_whole"))
+    needed = lookup(drawn, buckets.where(F.col("_room") > 0), [label, "_bucket"], "inner")
+    ranked = index_within(materialize(needed.where(~F.col("_whole"))), [label], ["_draw", *keys], "_place")
+    return stack([needed.where("_whole"), ranked.where(F.col("_place") < F.col("_room"))]).select(*rows.columns)

@@ -17,9 +17,9 @@ def session_sequences(spark: SparkSession, data: str, pad: int = 0) -> DataFrame
     return _sessions(spark, data).map(sessions.session_sequences, pad=pad)
 
 
-def session_sequence_parts(spark: SparkSession, data: str) -> DataFrame:
-    """The same sequences in rows of bounded size, for logs in which a session is too long for one row."""
-    return _sessions(spark, data).map(sessions.session_sequence_parts)
+def session_sequence_parts(spark: SparkSession, data: str, part_size: int = sessions.PART_SIZE) -> DataFrame:
+    """The same sequences in rows of ``part_size`` events, for logs in which a session is too long for one row."""
+    return _sessions(spark, data).map(sessions.session_sequence_parts, part_size=part_size)
 
 
 def session_ranks(spark: SparkSession, data: str) -> DataFrame:

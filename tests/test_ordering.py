@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from slatewise.operators.frames import stack
 from slatewise.operators.groups import Running, split_groups
 from slatewise.operators.ordering import row_index, row_index_with_copies, row_range, running_totals
+from slatewise.operators.slices import MIN_SLICE_ROWS_SETTING
 from slatewise.plans import sessions
 from slatewise.sources.folders import materialize
-from tests.helpers import assert_same_table, column
+from tests.helpers import assert_same_table, column, settings
 
 
 @pytest.fixture(scope="module")
@@ -93,9 +94,14 @@ def test_sliced_windows_equal_plain_windows(skewed):
 
 
 def test_sequence_parts_join_up_to_whole_sessions(spark, awkward, tiny_slices):
-    parts = sessions.session_sequence_parts(spark, awkward).orderBy("part").collect()
+    parts = sessions.session_sequence_parts(spark, awkward, part_size=7).orderBy("part", "session_id").collect()
+    with settings(spark, {"spark.sql.shuffle.partitions": 2, MIN_SLICE_ROWS_SETTING: 10_000}):
+        uncut = sessions.session_sequence_parts(spark, awkward, part_size=7).orderBy("part", "session_id").collect()
+    assert parts == uncut and max(len(part.item_sequence) for part in parts) == 7
     assert sum(part.session_id == "robot" for part in parts) > 5
     for whole in sessions.session_sequences(spark, awkward).collect():
+        numbers = [part.part for part in parts if part.session_id == whole.session_id]
+        assert numbers == list(range(-(-whole.n_events // 7)))
         for name in ("item_sequence", "action_sequence", "gap_sequence"):
             joined = [value for part in parts if part.session_id == whole.session_id for value in part[name]]
             assert joined == whole[name]
