@@ -2,18 +2,25 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.operators import candidates, history, items, logs, properties, sessions
 from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity, item_cooccurrence
-from slatewise.operators.encoders import dictionary_encode, first_seen_dictionary, fit_means, mean_encode
+from slatewise.operators.encoders import (
+    dictionary_encode,
+    first_seen_dictionary,
+    fit_means,
+    item_dictionary,
+    mean_encode,
+)
 from slatewise.operators.frames import broadcast_if_small
+from slatewise.operators.ordering import row_index
 from slatewise.operators.profiles import offers
 from slatewise.operators.scaling import gauss_rank, quantile_bins
 from slatewise.operators.sessions import SessionLog, Sessions
 from slatewise.operators.splits import VALIDATION_LISTS, validation_split
-from slatewise.schemas import IS_TEST, KEY, LOG_ORDER, event_key, log_key
+from slatewise.schemas import IS_TEST, KEY, LOG_ORDER, NO_ITEM, event_key, log_key
 from slatewise.session import concurrently
 from slatewise.sources.folders import materialize
 
@@ -30,8 +37,8 @@ LABEL_MEANS = {
 PRICE_MEANS = {f"{key}_price_avg": (key, "price") for key in ("city", "impression_index", "platform")}
 TRAINING_MEANS = LABEL_MEANS | PRICE_MEANS | {"city_td_avg": ("city", "rg_time_diff")}
 
-# The columns of a whole list that those means are fitted from.
-_LIST_CONTEXT = ("side", "city", "platform", "device", "country", "rg_time_diff")
+# The ranker sees items by their codes, since ids of up to 18 digits do not survive the cast to a model's numbers.
+_ITEM_CODES = {"item_id": "item_code", "last_click_item": "last_click_item_code"}
 
 ITEM_INPUTS = ("num_properties", "star", "rating", *properties.AMENITY_TAGS)
 _ITEM_HISTORY = (
@@ -60,7 +67,7 @@ POINT_IN_TIME_INPUTS = (
     "price_ratio",
 )
 RANKER_INPUTS = (
-    *POINT_IN_TIME_INPUTS,
+    *[_ITEM_CODES.get(name, name) for name in POINT_IN_TIME_INPUTS],
     *history.USER_HISTORY,
     *CONTEXT_CATEGORIES,
     "last_action",
@@ -153,49 +160,68 @@ class _Parts(NamedTuple):
     """The stored tables that the ranker's table is joined from."""
 
     prices: DataFrame
-    gaps: DataFrame
     dictionary: DataFrame
     items: DataFrame
-    lists: DataFrame
-    session_history: DataFrame
     user_history: DataFrame
+    lists: DataFrame
+
+
+def _session_lists(log_sessions: SessionLog, spark: SparkSession, validation_lists: int) -> DataFrame:
+    """The lists of all sides with all that their sessions say, and the ``id`` of their event in log order."""
+
+    def numbered_events() -> DataFrame:
+        gaps = log_sessions.map(sessions.time_gaps)
+        ranked = materialize(ranked_time_gaps(gaps).select(*event_key(gaps), "rg_time_diff"))
+        return row_index(ranked, [IS_TEST, *LOG_ORDER], "id")[0]
 
+    def lists() -> DataFrame:
+        described = logs.cross_categories(logs.split_location(log_sessions.map(_described_lists)))
+        return candidates.attach_event_features(described, log_sessions.map(history.session_item_history))
 
-def _build_parts(log: DataFrame, log_sessions: SessionLog, metadata: DataFrame) -> _Parts:
+    with log_sessions.shuffled_once():
+        events, stored = concurrently(spark, [numbered_events, lambda: materialize(lists())])
+    return candidates.attach_event_features(_with_sides(stored, validation_lists), events)
+
+
+def _build_parts(log: DataFrame, log_sessions: SessionLog, metadata: DataFrame, validation_lists: int) -> _Parts:
     """No part depends on another, so they are built side by side."""
-    key = event_key(log)
+
+    def described_items() -> DataFrame:
+        coded = items.item_engagement(log).join(item_dictionary(log), "item_id")
+        return coded.join(_item_inputs(metadata), "item_id", "left")
+
     builders = {
+        "lists": lambda: _session_lists(log_sessions, log.sparkSession, validation_lists),
         "prices": lambda: _price_scales(log),
-        "gaps": lambda: ranked_time_gaps(log_sessions.map(sessions.time_gaps)).select(*key, "rg_time_diff"),
         "dictionary": lambda: category_dictionary(logs.with_categories(log)),
-        "items": lambda: items.item_engagement(log).join(_item_inputs(metadata), "item_id", "left"),
-        "lists": lambda: logs.cross_categories(logs.split_location(log_sessions.map(_described_lists))),
-        "session_history": lambda: log_sessions.map(history.session_item_history),
+        "items": described_items,
         "user_history": lambda: history.user_item_history(log),
     }
     stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in builders.values()])
     return _Parts(**dict(zip(builders, stored)))
 
 
-def _shown_items(lists: DataFrame, parts: _Parts) -> DataFrame:
-    """Narrow candidates with everything that is looked up by item or by price."""
-    own = ("impression_index", "item_id", "price", "price_rank", "label")
-    return (
-        _labelled(lists)
-        .select(*event_key(lists), *_LIST_CONTEXT, *own)
-        .join(broadcast_if_small(parts.items), "item_id")
+def _slots(parts: _Parts, by_item: DataFrame) -> DataFrame:
+    """Per list, an array of all that is looked up by item or by price, and statistics over it."""
+    shown = (
+        _labelled(parts.lists.select(*event_key(parts.lists), "city", "item_list", "price_list", "clicked_item"))
+        .join(by_item, "item_id")
         .join(broadcast_if_small(parts.prices), ["city", "price"])
     )
+    slot = F.struct("impression_index", "price_rank", "label", *by_item.columns, *parts.prices.drop("city").columns)
+    statistics = [value.alias(name) for name, value in items.engagement_statistics().items()]
+    return shown.groupBy(*event_key(shown)).agg(F.collect_list(slot).alias("slots"), *statistics)
 
 
-def _completed_lists(lists: DataFrame, shown: DataFrame, parts: _Parts) -> DataFrame:
-    """Lists with coded categories, their session's and their user's history, and statistics over their items."""
-    statistics = [value.alias(name) for name, value in items.engagement_statistics().items()]
+def _completed_lists(parts: _Parts) -> DataFrame:
+    """Lists with coded categories and items, their user's history, and their ``slots``."""
+    by_item = broadcast_if_small(parts.items)
+    last_clicks = by_item.selectExpr("item_id AS last_click_item", "item_code AS last_click_item_code")
     fields = {name: name for name in CONTEXT_CATEGORIES} | {"last_action": "action"}
-    lists = dictionary_encode(lists, parts.dictionary, fields).withColumn("number_of_impressions", F.col("list_len"))
-    for per_list in (parts.session_history, parts.user_history, shown.groupBy(*event_key(lists)).agg(*statistics)):
+    lists = dictionary_encode(parts.lists, parts.dictionary, fields).join(last_clicks, "last_click_item", "left")
+    for per_list in (parts.user_history, _slots(parts, by_item)):
         lists = candidates.attach_event_features(lists, per_list)
-    return lists
+    return lists.fillna(NO_ITEM, ["last_click_item_code"]).withColumn("number_of_impressions", F.col("list_len"))
 
 
 def candidate_features(
@@ -205,7 +231,7 @@ def candidate_features(
     validation_lists: int = VALIDATION_LISTS,
     with_affinity: bool = False,
 ) -> DataFrame:
-    """The boosted ranker's table: ``side``, the key, ``label``, the clicked item's context and the 84 inputs.
+    """The boosted ranker's table: ``side``, the key, ``id``, item ids, ``label``, the click's context and 84 inputs.
 
     The sides are ``train`` and ``validation`` from the training log, and ``test`` (masked) and ``labelled_test``
     from the test log. Clickouts on an item outside their list are dropped first. Means of labels are fitted on
@@ -214,20 +240,19 @@ def candidate_features(
     """
     log = logs.valid_clickouts(logs.stack_logs(train, test), as_text=False)
     log_sessions = SessionLog(log, "impressions", "prices", "city", "platform", "device")
-    parts = _build_parts(log, log_sessions, metadata)
-    lists = candidates.attach_event_features(_with_sides(parts.lists, validation_lists), parts.gaps)
-    shown = materialize(_shown_items(lists, parts))
+    lists = materialize(_completed_lists(_build_parts(log, log_sessions, metadata, validation_lists)))
 
-    means = fit_means(shown.where(F.col("side") == "train"), TRAINING_MEANS)
-    lists = mean_encode(lists, {by: means[by] for by in means if by in _LIST_CONTEXT})
-    cands = mean_encode(shown.drop(*_LIST_CONTEXT), {by: means[by] for by in means if by not in _LIST_CONTEXT})
+    # Lists are expanded last, so the wide rows are never shuffled.
+    means = fit_means(lists.where(F.col("side") == "train").select("*", F.inline("slots")), TRAINING_MEANS)
+    by_list = {by: table for by, table in means.items() if by in lists.columns}
+    cands = mean_encode(lists, by_list).select("*", F.inline("slots"))
+    cands = mean_encode(cands, {by: table for by, table in means.items() if by not in by_list})
     if with_affinity:
         affinity = cooccurrence_affinity(log_sessions, item_cooccurrence(log))
         cands = cands.join(affinity.drop("item_id"), [*event_key(log), "impression_index"])
     else:
         cands = cands.withColumns({name: F.lit(0.0) for name in AFFINITY})
 
-    # Lists and candidates meet last, so the wide rows are never shuffled.
-    joined = cands.join(materialize(_completed_lists(lists, shown, parts)), event_key(log))
-    table = history.user_click_history(_with_session_inputs(joined))
-    return table.select("side", *KEY, "clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT, *RANKER_INPUTS)
+    table = history.user_click_history(_with_session_inputs(cands))
+    named = ("side", *KEY, "id", *_ITEM_CODES, "clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT)
+    return table.select(*named, *RANKER_INPUTS)

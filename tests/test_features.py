@@ -26,6 +26,7 @@ METADATA = [
 # Worked out by hand for the clickout that follows OPENING at time 1100.
 BY_ITEM = {
     "label": [0, 0, 1],
+    "item_code": [0, 1, 2],
     "price_rank": [1, 0, 1],
     "local_interaction_image_count": [2, 0, 0],
     "local_interaction_clickout_count": [0, 1, 0],
@@ -49,7 +50,9 @@ BY_ITEM = {
 }
 FOR_ALL_ITEMS = {
     "is_interacted": 1,
+    "id": 5,
     "last_click_item": 20,
+    "last_click_item_code": 1,
     "last_click_impression": 1,
     "last_price": 50,
     "equal_last_impressions": 1,

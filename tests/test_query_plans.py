@@ -6,11 +6,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewise.operators import frames
+from slatewise.operators.encoders import dictionary_encode
+from slatewise.operators.features import candidate_features
 from slatewise.operators.frames import lookup
+from slatewise.operators.history import session_item_history
 from slatewise.operators.items import item_popularity
 from slatewise.operators.logs import recent_events
+from slatewise.operators.sessions import SessionLog, session_context, time_gaps
 from slatewise.plans.catalog import JOBS
-from slatewise.sources.tables import read_table
+from slatewise.sources.folders import materialize
+from slatewise.sources.tables import read_table, read_tables
 from tests.helpers import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -95,3 +100,34 @@ def test_a_lookup_that_is_too_large_to_broadcast_splits_its_hot_key(spark, plan_
         joined = lookup(facts, facts.groupBy("key").count(), "key").agg(F.max("load"), F.count("count"))
         assert joined.collect()[0][1] == 300_000
         assert "skew=true" in plan_of(joined)
+
+
+def test_blocks_of_items_are_not_joined_on_the_session_alone(spark, small, plan_of):
+    with settings(spark, NO_BROADCAST):
+        plan = plan_of(JOBS["item_cooccurrence"](spark, small))
+    assert "Join" in plan and not re.search(r"hashpartitioning\(session_id#\d+, \d+\)", plan)
+
+
+def test_a_small_field_is_broadcast_beside_a_large_one(spark, plan_of, monkeypatch):
+    columns = ("IF(id < 3, 'device', 'item') AS field", "md5(string(id)) AS value", "id AS code")
+    entries = spark.range(200_000).selectExpr(*columns)
+    rows = spark.range(10).selectExpr("string(id) AS device", "string(id) AS item")
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", 100_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
+        dictionary = materialize(entries)
+        by_device, by_item = (plan_of(dictionary_encode(rows, dictionary, [field])) for field in ("device", "item"))
+    assert "hashpartitioning" not in by_device and "Broadcast" not in by_item
+
+
+def test_operators_in_one_block_share_the_shuffle_by_session(spark, small, plan_of):
+    log = SessionLog(read_table(spark, small, "train_log"), "impressions")
+    with settings(spark, NO_BROADCAST), log.shuffled_once():
+        for operator in (time_gaps, session_context, session_item_history):
+            plan = plan_of(log.map(operator))
+            assert "Exchange" not in plan[: plan.index("InMemoryRelation")]
+
+
+def test_the_feature_table_s_wide_rows_are_never_shuffled(spark, awkward, plan_of):
+    table = candidate_features(*read_tables(spark, awkward, "train_log", "test_log", "item_metadata"))
+    plan = plan_of(table)
+    assert plan.count("Generate") == 1 and "hashpartitioning" not in plan
