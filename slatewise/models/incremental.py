@@ -16,6 +16,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from slatewise.functions.numeric import sigmoid
 from slatewise.operators.frames import constant_rows
 from slatewise.sources.batches import BatchedTable
+from slatewise.sources.folders import child, materialize
 
 # One of 25 shown items is clicked; these weights make both classes count about equally.
 BALANCING_WEIGHTS = (1 / 25, 24 / 25)
@@ -69,17 +70,31 @@ class IncrementalLogistic:
         return IncrementalLogistic(self.inputs, self.curvature + curvature, self.pull + sums[: len(terms)])
 
 
-def incremental_logistic(batches: Sequence[DataFrame], inputs: Sequence[str], path: str) -> IncrementalLogistic:
-    """Learn from the batches in order and store the model after each. A rerun starts after the last stored one."""
-    spark = batches[0].sparkSession
-    states = BatchedTable(spark, path, _STATE)
-    model, done = IncrementalLogistic.untrained(inputs), max(states.numbers(), default=-1)
-    if done >= 0:
-        state = states.read_batches([done]).first()
+def incremental_logistic(
+    batches: Sequence[DataFrame], keys: Sequence[str], inputs: Sequence[str], path: str
+) -> IncrementalLogistic:
+    """Update the model stored at ``path`` with each batch in turn, and store it again after each.
+
+    The ``keys`` of the rows that went into each update are stored with it, and rows with those keys are never learnt
+    again. A rerun therefore changes nothing, a stopped run goes on where it was, and new input is always learnt.
+    """
+    spark, keys = batches[0].sparkSession, list(keys)
+    states = BatchedTable(spark, child(path, "states"), _STATE)
+    learnt = BatchedTable(spark, child(path, "learnt"), batches[0].select(*keys).schema)
+    model, done = IncrementalLogistic.untrained(inputs), states.numbers()
+    if done:
+        state = states.read_batches(done[-1:]).first()
         curvature = np.reshape(state.curvature, model.curvature.shape)
         model = IncrementalLogistic(model.inputs, curvature, np.array(state.pull))
-    for number in range(done + 1, len(batches)):
-        model = model.update(batches[number])
+
+    for batch in batches:
+        unseen = materialize(batch.select(*keys).distinct().join(learnt.read_batches(done), keys, "left_anti"))
+        if unseen.isEmpty():
+            continue
+        model = model.update(batch.join(unseen, keys, "left_semi"))
         state = {"curvature": model.curvature.ravel().tolist(), "pull": model.pull.tolist()}
-        states.write(constant_rows(spark, [state], "curvature: array<double>, pull: array<double>"), number)
+        # Keys count only once the state of the same number is complete.
+        learnt.write(unseen, len(done))
+        states.write(constant_rows(spark, [state], "curvature: array<double>, pull: array<double>"), len(done))
+        done.append(len(done))
     return model

@@ -2,35 +2,36 @@
 
 from collections.abc import Callable
 
-from pyspark.ml.feature import CountVectorizer, HashingTF
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import FMRegressor, LinearRegression
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slatewise.functions.vectors import indicator_vector
 from slatewise.models.clicks import logistic_ranker
 from slatewise.models.scoring import BinaryModel
+from slatewise.operators.frames import lookup
+from slatewise.operators.ordering import row_index
 from slatewise.sources.folders import materialize
 
-# MLlib keeps one coefficient per input in a single process, so the number of inputs needs a bound.
-MAX_INPUTS = 2**22
 EMBEDDING_SIZE = 100
+MAX_STEPS = 1_000
+TOLERANCE = 5e-3
 
 
-def with_indicators(rows: DataFrame, names: Column, output: str, max_inputs: int = MAX_INPUTS) -> DataFrame:
-    """Add a sparse 0/1 vector for an array of feature names.
+def with_indicators(rows: DataFrame, names: Column, output: str) -> DataFrame:
+    """Add a sparse 0/1 vector for an array of feature names. Every name has an input of its own.
 
-    Each name has an input of its own while there are at most ``max_inputs`` names. Beyond that, names are hashed
-    into that many inputs.
+    The names are numbered in a table and joined back, so they never meet in one process.
     """
-    named = materialize(rows.withColumn("_names", names))
-    n_names = named.select(F.explode("_names")).distinct().count()
-    if 0 < n_names <= max_inputs:
-        encoder = CountVectorizer(inputCol="_names", outputCol=output, binary=True, vocabSize=n_names).fit(named)
-    else:
-        encoder = HashingTF(inputCol="_names", outputCol=output, binary=True, numFeatures=max_inputs)
-    # The encoder describes every input in the column's metadata, which would travel with every task.
-    return encoder.transform(named).drop("_names").withMetadata(output, {})
+    named = materialize(rows.withColumns({"_names": names, "_row": F.monotonically_increasing_id()}))
+    uses = named.select("_row", F.explode("_names").alias("_name")).dropna()
+    index, size = row_index(materialize(uses.select("_name").distinct()), ["_name"], "_place")
+    places = lookup(uses, index, "_name").groupBy("_row").agg(F.sort_array(F.collect_set("_place")).alias("_places"))
+    vector = indicator_vector(F.coalesce("_places", F.array()), max(size, 1))
+    return named.drop("_names").join(places, "_row", "left").select(*rows.columns, vector.alias(output))
 
 
 def rating_logistic(train: DataFrame, indicators: str) -> BinaryModel:
@@ -39,13 +40,14 @@ def rating_logistic(train: DataFrame, indicators: str) -> BinaryModel:
 
 
 def wide_and_factor_model(
-    train: DataFrame, indicators: str, mode: str, steps: int = 10, seed: int = 0
+    train: DataFrame, indicators: str, mode: str, steps: int = MAX_STEPS, tolerance: float = TOLERANCE, seed: int = 0
 ) -> Callable[[DataFrame], DataFrame]:
     """Fit a regressor of a 0/1 ``label`` and return a function that adds its ``<mode>_score``.
 
     ``wide`` is linear in the indicators. ``deep`` learns a vector for each and scores by their products, as a
     factorisation machine does. ``combined`` has both parts. All learn the label's distance from its mean, so an
-    id that was never fitted scores about the mean.
+    id that was never fitted scores about the mean. Training ends when a step changes the weights by less than the
+    share ``tolerance``, or after ``steps``.
     """
     if mode not in ("wide", "deep", "combined"):
         raise ValueError(f"Unknown mode {mode!r}; use 'wide', 'deep' or 'combined'")
@@ -55,17 +57,20 @@ def wide_and_factor_model(
         return lambda rows: rows.withColumn(score, F.lit(mean or 0.0))
 
     shared = {"featuresCol": indicators, "predictionCol": score, "fitIntercept": False, "maxIter": steps}
+    factors = {"factorSize": EMBEDDING_SIZE, "tol": tolerance, "seed": seed}
     if mode == "wide":
         regressor = LinearRegression(regParam=2 / n_rows, standardization=False, solver="l-bfgs", **shared)
     elif mode == "deep":
-        regressor = FMRegressor(factorSize=EMBEDDING_SIZE, fitLinear=False, stepSize=0.01, seed=seed, **shared)
+        # The product with a vector that all rows share lets the model learn what an id is like in general.
+        extended = VectorAssembler(inputCols=[indicators, "_one"], outputCol="_extended")
+        machine = FMRegressor(fitLinear=False, stepSize=0.01, **factors, **shared).setFeaturesCol("_extended")
+        regressor = Pipeline(stages=[extended, machine])
     else:
         # Plain gradient steps move an id in proportion to its rows, which keeps rare ids from being overfitted.
         # The commonest id sets the longest step that is stable.
         commonest = train.agg(Summarizer.sum(F.col(indicators))).first()[0].toArray().max()
-        step = n_rows / (2 * float(commonest))
-        regressor = FMRegressor(
-            factorSize=EMBEDDING_SIZE, solver="gd", stepSize=step, initStd=0.05, seed=seed, **shared
-        )
-    model = regressor.fit(train.withColumn("label", F.col("label") - mean))
-    return lambda rows: model.transform(rows).withColumn(score, F.col(score) + mean)
+        step = n_rows / (2 * float(commonest) + 4)
+        regressor = FMRegressor(solver="gd", stepSize=step, regParam=4 / n_rows, **factors, **shared)
+    model = regressor.fit(train.withColumns({"label": F.col("label") - mean, "_one": F.lit(1.0)}))
+    shifted = (F.col(score) + mean).alias(score)
+    return lambda rows: model.transform(rows.withColumn("_one", F.lit(1.0))).select(*rows.columns, shifted)

@@ -113,9 +113,10 @@ def threshold_metrics(score: str = "score") -> list[Column]:
     ]
 
 
-def log_loss(score: str = "score") -> Column:
+def log_loss(score: Column | str = "score") -> Column:
     """An aggregate: the mean cross-entropy of a probability against the 0/1 ``label``."""
-    given = F.when(F.col("label") == 1, F.col(score)).otherwise(1 - F.col(score))
+    score = F.col(score) if isinstance(score, str) else score
+    given = F.when(F.col("label") == 1, score).otherwise(1 - score)
     return F.avg(-F.log(F.greatest(given, F.lit(LEAST_PROBABILITY)))).alias("log_loss")
 
 

@@ -1,15 +1,21 @@
 """Models learn from the sample tables, keep held-out labels out, and cope with odd or missing rows."""
 
+import math
+import random
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from slatewise.models import incremental
-from slatewise.models.clicks import boosted_ranker, feature_importance
-from slatewise.models.likes import rating_logistic, with_indicators
+from slatewise.models.boosting import boosted_ranker, feature_importance
+from slatewise.models.likes import rating_logistic, wide_and_factor_model, with_indicators
+from slatewise.models.stopping import Stopping
 from slatewise.operators import examples
 from slatewise.operators.features import CLICK_INPUTS, RANKER_INPUTS
+from slatewise.operators.metrics import log_loss
 from slatewise.operators.ratings import with_feature_ids
 from slatewise.operators.splits import random_split
 from slatewise.plans import click_models, ranker, rating_models, slot_models
@@ -17,7 +23,7 @@ from slatewise.plans.catalog import JOBS
 from slatewise.plans.sql import defined_jobs, sql_definition
 from slatewise.schemas import CANDIDATE_KEY, KEY, SUBMISSION
 from slatewise.sources.tables import read_tables
-from tests.helpers import assert_same_table, column, csv_rows, run_sql, with_terms
+from tests.helpers import assert_same_table, clickout, column, csv_rows, run_sql, with_terms, write_tables
 
 LABELLED = "SELECT * FROM train_offered WHERE number IS NOT NULL"
 DESCRIBED = f"{LABELLED} AND item_id IN (SELECT item_id FROM item_metadata)"
@@ -121,25 +127,73 @@ def planted(spark):
     )
 
 
+@pytest.fixture(scope="module")
+def bargains(tmp_path_factory) -> str:
+    """A log in which one of each list's first four items is far cheaper than all others, and is clicked."""
+    draw, log = random.Random(0), []
+    for number in range(900):
+        shown, prices, slot = draw.sample(range(100), 25), draw.choices(range(80, 120), k=25), draw.randrange(4)
+        prices[slot] = draw.randrange(5, 20)
+        log.append(clickout(number % 3 + 1, shown[slot], shown, prices, session_id=f"s{number // 3}"))
+    metadata = [{"item_id": item, "properties": "Beach"} for item in range(100)]
+    return write_tables(tmp_path_factory.mktemp("bargains"), train_log=log, item_metadata=metadata)
+
+
 def test_incremental_training_goes_on_after_a_stop(planted, tmp_path):
     rows, inputs = planted.fillna(-1), ["signal", "noise"]
     batches = [rows.where(F.col("id") % 4 == number) for number in range(4)]
-    unreadable = rows.withColumn("label", F.raise_error(F.lit("an earlier batch was read again")).cast("int"))
-    incremental.incremental_logistic(batches[:2], inputs, str(tmp_path / "stopped"))
-    remaining = [unreadable, unreadable, *batches[2:]]
-    resumed = incremental.incremental_logistic(remaining, inputs, str(tmp_path / "stopped"))
-    unbroken = incremental.incremental_logistic(batches, inputs, str(tmp_path / "unbroken"))
+    failure = F.raise_error(F.lit("an earlier batch was learnt again")).cast("int")
+    incremental.incremental_logistic(batches[:2], ["id"], inputs, str(tmp_path / "stopped"))
+    remaining = [*[batch.withColumn("label", failure) for batch in batches[:2]], *batches[2:]]
+    resumed = incremental.incremental_logistic(remaining, ["id"], inputs, str(tmp_path / "stopped"))
+    unbroken = incremental.incremental_logistic(batches, ["id"], inputs, str(tmp_path / "unbroken"))
     np.testing.assert_allclose(resumed.coefficients, unbroken.coefficients, rtol=1e-8)
     scored = resumed.score(rows).toPandas()
     assert area_under_roc(scored.label, scored.probability) > 0.9
 
 
-def test_boosting_finds_the_signal_and_stops_when_validation_gets_worse(spark, planted):
-    inputs, contrary = ["noise", "signal"], planted.withColumn("label", 1 - F.col("label"))
-    assert boosted_ranker(planted, planted, inputs, max_trees=5, depth=2).classifier.getNumTrees == 5
-    stopped = boosted_ranker(planted, contrary, inputs, max_trees=50, depth=2)
-    assert stopped.classifier.getNumTrees == 1
-    assert column(feature_importance(spark, stopped, inputs, k=1), "feature") == ["signal"]
+def test_the_incremental_model_learns_new_input_and_ignores_a_rerun(spark, small, awkward, tmp_path):
+    def predictions(data):
+        scored = click_models.incremental_click_model(spark, data, tmp_path, batches=2)
+        return scored.agg(F.sum("probability")).first()[0]
+
+    first = predictions(small)
+    assert predictions(small) == pytest.approx(first, rel=1e-12)
+    predictions(awkward)
+    assert predictions(small) != pytest.approx(first, rel=1e-4)
+    assert len(list((tmp_path / "model_seed_0" / "states").glob("batch=*"))) == 4
+
+
+@pytest.mark.parametrize(
+    "losses, best, rounds_run",
+    [
+        ([5, 4, 4.5, 3, 3.5, 3.2, 1], 3, 6),
+        ([5, 4.999, 4.998, 1], 2, 3),
+        ([math.inf] * 4 + [2, 3, 3, 1], 4, 7),
+        ([None] * 5, 1, 2),
+        (range(100, 0, -1), 8, 9),
+    ],
+)
+def test_patience_outlasts_a_bad_round(losses, best, rounds_run):
+    rounds = enumerate(losses)
+    assert Stopping(patience=2, max_rounds=9).best(rounds) == best and next(rounds)[0] == rounds_run
+
+
+def test_boosting_ends_at_the_least_validation_loss(spark, planted):
+    inputs, validates = ["noise", "signal"], F.col("id") % 3 == 0
+    model = boosted_ranker(planted, validates, inputs, depth=2, stopping=Stopping(2, 100, tolerance=0.02))
+    ends = [replace(model, rounds=model.rounds[:n]) for n in (0, len(model.rounds))]
+    before, after = (one.score(planted.where(validates)).agg(log_loss("probability")).first()[0] for one in ends)
+    assert 3 < len(model.rounds) < 100 and after == pytest.approx(before - sum(model.gains)) and after < before / 2
+    assert column(feature_importance(spark, model, k=1), "feature") == ["signal"]
+
+    contrary = planted.withColumn("label", F.when(validates, 1 - F.col("label")).otherwise(F.col("label")))
+    assert len(boosted_ranker(contrary, validates, inputs, depth=2).rounds) == 1
+
+
+def test_a_planted_input_tops_the_importances(spark, bargains):
+    best = ranker.boosted_feature_importance(spark, bargains, max_rounds=2).where("place = 1").first()
+    assert "price" in best.feature
 
 
 def test_the_boosted_ranker_beats_display_order(spark, medium, tmp_path):
@@ -201,6 +255,29 @@ def test_slot_models_learn(trial_on, medium, job, shortest):
     assert hit[result.held_out].mean() > 0.12
 
 
+@pytest.mark.parametrize(
+    "job", [slot_models.neural_slot_model, slot_models.boosted_slot_model, slot_models.tree_slot_model]
+)
+def test_slot_models_find_a_planted_signal(trial_on, bargains, job):
+    result, _ = trial_on(bargains)
+    held_out = result[result.held_out]
+    commonest = held_out.clicked_position.value_counts(normalize=True).max()
+    assert (held_out.predicted_position == held_out.clicked_position).mean() > commonest + 0.3
+
+
+def test_a_fitted_slate_does_not_see_its_own_click(spark, bargains):
+    log, metadata = read_tables(spark, bargains, "train_log", "item_metadata")
+    chosen = (F.col("session_id") == "s0") & (F.col("step") == 1)
+    moved = F.when(chosen, F.substring_index("impressions", "|", -1)).otherwise(F.col("reference"))
+
+    def inputs(rows):
+        prepared = examples.slate_examples(examples.labelled_slates(rows, metadata), metadata, [F.lit(False)])
+        return {row[:2]: row[2] for row in prepared.select("session_id", "step", examples.slate_inputs(0)).collect()}
+
+    before, after = inputs(log), inputs(log.withColumn("reference", moved))
+    assert before["s0", 1] == after["s0", 1] and before != after
+
+
 def test_cross_validation_predicts_every_slate_once_per_scheme(spark, small, tmp_path):
     result = slot_models.slot_model_cross_validation(spark, small, tmp_path).toPandas()
     result["hit"] = result.predicted_position == result.clicked_position
@@ -244,19 +321,36 @@ def test_long_tail_models_learn(spark, sample_data, tmp_path):
     assert {row["model"]: float(row["roc_auc"]) for row in report(tmp_path, "roc_auc")} == pytest.approx(areas)
 
 
-def test_a_huge_cast_is_hashed_into_a_bounded_number_of_inputs(spark):
-    actors = spark.range(503).selectExpr("IF(id < 3, 1L, 2L) AS movie_id", "string(id) AS actor_id")
+def test_a_huge_cast_keeps_every_actor_and_shares_them_with_other_movies(spark):
+    actors = spark.range(2_003).selectExpr("IF(id < 2000, 2L, 1L) AS movie_id", "string(id % 2000) AS actor_id")
     pairs = spark.range(1, 4).selectExpr("7L AS user_id", "id AS movie_id")
-    genres = actors.selectExpr("movie_id", "string(NULL) AS genre")
-    described = with_feature_ids(pairs, genres, actors, most_per_movie=8)
-    assert [len(ids) for ids in column(described, "indicators", "movie_id")] == [2 + 3, 2 + 8, 2]
+    described = with_feature_ids(pairs, actors.selectExpr("movie_id", "'Drama' AS genre"), actors)
+    small, huge, bare = map(set, column(described, "indicators", "movie_id"))
+    assert (len(small), len(huge), len(bare), len(small & huge)) == (2 + 4, 2 + 2_001, 2, 1 + 4)
 
 
-def test_too_many_names_are_hashed(planted):
-    rows = with_indicators(planted, F.array(F.col("signal").cast("string")), "x", max_inputs=64)
+def test_every_name_has_an_indicator_of_its_own(planted, tiny_slices):
+    rows = with_indicators(planted, F.array(F.col("signal").cast("string"), F.lit(None)), "x")
     model = rating_logistic(rows, "x")
-    scored = model.score(rows).select("label", "probability").toPandas()
-    assert model.classifier.numFeatures == 64 and area_under_roc(scored.label, scored.probability) > 0.7
+    scored = model.score(rows).toPandas()
+    places = {(signal, *vector.indices) for signal, vector in zip(scored.signal, scored.x)}
+    assert len(scored) == 6_000 and sorted(place for _, place in places) == list(range(100))
+    assert area_under_roc(scored.label, scored.probability) > 0.9
+
+
+def test_the_factor_model_learns_which_users_like_which_movies(spark):
+    pairs = spark.range(1_600).selectExpr("id div 40 AS user", "id % 40 AS movie", "pmod(hash(id), 5) = 0 AS held_out")
+    names = F.expr("array(concat('user.', user), concat('movie.', movie))")
+    rows = with_indicators(pairs.selectExpr("*", "int((user + movie) % 2) AS label"), names, "x")
+    scored = wide_and_factor_model(rows.where("NOT held_out"), "x", "deep")(rows.where("held_out")).toPandas()
+    assert area_under_roc(scored.label, scored.deep_score) > 0.95
+
+
+def test_repeated_trials_are_reported_together(spark, small, tmp_path):
+    rating_models.rating_neural_model(spark, small, tmp_path, epochs=1, seed=5, trials=2)
+    areas = {int(row["seed"]): float(row["roc_auc"]) for row in report(tmp_path, "roc_auc")}
+    assert set(areas) == {5, 6} and areas[5] != areas[6]
+    assert float(report(tmp_path, "trials")[0]["mean_roc_auc"]) == pytest.approx(np.mean(list(areas.values())))
 
 
 @pytest.mark.parametrize("job", sorted(name for name in JOBS if name.endswith("_model")))
