@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import typing
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from slatewise.plans.catalog import JOBS
 from slatewise.session import start_session
@@ -26,10 +26,10 @@ def _add_job_options(parser: argparse.ArgumentParser, job) -> None:
             parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="slatewise", description="Session analytics and search-result ranking.")
+def build_parser(catalog: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="slatewise", description="Run a job on a folder of input tables.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in catalog.items():
         purpose = inspect.getdoc(job).replace("``", "")
         command = jobs.add_parser(name, help=purpose.splitlines()[0].replace("%", "%%"), description=purpose)
         command.add_argument("--data", required=True, metavar="FOLDER", help="the folder of input tables")
@@ -39,13 +39,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] = JOBS) -> None:
+    options = vars(build_parser(catalog).parse_args(arguments))
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
     spark = start_session(f"slatewise {name}")
     with discard_scratch(spark):
         try:
-            result = JOBS[name](spark, **options)
+            result = catalog[name](spark, **options)
             if save:
                 result = write_parquet(result, save)
         except (FileNotFoundError, FileExistsError) as error:
