@@ -4,6 +4,8 @@ Each stage takes the documents that the one before it kept, and the data folder
 but the last return the columns that they were given. Null texts count as empty, and no rows give no rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from slatewise.llm.quality import keep_quality
 from slatewise.llm.span_examples import annotated_examples
 from slatewise.llm.tables import read_corpus_table
 from slatewise.llm.tokenizing import tokenizer_file
-from slatewise.sources.folders import materialize
+from slatewise.sources.folders import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,5 +60,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next stage."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
