@@ -1,10 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
 Each step merges every node into its least neighbour and renames the merged nodes at random, so that even a long
-chain takes a logarithmic number of steps. A hub's edges are reduced before any shuffle, and every step is stored.
+chain takes a logarithmic number of steps. Each task first merges what its own edges connect, a hub's edges are
+reduced before any shuffle, and every step is stored.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +18,7 @@ from slatewise.operators.frames import broadcast_if_small
 from slatewise.sources.folders import materialize
 
 EDGES = "node bigint, other bigint"
+EDGES_PER_TASK = 500_000
 
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -32,8 +36,14 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch(list(stars(batch["node"].to_numpy(), batch["other"].to_numpy())), ["node", "other"])
+    """Reduce a task's edges, a bounded number at a time. A node whose only edge is a loop keeps it."""
+    waiting = []
+    for batch in chain(batches, [None]):
+        waiting += [] if batch is None else [batch]
+        if waiting and (batch is None or sum(map(len, waiting)) >= 2 * EDGES_PER_TASK):
+            left, right = (column.to_numpy() for column in pa.Table.from_batches(waiting).columns)
+            loops, waiting = np.unique(left[left == right]), []
+            yield pa.record_batch([np.append(ends, loops) for ends in stars(left, right)], ["node", "other"])
 
 
 def _renamed(node: Column) -> Column:
@@ -41,12 +51,16 @@ def _renamed(node: Column) -> Column:
     return F.xxhash64(node)
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges (node, other) between non-null integers: (node, component), with an arbitrary number per component."""
-    edges, steps = materialize(edges.select("node", "other")), []
-    while not steps or not edges.isEmpty():
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """For stored edges (node, other) between non-null integers: (node, component), named by an arbitrary number."""
+    edges, steps = edges.select("node", "other"), []
+    while (n_edges := edges.count()) or not steps:
+        # Tasks shrink in number with the graph, so each sees more of what is left and merges it at once.
+        n_tasks = max(1, math.ceil(n_edges / edges_per_task))
+        edges = materialize(edges.coalesce(n_tasks).mapInArrow(_as_stars, EDGES))
         ends = edges.select(F.explode(F.array("node", "other")).alias("end"), F.least("node", "other").alias("least"))
-        steps.append(materialize(ends.groupBy("end").agg(_renamed(F.min("least"))).toDF("node", "component")))
+        step = ends.groupBy("end").agg(_renamed(F.min("least"))).toDF("node", "component")
+        steps.append(materialize(step.coalesce(n_tasks)))
         merged = broadcast_if_small(steps[-1])
         edges = materialize(
             edges.join(merged.toDF("node", "left"), "node")
@@ -54,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .where(F.col("left") != F.col("right"))
             .select(F.greatest("left", "right").alias("node"), F.least("left", "right").alias("other"))
             .distinct()
-            .mapInArrow(_as_stars, EDGES)
+            .coalesce(n_tasks)
         )
 
     # A component that was complete early is renamed as often as the others, which keeps all names apart.

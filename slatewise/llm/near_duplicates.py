@@ -143,7 +143,7 @@ def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
     named = sets.select("set_id", "key", "copies")
 
     edges = candidate_edges(sets, join.threshold, join.recall, join.bucket_size, join.block_size, join.seed)
-    clusters = connected_components(edges).toDF("set_id", "group").join(named, "set_id")
+    clusters = connected_components(materialize(edges)).toDF("set_id", "group").join(named, "set_id")
     links = materialize(_links(materialize(_with_shingles(docs, clusters, join.n_words)), join))
 
     counts = links.groupBy(F.col("node").alias("set_id")).agg(F.sum("n_links").alias("n_links"))
