@@ -57,6 +57,7 @@ def _is_ssn(value: str) -> bool:
 
 _COMMON_DOMAIN = regex.compile(r"\W(?:com|org|net|edu|gov|info|io|uk|de|fr|es)$")
 _KEY_PREFIX = regex.compile(r"AKIA|AIza|eyJ|gh[pousr]_|[sp]k[_-]|xox[abpr]-")
+_ASSIGNMENT = "(?i)(?:password|passwd|pwd|secret|token|key)[\"']? ?[=:] ?[\"']?"
 
 
 class Generator(NamedTuple):
@@ -121,6 +122,7 @@ GENERATORS = (
         r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{20,}+={0,2}",
         lambda value: _KEY_PREFIX.match(value),
     ),
+    Generator("secret", _ASSIGNMENT, rf"{_ASSIGNMENT}\K[^\s\"',;]{{5,}}[^\s\"',;.!]", _digits),
 )
 
 # Words that announce a value of each kind, and words that announce a harmless number or digest.
@@ -131,7 +133,7 @@ CUES = {
     "phone": ("phone", "tel", "call", "mobile", "fax", "telefon", "téléphone", "teléfono"),
     "ssn": ("ssn", "social security", "taxpayer"),
     "iban": ("iban", "account", "bank", "konto", "compte", "cuenta"),
-    "secret": ("token", "secret", "key", "password", "bearer", "apikey", "credential"),
+    "secret": ("token", "secret", "key", "password", "passwd", "pwd", "bearer", "apikey", "credential"),
 }
 HARMLESS_CUES = (
     "order", "invoice", "tracking", "serial", "isbn", "sku", "ticket", "part", "ref", "timestamp", "total",

@@ -28,6 +28,7 @@ _PHONES = (
 _CARDS = ("#" * 16, "#" * 16, "#### #### #### ####", "####-####-####-####", "####.####.####.####", "3### ###### #####")
 _KEYS = ("&" * 32, "&" * 40, "&" * 64, "*" * 23 + "#", "#" + "*" * 42 + "=")
 _PREFIXED_KEYS = ("sk-#" + "*" * 31, "ghp_#" + "*" * 35, "AKIA" + "^#^^" * 4)
+_PASSWORDS = ("*" * 7 + "#", "*****#!*#*", "#" + "*" * 13, "&" * 11 + "#", "#" + "&" * 17)
 _NUMBERS = (
     "##", "####", "######", "19##-20##", "20##-0%-1#", "1#/0%/20##", "%## ### ###", "% ### ### ### ###", "#.#.#",
     "0." + "#" * 9, "%." + "#" * 15, "1#:3#:2#", "%.#.#.%###", "1" + "#" * 9, "%" + "#" * 8, "%" + "#" * 7,
@@ -72,6 +73,12 @@ def _any_case(random: Random, text: str) -> str:
     return random.choice([text, text, text.capitalize(), text.upper()])
 
 
+def _harmless_assignment(random: Random) -> str:
+    """A word or a call where a secret could stand, as in prose and source code."""
+    value = random.choice(["{}", "{}()", "self.{}", "${{{}}}"]).format(_word(random))
+    return random.choice(_CUE_FORMS).format(random.choice(CUES["secret"])) + value
+
+
 # A kind (None for a look-alike), how to draw a value, and how often a cue precedes it.
 _SOURCES: tuple[tuple[str | None, Callable[[Random], str], float], ...] = (
     ("email", _spelled_email, 0.4),
@@ -88,6 +95,8 @@ _SOURCES: tuple[tuple[str | None, Callable[[Random], str], float], ...] = (
     ("iban", _iban, 0.4),
     ("secret", lambda random: random.choice([str, str, str.upper])(_fill(random, *_KEYS)), 1.0),
     ("secret", lambda random: _fill(random, *_PREFIXED_KEYS), 0.4),
+    ("secret", lambda random: _fill(random, *_PASSWORDS), 1.0),
+    (None, _harmless_assignment, 0.0),
     *[(None, lambda random: _fill(random, *_NUMBERS), 0.1)] * 4,
     *[(None, lambda random: _fill(random, *_LABELLED_NUMBERS), 1.0)] * 3,
     (None, lambda random: random.choice([_fill(random, *_KEYS[:3]), str(uuid.UUID(int=random.getrandbits(128)))]), 0.0),
