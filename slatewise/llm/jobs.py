@@ -4,6 +4,8 @@ The ``*_SQL`` constants state in plain DuckDB SQL, without regard to cost, the c
 fitted model. The tests hold the jobs to them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,10 +95,12 @@ GROUP BY ALL
 """
 
 
-def url_verdicts(spark: SparkSession, data: str, order: int = 6, block_above: float = 0.5) -> DataFrame:
-    """Allow or block every page: by the longest of ``URL_RULES`` that fits, else by the character models."""
+def url_verdicts(
+    spark: SparkSession, data: str, rules: Sequence[UrlRule] = URL_RULES, order: int = 6, block_above: float = 0.5
+) -> DataFrame:
+    """Allow or block every page: by the longest of the ``rules`` that fits, else by the character models."""
     pages = read_corpus_table(spark, data, "pages").select("page_id", "url")
-    return filter_urls(pages, URL_RULES, order=order, block_above=block_above).drop("url")
+    return filter_urls(pages, rules, order=order, block_above=block_above).drop("url")
 
 
 def _held_out() -> Column:
