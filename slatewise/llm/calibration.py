@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Scores are counted in bins, so that every held-out row counts and yet a bounded table reaches the driver.
+# Scores are counted in bins, so that every held-out row counts and only a bounded table is collected.
 _BINS_PER_UNIT = 128
 _LARGEST_SCORE = 32
 _RIDGE = 1e-3

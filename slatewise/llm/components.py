@@ -7,7 +7,7 @@ reduced before any shuffle, and every step is stored.
 
 import math
 from collections.abc import Iterator
-from itertools import chain
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +20,8 @@ from slatewise.sources.folders import materialize
 EDGES = "node bigint, other bigint"
 EDGES_PER_TASK = 500_000
 
+_BATCHES_AT_ONCE = 256
+
 
 def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest edges that connect the same nodes: from each node to the least of its component."""
@@ -37,13 +39,10 @@ def stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce a task's edges, a bounded number at a time. A node whose only edge is a loop keeps it."""
-    waiting = []
-    for batch in chain(batches, [None]):
-        waiting += [] if batch is None else [batch]
-        if waiting and (batch is None or sum(map(len, waiting)) >= 2 * EDGES_PER_TASK):
-            left, right = (column.to_numpy() for column in pa.Table.from_batches(waiting).columns)
-            loops, waiting = np.unique(left[left == right]), []
-            yield pa.record_batch([np.append(ends, loops) for ends in stars(left, right)], ["node", "other"])
+    while some := list(islice(batches, _BATCHES_AT_ONCE)):
+        left, right = (column.to_numpy() for column in pa.Table.from_batches(some).columns)
+        loops = np.unique(left[left == right])
+        yield pa.record_batch([np.append(ends, loops) for ends in stars(left, right)], ["node", "other"])
 
 
 def _renamed(node: Column) -> Column:

@@ -2,7 +2,7 @@
 
 A vector is a list of terms with integer weights of either sign. The corpus is hashed into shards and the queries
 into blocks, both of bounded size. A task inverts one shard and answers one block on it; the shards' answers are
-then merged. No vector passes through the driver.
+then merged. No vector leaves the executors.
 """
 
 import math

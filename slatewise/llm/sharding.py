@@ -8,7 +8,7 @@ functions are used.
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -18,7 +18,6 @@ from slatewise.operators.slices import SLICE, Slices
 from slatewise.session import concurrently
 from slatewise.sources.delimited import quoted
 from slatewise.sources.folders import child, materialize
-from slatewise.sources.sinks import write_parquet
 
 
 def _cell_borders(rows: DataFrame, column: str, bits: int) -> tuple[Slices, list[int]]:
@@ -106,11 +105,12 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def write_shards(sharded: DataFrame, dimensions: Sequence[str], path: str) -> DataFrame:
-    """Write ``shards/shard=<n>/`` in curve order, and ``bounds/``; return the rows as stored.
+    """Write ``shards/shard=<n>/`` in curve order, and ``bounds/``, into a new folder; return the rows as stored.
 
     Many tasks share a large shard, and each file covers one stretch of the curve.
     """
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
-    stored = write_parquet(in_order, child(path, "shards"), ["shard"])
-    write_parquet(shard_bounds(stored, dimensions), child(path, "bounds"))
+    in_order.write.partitionBy("shard").parquet(child(path, "shards"))
+    stored = sharded.sparkSession.read.schema(sharded.schema).parquet(child(path, "shards"))
+    shard_bounds(stored, dimensions).write.parquet(child(path, "bounds"))
     return stored

@@ -28,7 +28,6 @@ from slatewise.llm.tokenizing import TextEncoder
 from slatewise.operators.frames import broadcast_if_small, lookup
 from slatewise.operators.ordering import running_totals
 from slatewise.sources.folders import child, materialize
-from slatewise.sources.sinks import replacing, write_parquet
 
 SEGMENT_TOKENS = 2**16
 PART_BYTES = 2**27
@@ -145,7 +144,7 @@ def write_token_store(
 
     A null or empty text is just the end id. Null ids come first, rows that share an id follow in the order of a hash
     of their texts, and repeated rows are all stored. Other columns are ignored, and no rows give an empty store. The
-    texts are shuffled once, into parts of about ``part_bytes``.
+    texts are shuffled once, into parts of about ``part_bytes``. An existing store is never replaced.
     """
     spark, encoder = docs.sparkSession, TextEncoder(tokenizer)
     texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty("text").alias("text"))
@@ -161,10 +160,10 @@ def write_token_store(
 
     in_order = texts.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
     segments = in_order.withColumn("part", F.spark_partition_id()).mapInArrow(encode_part, _SEGMENTS)
-    replacing(segments, child(path, "segments")).options(**_FILE_OPTIONS).parquet(child(path, "segments"))
+    segments.write.options(**_FILE_OPTIONS).parquet(child(path, "segments"))
 
     stored = spark.read.schema(_SEGMENTS).parquet(child(path, "segments"))
     sizes = materialize(stored.groupBy("part").agg(F.sum("n_tokens").alias("n_tokens")))
     ends, _ = running_totals(sizes, ["part"], {"end": F.col("n_tokens")})
-    write_parquet(ends.select("part", (F.col("end") - F.col("n_tokens")).alias("part_start")), child(path, "parts"))
+    ends.select("part", (F.col("end") - F.col("n_tokens")).alias("part_start")).write.parquet(child(path, "parts"))
     return TokenStore(spark, path)
