@@ -138,13 +138,17 @@ class OrderedGroups:
         return ranked.select(*rows.columns, *values)
 
     def collect(self, rows: DataFrame, columns: Sequence[str], name: str, part_size: int | None = None) -> DataFrame:
-        """Each group's rows, in order, as one array or as one per ``part`` of ``part_size`` rows, numbered from 0."""
-        keys = list(self.keys)
+        """Each group's rows, in order, as arrays of bounded length: one per ``part`` of the group.
+
+        Given a ``part_size``, parts have that many rows and count from 0. Otherwise they are the group's slices, which
+        may differ between runs.
+        """
         if part_size:
-            rows = self.index(self.pin(rows), "_index").withColumn("part", quotient(F.col("_index"), part_size))
-            keys.append(F.col("part").cast("int").alias("part"))
+            rows, part = self.index(self.pin(rows), "_index"), quotient(F.col("_index"), part_size).cast("int")
+        else:
+            rows, part = (self._sliced(rows), F.col(SLICE)) if self.slices else (rows, F.lit(0))
         entry = F.struct(F.struct(*self.order).alias("place"), F.struct(*columns).alias("row"))
-        return rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry))["row"].alias(name))
+        return rows.groupBy(*self.keys, part.alias("part")).agg(F.sort_array(F.collect_list(entry))["row"].alias(name))
 
     def _sliced(self, rows: DataFrame) -> DataFrame:
         return rows if SLICE in rows.columns else self.slices.assign(rows)

@@ -137,7 +137,8 @@ def session_context(sessions: Sessions) -> DataFrame:
 def _sequences(sessions: Sessions, part_size: int | None) -> DataFrame:
     parts = sessions.groups.collect(time_gaps(sessions), ["item_id", "action", "time_diff"], "events", part_size)
     return parts.select(
-        *parts.drop("events").columns,
+        *sessions.groups.keys,
+        "part",
         F.col("events.item_id").alias("item_sequence"),
         F.col("events.action").alias("action_sequence"),
         F.array_compact("events.time_diff").alias("gap_sequence"),
@@ -157,7 +158,7 @@ def session_sequences(sessions: Sessions, pad: int = 0) -> DataFrame:
     A row must fit an executor's memory. Where a session may not, use ``session_sequence_parts``.
     """
     names = ("item_sequence", "action_sequence", "gap_sequence")
-    whole = _sequences(sessions, PART_SIZE if sessions.groups.slices else None)
+    whole = _sequences(sessions, None)
     if sessions.groups.slices:
         parts = F.sort_array(F.collect_list(F.struct("part", *names)))
         whole = whole.groupBy(*sessions.groups.keys).agg(*[F.flatten(parts[name]).alias(name) for name in names])
