@@ -31,7 +31,7 @@ from slatewise.llm.texts import Chunks, map_texts
 _BLANK_MARK = "▁"
 # So low that a raw byte is drawn only where no piece covers its character.
 _BYTE_LOG_WEIGHT = -1000.0
-_SLICE_BYTES = 2**21
+_IDS_AT_ONCE = 2**19
 
 
 class PieceVocabulary(NamedTuple):
@@ -205,7 +205,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", alpha: float
         return [to_lists(ids, offsets), np.diff(offsets), intact]
 
     layout = "piece_ids array<int>, n_pieces bigint, round_trip boolean"
-    return map_texts(docs, sample, layout, F.xxhash64(F.lit(seed), key), slice_bytes=_SLICE_BYTES)
+    return map_texts(docs, sample, layout, F.xxhash64(F.lit(seed), key))
 
 
 def decode_pieces(rows: DataFrame, model: str, ids: str = "piece_ids", name: str = "text") -> DataFrame:
@@ -225,7 +225,7 @@ def decode_pieces(rows: DataFrame, model: str, ids: str = "piece_ids", name: str
 
     @F.arrow_udf("binary")
     def spell_all(lists: pa.Array) -> pa.Array:
-        runs = row_runs(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), _SLICE_BYTES // 4)
+        runs = row_runs(offsets_of(lists.value_lengths().fill_null(0).to_numpy()), _IDS_AT_ONCE)
         return pa.concat_arrays([pa.array([], pa.binary()), *[spell(lists[first:end]) for first, end in runs]])
 
     return rows.withColumn(name, F.make_valid_utf8(spell_all(ids).cast("string")))

@@ -224,11 +224,11 @@ def fit_quality_model(
     return model
 
 
-def _score(model: FactorizationMachine) -> Column:
+def _score(docs: DataFrame, model: FactorizationMachine) -> Column:
     def score(texts: pa.Array, tags: pa.ListArray) -> list[np.ndarray]:
         return [model.probabilities(text_features(texts, tags))]
 
-    return text_kernel(score, "score double", _metadata_hashes(model.metadata))["score"]
+    return text_kernel(docs.sparkSession, score, "score double", _metadata_hashes(model.metadata))["score"]
 
 
 def score_quality(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -236,9 +236,9 @@ def score_quality(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
 
     Every row is scored on its whole text, a null text as the empty one; equal rows get equal scores.
     """
-    return docs.withColumn("score", _score(model))
+    return docs.withColumn("score", _score(docs, model))
 
 
 def keep_quality(docs: DataFrame, model: FactorizationMachine, least: float) -> DataFrame:
     """The rows whose ``score_quality`` is at least ``least``, with their columns as they were."""
-    return docs.where(_score(model) >= least)
+    return docs.where(_score(docs, model) >= least)

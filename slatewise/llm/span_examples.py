@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from slatewise.llm.span_candidates import CUES, HARMLESS_CUES, iban_remainder, luhn_remainder
+from slatewise.sources.folders import materialize
 
 _ALPHABETS = {
     "#": string.digits,
@@ -132,4 +133,5 @@ def annotated_examples(spark: SparkSession, n_texts: int = 6_000, seed: int = 0)
             yield pa.RecordBatch.from_pylist(examples, layout)
 
     spans = "array<struct<kind: string, start: bigint, end: bigint>>"
-    return spark.range(n_texts).mapInArrow(write, f"text string, spans {spans}")
+    # Were they not stored, each task that reads them would start a second Python worker, which then stays in memory.
+    return materialize(spark.range(n_texts).mapInArrow(write, f"text string, spans {spans}"))

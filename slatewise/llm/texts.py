@@ -6,25 +6,30 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slatewise.llm.arrays import GOLDEN, from_strings, mix, offsets_of, ranges, row_runs, to_binaries
 from slatewise.llm.tables import text_or_empty, with_fields
+from slatewise.session import default_settings
 
 SLICE_BYTES = 2**20
 SPACE = ord(" ")
 
+# A batch lies in several buffers outside the heap at once, and neither the JVM nor Python gives those back soon.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+
 
 def text_kernel(
-    kernel: Callable[..., Sequence], layout: str, *others: Column, slice_bytes: int = SLICE_BYTES
+    spark: SparkSession, kernel: Callable[..., Sequence], layout: str, *others: Column, slice_bytes: int = SLICE_BYTES
 ) -> Column:
     """A struct with the fields of ``layout``, which ``kernel(texts, *others)`` returns as one array each.
 
     The kernel gets whole values of ``text``, never null, about ``slice_bytes`` at a time. No other column leaves the
     JVM.
     """
+    default_settings(spark, SMALL_BATCHES)
     schema = StructType.fromDDL(layout)
     names = schema.names
 
@@ -32,6 +37,7 @@ def text_kernel(
         for batch in batches:
             for first, end in row_runs(from_strings(batch.field(0))[1], slice_bytes):
                 yield pa.StructArray.from_arrays(kernel(*batch[first:end].flatten()), names)
+        pa.default_memory_pool().release_unused()
 
     inputs = [value.alias(f"input_{place}") for place, value in enumerate([text_or_empty("text"), *others])]
     # The mark keeps Spark from calling the kernel a second time for a filter on its result.
@@ -40,7 +46,7 @@ def text_kernel(
 
 def map_texts(rows: DataFrame, kernel: Callable[..., Sequence], layout: str, *others: Column, **options) -> DataFrame:
     """Add the fields of a ``text_kernel`` as columns."""
-    return with_fields(rows, text_kernel(kernel, layout, *others, **options))
+    return with_fields(rows, text_kernel(rows.sparkSession, kernel, layout, *others, **options))
 
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
