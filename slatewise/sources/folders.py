@@ -123,6 +123,22 @@ def materialize_result(
         return _store(build(), path, partition_by)
 
 
+class RollingTable:
+    """The state of a long loop. Each version is stored like ``materialize`` does, and then the one before it goes."""
+
+    def __init__(self):
+        self._path = None
+
+    def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        spark = rows.sparkSession
+        earlier, path = self._path, scratch_path(spark, "table")
+        stored, self._path = _store(rows, path, partition_by), path
+        if earlier:
+            file_system, own_table = _locate(spark, earlier)
+            file_system.delete(own_table, True)
+        return stored
+
+
 def _store(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     default_settings(rows.sparkSession)
     rows.write.partitionBy(*partition_by).parquet(path)
