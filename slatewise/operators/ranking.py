@@ -48,6 +48,12 @@ def rank_by_item(lists: DataFrame, item_scores: DataFrame, score: str) -> DataFr
     return rank_candidates(attach_item_features(candidates(lists), item_scores), or_zero(score))
 
 
+def recommend_as_shown(test: DataFrame) -> DataFrame:
+    """Leave the lists of the masked clickouts in display order."""
+    lists = shown_lists(prediction_targets(test))
+    return lists.select(*KEY, space_joined(F.col("item_list")).alias("item_recommendations"))
+
+
 def recommend_popular(train: DataFrame, test: DataFrame, days: float = 7) -> DataFrame:
     """Rank the masked clickouts of ``test`` by the clicks in the last days of ``train``."""
     return rank_by_item(shown_lists(prediction_targets(test)), item_popularity(recent_events(train, days)), "n_clicks")

@@ -10,6 +10,7 @@ from slatewise.plans import (
     baselines,
     candidates,
     click_models,
+    comparison,
     encodings,
     evaluation,
     items,
@@ -36,6 +37,7 @@ AREAS = (
     ranker,
     click_models,
     slot_models,
+    comparison,
     evaluation,
     ratings,
     rating_models,

@@ -32,6 +32,8 @@ SLATES = """SELECT user_id, session_id, timestamp, step, count(*) AS length,
     min(impression_index + 1) FILTER (label = 1) AS clicked_position
     FROM train_offered LEFT JOIN described USING (item_id)
     GROUP BY ALL HAVING max(label) = 1 AND count(tags) = count(*)"""
+# The jobs that have a row per size, ranker or trial whatever the input.
+FIXED_ROWS = {"ranker_learning_curve", "ranker_leaderboard", "rating_holdout_trials"}
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -359,7 +361,7 @@ def test_models_predict_every_awkward_row(result_on, awkward, job):
     assert np.isfinite(result.select_dtypes("number")).all(axis=None)
 
 
-@pytest.mark.parametrize("job", sorted(set(JOBS) - set(defined_jobs()) - {"ranker_learning_curve"}))
+@pytest.mark.parametrize("job", sorted(set(JOBS) - set(defined_jobs()) - FIXED_ROWS))
 def test_empty_tables_give_no_rows(result_on, empty, job):
     assert result_on(empty).num_rows == 0
 
