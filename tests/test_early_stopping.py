@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slatewise.models import leaves as leaf_fitting
 from slatewise.models.stepwise import load_ranker, save_ranker, stepwise_ranker
 from slatewise.models.stopping import Stopping
 from slatewise.operators.metrics import log_loss
@@ -50,6 +51,23 @@ def test_each_tree_takes_a_newton_step_from_all_trees_before_it(rows, fitted):
     np.testing.assert_allclose(history, losses, atol=1e-5, rtol=0)
 
 
+def test_a_few_passes_fit_many_trees_as_one_pass_per_tree_would(rows, monkeypatch):
+    branches = "transform(sequence(1, 32), tree -> int((signal + tree) / 40)) AS _leaves"
+    routed = rows.selectExpr("held_out AS validates", "label", "-1D AS _margin", branches)
+    passes, one_pass = [], leaf_fitting._sums
+    monkeypatch.setattr(leaf_fitting, "_sums", lambda *arguments: passes.append(1) or one_pass(*arguments))
+    values, _ = leaf_fitting.fit_leaves(routed, 32, 4, 0.02)
+
+    train, margin, expected = routed.where("NOT validates").toPandas(), np.full(2_000, -1.0), []
+    for leaves in np.stack(train["_leaves"]).T:
+        chance = 1 / (1 + np.exp(-margin))
+        gradient, curvature = (np.bincount(leaves, part, 4) for part in (train.label - chance, chance - chance**2))
+        expected.append(0.02 * gradient / (curvature + 1) * (curvature >= 1))
+        margin += expected[-1][leaves]
+    np.testing.assert_allclose(values, expected, atol=3e-6, rtol=0)
+    assert len(passes) <= 8
+
+
 def test_validation_labels_end_the_training_but_are_not_learnt(rows, fitted):
     contrary = rows.withColumn("label", F.when(F.col("held_out"), 1 - F.col("label")).otherwise(F.col("label")))
     model, history = fit(contrary, patience=3, max_rounds=100)
