@@ -2,7 +2,8 @@
 
 A passage of m characters that occurs with at most k edits shares at least ``m + 1 - q * (k + 1)`` q-grams with the
 text, and all of them lie on k + 1 neighbouring diagonals. Shared q-grams are therefore counted in overlapping bands
-of diagonals, and only bands that reach the bound are aligned. The filter loses no match.
+of diagonals, for a passage at any offset in its item, and only the parts of bands that reach the bound are aligned.
+The filter loses no match.
 """
 
 import math
@@ -23,17 +24,19 @@ from slatewise.sources.folders import materialize
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**13
+_PASSAGES_PER_SECTION = 1_000
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_MATCHES = "matches array<struct<item_id: bigint, edits: int>>"
+_MATCHES = "matches array<struct<item_id: bigint, edits: int, n_passages: bigint>>"
 
 
 @dataclass(frozen=True)
 class PassageSearch:
     """What counts as a leak. Texts are compared by their words in lower case, joined by single blanks.
 
-    Items are cut into passages of ``passage_chars`` that overlap by half, so a part of a long item is found too. A
-    shorter item is one passage, unless it has fewer than ``min_chars`` and so would match by chance. A passage may
-    differ by ``edit_rate`` of its length. One pass over the corpus looks for about ``passages_per_pass`` of them.
+    Every stretch of ``passage_chars`` in an item is a passage, wherever it starts, so a part of a long item is found
+    too. A shorter item is one passage, unless it has fewer than ``min_chars`` and so would match by chance. A passage
+    may differ by ``edit_rate`` of its length. One pass over the corpus looks for about as much text as
+    ``passages_per_pass`` passages hold end to end.
     """
 
     passage_chars: int = 100
@@ -55,22 +58,35 @@ class PassageSearch:
 
 
 class PassageIndex:
-    """Passages and a hash table of their q-grams. A collision can only add a hit, which alignment then refutes."""
+    """Items, or sections of long ones, and a hash table of their q-grams.
 
-    def __init__(self, passages: pa.Array, search: PassageSearch):
+    A collision can only add a hit, which alignment then refutes. Passages that start next to each other form a group.
+    They have half their text in common, so one alignment of that core refutes a chance hit for all of them.
+    """
+
+    def __init__(self, sections: pa.Array, search: PassageSearch):
         self.search = search
-        codes, offsets = code_points(passages)
-        self.lengths = np.diff(offsets) - 1
-        self.letters = codes[np.minimum(offsets[:-1] + np.arange(search.passage_chars)[:, None], len(codes) - 1)]
+        self.codes, self.offsets = code_points(sections)
+        n_chars = np.diff(self.offsets) - 1
+        self.lengths = np.minimum(n_chars, search.passage_chars)
+        self.n_passages = n_chars - self.lengths + 1
         # A band is two steps wide, so any k + 1 neighbouring diagonals lie within one.
         self.step = max(int(search.budget(search.passage_chars)), 1)
         self.reach = search.passage_chars + 2 * self.step
+        self.margin = int(n_chars.max()) + 2 * self.step
 
-        n_grams = self.lengths - search.q + 1
+        self.per_group = max(search.passage_chars // 2, 1)
+        n_groups = -(-self.n_passages // self.per_group)
+        self.first_group = offsets_of(n_groups)
+        self.group_section = row_numbers(self.first_group)
+        self.group_place = ranges(np.zeros_like(n_groups), n_groups) * self.per_group
+        self.group_size = np.minimum(self.n_passages[self.group_section] - self.group_place, self.per_group)
+
+        n_grams = n_chars - search.q + 1
         self.bits = min(int(n_grams.sum()).bit_length() + 5, 23)
-        slots = self._slots(codes)[ranges(offsets[:-1], n_grams)]
+        slots = self._slots(self.codes)[ranges(self.offsets[:-1], n_grams)]
         order = np.argsort(slots)
-        self.passage = row_numbers(offsets_of(n_grams))[order]
+        self.section = row_numbers(offsets_of(n_grams))[order]
         self.place = ranges(np.zeros_like(n_grams), n_grams)[order]
         used, starts = np.unique(slots[order], return_index=True)
         self.starts = np.append(starts, len(slots))
@@ -85,88 +101,138 @@ class PassageIndex:
         return hashes >> np.uint32(32 - self.bits)
 
     def bands(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The bands that meet the lemma's bound: their text, their passage, and their first diagonal in ``codes``."""
+        """Where a passage meets the lemma's bound: the text, the group, and the band's first diagonal in ``codes``."""
         entries = self.table[self._slots(text.codes)]
         positions = np.flatnonzero(entries)
         entries = entries[positions]
         firsts, n_hits = self.starts[entries - 1], self.starts[entries] - self.starts[entries - 1]
 
         # Moving the texts apart keeps every band within one of them.
-        shifts = 2 * self.reach * np.arange(1, len(text.offsets) + 1)
+        shifts = 2 * self.margin * np.arange(1, len(text.offsets) + 1)
         positions += np.repeat(shifts[:-1], np.diff(np.searchsorted(positions, text.offsets)))
         n_steps = (len(text.codes) + shifts[-1]) // self.step + 2
-        least_shared, found = self.search.least_shared(self.lengths), [np.zeros(0, np.int64)]
+        found = [np.zeros(0, np.int64)]
         for first, end in row_runs(offsets_of(n_hits), _HITS_AT_ONCE):
             some = slice(first, np.searchsorted(positions, positions[end - 1] + self.reach))
             hits = ranges(firsts[some], n_hits[some])
-            diagonals = np.repeat(positions[some], n_hits[some]) - self.place[hits]
-            cells, counts = np.unique(self.passage[hits] * n_steps + diagonals // self.step, return_counts=True)
-            adjacent, needed = np.diff(cells) == 1, least_shared[cells // n_steps]
-            found.append(cells[counts + np.append(counts[1:] * adjacent, 0) >= needed])
-            found.append(cells[counts >= needed] - 1)
-
-        passages, steps = np.divmod(np.unique(np.concatenate(found)), n_steps)
-        rows = np.searchsorted(text.offsets + shifts - self.reach, steps * self.step, "right") - 1
-        return rows, passages, steps * self.step - shifts[rows]
-
-    def align(self, text: Folded, rows: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The fewest edits with which each passage occurs inside its band."""
-        width = 2 * self.step
-        places = diagonals + np.arange(self.reach)[:, None]
-        inside = (places >= text.offsets[rows]) & (places < text.offsets[rows + 1])
-        window = np.where(inside, text.codes[places.clip(0, len(text.codes) - 1)], 0)
-
-        lengths, slope = self.lengths[passages], np.arange(width, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((width, len(rows)), np.int32), np.zeros(len(rows), np.int32)
-        for done, letters in enumerate(self.letters[:, passages]):
-            reached = costs + (window[done : done + width] != letters)
+            places = self.place[hits]
+            diagonals = np.repeat(positions[some], n_hits[some]) - places
+            found.append(self._dense_groups(self.section[hits] * n_steps + diagonals // self.step, places, n_steps))
+
+        groups, steps = np.divmod(np.unique(np.concatenate(found)), n_steps)
+        rows = np.searchsorted(text.offsets + shifts - self.margin, steps * self.step, "right") - 1
+        return rows, groups, steps * self.step - shifts[rows]
+
+    def _dense_groups(self, cells: np.ndarray, places: np.ndarray, n_steps: int) -> np.ndarray:
+        """From hits in cells ``section * n_steps + step``, each ``group * n_steps + step`` that meets the bound."""
+        # A hit lies in the band that begins at its step and in the one before.
+        keys = cells * self.margin + places
+        keys = np.sort(np.concatenate([keys, keys - self.margin]))
+        bands = keys // self.margin
+        sections = bands // n_steps
+        lasts = np.arange(len(keys)) + self.search.least_shared(self.lengths)[sections] - 1
+        firsts = np.flatnonzero((lasts < len(keys)) & (bands.take(lasts, mode="clip") == bands))
+        lasts, sections, steps = lasts[firsts], sections[firsts], bands[firsts] % n_steps
+
+        # The starts of the passages that hold all hits from the first to the last.
+        lowest = np.maximum(keys[lasts] % self.margin + self.search.q - self.lengths[sections], 0)
+        highest = np.minimum(keys[firsts] % self.margin, self.n_passages[sections] - 1)
+        n_groups = np.where(lowest <= highest, highest // self.per_group - lowest // self.per_group + 1, 0)
+        groups = ranges(self.first_group[sections] + lowest // self.per_group, n_groups)
+        return np.unique(groups * n_steps + np.repeat(steps, n_groups))
+
+    def align(self, text: Folded, bands: np.ndarray, skipped: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The fewest edits with which ``lengths`` characters of each group, after ``skipped``, occur in its band."""
+        rows, groups, diagonals = bands
+        width, firsts = 2 * self.step, self.group_place[groups] + skipped
+        places = diagonals + firsts + np.arange(lengths.max() + width)[:, None]
+        window = text.codes.take(places, mode="clip")
+        window *= (places >= text.offsets[rows]) & (places < text.offsets[rows + 1])
+
+        firsts += self.offsets[self.group_section[groups]]
+        costs = np.zeros((width, len(rows)), np.min_scalar_type(self.reach))
+        edits = np.zeros(len(rows), np.int32)
+        gaps = [2**power for power in range((width - 1).bit_length())]
+        for done in range(lengths.max()):
+            reached = costs + (window[done : done + width] != self.codes.take(firsts + done, mode="clip"))
             np.minimum(reached[:-1], costs[1:] + 1, out=reached[:-1])
-            costs = np.minimum.accumulate(reached - slope) + slope
-            ended = lengths == done + 1
-            edits[ended] = costs[:, ended].min(axis=0)
+            # Any run of inserted characters is a sum of these gaps.
+            for gap in gaps:
+                np.minimum(reached[gap:], reached[:-gap] + gap, out=reached[gap:])
+            costs, ended = reached, lengths == done + 1
+            if ended.any():
+                edits[ended] = costs.min(axis=0)[ended]
         return edits
 
-    def matches(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and passage that occurs in it, in that order, with the fewest edits."""
-        rows, passages, diagonals = self.bands(text)
-        edits = np.zeros(len(rows), np.int32)
-        for first in range(0, len(rows), _BANDS_AT_ONCE):
+    def _with_close_core(self, text: Folded, bands: np.ndarray) -> np.ndarray:
+        """The bands in which the core of the group is within budget. No passage needs fewer edits than its core."""
+        lengths, skipped = self.lengths[self.group_section[bands[1]]], self.group_size[bands[1]] - 1
+        edits = np.zeros(len(lengths), np.int32)
+        for first in range(0, len(lengths), _BANDS_AT_ONCE):
             some = slice(first, first + _BANDS_AT_ONCE)
-            edits[some] = self.align(text, rows[some], passages[some], diagonals[some])
-        close = np.flatnonzero(edits <= self.search.budget(self.lengths[passages]))
-        close = close[np.argsort(edits[close])]
-        best = close[np.unique(rows[close] * len(self.lengths) + passages[close], return_index=True)[1]]
-        return rows[best], passages[best], edits[best]
+            edits[some] = self.align(text, bands[:, some], skipped[some], lengths[some] - skipped[some])
+        return bands[:, edits <= self.search.budget(lengths)]
+
+    def _passage_edits(self, text: Folded, bands: np.ndarray) -> np.ndarray:
+        """A row per band with the edits of each passage of its group, filled up with more than any budget."""
+        lengths, sizes = self.lengths[self.group_section[bands[1]]], self.group_size[bands[1]]
+        edits = np.full((len(sizes), self.per_group), self.reach, np.min_scalar_type(self.reach))
+        for first, end in row_runs(offsets_of(sizes), _BANDS_AT_ONCE):
+            which, skipped = np.nonzero(np.arange(self.per_group) < sizes[first:end, None])
+            which = which + first
+            edits[which, skipped] = self.align(text, bands[:, which], skipped, lengths[which])
+        return edits
+
+    def counted_matches(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """``matches``, and how many of the section's passages occur in the text."""
+        bands = self._with_close_core(text, np.stack(self.bands(text)))
+        bands = bands[:, np.lexsort((bands[1], bands[0]))]
+        firsts = np.unique(bands[0] * len(self.group_size) + bands[1], return_index=True)[1]
+        edits = np.minimum.reduceat(self._passage_edits(text, bands), firsts)
+        rows, sections = bands[0, firsts], self.group_section[bands[1, firsts]]
+        counts = (edits <= self.search.budget(self.lengths[sections])[:, None]).sum(axis=1)
+
+        firsts = np.unique(rows * len(self.lengths) + sections, return_index=True)[1]
+        fewest, counts = np.minimum.reduceat(edits.min(axis=1), firsts), np.add.reduceat(counts, firsts)
+        close = counts > 0
+        return rows[firsts[close]], sections[firsts[close]], fewest[close].astype(np.int32), counts[close]
+
+    def matches(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each text and section of which a passage occurs in it, in that order, with the fewest edits."""
+        return self.counted_matches(text)[:3]
 
 
 class _Scanner:
-    """Travels as a block of passages, and indexes them on arrival."""
+    """Travels as a block of sections, and indexes them on arrival."""
 
     def __init__(self, block: pa.Table, search: PassageSearch):
-        self.item_ids, self.passages = block["item_id"].combine_chunks(), block["passage"].combine_chunks()
+        self.item_ids, self.sections = block["item_id"].combine_chunks(), block["section"].combine_chunks()
         self.search, self.index = search, None
 
     def __call__(self, texts: pa.Array) -> Sequence[pa.Array]:
-        self.index = self.index or PassageIndex(self.passages, self.search)
-        rows, passages, edits = self.index.matches(Folded.of(texts))
-        found = pa.StructArray.from_arrays([self.item_ids.take(passages), edits], ["item_id", "edits"])
+        self.index = self.index or PassageIndex(self.sections, self.search)
+        rows, sections, *figures = self.index.counted_matches(Folded.of(texts))
+        found = pa.StructArray.from_arrays([self.item_ids.take(sections), *figures], ["item_id", "edits", "n_passages"])
         return [to_lists(found, offsets_of(np.bincount(rows, minlength=len(texts))))]
 
 
-def benchmark_passages(benchmark: DataFrame, search: PassageSearch) -> DataFrame:
-    """The distinct passages of (item_id, text), each under the least item that has it."""
+def benchmark_sections(benchmark: DataFrame, search: PassageSearch) -> DataFrame:
+    """The distinct sections of (item_id, text), each under the least item that has it.
+
+    Most items are one section. A long one is cut so that each of its passages lies whole in exactly one section.
+    """
 
     def cut(item: str) -> list[str]:
-        last = max(len(item) - search.passage_chars, 0)
-        starts = [*range(0, last, max(search.passage_chars // 2, 1)), last] if len(item) >= search.min_chars else []
-        return [item[start : start + search.passage_chars] for start in starts]
+        n_passages = max(len(item) - search.passage_chars, 0) + 1 if len(item) >= search.min_chars else 0
+        n_chars = _PASSAGES_PER_SECTION + search.passage_chars - 1
+        return [item[start : start + n_chars] for start in range(0, n_passages, _PASSAGES_PER_SECTION)]
 
     def cut_all(texts: pa.Array) -> list[pa.Array]:
         return [pa.array([cut(item) for item in Folded.of(texts).strings()], pa.list_(pa.string()))]
 
-    items = map_texts(benchmark.select(F.col("item_id").cast("bigint"), "text"), cut_all, "passages array<string>")
-    passages = items.select("item_id", F.explode("passages").alias("passage"))
-    return passages.groupBy("passage").agg(F.min("item_id").alias("item_id"))
+    items = map_texts(benchmark.select(F.col("item_id").cast("bigint"), "text"), cut_all, "sections array<string>")
+    sections = items.select("item_id", F.explode("sections").alias("section"))
+    return sections.groupBy("section").agg(F.min("item_id").alias("item_id"))
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
@@ -174,18 +240,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSear
 
     The corpus is not shuffled. A benchmark too large for one index takes several passes, one block at a time.
     """
-    passages = materialize(benchmark_passages(benchmark, search))
-    n_passes = math.ceil(passages.count() / search.passages_per_pass)
+    sections = materialize(benchmark_sections(benchmark, search))
+    n_chars = sections.agg(F.sum(F.length("section"))).first()[0] or 0
+    n_passes = math.ceil(n_chars / (search.passages_per_pass * search.passage_chars))
     keyed = docs.select(document_key(docs).alias("key"), "text")
 
     found = [keyed.limit(0).select("key", F.lit(None).cast(_MATCHES.partition(" ")[2]).alias("matches"))]
     for number in range(n_passes):
-        block = passages.where(F.pmod(F.xxhash64("passage"), F.lit(n_passes)) == number).toArrow()
+        block = sections.where(F.pmod(F.xxhash64("section"), F.lit(n_passes)) == number).toArrow()
         if block.num_rows:
-            scanned = map_texts(keyed, _Scanner(block.sort_by("passage"), search), _MATCHES)
+            scanned = map_texts(keyed, _Scanner(block.sort_by("section"), search), _MATCHES)
             found.append(materialize(scanned.where(F.size("matches") > 0).select("key", "matches")))
+    # Repeated documents count once, but equal matches from different passes are different passages.
+    found = [rows.withColumn("pass", F.lit(number)) for number, rows in enumerate(found)]
     matches = reduce(lambda upper, lower: upper.union(lower), found).distinct().select("key", F.inline("matches"))
-    return matches.groupBy("key", "item_id").agg(F.count("*").alias("n_passages"), F.min("edits").alias("edits"))
+    return matches.groupBy("key", "item_id").agg(F.sum("n_passages").alias("n_passages"), F.min("edits").alias("edits"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
