@@ -3,22 +3,26 @@
 A passage of m characters that occurs with at most k edits shares at least ``m + 1 - q * (k + 1)`` q-grams with the
 text, and all of them lie on k + 1 neighbouring diagonals. Shared q-grams are therefore counted in overlapping bands
 of diagonals, for a passage at any offset in its item, and only the parts of bands that reach the bound are aligned.
-The filter loses no match.
+The filter loses no match. Items too short for that are matched exactly.
 """
 
+import logging
 import math
+import unicodedata
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.llm.arrays import offsets_of, ranges, row_numbers, row_runs, to_lists
+from slatewise.llm.arrays import GOLDEN, offsets_of, ranges, row_numbers, row_runs, to_lists
 from slatewise.llm.tables import document_key
-from slatewise.llm.texts import Folded, code_points, map_texts
+from slatewise.llm.texts import SPACE, Folded, code_points, map_texts, translate
 from slatewise.operators.frames import lookup, lookup_table
 from slatewise.sources.folders import materialize
 
@@ -27,6 +31,12 @@ _BANDS_AT_ONCE = 2**13
 _PASSAGES_PER_SECTION = 1_000
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MATCHES = "matches array<struct<item_id: bigint, edits: int, n_passages: bigint>>"
+# Unicode calls these punctuation, but a formula depends on them.
+_FORMULA_MARKS = "-*/\\%&#@_()[]{}"
+# A flag above all code points, for a character that is a token by itself.
+_ALONE = 2**21
+
+_log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -34,9 +44,12 @@ class PassageSearch:
     """What counts as a leak. Texts are compared by their words in lower case, joined by single blanks.
 
     Every stretch of ``passage_chars`` in an item is a passage, wherever it starts, so a part of a long item is found
-    too. A shorter item is one passage, unless it has fewer than ``min_chars`` and so would match by chance. A passage
-    may differ by ``edit_rate`` of its length. One pass over the corpus looks for about as much text as
-    ``passages_per_pass`` passages hold end to end.
+    too. A shorter item is one passage. A passage may differ by ``edit_rate`` of its length. One pass over the corpus
+    looks for about as much text as ``passages_per_pass`` passages hold end to end.
+
+    An item of fewer than ``min_chars`` would match by chance that way, so it must agree exactly in its tokens: words,
+    symbols and single East Asian characters. It matches a document that equals it. If it has ``min_tokens``, and half
+    that many different ones, it is distinctive and also matches inside a document.
     """
 
     passage_chars: int = 100
@@ -44,6 +57,7 @@ class PassageSearch:
     edit_rate: float = 0.1
     q: int = 8
     passages_per_pass: int = 20_000
+    min_tokens: int = 8
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
@@ -56,6 +70,9 @@ class PassageSearch:
     def least_shared(self, length: np.ndarray) -> np.ndarray:
         return length + 1 - self.q * (self.budget(length) + 1)
 
+    def is_distinctive(self, tokens: list[str]) -> bool:
+        return min(len(tokens), 2 * len(set(tokens))) >= self.min_tokens
+
 
 class PassageIndex:
     """Items, or sections of long ones, and a hash table of their q-grams.
@@ -202,16 +219,74 @@ class PassageIndex:
         return self.counted_matches(text)[:3]
 
 
+def _token_code(character: str) -> int:
+    kind = unicodedata.category(character)[0]
+    if kind not in "LMNS" and character not in _FORMULA_MARKS:
+        return SPACE
+    alone = kind not in "LMN" or unicodedata.east_asian_width(character) == "W"
+    return ord(character.lower()[0]) + alone * _ALONE
+
+
+def _tokens(texts: pa.Array) -> Folded:
+    """Like ``Folded.of``, but every symbol and every East Asian character is kept as a word of its own."""
+    codes, offsets = code_points(texts)
+    codes = translate(codes, _token_code)
+    alone, kept = codes >= _ALONE, codes != SPACE
+    ends = kept & (alone | np.roll(alone | ~kept, -1))
+    places = offsets_of(kept.astype(np.int8) + ends)
+    spaced = np.full(places[-1], SPACE, np.uint32)
+    spaced[places[:-1][kept]] = codes[kept] % _ALONE
+    return Folded(spaced, places[offsets])
+
+
+class ShortItemIndex:
+    """Short items as tokens joined by blanks. A distinctive one is sought where the hash of its first tokens occurs."""
+
+    def __init__(self, items: pa.Array, search: PassageSearch):
+        self.search = search
+        self.numbers = {item: number for number, item in enumerate(items.to_pylist())}
+        self.distinctive = {item: n for item, n in self.numbers.items() if search.is_distinctive(item.split())}
+        hashes, offsets = Folded(*code_points(pa.array(list(self.distinctive), pa.string()))).word_hashes()
+        self.lengths = defaultdict(set)
+        for head, item in zip(self._heads(hashes)[offsets[:-1]].tolist(), self.distinctive):
+            self.lengths[head].add(len(item))
+        self.heads = pa.array(list(self.lengths), pa.uint64())
+
+    def _heads(self, hashes: np.ndarray) -> np.ndarray:
+        heads = np.zeros(max(len(hashes) - self.search.min_tokens + 1, 0), np.uint64)
+        for shift in range(self.search.min_tokens):
+            heads += hashes[shift : shift + len(heads)]
+            heads *= GOLDEN
+        return heads
+
+    def counted_matches(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Each text and item that matches it, in that order, as one passage without edits."""
+        strings, heads = text.strings(), self._heads(text.word_hashes()[0])
+        found = {(row, self.numbers[string]) for row, string in enumerate(strings) if string in self.numbers}
+
+        hits = np.flatnonzero(pc.is_in(heads, self.heads).to_numpy(zero_copy_only=False))
+        starts = np.append(0, np.flatnonzero(text.codes == SPACE) + 1)[hits]
+        rows = np.searchsorted(text.offsets, starts, "right") - 1
+        for row, start, head in zip(rows.tolist(), (starts - text.offsets[rows]).tolist(), heads[hits].tolist()):
+            for length in self.lengths[head]:
+                item, after = strings[row][start : start + length], strings[row][start + length : start + length + 1]
+                if item in self.distinctive and after in ("", " "):
+                    found.add((row, self.distinctive[item]))
+        rows, items = np.array(sorted(found), np.int64).reshape(-1, 2).T
+        return rows, items, np.zeros(len(rows), np.int32), np.ones(len(rows), np.int64)
+
+
 class _Scanner:
-    """Travels as a block of sections, and indexes them on arrival."""
+    """Travels as a block of sections, or of short items, and indexes them on arrival."""
 
-    def __init__(self, block: pa.Table, search: PassageSearch):
+    def __init__(self, block: pa.Table, search: PassageSearch, short: bool):
         self.item_ids, self.sections = block["item_id"].combine_chunks(), block["section"].combine_chunks()
-        self.search, self.index = search, None
+        self.search, self.short, self.index = search, short, None
 
     def __call__(self, texts: pa.Array) -> Sequence[pa.Array]:
-        self.index = self.index or PassageIndex(self.sections, self.search)
-        rows, sections, *figures = self.index.counted_matches(Folded.of(texts))
+        build, fold = (ShortItemIndex, _tokens) if self.short else (PassageIndex, Folded.of)
+        self.index = self.index or build(self.sections, self.search)
+        rows, sections, *figures = self.index.counted_matches(fold(texts))
         found = pa.StructArray.from_arrays([self.item_ids.take(sections), *figures], ["item_id", "edits", "n_passages"])
         return [to_lists(found, offsets_of(np.bincount(rows, minlength=len(texts))))]
 
@@ -220,37 +295,53 @@ def benchmark_sections(benchmark: DataFrame, search: PassageSearch) -> DataFrame
     """The distinct sections of (item_id, text), each under the least item that has it.
 
     Most items are one section. A long one is cut so that each of its passages lies whole in exactly one section.
+    ``kind`` is "passages", or for a short item "distinctive", "whole" (it can only match a whole document) or "empty"
+    (it has no token and takes no part). ``n_items`` counts the items that begin with the section.
     """
 
-    def cut(item: str) -> list[str]:
-        n_passages = max(len(item) - search.passage_chars, 0) + 1 if len(item) >= search.min_chars else 0
+    def cut(item: str, tokens: str) -> tuple[str, list[str]]:
+        if len(item) < search.min_chars:
+            kind = "distinctive" if search.is_distinctive(tokens.split()) else "whole"
+            return kind if tokens else "empty", [tokens]
+        n_passages = max(len(item) - search.passage_chars, 0) + 1
         n_chars = _PASSAGES_PER_SECTION + search.passage_chars - 1
-        return [item[start : start + n_chars] for start in range(0, n_passages, _PASSAGES_PER_SECTION)]
+        return "passages", [item[start : start + n_chars] for start in range(0, n_passages, _PASSAGES_PER_SECTION)]
 
     def cut_all(texts: pa.Array) -> list[pa.Array]:
-        return [pa.array([cut(item) for item in Folded.of(texts).strings()], pa.list_(pa.string()))]
+        kinds, sections = zip(*map(cut, Folded.of(texts).strings(), _tokens(texts).strings()))
+        return [pa.array(kinds), pa.array(sections)]
 
-    items = map_texts(benchmark.select(F.col("item_id").cast("bigint"), "text"), cut_all, "sections array<string>")
-    sections = items.select("item_id", F.explode("sections").alias("section"))
-    return sections.groupBy("section").agg(F.min("item_id").alias("item_id"))
+    items = benchmark.select(F.col("item_id").cast("bigint"), "text")
+    items = map_texts(items, cut_all, "kind string, sections array<string>")
+    sections = items.select("item_id", "kind", F.posexplode("sections").alias("place", "section"))
+    n_items = F.count_if(F.col("place") == 0).alias("n_items")
+    return sections.groupBy("kind", "section").agg(F.min("item_id").alias("item_id"), n_items)
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per distinct document and item in it: its ``key``, ``item_id``, ``n_passages`` and the fewest ``edits``.
 
-    The corpus is not shuffled. A benchmark too large for one index takes several passes, one block at a time.
+    The corpus is not shuffled. A benchmark too large for one index takes several passes, one block at a time, and
+    short items have blocks of their own. A warning counts the items that take no part or only match whole documents.
     """
     sections = materialize(benchmark_sections(benchmark, search))
-    n_chars = sections.agg(F.sum(F.length("section"))).first()[0] or 0
-    n_passes = math.ceil(n_chars / (search.passages_per_pass * search.passage_chars))
+    n_items, n_chars = defaultdict(int), defaultdict(int)
+    for kind, *totals in sections.groupBy("kind").agg(F.sum("n_items"), F.sum(F.length("section"))).collect():
+        n_items[kind], n_chars[kind] = totals
+    if n_items["empty"] or n_items["whole"]:
+        message = "Of %d benchmark items, %d have no word or symbol and take no part, and %d only match whole documents"
+        _log.warning(message, sum(n_items.values()), n_items["empty"], n_items["whole"])
     keyed = docs.select(document_key(docs).alias("key"), "text")
 
     found = [keyed.limit(0).select("key", F.lit(None).cast(_MATCHES.partition(" ")[2]).alias("matches"))]
-    for number in range(n_passes):
-        block = sections.where(F.pmod(F.xxhash64("section"), F.lit(n_passes)) == number).toArrow()
-        if block.num_rows:
-            scanned = map_texts(keyed, _Scanner(block.sort_by("section"), search), _MATCHES)
-            found.append(materialize(scanned.where(F.size("matches") > 0).select("key", "matches")))
+    for short, kinds in [(False, ["passages"]), (True, ["distinctive", "whole"])]:
+        chosen = sections.where(F.col("kind").isin(kinds)).select("section", "item_id")
+        n_passes = math.ceil(sum(n_chars[kind] for kind in kinds) / (search.passages_per_pass * search.passage_chars))
+        for number in range(n_passes):
+            block = chosen.where(F.pmod(F.xxhash64("section"), F.lit(n_passes)) == number).toArrow()
+            if block.num_rows:
+                scanned = map_texts(keyed, _Scanner(block.sort_by("section"), search, short), _MATCHES)
+                found.append(materialize(scanned.where(F.size("matches") > 0).select("key", "matches")))
     # Repeated documents count once, but equal matches from different passes are different passages.
     found = [rows.withColumn("pass", F.lit(number)) for number, rows in enumerate(found)]
     matches = reduce(lambda upper, lower: upper.union(lower), found).distinct().select("key", F.inline("matches"))
