@@ -29,8 +29,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
-def _encodes_word_by_word(definition: dict) -> bool:
-    """Whether this is plain byte-level BPE, whose tokens never cross the cuts of ``_word_ends``."""
+def encodes_word_by_word(definition: dict) -> bool:
+    """Whether this is plain byte-level BPE, whose tokens never cross the cuts of ``word_ends``."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     plain_additions = all(
         re.fullmatch(r"<[\w|/]+>", token["content"], re.ASCII)
@@ -46,7 +46,7 @@ def _encodes_word_by_word(definition: dict) -> bool:
     )
 
 
-def _word_ends(data: np.ndarray) -> np.ndarray:
+def word_ends(data: np.ndarray) -> np.ndarray:
     """Where a token surely ends: before white space that follows something else, and before . or , after a letter."""
     letter = (data | 32) - ord("a") < 26
     visible = data - ord("!") < 94
@@ -67,7 +67,7 @@ class TextEncoder:
     def __init__(self, path: str):
         self._definition = Path(path).read_text(encoding="utf-8")
         self._tokenizer, self._token_bytes = None, None
-        if _encodes_word_by_word(json.loads(self._definition)):
+        if encodes_word_by_word(json.loads(self._definition)):
             vocabulary = Tokenizer.from_str(self._definition).get_vocab()
             self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int32)
             self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
@@ -119,7 +119,7 @@ class TextEncoder:
         if self._token_bytes is None:
             return self._ask_library(texts)
         data, offsets = from_strings(texts)
-        words = Chunks.of(data, offsets, _word_ends(data))
+        words = Chunks.of(data, offsets, word_ends(data))
         entries = self._entries(words.distinct)
         starts, ends = self._offsets[entries], self._offsets[entries + 1]
         lengths = (ends - starts)[words.which]
