@@ -4,12 +4,19 @@ The ``*_SQL`` constants state in plain DuckDB SQL, without regard to cost, the c
 fitted model. The tests hold the jobs to them.
 """
 
+import hashlib
 from collections.abc import Sequence
+from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slatewise.llm.arrays import from_lists
+from slatewise.llm.bpe import CHUNK_BYTES, decode_ids, encode_texts
 from slatewise.llm.contamination import PassageSearch, flag_contamination
+from slatewise.llm.conversations import repair_conversations
+from slatewise.llm.hard_negatives import Mining, mine_hard_negatives
 from slatewise.llm.licenses import scan_licenses
 from slatewise.llm.near_duplicates import JaccardJoin, jaccard_classes
 from slatewise.llm.personal_data import find_personal_data, fit_span_model
@@ -23,6 +30,7 @@ from slatewise.llm.token_store import write_token_store
 from slatewise.llm.tokenizing import tokenizer_file
 from slatewise.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls
 from slatewise.sources.folders import child, output_folder
+from slatewise.sources.sinks import write_parquet
 
 LEAST_QUALITY = 0.3
 BYTE_TOKENIZER = "byte_bpe_50k.json"
@@ -209,6 +217,42 @@ def benchmark_leaks(spark: SparkSession, data: str, edit_rate: float = 0.1, q: i
     return flag_contamination(docs, benchmark, PassageSearch(edit_rate=edit_rate, q=q))
 
 
+def conversation_repairs(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
+    """Repair every conversation into alternating turns, write ``repaired_turns.parquet``, and report faults and edits."""
+    repairs = repair_conversations(read_corpus_table(spark, data, "conversations"))
+    write_parquet(repairs.turns(), child(output_folder(spark, output), "repaired_turns.parquet"))
+    return repairs.report()
+
+
+def hard_negatives(
+    spark: SparkSession, data: str, anchor_every: int = 50, n_positives: int = 5, n_negatives: int = 3
+) -> DataFrame:
+    """Training triples for each embedding whose id is a multiple of ``anchor_every``, mined from all embeddings."""
+    rows = read_corpus_table(spark, data, "embeddings").selectExpr("vec_id AS id", "label", "embedding AS vector")
+    return mine_hard_negatives(rows.where(F.col("id") % anchor_every == 0), rows, Mining(n_positives, n_negatives))
+
+
+def _ids_sha256(lists: pa.Array) -> pa.Array:
+    ids, offsets = from_lists(lists)
+    words = ids.astype("<u4")
+    return pa.array([hashlib.sha256(words[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
+
+
+def bpe_round_trip(
+    spark: SparkSession, data: str, tokenizers: str | None = None, chunk_bytes: int = CHUNK_BYTES
+) -> DataFrame:
+    """Encode and decode every document with byte-level BPE; give its number of tokens and digests of both results."""
+    docs = read_corpus_table(spark, data, "documents").select("doc_id", "text")
+    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizers)
+    return decode_ids(encode_texts(docs, tokenizer, chunk_bytes), tokenizer).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "reused_bytes",
+    )
+
+
 JOBS = (
     nearest_embeddings,
     document_shards,
@@ -220,4 +264,7 @@ JOBS = (
     license_labels,
     near_duplicate_classes,
     benchmark_leaks,
+    conversation_repairs,
+    hard_negatives,
+    bpe_round_trip,
 )

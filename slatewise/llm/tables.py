@@ -12,7 +12,8 @@ LAYOUTS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 
