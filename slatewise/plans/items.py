@@ -94,7 +94,7 @@ def property_click_rates(
 
     The log of a run is one batch, whose counts are stored in ``property_counts``; the rates cover all stored batches.
     A batch may hold any rows, late ones too. It is known by ``batch``, or else by the path of its log, and running it
-    again replaces its counts.
+    again replaces its counts, but only once the new ones are complete.
     """
     log, metadata = read_tables(spark, data, "train_log", "item_metadata")
     counts = properties.property_counts(log, metadata)

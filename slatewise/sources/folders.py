@@ -58,6 +58,25 @@ def create_empty_file(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist."""
+    file_system, location = _locate(spark, target)
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def new_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A path under a new name for the block to write. What it leaves there is removed if it fails."""
+    path = child(parent, uuid.uuid4().hex)
+    try:
+        yield path
+    except Exception:
+        file_system, own_folder = _locate(spark, path)
+        file_system.delete(own_folder, True)
+        raise
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """The names inside a folder; a file lists itself, and a missing path nothing."""
     file_system, location = _locate(spark, path)
@@ -124,17 +143,26 @@ def materialize_result(
 
 
 class RollingTable:
-    """The state of a long loop. Each version is stored like ``materialize`` does, and then the one before it goes."""
+    """The state of a long loop. Each version is stored like ``materialize`` does, or in ``folder``.
+
+    Of the versions that this object wrote, only the last ``keep`` stay.
+    """
+
+    def __init__(self, folder: str | None = None, keep: int = 1):
+        self._folder, self._keep, self._paths = folder, keep, []
 
-    def __init__(self):
-        self._path = None
+    @property
+    def name(self) -> str:
+        """The name of the latest version."""
+        return base_name(self._paths[-1])
 
     def store(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         spark = rows.sparkSession
-        earlier, path = self._path, scratch_path(spark, "table")
-        stored, self._path = _store(rows, path, partition_by), path
-        if earlier:
-            file_system, own_table = _locate(spark, earlier)
+        path = child(self._folder, f"table-{uuid.uuid4().hex}") if self._folder else scratch_path(spark, "table")
+        stored = _store(rows, path, partition_by)
+        self._paths.append(path)
+        if len(self._paths) > self._keep:
+            file_system, own_table = _locate(spark, self._paths.pop(0))
             file_system.delete(own_table, True)
         return stored
 

@@ -1,38 +1,27 @@
-"""Writing a job's outputs. Each is a folder of part files, written in parallel and replaced by a rerun."""
+"""Writing a job's outputs. Each is a folder of part files, written in parallel.
+
+A rerun replaces an output only once the new one is complete; see ``versions``.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise import schemas
 from slatewise.session import default_settings
 from slatewise.sources.delimited import DIALECT
-from slatewise.sources.folders import base_name, create_empty_file, exists, list_names
+from slatewise.sources.versions import published_path, replacing
 
 # A text that no field holds. Naming it as the null value keeps a quoted empty field from being read as null.
 _NEVER_WRITTEN = "\0null\0"
-_SPARK_FILES = ("part-", "_SUCCESS", "_temporary", ".spark-staging")
-
-
-def replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    """A writer that replaces this library's earlier output at ``path`` and refuses to replace anything else.
-
-    A hidden file beside the output records whose it is. It is written first, so it also covers a broken-off write.
-    """
-    spark, path, name = rows.sparkSession, path.rstrip("/"), base_name(path)
-    claim = f"{path.removesuffix(name)}.{name}.slatewise"
-    found = list_names(spark, path)
-    if found and not (exists(spark, claim) and all(entry.startswith(_SPARK_FILES) or "=" in entry for entry in found)):
-        raise FileExistsError(f"{path} holds files that are no earlier output of this library")
-    create_empty_file(spark, claim)
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store a table for later jobs, and return it as stored."""
     default_settings(rows.sparkSession)
-    replacing(rows, path).partitionBy(*partition_by).parquet(path)
+    with replacing(rows.sparkSession, path) as version:
+        rows.write.partitionBy(*partition_by).parquet(version)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
@@ -41,7 +30,8 @@ def write_table(
 ) -> DataFrame:
     """Write headed delimited text, and return the rows as they read back from it."""
     options = {**DIALECT, "header": True, "sep": sep, "encoding": encoding, "lineSep": "\n"}
-    replacing(rows, path).partitionBy(*partition_by).options(**options).csv(path)
+    with replacing(rows.sparkSession, path) as version:
+        rows.write.partitionBy(*partition_by).options(**options).csv(version)
     stored = rows.sparkSession.read.options(**options, multiLine=True, nullValue=_NEVER_WRITTEN)
     return stored.csv(path, rows.schema).select(*rows.columns)
 
@@ -78,12 +68,13 @@ def store_vocabulary(
     elif fmt != "text":
         raise ValueError(f"Unknown vocabulary format {fmt!r}; use 'json' or 'text'")
     lines = entries.repartitionByRange("section", "place").sortWithinPartitions("section", "place").select(column)
-    replacing(lines, path).text(path)
+    with replacing(vocabulary.sparkSession, path) as version:
+        lines.write.text(version)
 
 
 def read_vocabulary(spark: SparkSession, column: str, path: str, fmt: str = "json") -> DataFrame:
     """The names that ``store_vocabulary`` wrote, one per row."""
-    lines = spark.read.text(path, lineSep="\n")
+    lines = spark.read.text(published_path(spark, path), lineSep="\n")
     if fmt != "json":
         return lines.toDF(column)
     as_list = F.expr("concat('[', substr(value, 2), ']')")
