@@ -15,6 +15,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from slatewise.functions.numeric import sigmoid
 from slatewise.operators.frames import constant_rows
+from slatewise.operators.key_store import KeyStore
 from slatewise.sources.batches import BatchedTable
 from slatewise.sources.folders import child, materialize
 
@@ -71,16 +72,17 @@ class IncrementalLogistic:
 
 
 def incremental_logistic(
-    batches: Sequence[DataFrame], keys: Sequence[str], inputs: Sequence[str], path: str
+    batches: Sequence[DataFrame], keys: Sequence[str], inputs: Sequence[str], path: str, indexed_by: str | None = None
 ) -> IncrementalLogistic:
     """Update the model stored at ``path`` with each batch in turn, and store it again after each.
 
     The ``keys`` of the rows that went into each update are stored with it, and rows with those keys are never learnt
     again. A rerun therefore changes nothing, a stopped run goes on where it was, and new input is always learnt.
+    A batch reads only the stored keys that lie near its own in ``indexed_by``, by default the first key column.
     """
     spark, keys = batches[0].sparkSession, list(keys)
     states = BatchedTable(spark, child(path, "states"), _STATE)
-    learnt = BatchedTable(spark, child(path, "learnt"), batches[0].select(*keys).schema)
+    learnt = KeyStore(spark, child(path, "learnt"), batches[0].select(*keys).schema, indexed_by or keys[0])
     model, done = IncrementalLogistic.untrained(inputs), states.numbers()
     if done:
         state = states.read_batches(done[-1:]).first()
@@ -88,7 +90,7 @@ def incremental_logistic(
         model = IncrementalLogistic(model.inputs, curvature, np.array(state.pull))
 
     for batch in batches:
-        unseen = materialize(batch.select(*keys).distinct().join(learnt.read_batches(done), keys, "left_anti"))
+        unseen = materialize(learnt.unseen(batch.select(*keys).distinct(), done))
         if unseen.isEmpty():
             continue
         model = model.update(batch.join(unseen, keys, "left_semi"))
