@@ -132,15 +132,24 @@ def hash_buckets(rows: DataFrame, columns: Sequence[str], n: int = HASH_BUCKETS)
 
 def fit_means(train: DataFrame, means: Mapping[str, tuple[str, str]]) -> dict[str, DataFrame]:
     """For each ``name: (key, value)`` the mean value per key, as one stored table per key. Takes one pass."""
+    return means_by_key(mean_table(train, means), means)
+
+
+def mean_table(train: DataFrame, means: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """All those means in one stored table, whose rows each have one of the keys."""
     keys = list(dict.fromkeys(key for key, _ in means.values()))
     values = dict.fromkeys(value for _, value in means.values())
     grouped = train.groupingSets([[key] for key in keys], *keys)
-    fitted = materialize(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
+    return materialize(grouped.agg(*[F.avg(value).alias(f"_mean_{value}") for value in values]))
+
+
+def means_by_key(fitted: DataFrame, means: Mapping[str, tuple[str, str]]) -> dict[str, DataFrame]:
+    """The parts of a ``mean_table``, ready for ``mean_encode``."""
     by_key = {
         key: fitted.where(F.col(key).isNotNull()).select(
             key, *[F.col(f"_mean_{value}").alias(name) for name, (by, value) in means.items() if by == key]
         )
-        for key in keys
+        for key, _ in means.values()
     }
     return lookup_parts(fitted, by_key)
 

@@ -1,20 +1,24 @@
 """Training tables: the six inputs of the click models, and the 84 inputs of the boosted ranker."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slatewise.operators import candidates, history, items, logs, properties, sessions
-from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity, item_cooccurrence
+from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity
 from slatewise.operators.encoders import (
     dictionary_encode,
     first_seen_dictionary,
-    fit_means,
     item_dictionary,
+    item_mentions,
     mean_encode,
+    mean_table,
+    means_by_key,
 )
-from slatewise.operators.frames import broadcast_if_small
+from slatewise.operators.feature_state import ITEM_COUNTS, FeatureState
+from slatewise.operators.frames import broadcast_if_small, stack
 from slatewise.operators.ordering import row_index
 from slatewise.operators.profiles import offers
 from slatewise.operators.scaling import gauss_rank, quantile_bins
@@ -142,16 +146,20 @@ def point_in_time_features(log: DataFrame, metadata: DataFrame, *carry: str) ->
     return described.select(*event_key(log), *carry, "clicked_item", "label", *POINT_IN_TIME_INPUTS)
 
 
+def _test_sides(lists: DataFrame) -> DataFrame:
+    shows_click = F.col("target_index").isNotNull()
+    test = lists.where(F.col(IS_TEST) & (shows_click | F.col("reference").isNull()))
+    return test.withColumn("side", F.when(shows_click, "labelled_test").otherwise("test"))
+
+
 def _with_sides(lists: DataFrame, validation_lists: int) -> DataFrame:
     """The lists that show their click or are masked in the test log, each with its ``side``."""
-    shows_click, is_test = F.col("target_index").isNotNull(), F.col(IS_TEST)
-    train = validation_split(lists.where(~is_test & shows_click), validation_lists).drop("is_last")
-    test = lists.where(is_test & (shows_click | F.col("reference").isNull()))
-    return train.unionByName(test.withColumn("side", F.when(shows_click, "labelled_test").otherwise("test")))
+    train = validation_split(lists.where(~F.col(IS_TEST) & F.col("target_index").isNotNull()), validation_lists)
+    return train.drop("is_last").unionByName(_test_sides(lists))
 
 
 def _price_scales(log: DataFrame) -> DataFrame:
-    bins = materialize(quantile_bins(offers(log, "city"), "city", "price").drop("price_bin"))
+    bins = materialize(quantile_bins(offers(log, "city"), "city", "price"))
     ranks = gauss_rank(bins.select("price").distinct(), "price", "price_order")
     return bins.join(ranks.select("price", "rg_price"), "price")
 
@@ -159,46 +167,75 @@ def _price_scales(log: DataFrame) -> DataFrame:
 class _Parts(NamedTuple):
     """The stored tables that the ranker's table is joined from."""
 
+    lists: DataFrame
     prices: DataFrame
     dictionary: DataFrame
     items: DataFrame
     user_history: DataFrame
-    lists: DataFrame
 
 
-def _session_lists(log_sessions: SessionLog, spark: SparkSession, validation_lists: int) -> DataFrame:
-    """The lists of all sides with all that their sessions say, and the ``id`` of their event in log order."""
+def _stored(*builders: Callable[[], DataFrame]) -> list[Callable[[], DataFrame]]:
+    return [lambda build=build: materialize(build()) for build in builders]
 
-    def numbered_events() -> DataFrame:
-        gaps = log_sessions.map(sessions.time_gaps)
-        ranked = materialize(ranked_time_gaps(gaps).select(*event_key(gaps), "rg_time_diff"))
-        return row_index(ranked, [IS_TEST, *LOG_ORDER], "id")[0]
 
-    def lists() -> DataFrame:
-        described = logs.cross_categories(logs.split_location(log_sessions.map(_described_lists)))
-        return candidates.attach_event_features(described, log_sessions.map(history.session_item_history))
+def _sessions(log: DataFrame) -> SessionLog:
+    return SessionLog(log, "impressions", "prices", "city", "platform", "device")
+
+
+def _lists_with_history(log_sessions: SessionLog) -> DataFrame:
+    described = logs.cross_categories(logs.split_location(log_sessions.map(_described_lists)))
+    return materialize(candidates.attach_event_features(described, log_sessions.map(history.session_item_history)))
+
+
+def _session_lists(log_sessions: SessionLog, spark: SparkSession, validation_lists: int) -> tuple[DataFrame, DataFrame]:
+    """The lists of all sides with all that their sessions say and their ``id`` in log order; and all events' gaps."""
+
+    def numbered_events() -> tuple[DataFrame, DataFrame]:
+        ranked = materialize(ranked_time_gaps(log_sessions.map(sessions.time_gaps)).drop("gap_order"))
+        return row_index(ranked.drop("time_diff"), [IS_TEST, *LOG_ORDER], "id")[0], ranked
 
     with log_sessions.shuffled_once():
-        events, stored = concurrently(spark, [numbered_events, lambda: materialize(lists())])
-    return candidates.attach_event_features(_with_sides(stored, validation_lists), events)
+        (events, gaps), stored = concurrently(spark, [numbered_events, lambda: _lists_with_history(log_sessions)])
+    return materialize(candidates.attach_event_features(_with_sides(stored, validation_lists), events)), gaps
 
 
-def _build_parts(log: DataFrame, log_sessions: SessionLog, metadata: DataFrame, validation_lists: int) -> _Parts:
-    """No part depends on another, so they are built side by side."""
+def _fit_parts(log: DataFrame, metadata: DataFrame, validation_lists: int) -> tuple[_Parts, DataFrame]:
+    """The parts and the ranked gaps. No part depends on another, so they are built side by side."""
 
     def described_items() -> DataFrame:
         coded = items.item_engagement(log).join(item_dictionary(log), "item_id")
         return coded.join(_item_inputs(metadata), "item_id", "left")
 
-    builders = {
-        "lists": lambda: _session_lists(log_sessions, log.sparkSession, validation_lists),
-        "prices": lambda: _price_scales(log),
-        "dictionary": lambda: category_dictionary(logs.with_categories(log)),
-        "items": described_items,
-        "user_history": lambda: history.user_item_history(log),
-    }
-    stored = concurrently(log.sparkSession, [lambda build=build: materialize(build()) for build in builders.values()])
-    return _Parts(**dict(zip(builders, stored)))
+    spark = log.sparkSession
+    lookups = _stored(
+        lambda: _price_scales(log),
+        lambda: category_dictionary(logs.with_categories(log)),
+        described_items,
+        lambda: history.user_item_history(log),
+    )
+    steps = [lambda: _session_lists(_sessions(log), spark, validation_lists), *lookups]
+    (lists, gaps), *others = concurrently(spark, steps)
+    return _Parts(lists, *others), gaps
+
+
+def _look_up_parts(state: FeatureState, log: DataFrame, metadata: DataFrame) -> _Parts:
+    """The same parts for a later log, each holding what the state says about that log's values."""
+
+    def lists() -> DataFrame:
+        log_sessions = _sessions(log)
+        with log_sessions.shuffled_once():
+            return state.with_gap_ranks(_test_sides(_lists_with_history(log_sessions)))
+
+    mentioned = state.with_items(item_mentions(log).select("item_id").distinct())
+    earlier_clicks = state.clicks.join(log.select("user_id").distinct(), "user_id", "left_semi")
+    steps = _stored(
+        lists,
+        lambda: state.price_scales(offers(log, "city")),
+        lambda: mentioned.join(_item_inputs(metadata), "item_id", "left"),
+        lambda: history.user_item_history(stack([materialize(earlier_clicks), log])),
+    )
+    described, prices, *others = concurrently(log.sparkSession, steps)
+    return _Parts(described, prices, state.dictionary, *others)
 
 
 def _slots(parts: _Parts, by_item: DataFrame) -> DataFrame:
@@ -221,7 +258,39 @@ def _completed_lists(parts: _Parts) -> DataFrame:
     lists = dictionary_encode(parts.lists, parts.dictionary, fields).join(last_clicks, "last_click_item", "left")
     for per_list in (parts.user_history, _slots(parts, by_item)):
         lists = candidates.attach_event_features(lists, per_list)
-    return lists.fillna(NO_ITEM, ["last_click_item_code"]).withColumn("number_of_impressions", F.col("list_len"))
+    last_code = F.when(F.col("last_click_item") == NO_ITEM, NO_ITEM).otherwise(F.col("last_click_item_code"))
+    return lists.withColumns({"last_click_item_code": last_code, "number_of_impressions": F.col("list_len")})
+
+
+def _fit_lists(log: DataFrame, metadata: DataFrame, validation_lists: int) -> tuple[DataFrame, FeatureState]:
+    """The stored ``_completed_lists`` of a log, and the state behind them, which costs nothing unless it is saved."""
+    parts, gaps = _fit_parts(log, metadata, validation_lists)
+    lists = materialize(_completed_lists(parts))
+    ends = gaps.dropna().groupBy("time_diff").agg(F.array(F.min("rg_time_diff"), F.max("rg_time_diff")).alias("ends"))
+    return lists, FeatureState(
+        dictionary=parts.dictionary,
+        items=parts.items.select("item_id", "item_code", *ITEM_COUNTS),
+        prices=parts.prices,
+        gaps=ends.select("time_diff", F.explode(F.array_distinct("ends")).alias("rg_time_diff")),
+        means=mean_table(lists.where(F.col("side") == "train").select("*", F.inline("slots")), TRAINING_MEANS),
+        clicks=logs.distinct_events(logs.clickouts(log, [*event_key(log), "action_type", "reference"])),
+    )
+
+
+def _expanded(lists: DataFrame, state: FeatureState, affinity: DataFrame | None, *keep: str) -> DataFrame:
+    """The candidates of ``_completed_lists``. Lists are expanded last, so the wide rows are never shuffled."""
+    means = means_by_key(state.means, TRAINING_MEANS)
+    by_list = {by: table for by, table in means.items() if by in lists.columns}
+    cands = mean_encode(lists, by_list).select("*", F.inline("slots"))
+    cands = mean_encode(cands, {by: table for by, table in means.items() if by not in by_list})
+    if affinity is None:
+        cands = cands.withColumns({name: F.lit(0.0) for name in AFFINITY})
+    else:
+        cands = cands.join(affinity.drop("item_id"), [*event_key(lists), "impression_index"])
+
+    table = history.user_click_history(_with_session_inputs(cands))
+    named = ("side", *KEY, *keep, *_ITEM_CODES, "clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT)
+    return table.select(*named, *RANKER_INPUTS)
 
 
 def candidate_features(
@@ -239,20 +308,24 @@ def candidate_features(
     cost grows with the square of a session's length.
     """
     log = logs.valid_clickouts(logs.stack_logs(train, test), as_text=False)
-    log_sessions = SessionLog(log, "impressions", "prices", "city", "platform", "device")
-    lists = materialize(_completed_lists(_build_parts(log, log_sessions, metadata, validation_lists)))
+    affinity = cooccurrence_affinity(log) if with_affinity else None
+    return _expanded(*_fit_lists(log, metadata, validation_lists), affinity, "id")
 
-    # Lists are expanded last, so the wide rows are never shuffled.
-    means = fit_means(lists.where(F.col("side") == "train").select("*", F.inline("slots")), TRAINING_MEANS)
-    by_list = {by: table for by, table in means.items() if by in lists.columns}
-    cands = mean_encode(lists, by_list).select("*", F.inline("slots"))
-    cands = mean_encode(cands, {by: table for by, table in means.items() if by not in by_list})
-    if with_affinity:
-        affinity = cooccurrence_affinity(log_sessions, item_cooccurrence(log))
-        cands = cands.join(affinity.drop("item_id"), [*event_key(log), "impression_index"])
-    else:
-        cands = cands.withColumns({name: F.lit(0.0) for name in AFFINITY})
 
-    table = history.user_click_history(_with_session_inputs(cands))
-    named = ("side", *KEY, "id", *_ITEM_CODES, "clicked_item", "label", *candidates.CLICKED_ITEM_CONTEXT)
-    return table.select(*named, *RANKER_INPUTS)
+def fit_features(
+    train: DataFrame, metadata: DataFrame, validation_lists: int = VALIDATION_LISTS
+) -> tuple[DataFrame, FeatureState]:
+    """The ``candidate_features`` of a training log alone, and the state with which ``apply_features`` repeats them."""
+    log = logs.valid_clickouts(train.withColumn(IS_TEST, F.lit(False)), as_text=False)
+    lists, state = _fit_lists(log, metadata, validation_lists)
+    return _expanded(lists, state, None, "id"), state
+
+
+def apply_features(state: FeatureState, log: DataFrame, metadata: DataFrame) -> DataFrame:
+    """The sides ``test`` and ``labelled_test`` of a later log, with ``price_bin`` instead of ``id``. Nothing is fitted.
+
+    Codes, counts, means, ranks and bins come from the state alone. So the other rows of the log reach a list only as
+    earlier events of its session or its user.
+    """
+    log = logs.valid_clickouts(log.withColumn(IS_TEST, F.lit(True)), as_text=False)
+    return _expanded(materialize(_completed_lists(_look_up_parts(state, log, metadata))), state, None, "price_bin")
