@@ -5,12 +5,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewise.models import leaves as leaf_fitting
-from slatewise.models.stepwise import load_ranker, save_ranker, stepwise_ranker
+from slatewise.models import stepwise
+from slatewise.models.binning import MISSING, N_BINS, cut_points
+from slatewise.models.boosting import load_ranker, save_ranker
+from slatewise.models.checkpoint import Checkpoint
+from slatewise.models.stepwise import stepwise_ranker
 from slatewise.models.stopping import Stopping
 from slatewise.operators.metrics import log_loss
 from slatewise.plans.ranker import ranker_early_stopping
 from slatewise.sources.folders import RollingTable, exists
-from tests.helpers import column, csv_rows, with_terms
+from tests.helpers import clickout, column, csv_rows, with_terms, write_tables
 
 INPUTS = ["noise", "signal"]
 
@@ -26,8 +30,9 @@ def rows(spark):
     )
 
 
-def fit(rows, patience, max_rounds):
-    return stepwise_ranker(rows, F.col("held_out"), INPUTS, 2, Stopping(patience, max_rounds, 0.0), grown_together=3)
+def fit(rows, patience, max_rounds, **options):
+    stopping = Stopping(patience, max_rounds, 0.0)
+    return stepwise_ranker(rows, F.col("held_out"), INPUTS, 2, stopping, grown_together=3, **options)
 
 
 @pytest.fixture(scope="module")
@@ -39,9 +44,9 @@ def test_each_tree_takes_a_newton_step_from_all_trees_before_it(rows, fitted):
     model, history = fitted
     examples, margin, losses = model.examples(rows, F.col("held_out")), np.full(3_000, model.start), []
     for trees in model.rounds:
-        table = trees.route(examples).drop("features").toPandas()
+        table = trees.route(examples).toPandas()
         label, train = table.label.to_numpy(), ~table.validates.to_numpy()
-        for leaves in np.stack(table["_leaves"]).T:
+        for leaves in np.stack(table["_leaves"]).T[: trees.n_trees]:
             chance = 1 / (1 + np.exp(-margin))
             gradient, curvature = (np.bincount(leaves, train * part) for part in (label - chance, chance - chance**2))
             margin += 0.02 * (gradient / (curvature + 1))[leaves]
@@ -83,6 +88,37 @@ def test_a_saved_ranker_scores_as_it_did(spark, rows, fitted, tmp_path):
     assert scored.agg(log_loss("probability")).first()[0] == pytest.approx(history[-1].validation_log_loss, abs=1e-11)
 
 
+def test_a_stopped_run_goes_on_from_its_last_forest_and_ends_with_the_same_rounds(rows, tmp_path, monkeypatch):
+    unbroken, expected = fit(rows, patience=4, max_rounds=11)
+    record, grow, recorded, grown = Checkpoint.add, stepwise.grow_forest, [], []
+
+    def record_two(*arguments):
+        if len(recorded) == 2:
+            raise RuntimeError("stopped on purpose")
+        recorded.append(record(*arguments))
+        return recorded[-1]
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped on purpose"):
+        patch.setattr(Checkpoint, "add", record_two)
+        fit(rows, patience=4, max_rounds=11, checkpoint=str(tmp_path))
+
+    monkeypatch.setattr(stepwise, "grow_forest", lambda *arguments: grown.append(arguments[-1]) or grow(*arguments))
+    for _ in range(2):
+        resumed, history = fit(rows.repartition(3), patience=4, max_rounds=11, checkpoint=str(tmp_path))
+        assert history == expected and grown == [6, 9]
+        assert [one.leaf_values for one in resumed.rounds] == [one.leaf_values for one in unbroken.rounds]
+
+    fit(rows.withColumn("signal", F.col("signal") + 1), patience=4, max_rounds=2, checkpoint=str(tmp_path))
+    assert grown == [6, 9, 0]
+
+
+def test_a_mostly_missing_input_still_gets_many_bins():
+    values = np.append(np.full(9_000, MISSING), np.arange(1_000))
+    sizes = np.bincount(np.searchsorted(cut_points(values), values))
+    assert N_BINS - 2 <= len(sizes) <= N_BINS and sizes[0] == 9_000 and np.ptp(sizes[1:]) <= 1
+    assert (cut_points(np.array([0, 1, 1])), cut_points(np.array([5])), cut_points(np.array([]))) == ([0.5], [], [])
+
+
 @pytest.mark.parametrize("side", ["held_out", "NOT held_out"])
 def test_one_side_alone_gives_no_rounds(rows, side):
     model, history = fit(rows.where(side), patience=2, max_rounds=5)
@@ -111,3 +147,10 @@ def test_the_job_lists_its_rounds_and_stores_the_best(spark, small, tmp_path):
     (report,) = csv_rows(tmp_path / "report" / "validation_mrr.csv")
     assert (int(report["n_lists"]), int(report["n_trees"])) == (lists.validates.sum(), best)
     assert load_ranker(spark, str(tmp_path / "model")).n_trees == best
+
+
+def test_the_job_ends_when_its_patience_is_used_up(spark, tmp_path):
+    # Each session clicks the first item and, when it validates, the second, so that no tree helps.
+    log = [clickout(step, step, [1, 2], session_id=f"s{number}") for number in range(150) for step in (1, 2)]
+    rounds = ranker_early_stopping(spark, write_tables(tmp_path, train_log=log), patience=5, grown_together=4).collect()
+    assert [(row.round_no, row.is_best) for row in rounds] == [(number, number == 1) for number in range(1, 7)]
