@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.functions.vectors import indicator_vector
-from slatewise.models.clicks import logistic_ranker
-from slatewise.models.scoring import BinaryModel
+from slatewise.models.sparse_logistic import SparseLogistic
 from slatewise.operators.frames import lookup
 from slatewise.operators.ordering import row_index
 from slatewise.sources.folders import materialize
@@ -34,9 +33,9 @@ def with_indicators(rows: DataFrame, names: Column, output: str) -> DataFrame:
     return named.drop("_names").join(places, "_row", "left").select(*rows.columns, vector.alias(output))
 
 
-def rating_logistic(train: DataFrame, indicators: str) -> BinaryModel:
-    """An L2-penalised logistic model of ``label`` on a vector from ``with_indicators``."""
-    return logistic_ranker(train, F.col(indicators), class_weights=(1.0, 1.0), tolerance=1e-4)
+def rating_logistic(train: DataFrame, names: Column | str) -> SparseLogistic:
+    """An L2-penalised logistic model of ``label`` with an indicator for each of the feature ``names``."""
+    return SparseLogistic.fit(train, names)
 
 
 def wide_and_factor_model(
