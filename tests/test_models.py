@@ -10,8 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from slatewise.models import incremental
-from slatewise.models.boosting import boosted_ranker, feature_importance
+from slatewise.models.boosting import feature_importance, save_ranker
 from slatewise.models.likes import rating_logistic, wide_and_factor_model, with_indicators
+from slatewise.models.sparse_network import SparseNetwork, shard_examples
+from slatewise.models.stepwise import stepwise_ranker
 from slatewise.models.stopping import Stopping
 from slatewise.operators import examples
 from slatewise.operators.features import CLICK_INPUTS, RANKER_INPUTS
@@ -32,8 +34,9 @@ SLATES = """SELECT user_id, session_id, timestamp, step, count(*) AS length,
     min(impression_index + 1) FILTER (label = 1) AS clicked_position
     FROM train_offered LEFT JOIN described USING (item_id)
     GROUP BY ALL HAVING max(label) = 1 AND count(tags) = count(*)"""
-# The jobs that have a row per size, ranker or trial whatever the input.
-FIXED_ROWS = {"ranker_learning_curve", "ranker_leaderboard", "rating_holdout_trials"}
+SLOT_MODELS = [JOBS[f"{kind}_slot_model"] for kind in ("neural", "boosted", "gradient", "tree")]
+# The jobs that have a row per size, ranker, trial or table whatever the input.
+FIXED_ROWS = {"ranker_learning_curve", "ranker_leaderboard", "rating_holdout_trials", "store_feature_state"}
 
 
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
@@ -181,16 +184,18 @@ def test_patience_outlasts_a_bad_round(losses, best, rounds_run):
     assert Stopping(patience=2, max_rounds=9).best(rounds) == best and next(rounds)[0] == rounds_run
 
 
-def test_boosting_ends_at_the_least_validation_loss(spark, planted):
+def test_boosting_ends_at_the_least_validation_loss(spark, planted, tmp_path):
     inputs, validates = ["noise", "signal"], F.col("id") % 3 == 0
-    model = boosted_ranker(planted, validates, inputs, depth=2, stopping=Stopping(2, 100, tolerance=0.02))
+    model, history = stepwise_ranker(planted, validates, inputs, depth=2, stopping=Stopping(40, 2_000, tolerance=0.02))
     ends = [replace(model, rounds=model.rounds[:n]) for n in (0, len(model.rounds))]
     before, after = (one.score(planted.where(validates)).agg(log_loss("probability")).first()[0] for one in ends)
-    assert 3 < len(model.rounds) < 100 and after == pytest.approx(before - sum(model.gains)) and after < before / 2
-    assert column(feature_importance(spark, model, k=1), "feature") == ["signal"]
+    least = min(losses.validation_log_loss for losses in history)
+    assert 60 < model.n_trees < 2_000 and after == pytest.approx(least) and after < before / 2
+    save_ranker(spark, model, str(tmp_path))
+    assert column(feature_importance(spark, str(tmp_path), k=1), "feature") == ["signal"]
 
     contrary = planted.withColumn("label", F.when(validates, 1 - F.col("label")).otherwise(F.col("label")))
-    assert len(boosted_ranker(contrary, validates, inputs, depth=2).rounds) == 1
+    assert stepwise_ranker(contrary, validates, inputs, depth=2)[0].n_trees == 1
 
 
 def test_a_planted_input_tops_the_importances(spark, bargains):
@@ -245,7 +250,7 @@ def test_the_learning_curve_rises_above_display_order(spark, medium):
 
 @pytest.mark.parametrize(
     "job, shortest",
-    [(slot_models.neural_slot_model, 1), (slot_models.boosted_slot_model, 1), (slot_models.tree_slot_model, 25)],
+    [(job, 25 if job is slot_models.tree_slot_model else 1) for job in SLOT_MODELS],
 )
 def test_slot_models_learn(trial_on, medium, job, shortest):
     (result, output), slates = trial_on(medium), with_terms(medium, SLATES)
@@ -257,9 +262,7 @@ def test_slot_models_learn(trial_on, medium, job, shortest):
     assert hit[result.held_out].mean() > 0.12
 
 
-@pytest.mark.parametrize(
-    "job", [slot_models.neural_slot_model, slot_models.boosted_slot_model, slot_models.tree_slot_model]
-)
+@pytest.mark.parametrize("job", SLOT_MODELS)
 def test_slot_models_find_a_planted_signal(trial_on, bargains, job):
     result, _ = trial_on(bargains)
     held_out = result[result.held_out]
@@ -332,9 +335,9 @@ def test_a_huge_cast_keeps_every_actor_and_shares_them_with_other_movies(spark):
 
 
 def test_every_name_has_an_indicator_of_its_own(planted, tiny_slices):
-    rows = with_indicators(planted, F.array(F.col("signal").cast("string"), F.lit(None)), "x")
-    model = rating_logistic(rows, "x")
-    scored = model.score(rows).toPandas()
+    names = F.array(F.col("signal").cast("string"), F.lit(None))
+    rows = with_indicators(planted, names, "x")
+    scored = rating_logistic(rows, names).score(rows, names).toPandas()
     places = {(signal, *vector.indices) for signal, vector in zip(scored.signal, scored.x)}
     assert len(scored) == 6_000 and sorted(place for _, place in places) == list(range(100))
     assert area_under_roc(scored.label, scored.probability) > 0.9
@@ -348,8 +351,17 @@ def test_the_factor_model_learns_which_users_like_which_movies(spark):
     assert area_under_roc(scored.label, scored.deep_score) > 0.95
 
 
+def test_validation_loss_chooses_the_network_s_passes(spark):
+    def passes(label: str) -> int:
+        columns = ("array(id % 50, 50 + id) AS indicators", f"bigint({label}) AS positives", "1L AS n_rows")
+        examples = shard_examples(spark.range(2_000).selectExpr("id", *columns), ["id"])
+        return SparseNetwork.fit(examples, hidden=8, stopping=Stopping(1, 5)).epochs
+
+    assert passes("id % 50 < 25") == 5 + 1 and passes("hash(id) > 0") <= 2 + 1
+
+
 def test_repeated_trials_are_reported_together(spark, small, tmp_path):
-    rating_models.rating_neural_model(spark, small, tmp_path, epochs=1, seed=5, trials=2)
+    rating_models.rating_neural_model(spark, small, tmp_path, max_epochs=1, seed=5, trials=2)
     areas = {int(row["seed"]): float(row["roc_auc"]) for row in report(tmp_path, "roc_auc")}
     assert set(areas) == {5, 6} and areas[5] != areas[6]
     assert float(report(tmp_path, "trials")[0]["mean_roc_auc"]) == pytest.approx(np.mean(list(areas.values())))
