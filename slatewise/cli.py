@@ -5,7 +5,7 @@ import inspect
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
-from slatewise.plans.catalog import JOBS
+from slatewise.plans.catalog import COMMANDS
 from slatewise.session import start_session
 from slatewise.sources.folders import discard_scratch
 from slatewise.sources.sinks import write_parquet
@@ -26,7 +26,7 @@ def _add_job_options(parser: argparse.ArgumentParser, job) -> None:
             parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)s")
 
 
-def build_parser(catalog: Mapping[str, Callable] = JOBS) -> argparse.ArgumentParser:
+def build_parser(catalog: Mapping[str, Callable] = COMMANDS) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="slatewise", description="Run a job on a folder of input tables.")
     jobs = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in catalog.items():
@@ -39,7 +39,7 @@ def build_parser(catalog: Mapping[str, Callable] = JOBS) -> argparse.ArgumentPar
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] = JOBS) -> None:
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Callable] = COMMANDS) -> None:
     options = vars(build_parser(catalog).parse_args(arguments))
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
     spark = start_session(f"slatewise {name}")

@@ -18,6 +18,7 @@ from slatewise.plans import (
     ranker,
     rating_models,
     ratings,
+    serving,
     sessions,
     slot_models,
     splits,
@@ -35,6 +36,7 @@ AREAS = (
     training_tables,
     baselines,
     ranker,
+    serving,
     click_models,
     slot_models,
     comparison,
@@ -45,9 +47,16 @@ AREAS = (
     streams,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+COMMANDS: dict[str, Callable[..., DataFrame]] = {
     name: job
     for area in AREAS
     for name, job in vars(area).items()
     if inspect.isfunction(job) and job.__module__ == area.__name__ and not name.startswith("_")
 }
+
+# The commands that need nothing but a data folder. The others hand over a stored model through their output folder.
+JOBS = {
+    name: job
+    for name, job in COMMANDS.items()
+    if all(option.default is not option.empty for option in list(inspect.signature(job).parameters.values())[2:])
+}

@@ -10,7 +10,7 @@ import pytest
 
 from slatewise import cli
 from slatewise.plans import ads, items
-from slatewise.plans.catalog import JOBS
+from slatewise.plans.catalog import COMMANDS, JOBS
 from slatewise.schemas import MOVIE_GENRES
 from slatewise.session import concurrently
 from slatewise.sources import delimited, sinks
@@ -132,7 +132,7 @@ def test_jobs_leave_the_sessions_settings_as_they_were(spark, small):
     assert spark.conf.getAll == before
 
 
-@pytest.mark.parametrize("job", JOBS)
+@pytest.mark.parametrize("job", COMMANDS)
 def test_every_job_has_a_command(capsys, job):
     with pytest.raises(SystemExit, match="0"):
         cli.main([job, "--help"])

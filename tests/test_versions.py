@@ -27,7 +27,9 @@ def test_a_failed_rerun_leaves_the_totals_as_they_were(spark, small, tmp_path, m
     assert sum(totals["clicked_occurrences"].to_pylist()) == 2 * single > 0
 
 
-@pytest.mark.parametrize("step, call, expected", [("create_empty_file", 1, [0, 1]), ("move", 1, [0, 2]), ("move", 2, [0, 2])])
+@pytest.mark.parametrize(
+    "step, call, expected", [("create_empty_file", 1, [0, 1]), ("move", 1, [0, 2]), ("move", 2, [0, 2])]
+)
 def test_a_stop_at_each_step_of_publishing_leaves_one_whole_batch(spark, tmp_path, monkeypatch, step, call, expected):
     table, calls, real = BatchedTable(spark, str(tmp_path), spark.range(1).schema), [], getattr(versions, step)
 
