@@ -7,14 +7,18 @@ then merged. No vector leaves the executors.
 
 import math
 from bisect import bisect_right
+from functools import cache
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from slatewise.llm.arrays import from_lists, row_numbers
+from slatewise.llm.exact_scores import checked, rounded_down, saturated, unbounded
 from slatewise.operators.frames import spread
 from slatewise.sources.folders import materialize
 
@@ -23,7 +27,8 @@ POSTINGS_PER_TASK = 2**20
 # A shard is searched in segments of growing size, so that a cheap first one sets a threshold for the later ones.
 _FIRST_SEGMENT = 256
 _SEGMENT_GROWTH = 8
-_LARGEST_SQUARED_LENGTH = 2.0**62
+# Two vectors below this squared length have a score that fits a long. Longer ones are *wide*.
+_WIDE = 2.0**62
 
 
 class _Postings:
@@ -33,7 +38,7 @@ class _Postings:
         self.highest, self.lowest = max(int(weights.max()), 0), min(int(weights.min()), 0)
         self.rows, self.weights = rows, weights
         if 2 * len(rows) >= n_rows:
-            self.rows, self.weights = None, np.zeros(n_rows, np.int64)
+            self.rows, self.weights = None, np.zeros(n_rows, weights.dtype)
             self.weights[rows] = weights
 
     def bound(self, factor: int) -> int:
@@ -54,13 +59,14 @@ class _Postings:
 
 
 class Segment:
-    """An inverted index of vectors that are sorted by id."""
+    """An inverted index of vectors that are sorted by id. A ``wide`` one adds up in unbounded integers."""
 
-    def __init__(self, vectors: pa.Table):
-        self.ids = vectors["id"].to_numpy()
+    def __init__(self, vectors: pa.Table, wide: bool = False):
+        self.ids, self.kind = vectors["id"].to_numpy(), object if wide else np.int64
         terms, offsets = from_lists(vectors["terms"].combine_chunks())
         order = np.argsort(terms, kind="stable")
         rows, weights = row_numbers(offsets)[order], from_lists(vectors["weights"].combine_chunks())[0][order]
+        weights = unbounded(weights) if wide else weights.astype(np.int64)
         names, starts = np.unique(terms[order], return_index=True)
         self.postings = {
             name: _Postings(rows[start:end], weights[start:end], len(self.ids))
@@ -75,7 +81,7 @@ class Segment:
         # The weakest terms cannot lift a row over the threshold even together. The others are essential.
         n_weak = max(bisect_right(reach, threshold) - 1, 0)
 
-        scores = np.zeros(len(self.ids), np.int64)
+        scores = np.zeros(len(self.ids), self.kind)
         for postings, factor in terms[n_weak:]:
             postings.traverse(factor, scores)
         rows = np.flatnonzero(scores > threshold - reach[n_weak])
@@ -90,43 +96,58 @@ class Segment:
         return self.ids[rows], scores
 
 
-def _segments(shard: pa.Table) -> list[Segment]:
+def _segments(shard: pa.Table, wide: bool) -> list[Segment]:
     shard, segments, start, size = shard.sort_by("id"), [], 0, _FIRST_SEGMENT
     while start < shard.num_rows:
-        segments.append(Segment(shard.slice(start, size)))
+        segments.append(Segment(shard.slice(start, size), wide))
         start, size = start + size, size * _SEGMENT_GROWTH
     return segments
 
 
+def _top(segments: list[Segment], query: dict[int, int], k: int, skipped: int | None) -> tuple[np.ndarray, np.ndarray]:
+    ids = scores = np.zeros(0, np.int64)
+    for segment in segments:
+        # Later segments hold larger ids, which lose a tie.
+        new_ids, new_scores = segment.above(query, int(scores[-1]) if len(scores) == k else -math.inf)
+        others = slice(None) if skipped is None else new_ids != skipped
+        ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
+        best = np.argsort(-scores, kind="stable")[:k]
+        ids, scores = ids[best], scores[best]
+    return ids, saturated(scores)
+
+
 def _search_shard(queries: pa.Table, shard: pa.Table, k: int, skip_own: bool) -> pa.Table:
-    segments, nothing = _segments(shard), np.zeros(0, np.int64)
-    answers = [(nothing, nothing, nothing)]
-    for query_id, terms, weights in zip(queries["id"].to_pylist(), queries["terms"], queries["weights"]):
-        query, ids, scores = dict(zip(terms.as_py(), weights.as_py())), nothing, nothing
-        for segment in segments:
-            # Later segments hold larger ids, which lose a tie.
-            new_ids, new_scores = segment.above(query, int(scores[-1]) if len(scores) == k else -math.inf)
-            others = new_ids != query_id if skip_own else slice(None)
-            ids, scores = np.append(ids, new_ids[others]), np.append(scores, new_scores[others])
-            best = np.argsort(-scores, kind="stable")[:k]
-            ids, scores = ids[best], scores[best]
-        answers.append((np.full(len(ids), query_id, np.int64), ids, scores))
+    @cache
+    def segments(wide_rows: bool, wide: bool) -> list[Segment]:
+        return _segments(shard.filter(pc.equal(shard["wide"], wide_rows)), wide)
+
+    answers = [(np.zeros(0, np.int64),) * 3]
+    for row in zip(*queries.select(["id", "terms", "weights", "wide"]).columns):
+        query_id, terms, weights, wide = (value.as_py() for value in row)
+        query = dict(zip(terms, map(int, weights)))
+        for wide_rows in (False, True):
+            ids, scores = _top(segments(wide_rows, wide or wide_rows), query, k, query_id if skip_own else None)
+            answers.append((np.full(len(ids), query_id, np.int64), ids, scores))
     return pa.table([np.concatenate(column) for column in zip(*answers)], ["query_id", "id", "score"])
 
 
 def _usable(vectors: DataFrame, postings_per_task: int) -> tuple[DataFrame, int]:
     """One well-formed vector per id, and the number of parts to cut them into."""
+    fractional = isinstance(vectors.schema["weights"].dataType.elementType, FractionalType)
     vectors = vectors.select(
-        F.col("id").cast("bigint"), F.col("terms").cast("array<bigint>"), F.col("weights").cast("array<bigint>")
+        F.col("id").cast("bigint"),
+        F.col("terms").cast("array<bigint>"),
+        (rounded_down("weights", 1) if fractional else F.col("weights").cast("array<bigint>")).alias("weights"),
     )
     squared_length = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + weight.cast("double") * weight)
     n_terms = F.size(F.array_distinct(F.array_compact("terms")))
     well_formed = (n_terms == F.size("terms")) & (n_terms == F.size("weights"))
     stored = materialize(
-        vectors.where(F.col("id").isNotNull() & well_formed & (squared_length < _LARGEST_SQUARED_LENGTH))
+        vectors.where(F.col("id").isNotNull() & well_formed & squared_length.isNotNull())
         .groupBy("id")
         .agg(F.max(F.struct("terms", "weights")).alias("vector"))
         .select("id", "vector.*")
+        .withColumn("wide", squared_length >= _WIDE)
     )
     n_postings = stored.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
     return stored, math.ceil(n_postings / postings_per_task)
@@ -149,8 +170,9 @@ def max_score_search(
     to the smaller id. A row without a common term scores 0 and can still be returned. With ``skip_own`` a query
     never finds its own id.
 
-    A vector takes no part if it holds a null anywhere, repeats a term, has lists of unequal length, or is so long
-    (2^31) that a score could overflow. Rows that share an id count once, as the greatest of their vectors. If either
+    A vector takes no part if it holds a null anywhere, repeats a term, or has lists of unequal length or a weight that
+    is not finite. Fractions are rounded down. Vectors of any magnitude are ranked exactly; the job fails only if a
+    returned score does not fit a long. Rows that share an id count once, as the greatest of their vectors. If either
     table is empty, so is the result.
     """
     if k < 1:
@@ -164,15 +186,10 @@ def max_score_search(
         lambda block, shard: _search_shard(block, shard, k, skip_own), "query_id bigint, id bigint, score bigint"
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
-    return answers.select("query_id", rank.alias("rank"), "id", "score").where(F.col("rank") <= k)
+    return answers.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "id", checked("score"))
 
 
 def quantize_vectors(rows: DataFrame, key: str, vector: str, scale: int) -> DataFrame:
-    """Dense vectors as (id, terms, weights): term i weighs ``floor(scale * x[i])``, or null if that is no integer."""
-
-    def weight(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
-
+    """Dense vectors as (id, terms, weights): term i weighs ``floor(scale * x[i])``, or null if that is not finite."""
     terms = F.transform(vector, lambda _, place: place)
-    return rows.select(F.col(key).alias("id"), terms.alias("terms"), F.transform(vector, weight).alias("weights"))
+    return rows.select(F.col(key).alias("id"), terms.alias("terms"), rounded_down(vector, scale).alias("weights"))

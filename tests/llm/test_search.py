@@ -1,6 +1,8 @@
+import math
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from slatewise.llm.jobs import NEAREST_EMBEDDINGS_SQL, nearest_embeddings
 from slatewise.llm.search import Segment, _Postings, max_score_search
@@ -44,11 +46,11 @@ def test_only_essential_terms_are_traversed(spark, monkeypatch):
 
 
 def test_malformed_vectors_take_no_part_and_repeated_ones_count_once(spark):
-    good = [(1, [0], [2]), (2, [0], [3]), (2, [0], [3]), (3, [], [])]
-    bad = [(None, [0], [9]), (4, None, None), (5, [0], [None]), (6, [0, 0], [9, 9]), (7, [0], []), (8, [0], [2**40])]
+    good = [(1, [0], [2]), (2, [0], [3]), (2, [0], [3]), (3, [], []), (8, [0], [2**40])]
+    bad = [(None, [0], [9]), (4, None, None), (5, [0], [None]), (6, [0, 0], [9, 9]), (7, [0], [])]
     rows = table(spark, good + bad, VECTORS).selectExpr("*", "'extra' AS score", "'extra' AS shard")
     found = max_score_search(rows.where("id = 1"), rows, 5)
-    assert sorted(map(tuple, found.collect())) == [(1, 1, 2, 6), (1, 2, 1, 4), (1, 3, 3, 0)]
+    assert sorted(map(tuple, found.collect())) == [(1, 1, 8, 2**41), (1, 2, 2, 6), (1, 3, 1, 4), (1, 4, 3, 0)]
     assert max_score_search(rows, rows.limit(0), 5).count() == max_score_search(rows.limit(0), rows, 5).count() == 0
 
 
@@ -58,5 +60,19 @@ def test_embeddings_are_rounded_down_and_must_be_finite(spark, tmp_path):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 1, 128 * 256 - 256), (0, 2, 6, -128 * 256)]
 
 
+def test_very_long_vectors_are_exact_as_queries_and_as_candidates(spark, tmp_path):
+    draw = random.Random(2)
+    vectors = [[draw.random(), draw.uniform(-1, 1), 0.0] for _ in range(400)]
+    vectors[0], vectors[50], vectors[100] = [1.0, 0.0, 0.0], [0.0, 1e7, 0.0], [0.3, 0.1, 1e300]
+    vectors[1:4] = [1e7, 0.0, 0.0], [1e13, 1 / 256, 0.0], [-1e30, 0.0, -1.0]
+    corpus = [(id_, range(3), [math.floor(256 * x) for x in vector]) for id_, vector in enumerate(vectors)]
+    found = nearest_embeddings(spark, write_corpus(tmp_path, embeddings=list(enumerate(vectors))))
+    assert sorted(map(tuple, found.collect())) == sorted(brute_force(corpus[::50], corpus, 5))
+
+    too_long = table(spark, [(1, [0], [2**40])], VECTORS)
+    with pytest.raises(PySparkException, match="does not fit"):
+        max_score_search(too_long, too_long, 1).collect()
+
+
 def test_the_job_matches_its_sql(spark, small):
     assert_same_table(nearest_embeddings(spark, small).toArrow(), corpus_sql(small, NEAREST_EMBEDDINGS_SQL))
