@@ -12,7 +12,6 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +22,18 @@ from pyspark.sql import functions as F
 from slatewise.llm.arrays import GOLDEN, offsets_of, ranges, row_numbers, row_runs, to_lists
 from slatewise.llm.tables import document_key
 from slatewise.llm.texts import SPACE, Folded, code_points, map_texts, translate
-from slatewise.operators.frames import lookup, lookup_table
+from slatewise.operators.frames import lookup, lookup_table, stack
 from slatewise.sources.folders import materialize
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**13
 _PASSAGES_PER_SECTION = 1_000
 _MULTIPLIER = np.uint32(0x9E3779B1)
-_MATCHES = "matches array<struct<item_id: bigint, edits: int, n_passages: bigint>>"
+_MATCHES = "matches array<struct<section_id: bigint, edits: int, n_passages: bigint>>"
+# A short item is sought where this many of its first tokens occur.
+_HEAD_TOKENS = 3
+# Every short period divides this, so the stretches of a table or of a ruled line repeat at once.
+_STRETCH = 840
 # Unicode calls these punctuation, but a formula depends on them.
 _FORMULA_MARKS = "-*/\\%&#@_()[]{}"
 # A flag above all code points, for a character that is a token by itself.
@@ -48,8 +51,8 @@ class PassageSearch:
     looks for about as much text as ``passages_per_pass`` passages hold end to end.
 
     An item of fewer than ``min_chars`` would match by chance that way, so it must agree exactly in its tokens: words,
-    symbols and single East Asian characters. It matches a document that equals it. If it has ``min_tokens``, and half
-    that many different ones, it is distinctive and also matches inside a document.
+    symbols and single East Asian characters. It is found anywhere in a document. That is a leak if the item is the
+    whole document, or has ``min_tokens`` and half that many different ones; otherwise it is only an *echo*.
     """
 
     passage_chars: int = 100
@@ -57,7 +60,7 @@ class PassageSearch:
     edit_rate: float = 0.1
     q: int = 8
     passages_per_pass: int = 20_000
-    min_tokens: int = 8
+    min_tokens: int = 5
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
@@ -74,6 +77,23 @@ class PassageSearch:
         return min(len(tokens), 2 * len(set(tokens))) >= self.min_tokens
 
 
+def _without_repeats(text: Folded, reach: int) -> Folded:
+    """Blot out stretches that repeat an earlier one of their text. Each run of ``reach`` characters stays once."""
+    codes = text.codes.copy()
+    for row in np.flatnonzero(np.diff(text.offsets) > 4 * _STRETCH):
+        seen, needed_until = set(), 0
+        for start in range(text.offsets[row], text.offsets[row + 1] - _STRETCH - reach, _STRETCH):
+            stretch = text.codes[start : start + _STRETCH + reach].tobytes()
+            if stretch in seen:
+                # The filler is no character and does not repeat, so it brings few hits and no match.
+                blot = np.arange(max(start, needed_until), start + _STRETCH)
+                codes[blot] = _ALONE + blot
+            else:
+                seen.add(stretch)
+                needed_until = start + _STRETCH + reach
+    return Folded(codes, text.offsets)
+
+
 class PassageIndex:
     """Items, or sections of long ones, and a hash table of their q-grams.
 
@@ -202,6 +222,7 @@ class PassageIndex:
 
     def counted_matches(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``matches``, and how many of the section's passages occur in the text."""
+        text = _without_repeats(text, self.reach)
         bands = self._with_close_core(text, np.stack(self.bands(text)))
         bands = bands[:, np.lexsort((bands[1], bands[0]))]
         firsts = np.unique(bands[0] * len(self.group_size) + bands[1], return_index=True)[1]
@@ -240,63 +261,62 @@ def _tokens(texts: pa.Array) -> Folded:
 
 
 class ShortItemIndex:
-    """Short items as tokens joined by blanks. A distinctive one is sought where the hash of its first tokens occurs."""
+    """Short items as tokens joined by blanks. Each is sought where the hash of its first tokens occurs."""
 
     def __init__(self, items: pa.Array, search: PassageSearch):
-        self.search = search
         self.numbers = {item: number for number, item in enumerate(items.to_pylist())}
-        self.distinctive = {item: n for item, n in self.numbers.items() if search.is_distinctive(item.split())}
-        hashes, offsets = Folded(*code_points(pa.array(list(self.distinctive), pa.string()))).word_hashes()
+        self.distinctive = [search.is_distinctive(item.split()) for item in self.numbers]
+        hashes, offsets = Folded(*code_points(items)).word_hashes()
+        own_heads = self._heads(hashes)[np.minimum(np.diff(offsets), _HEAD_TOKENS) - 1, offsets[:-1]]
         self.lengths = defaultdict(set)
-        for head, item in zip(self._heads(hashes)[offsets[:-1]].tolist(), self.distinctive):
+        for head, item in zip(own_heads.tolist(), self.numbers):
             self.lengths[head].add(len(item))
         self.heads = pa.array(list(self.lengths), pa.uint64())
 
-    def _heads(self, hashes: np.ndarray) -> np.ndarray:
-        heads = np.zeros(max(len(hashes) - self.search.min_tokens + 1, 0), np.uint64)
-        for shift in range(self.search.min_tokens):
-            heads += hashes[shift : shift + len(heads)]
-            heads *= GOLDEN
-        return heads
+    @staticmethod
+    def _heads(hashes: np.ndarray) -> np.ndarray:
+        """Row n has a hash of the n + 1 tokens from each place on."""
+        heads = [hashes]
+        for shift in range(1, _HEAD_TOKENS):
+            heads.append(heads[-1] * GOLDEN + np.roll(hashes, -shift))
+        return np.stack(heads)
 
     def counted_matches(self, text: Folded) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Each text and item that matches it, in that order, as one passage without edits."""
-        strings, heads = text.strings(), self._heads(text.word_hashes()[0])
-        found = {(row, self.numbers[string]) for row, string in enumerate(strings) if string in self.numbers}
-
-        hits = np.flatnonzero(pc.is_in(heads, self.heads).to_numpy(zero_copy_only=False))
-        starts = np.append(0, np.flatnonzero(text.codes == SPACE) + 1)[hits]
+        """Each text and item in it, in that order, without edits. A leak counts as one passage, and an echo as none."""
+        strings, heads, found = text.strings(), self._heads(text.word_hashes()[0]), set()
+        hits = np.flatnonzero(pc.is_in(heads.ravel(), self.heads).to_numpy(zero_copy_only=False))
+        starts = np.append(0, np.flatnonzero(text.codes == SPACE) + 1)[hits % heads.shape[1]]
         rows = np.searchsorted(text.offsets, starts, "right") - 1
-        for row, start, head in zip(rows.tolist(), (starts - text.offsets[rows]).tolist(), heads[hits].tolist()):
+        for row, start, head in zip(rows.tolist(), (starts - text.offsets[rows]).tolist(), heads.flat[hits].tolist()):
             for length in self.lengths[head]:
                 item, after = strings[row][start : start + length], strings[row][start + length : start + length + 1]
-                if item in self.distinctive and after in ("", " "):
-                    found.add((row, self.distinctive[item]))
-        rows, items = np.array(sorted(found), np.int64).reshape(-1, 2).T
-        return rows, items, np.zeros(len(rows), np.int32), np.ones(len(rows), np.int64)
+                if (number := self.numbers.get(item)) is not None and after in ("", " "):
+                    found.add((row, number, self.distinctive[number] or item == strings[row]))
+        rows, items, leaks = np.array(sorted(found), np.int64).reshape(-1, 3).T
+        return rows, items, np.zeros(len(rows), np.int32), leaks
 
 
 class _Scanner:
     """Travels as a block of sections, or of short items, and indexes them on arrival."""
 
     def __init__(self, block: pa.Table, search: PassageSearch, short: bool):
-        self.item_ids, self.sections = block["item_id"].combine_chunks(), block["section"].combine_chunks()
+        self.ids, self.sections = block["section_id"].combine_chunks(), block["section"].combine_chunks()
         self.search, self.short, self.index = search, short, None
 
     def __call__(self, texts: pa.Array) -> Sequence[pa.Array]:
         build, fold = (ShortItemIndex, _tokens) if self.short else (PassageIndex, Folded.of)
         self.index = self.index or build(self.sections, self.search)
         rows, sections, *figures = self.index.counted_matches(fold(texts))
-        found = pa.StructArray.from_arrays([self.item_ids.take(sections), *figures], ["item_id", "edits", "n_passages"])
+        found = pa.StructArray.from_arrays([self.ids.take(sections), *figures], ["section_id", "edits", "n_passages"])
         return [to_lists(found, offsets_of(np.bincount(rows, minlength=len(texts))))]
 
 
 def benchmark_sections(benchmark: DataFrame, search: PassageSearch) -> DataFrame:
-    """The distinct sections of (item_id, text), each under the least item that has it.
+    """The distinct (item_id, kind, section) of a table of (item_id, text).
 
     Most items are one section. A long one is cut so that each of its passages lies whole in exactly one section.
-    ``kind`` is "passages", or for a short item "distinctive", "whole" (it can only match a whole document) or "empty"
-    (it has no token and takes no part). ``n_items`` counts the items that begin with the section.
+    ``kind`` is "passages", or for a short item "distinctive", "whole" (it leaks only as a whole document) or "empty"
+    (it has no token and takes no part).
     """
 
     def cut(item: str, tokens: str) -> tuple[str, list[str]]:
@@ -313,61 +333,70 @@ def benchmark_sections(benchmark: DataFrame, search: PassageSearch) -> DataFrame
 
     items = benchmark.select(F.col("item_id").cast("bigint"), "text")
     items = map_texts(items, cut_all, "kind string, sections array<string>")
-    sections = items.select("item_id", "kind", F.posexplode("sections").alias("place", "section"))
-    n_items = F.count_if(F.col("place") == 0).alias("n_items")
-    return sections.groupBy("kind", "section").agg(F.min("item_id").alias("item_id"), n_items)
+    return items.select("item_id", "kind", F.explode("sections").alias("section")).distinct()
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """One row per distinct document and item in it: its ``key``, ``item_id``, ``n_passages`` and the fewest ``edits``.
-
-    The corpus is not shuffled. A benchmark too large for one index takes several passes, one block at a time, and
-    short items have blocks of their own. A warning counts the items that take no part or only match whole documents.
-    """
-    sections = materialize(benchmark_sections(benchmark, search))
-    n_items, n_chars = defaultdict(int), defaultdict(int)
-    for kind, *totals in sections.groupBy("kind").agg(F.sum("n_items"), F.sum(F.length("section"))).collect():
-        n_items[kind], n_chars[kind] = totals
+def _section_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """(key, section_id, edits, n_passages), and all (section_id, item_id). Equal sections are sought once."""
+    named = benchmark_sections(benchmark, search).withColumn("section_id", F.xxhash64("kind", "section"))
+    members = materialize(named)
+    sections = materialize(members.drop("item_id").distinct())
+    n_items = defaultdict(int, members.select("kind", "item_id").distinct().groupBy("kind").count().collect())
+    n_chars = defaultdict(int, sections.groupBy("kind").agg(F.sum(F.length("section"))).collect())
     if n_items["empty"] or n_items["whole"]:
-        message = "Of %d benchmark items, %d have no word or symbol and take no part, and %d only match whole documents"
+        message = "Of %d benchmark items, %d have no word or symbol and take no part, and %d only leak as whole texts"
         _log.warning(message, sum(n_items.values()), n_items["empty"], n_items["whole"])
     keyed = docs.select(document_key(docs).alias("key"), "text")
 
     found = [keyed.limit(0).select("key", F.lit(None).cast(_MATCHES.partition(" ")[2]).alias("matches"))]
     for short, kinds in [(False, ["passages"]), (True, ["distinctive", "whole"])]:
-        chosen = sections.where(F.col("kind").isin(kinds)).select("section", "item_id")
+        chosen = sections.where(F.col("kind").isin(kinds)).select("section", "section_id")
         n_passes = math.ceil(sum(n_chars[kind] for kind in kinds) / (search.passages_per_pass * search.passage_chars))
         for number in range(n_passes):
             block = chosen.where(F.pmod(F.xxhash64("section"), F.lit(n_passes)) == number).toArrow()
             if block.num_rows:
                 scanned = map_texts(keyed, _Scanner(block.sort_by("section"), search, short), _MATCHES)
                 found.append(materialize(scanned.where(F.size("matches") > 0).select("key", "matches")))
-    # Repeated documents count once, but equal matches from different passes are different passages.
-    found = [rows.withColumn("pass", F.lit(number)) for number, rows in enumerate(found)]
-    matches = reduce(lambda upper, lower: upper.union(lower), found).distinct().select("key", F.inline("matches"))
+    matches = stack(found).select("key", F.inline("matches")).distinct()
+    return matches, members.select("section_id", "item_id")
+
+
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
+    """One row per distinct document and item in it: its ``key``, ``item_id``, ``n_passages`` and the fewest ``edits``.
+
+    An echo has no passages. Items of equal text each get their row. The corpus is not shuffled. A benchmark too large
+    for one index takes several passes, one block at a time, and short items have blocks of their own. A warning counts
+    the items that take no part or only leak as whole documents.
+    """
+    matches = lookup(*_section_matches(docs, benchmark, search), "section_id", "inner")
     return matches.groupBy("key", "item_id").agg(F.sum("n_passages").alias("n_passages"), F.min("edits").alias("edits"))
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Per row of (doc_id, text): ``contaminated``, ``n_items``, and the best match's ``item_id`` and ``edits``.
+    """Per row of (doc_id, text): ``contaminated``, ``n_items``, and the best leak's ``item_id`` and ``edits``.
 
-    The best match has the most passages, then the fewest edits, then the least id. Null and empty texts, on either
-    side, match nothing, and an empty benchmark flags nothing. Null ids are carried along; repeated rows get the same
-    answer each; other columns are ignored.
+    ``item_ids`` lists all leaks, and ``echoed_ids`` the short items that occur without counting as leaks. The best leak
+    has the most passages, then the fewest edits, then the least id. Null and empty texts, on either side, match
+    nothing, and an empty benchmark flags nothing. Null ids are carried along; repeated rows get the same answer each;
+    other columns are ignored. A task holds a whole text and arrays of some 50 times its size.
     """
-    ranking = F.struct((-F.col("n_passages")).alias("fewer"), "edits", "item_id")
-    by_document = benchmark_matches(docs, benchmark, search).groupBy("key")
-    found = by_document.agg(F.count("*").alias("n_items"), F.min(ranking).alias("best"))
+    leak, ranking = F.col("n_passages") > 0, F.struct((-F.col("n_passages")).alias("fewer"), "edits", "item_id")
+    lists = {"item_ids": leak, "echoed_ids": ~leak}
+    found = benchmark_matches(docs, benchmark, search).groupBy("key").agg(
+        F.min(F.when(leak, ranking)).alias("best"),
+        *[F.sort_array(F.collect_list(F.when(own, F.struct("item_id")))).alias(name) for name, own in lists.items()],
+    )
     return lookup(docs.select(document_key(docs).alias("key")), found, "key").select(
         "key.doc_id",
-        F.col("n_items").isNotNull().alias("contaminated"),
-        F.coalesce("n_items", F.lit(0)).alias("n_items"),
+        F.col("best").isNotNull().alias("contaminated"),
+        F.coalesce(F.array_size("item_ids"), F.lit(0)).cast("bigint").alias("n_items"),
         "best.item_id",
         "best.edits",
+        *[F.coalesce(F.col(name)["item_id"], F.array()).alias(name) for name in lists],
     )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The rows that ``flag_contamination`` does not flag, with all their columns."""
-    leaks = lookup_table(benchmark_matches(docs, benchmark, search).select("key").distinct())
+    leaks = lookup_table(_section_matches(docs, benchmark, search)[0].where("n_passages > 0").select("key").distinct())
     return docs.join(leaks, document_key(docs) == leaks["key"], "left_anti")

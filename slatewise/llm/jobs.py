@@ -211,14 +211,19 @@ def near_duplicate_classes(
     return jaccard_classes(read_corpus_table(spark, data, "documents"), JaccardJoin(n_words, threshold, recall))
 
 
-def benchmark_leaks(spark: SparkSession, data: str, edit_rate: float = 0.1, q: int = 8) -> DataFrame:
-    """For every document, whether it holds a passage of the benchmark with at most that share of edits."""
+def benchmark_leaks(
+    spark: SparkSession, data: str, edit_rate: float = 0.1, q: int = 8, min_tokens: int = PassageSearch.min_tokens
+) -> DataFrame:
+    """For every document, whether it holds a passage of the benchmark with at most that share of edits.
+
+    A very short item inside a document is a leak from ``min_tokens`` on, and is otherwise listed in ``echoed_ids``.
+    """
     docs, benchmark = (read_corpus_table(spark, data, name) for name in ("documents", "benchmark"))
-    return flag_contamination(docs, benchmark, PassageSearch(edit_rate=edit_rate, q=q))
+    return flag_contamination(docs, benchmark, PassageSearch(edit_rate=edit_rate, q=q, min_tokens=min_tokens))
 
 
 def conversation_repairs(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
-    """Repair every conversation into alternating turns, write ``repaired_turns.parquet``, and report faults and edits."""
+    """Repair every conversation, write ``repaired_turns.parquet``, and report each one's faults and edits."""
     repairs = repair_conversations(read_corpus_table(spark, data, "conversations"))
     write_parquet(repairs.turns(), child(output_folder(spark, output), "repaired_turns.parquet"))
     return repairs.report()
