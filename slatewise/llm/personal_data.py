@@ -53,7 +53,10 @@ class SpanModel(NamedTuple):
                 yield Span(kind, start, end, False, 0.5 + 0.5 * math.tanh(log_odds / 2))
 
     def select(self, text: str, candidates: Sequence[Candidate], miss_cost: float) -> list[Span]:
-        """All certain spans, then likely ones from the likeliest down, if they add something and rival no other."""
+        """All certain spans, then likely ones from the likeliest down, if they add something and rival no other.
+
+        Of equally likely spans the longer comes first, then the earlier, then that of the earlier generator.
+        """
         chosen = [Span(*candidate[:4], 1.0) for candidate in candidates if candidate.certain]
         free, sure, taken = b"\0", b"\1", b"\2"
         cover = bytearray(len(text))
@@ -117,7 +120,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, miss_cost: float = 2.0
     """Add ``spans``: (kind, start, end, certain, probability) by start and then kind, replacing a namesake.
 
     Places count code points, and ends are exclusive. ``miss_cost`` says how many needless redactions one missed span
-    is worth. A null or empty text has no spans; repeated rows get the same ones. Nothing is shuffled.
+    is worth. A null or empty text has no spans; repeated rows get the same ones. Nothing is shuffled. Time and
+    memory grow in proportion to a text's length.
     """
 
     def find(texts: pa.Array) -> list[pa.Array]:

@@ -192,6 +192,7 @@ def _features(text: str, start: int, end: int, source: int, well_formed: bool) -
         before[-1:].isalnum() or after[:1].isalnum(),
         before[-1:] in tuple(".,/-_") and before[-2:-1].isalnum(),
         after[:1] in tuple(".,/-_") and after[1:].isalnum(),
+        (before[-1:] == " " and before[-2:-1].isdigit()) or (after[:1] == " " and after[1:].isdigit()),
         before.rstrip(" \"'").endswith(("=", ":")),
     ]
     return [float(number) for number in (*[source == place for place in range(len(GENERATORS))], *form, *context)]

@@ -56,11 +56,17 @@ def _spelled_email(random: Random) -> str:
     return f"{_word(random)}{at}{_word(random)}{dot}{random.choice(['com', 'org', 'net', 'de', 'pl'])}"
 
 
-def _card(random: Random) -> str:
-    """Half of the numbers fail the checksum, since a mistyped card number is nearly as telling as a right one."""
+def _card(random: Random, mistyped: bool = True) -> str:
+    """A mistyped number is nearly as telling as a right one. In groups it needs a cue, or it is a row of figures."""
     stem = _fill(random, *_CARDS)[:-1]
     check = -luhn_remainder("".join(filter(str.isdigit, stem)) + "0") % 10
-    return f"{stem}{random.choice([check, random.randrange(10)])}"
+    return f"{stem}{random.choice([check, random.randrange(10)]) if mistyped or stem.isdigit() else check}"
+
+
+def _row_of_figures(random: Random) -> str:
+    """Years, scores or measurements side by side, as in a table."""
+    form, gap = random.choice(["19##", "20##", "1###", "%###", "####", "%##"]), random.choice("    -.")
+    return gap.join(_fill(random, form) for _ in range(random.choice([3, 4, 4, 4, 5, 6, 8])))
 
 
 def _iban(random: Random) -> str:
@@ -86,8 +92,8 @@ _SOURCES: tuple[tuple[str | None, Callable[[Random], str], float], ...] = (
     ("email", lambda random: f"{_word(random)}.{_fill(random, '##')}@{_word(random)}.example", 0.4),
     ("ip", lambda random: ".".join(str(random.randrange(256)) for _ in range(4)), 0.4),
     ("ip", lambda random: _fill(random, "2&&&" + ":&&&&" * 7, "2&&&:&&&:&&::&&&&:&&&", "fe80::&&&&:&&&:&&&&"), 0.4),
-    ("card", _card, 0.3),
-    ("card", _card, 0.0),
+    ("card", _card, 1.0),
+    *[("card", lambda random: _card(random, mistyped=False), 0.0)] * 2,
     ("phone", lambda random: _fill(random, *_PHONES), 0.4),
     ("phone", lambda random: _fill(random, *_PHONES), 0.0),
     ("phone", lambda random: _fill(random, "%" + "#" * 9, "0%#########", "%## ### ###"), 1.0),
@@ -99,6 +105,8 @@ _SOURCES: tuple[tuple[str | None, Callable[[Random], str], float], ...] = (
     ("secret", lambda random: _fill(random, *_PASSWORDS), 1.0),
     (None, _harmless_assignment, 0.0),
     *[(None, lambda random: _fill(random, *_NUMBERS), 0.1)] * 4,
+    *[(None, _row_of_figures, 0.1)] * 3,
+    (None, lambda random: _fill(random, *["%" + "#" * more for more in (11, 12, 13, 16, 17, 18)]), 0.0),
     *[(None, lambda random: _fill(random, *_LABELLED_NUMBERS), 1.0)] * 3,
     (None, lambda random: random.choice([_fill(random, *_KEYS[:3]), str(uuid.UUID(int=random.getrandbits(128)))]), 0.0),
     (None, lambda random: random.choice("-_/").join([*[_word(random) for _ in range(4)], _fill(random, "20##")]), 0.0),
