@@ -95,20 +95,25 @@ def _exact_links(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterato
 def _around_consensus(members: DataFrame, threshold: float) -> DataFrame:
     """Mark as settled the members within half the allowed distance of the shingles that most of their cluster has.
 
-    The Jaccard distance obeys the triangle inequality, so any two of them are linked.
+    The Jaccard distance obeys the triangle inequality, so any two of them are linked. Also count in ``n_own`` each
+    member's shingles that no other one has.
     """
-    consensus = (
-        members.select("group", "n_members", F.explode("shingles").alias("shingle"))
+    counted = (
+        members.select("group", "n_members", "set_id", F.explode("shingles").alias("shingle"))
         .groupBy("group", "n_members", "shingle")
-        .count()
-        .where(2 * F.col("count") > F.col("n_members"))
-        .groupBy("group")
-        .agg(F.collect_list("shingle").alias("centre"))
+        .agg(F.count("*").alias("count"), F.min("set_id").alias("set_id"))
+        .where("count = 1 OR 2 * count > n_members")
     )
+    summary = materialize(
+        counted.groupBy("group", F.expr("IF(count = 1, set_id, NULL) AS set_id")).agg(
+            F.count("*").alias("n_own"), F.expr("collect_list(IF(count > 1, shingle, NULL)) AS centre")
+        )
+    )
+    members = lookup(members, summary.where("set_id IS NULL").select("group", "centre"), "group")
+    members = lookup(members, summary.select("set_id", "n_own").dropna(), "set_id")
     common = F.size(F.array_intersect("shingles", "centre"))
     close = common >= (1 + threshold) / 2 * (F.col("size") + F.size("centre") - common)
-    settled = F.col("centre").isNotNull() & close
-    return materialize(lookup(members, consensus, "group").withColumn("settled", settled).drop("centre"))
+    return materialize(members.withColumn("settled", F.col("centre").isNotNull() & close).drop("centre"))
 
 
 def _links(members: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -129,7 +134,10 @@ def _links(members: DataFrame, join: JaccardJoin) -> DataFrame:
     cores = settled.groupBy("group").agg(F.min("set_id").alias("hub"), F.sum("copies").alias("total"))
     within_cores = lookup(settled, cores, "group", "inner").select("set_id", "hub", F.col("total") - F.col("copies"))
     small = whole_groups(members.join(large, "group", "left_anti"))
-    return compare([small, split_groups(crowded, load)]).union(within_cores)
+    # Two linked sets share at least this part of the smaller one. Pages of one template with text of their own do not.
+    least_shared = 2 * join.threshold / (1 + join.threshold) * F.col("size") - _TOLERANCE
+    aloof = F.col("size") - or_zero("n_own") < least_shared
+    return compare([small, split_groups(crowded, load, aloof)]).union(within_cores)
 
 
 def _classes(docs: DataFrame, join: JaccardJoin) -> DataFrame:
@@ -178,7 +186,10 @@ def jaccard_classes(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataF
 
 
 def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> DataFrame:
-    """Keep one row of each of the ``jaccard_classes``, that with the least id, with all its columns."""
+    """Keep one row of each of the ``jaccard_classes``, that with the least id, with all its columns.
+
+    Among rows of equal id and text, a hash of the other columns decides, so every run keeps the same one.
+    """
     stays = F.col("key") == F.col("first")
     copied = _classes(docs, join).where(F.col("n_links") > 0).groupBy("key", stays.alias("stays")).count()
     surplus = materialize(copied.where(~F.col("stays") | (F.col("count") > 1)))
@@ -189,5 +200,6 @@ def drop_near_duplicates(docs: DataFrame, join: JaccardJoin = JaccardJoin()) ->
     kept, repeated = matching(surplus, "left_anti"), surplus.where("stays")
     if repeated.isEmpty():
         return kept
-    once = matching(repeated, "left_semi").groupBy(document_key(docs)).agg(F.first(F.struct("*")).alias("row"))
+    chosen = F.min_by(F.struct("*"), F.xxhash64(F.to_json(F.struct("*"))))
+    once = matching(repeated, "left_semi").groupBy(document_key(docs)).agg(chosen.alias("row"))
     return kept.union(once.select("row.*"))

@@ -2,10 +2,11 @@
 
 A small group is one tile. A large one is hashed into blocks, and every two blocks make a tile. Members that are
 ``settled``, known to be linked to each other already, are never compared among themselves, so a huge group of close
-copies costs linear time.
+copies costs linear time. The same goes for members that are known *not* to be linked to each other.
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,19 +22,22 @@ def whole_groups(members: DataFrame) -> DataFrame:
     return members.withColumns({"low": F.lit(0), "high": F.lit(0), "second": F.lit(False)})
 
 
-def split_groups(members: DataFrame, load: Column) -> DataFrame:
-    """Repeat each member for the tiles of its block. ``load`` is the share of a block that a member fills."""
-    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
-    blocks = members.groupBy("group").agg(
-        F.ceil(F.sum(F.when(settled, 0).otherwise(load))).cast("int").alias("n_open"),
-        F.ceil(F.sum(F.when(settled, load).otherwise(0))).cast("int").alias("n_settled"),
-    )
-    lot = F.hash("set_id")
-    block, partner = F.col("block"), F.col("partner")
+def split_groups(members: DataFrame, load: Column, aloof: Column | None = None) -> DataFrame:
+    """Repeat each member for the tiles of its block. ``load`` is the share of a block that a member fills.
+
+    Blocks hold settled members, then open ones, then those that are ``aloof``, no two of which can be linked.
+    """
+    kinds = F.when(F.col("settled"), 0).when(F.lit(False) if aloof is None else aloof, 2).otherwise(1)
+    kind, block, partner = F.col("kind"), F.col("block"), F.col("partner")
+    members = members.withColumn("kind", kinds)
+    sizes = [F.ceil(F.sum(F.when(kind == own, load).otherwise(0))).cast("int") for own in range(3)]
+    blocks = members.groupBy("group").agg(F.array(*accumulate(sizes, initial=F.lit(0))).alias("starts"))
+    start, end = F.get("starts", kind), F.get("starts", kind + 1)
+    first, after_last = F.expr("starts[IF(kind = 0, 1, 0)]"), F.expr("starts[IF(kind = 2, 2, 3)]")
     return (
-        lookup(members, blocks.where(n_open > 0), "group", "inner")
-        .withColumn("block", F.when(settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open)))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_open + F.when(settled, 0).otherwise(n_settled) - 1)))
+        lookup(members, blocks, "group", "inner")
+        .withColumn("block", start + F.pmod(F.hash("set_id"), end - start))
+        .withColumn("partner", F.explode(F.when(first < after_last, F.sequence(first, after_last - 1))))
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner), "second": block > partner})
     )
 
