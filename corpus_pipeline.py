@@ -1,7 +1,9 @@
 """From raw documents to training tokens: filter, de-duplicate, decontaminate, redact and tokenise.
 
 Each stage takes the documents that the one before it kept, and the data folder for labels and the benchmark. All
-but the last return the columns that they were given. Null texts count as empty, and no rows give no rows.
+but the last return the columns that they were given. Null texts count as empty, and no rows give no rows. Extra
+columns pass through whatever their names, except those that a stage says it replaces. Texts of any length are
+processed whole, each within one task.
 """
 
 from functools import partial
@@ -22,28 +24,40 @@ from slatewise.sources.folders import materialize_result
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the classifier, fitted on the folder's labels, rejects. Without labels all stay."""
+    """Drop the documents that the classifier, fitted on the folder's labels, rejects. Without labels all stay.
+
+    A score at the threshold stays, and repeated rows share their fate.
+    """
     return keep_quality(docs, labelled_quality_model(spark, sf_dir), LEAST_QUALITY)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id from each group of copies and near copies, repeated rows included."""
+    """Keep the document with the least id from each group of copies and near copies, repeated rows included.
+
+    Ties in the id go to the least hash of the text, and then of the whole row.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the folder's benchmark."""
+    """Drop the documents that hold a passage of the folder's benchmark. Repeated rows share their fate."""
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks such as ``<EMAIL>``, and count the characters anew."""
+    """Replace personal data by marks such as ``<EMAIL>``, and count the characters anew.
+
+    ``text`` and ``n_chars`` are replaced; both stay null for a null text. Repeated rows are redacted alike.
+    """
     redacted = redact_personal_data(docs, fit_span_model(annotated_examples(spark)))
     return redacted.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a sampled SentencePiece segmentation to every document."""
+    """Add a sampled SentencePiece segmentation to every document.
+
+    ``piece_ids``, ``n_pieces`` and ``round_trip`` replace namesakes. Repeated rows get the same pieces.
+    """
     return sample_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 

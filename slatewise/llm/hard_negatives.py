@@ -1,6 +1,6 @@
 """Mining training triples for retrieval: an anchor, a close row of its label, and a nearly as close row of another.
 
-Spark makes the first cut of the Sort-Tile-Recursive packing: rows are ordered by label and first coordinate and cut into
+Spark makes the first step of Sort-Tile-Recursive packing: rows are ordered by label and first coordinate and cut into
 shards of equal size, however common a label or a vector is. Anchors are cut into blocks in the same way. A task packs
 one shard into an R-tree and searches it for one block, and the shards' answers are merged. Positives are sought only
 where a block and a shard share a label. No vector leaves the executors.

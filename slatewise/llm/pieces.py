@@ -195,7 +195,8 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", alpha: float
 
     A segmentation is drawn in proportion to its probability to the power ``alpha``; pass another ``seed`` for each
     epoch. Texts are not normalised, and a blank is put first, as SentencePiece does. A null or empty text has no
-    pieces. Rows with equal keys, null among them, and equal texts get equal ids. Nothing is shuffled.
+    pieces. Rows with equal keys, null among them, and equal texts get equal ids. Nothing is shuffled. Time and memory
+    grow in proportion to a text's length; a long run without blanks is some 40 times slower than prose.
     """
     vocabulary = PieceVocabulary.load(model)
 
@@ -209,7 +210,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", alpha: float
 
 
 def decode_pieces(rows: DataFrame, model: str, ids: str = "piece_ids", name: str = "text") -> DataFrame:
-    """Add the text that a list of piece ids spells, as the column ``name``.
+    """Add the text that a list of piece ids spells, as the column ``name``, replacing a namesake.
 
     A null or empty list gives the empty text. Null, unknown and control ids spell nothing, and bytes that form no
     character become U+FFFD.

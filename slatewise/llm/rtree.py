@@ -17,7 +17,7 @@ FAN_OUT = 16
 
 
 def str_tiles(centres: np.ndarray, capacity: int) -> list[np.ndarray]:
-    """Row numbers in tiles of ``capacity``: sort along the widest axis, cut it into slabs, and tile each by the next."""
+    """Row numbers in tiles of ``capacity``: sort along the widest axis, cut it into slabs, tile each by the next."""
     axes = np.argsort(centres.min(axis=0) - centres.max(axis=0), kind="stable")
 
     def tile(rows: np.ndarray, depth: int) -> list[np.ndarray]:

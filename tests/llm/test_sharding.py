@@ -1,4 +1,5 @@
 import itertools
+import random
 import zlib
 from collections import defaultdict
 
@@ -7,7 +8,7 @@ import pytest
 from slatewise.llm.jobs import document_shards
 from slatewise.llm.sharding import hilbert_index, hilbert_shards, quantize, write_shards
 from tests.helpers import table_rows
-from tests.llm.corpus import table
+from tests.llm.corpus import ODD_TEXTS, table, write_corpus
 
 
 def assert_even_and_gapless(rows, n_shards):
@@ -30,6 +31,35 @@ def test_the_curve_visits_every_cell_in_single_steps(spark, axes, bits):
     assert all(sum(abs(a - b) for a, b in zip(one.cell, two.cell)) == 1 for one, two in zip(walk, walk[1:]))
 
 
+def hilbert_walk(bits: int) -> list[tuple[int, int]]:
+    """The textbook construction: four copies of the smaller curve, the first and the last mirrored."""
+    if not bits:
+        return [(0, 0)]
+    walk, side = hilbert_walk(bits - 1), 2 ** (bits - 1)
+    upper = [(x + shift, y + side) for shift in (0, side) for x, y in walk]
+    return [(y, x) for x, y in walk] + upper + [(2 * side - 1 - y, side - 1 - x) for x, y in walk]
+
+
+def test_shards_and_slots_are_those_of_a_plain_hilbert_sort(spark):
+    draw, walk = random.Random(0), hilbert_walk(4)
+    rows = [(number, draw.choice("aaaabcdefg"), int(draw.paretovariate(0.5))) for number in range(500)]
+
+    def cell(row):
+        return tuple(16 * sum(other[axis] < row[axis] for other in rows) // 500 for axis in (1, 2))
+
+    ordered = enumerate(sorted(rows, key=lambda row: (walk.index(cell(row)), row[0])))
+    runs = itertools.groupby(ordered, lambda placed: placed[0] * 7 // 500)
+    expected = {row[0]: (shard, slot) for shard, run in runs for slot, (_, row) in enumerate(run)}
+    sharded = hilbert_shards(table(spark, rows, "id int, kind string, size bigint"), ["kind", "size"], 7, ["id"], 4)
+    assert {row.id: (row.shard, row.slot) for row in sharded.collect()} == expected
+
+
+def test_the_job_gives_a_null_text_the_size_of_an_empty_one(spark, tmp_path):
+    rows = document_shards(spark, write_corpus(tmp_path, documents=list(enumerate(ODD_TEXTS)))).collect()
+    assert [row.size for row in sorted(rows)] == [len((text or "").encode()) + 1 for text in ODD_TEXTS]
+    assert_even_and_gapless(rows, 16)
+
+
 def test_cells_are_the_share_of_rows_below_a_value(spark):
     values = [None, None, "a", "a", "a", "a", "b", "c"]
     cells = quantize(table(spark, list(enumerate(values)), "n int, value string"), ["value"], bits=2)
