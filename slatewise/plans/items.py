@@ -88,18 +88,19 @@ def clickouts_with_item_properties(spark: SparkSession, data: str) -> DataFrame:
 
 
 def property_click_rates(
-    spark: SparkSession, data: str, output: str | None = None, batch: str | None = None
+    spark: SparkSession, data: str, output: str | None = None, batch: str | None = None, withdraw: bool = False
 ) -> DataFrame:
     """How often items with each property are clicked, relative to how often they are shown.
 
     The log of a run is one batch, whose counts are stored in ``property_counts``; the rates cover all stored batches.
     A batch may hold any rows, late ones too. It is known by ``batch``, or else by the path of its log, and running it
-    again replaces its counts, but only once the new ones are complete.
+    again replaces its counts, but only once the new ones are complete. ``withdraw`` takes it out of the rates.
     """
     log, metadata = read_tables(spark, data, "train_log", "item_metadata")
     counts = properties.property_counts(log, metadata)
     stored = BatchedTable(spark, child(output_folder(spark, output), "property_counts"), counts.schema)
-    stored.write(counts, batch_number(batch or full_path(spark, find_table(spark, data, "train_log"))))
+    number = batch_number(batch or full_path(spark, find_table(spark, data, "train_log")))
+    stored.write(counts.limit(0) if withdraw else counts, number)
     return properties.rates_from_counts(merge_counts([stored.read()], ["property"]), metadata)
 
 

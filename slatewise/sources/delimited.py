@@ -1,6 +1,7 @@
 """Reading comma- and tab-separated text under declared schemas."""
 
 from collections.abc import Mapping, Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from slatewise import schemas
 from slatewise.functions.lists import matches
 from slatewise.sources.folders import exists
+from slatewise.sources.versions import published_path
 
 # Quotes are doubled inside quotes, so backslashes are ordinary; blanks belong to their value.
 DIALECT = {"quote": '"', "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -30,7 +32,7 @@ def read_text_columns(
     reader = spark.read.options(**DIALECT)
     if multiline:
         reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path, header=True, sep=sep, encoding=encoding)
+    return reader.csv(published_path(spark, path), header=True, sep=sep, encoding=encoding)
 
 
 def read_delimited(
@@ -72,9 +74,10 @@ def read_items(spark: SparkSession, path: str, columns: Sequence[str] | None = N
     """Item metadata from headed CSV or, given ``columns``, those columns of a stored item feature table."""
     if columns is None:
         return read_delimited(spark, path, schemas.ITEM_METADATA)
-    table, group = spark.read.parquet(path), 1
-    while (lacking := set(columns) - set(table.columns)) and exists(spark, column_group_path(path, group)):
-        further, group = spark.read.parquet(column_group_path(path, group)), group + 1
+    table = spark.read.parquet(published_path(spark, path))
+    groups = (published_path(spark, column_group_path(path, group)) for group in count(1))
+    while (lacking := set(columns) - set(table.columns)) and exists(spark, group := next(groups)):
+        further = spark.read.parquet(group)
         if found := lacking & set(further.columns):
             table = table.join(further.select("item_id", *found), "item_id")
     return table.select(*dict.fromkeys(["item_id", *columns]))

@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 from slatewise import schemas
 from slatewise.sources.delimited import DIALECT, read_delimited, read_text_columns
 from slatewise.sources.folders import base_name, child, exists, is_folder
+from slatewise.sources.versions import published_path
 
 # Bounds a micro-batch, and with it what a single task can receive, however large the backlog is.
 MAX_BYTES_PER_BATCH = 8 * 2**30
@@ -47,7 +48,7 @@ def find_table(spark: SparkSession, folder: str, name: str) -> str:
     table = TABLES[name]
     file_names = [f"{name}.parquet", f"{name}.csv" if table.sep == "," else f"{name}.tsv", *table.text_files]
     for file_name in file_names:
-        if exists(spark, child(folder, file_name)):
+        if exists(spark, published_path(spark, child(folder, file_name))):
             return child(folder, file_name)
     raise FileNotFoundError(f"{folder} holds none of {', '.join(file_names)}")
 
@@ -56,14 +57,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table of the data folder, with its declared schema."""
     table, path = TABLES[name], find_table(spark, folder, name)
     if path.endswith(".parquet"):
-        return spark.read.schema(table.schema).parquet(path)
+        return spark.read.schema(table.schema).parquet(published_path(spark, path))
     return read_delimited(spark, path, table.schema, table.sep, table.header, table.encoding, aliases=_ALIASES)
 
 
 def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A table with whatever columns it has, for jobs that check those."""
     path = find_table(spark, folder, name)
-    return spark.read.parquet(path) if path.endswith(".parquet") else read_text_columns(spark, path, TABLES[name].sep)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(published_path(spark, path))
+    return read_text_columns(spark, path, TABLES[name].sep)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:

@@ -44,6 +44,16 @@ class Versions:
         """A path to write to, which becomes the current version if the block ends without an error."""
         with new_folder(self.spark, self.folder) as version:
             yield version
+        self._publish(version)
+
+    def restore(self, version: str) -> None:
+        """Make an earlier version the current one again. That takes one more manifest, and copies nothing."""
+        if version not in self.published():
+            raise FileNotFoundError(f"{version} was never published in {self.folder}")
+        if version != self.current():
+            self._publish(version)
+
+    def _publish(self, version: str) -> None:
         number = max((number for number, _ in self._manifests()), default=0) + 1
         create_empty_file(self.spark, child(self.folder, f"{number:08d}-{base_name(version)}.published"))
 

@@ -8,6 +8,7 @@ from slatewise.operators import properties
 from slatewise.plans.items import property_click_rates
 from slatewise.sources import sinks, versions
 from slatewise.sources.batches import BatchedTable
+from slatewise.sources.tables import read_table
 from slatewise.sources.versions import Versions, versions_beside
 from tests.helpers import assert_same_table, column, csv_rows
 
@@ -25,6 +26,8 @@ def test_a_failed_rerun_leaves_the_totals_as_they_were(spark, small, tmp_path, m
         property_click_rates(spark, small, tmp_path, "first")
     assert_same_table(property_click_rates(spark, small, tmp_path, "second").toArrow(), totals)
     assert sum(totals["clicked_occurrences"].to_pylist()) == 2 * single > 0
+    rest = property_click_rates(spark, small, tmp_path, "first", withdraw=True)
+    assert rest.agg(F.sum("clicked_occurrences")).first()[0] == single
 
 
 @pytest.mark.parametrize(
@@ -81,3 +84,30 @@ def test_several_tables_are_replaced_together(spark, tmp_path):
     assert store.current() == being_read
     publish(spark.range(3), spark.range(3))
     assert (sizes(being_read), sizes(store.current())) == ([1, 1], [3, 3])
+
+    store.restore(being_read)
+    store.restore(being_read)
+    assert store.current() == being_read and len(store.published()) == 3
+    with pytest.raises(FileNotFoundError):
+        store.restore(str(tmp_path / "unfinished"))
+
+
+@pytest.mark.parametrize("write, suffix", [(sinks.write_parquet, "parquet"), (sinks.write_table, "csv")])
+def test_readers_follow_the_manifest_when_a_job_dies_between_its_moves(spark, tmp_path, monkeypatch, write, suffix):
+    path, move = str(tmp_path / f"item_metadata.{suffix}"), versions.move
+
+    def items(n_items):
+        return spark.range(n_items).selectExpr("id AS item_id", "'Pool' AS properties")
+
+    def move_out_only(spark, source, target):
+        if target == path:
+            raise SystemExit
+        move(spark, source, target)
+
+    write(items(1), path)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        patch.setattr(versions, "move", move_out_only)
+        write(items(2), path)
+    assert column(read_table(spark, str(tmp_path), "item_metadata"), "item_id") == [0, 1]
+    write(items(3), path)
+    assert column(read_table(spark, str(tmp_path), "item_metadata"), "item_id") == [0, 1, 2]
