@@ -1,11 +1,13 @@
 """Stored feature state and a stored ranker serve a later log without the training log, and without fitting."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from slatewise.models import stepwise
-from slatewise.models.saved import SavedRanker
+from slatewise.models.saved import SavedRanker, publish_ranker
 from slatewise.operators import features, history
 from slatewise.plans import serving
 from slatewise.plans.sql import sql_definition
@@ -127,3 +129,14 @@ def test_sessions_and_users_have_the_history_that_both_logs_together_give(spark,
 def test_scoring_needs_a_published_ranker(spark, small, tmp_path):
     with pytest.raises(FileNotFoundError, match="no complete version"):
         serving.score_later_log(spark, small, tmp_path)
+
+
+def test_a_worse_ranker_is_rolled_back(spark, small, trained, tmp_path, without_fitting):
+    good, folder = SavedRanker.load(spark, str(trained[0] / "ranker")), str(tmp_path / "ranker")
+    upside_down = [replace(one, leaf_values=tuple((-np.array(one.leaf_values)).tolist())) for one in good.model.rounds]
+    for model in (good.model, replace(good.model, rounds=tuple(upside_down))):
+        publish_ranker(spark, model, good.state, folder)
+    first, second = serving.compare_ranker_versions(spark, small, tmp_path, restore_best=True).collect()
+    assert first.mrr > second.mrr and first.log_loss < second.log_loss and first.n_lists == second.n_lists > 0
+    assert (first.is_current, second.is_current) == (True, False)
+    assert SavedRanker.load(spark, folder).model.rounds[0].leaf_values == good.model.rounds[0].leaf_values
