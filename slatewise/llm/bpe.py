@@ -6,6 +6,7 @@ the joins. Documents that certainly share nothing are never shuffled.
 """
 
 import uuid
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -68,19 +69,11 @@ def _perhaps_among(keys: DataFrame, key: Column) -> Column:
     return F.getbit(word, key.bitwiseAND(63).cast("int")) == 1
 
 
-def encode_texts(docs: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Add each whole text's ``ids``, and its ``reused_bytes``: those in chunks that the corpus has more than once.
-
-    The ids equal those of the ``tokenizers`` library without added special tokens, truncation or padding. The two
-    columns replace namesakes and all others stay. A null text counts as empty and has no ids. Rows with a null or
-    repeated ``doc_id`` are encoded like any other, and no rows give no rows. A task holds a whole text and arrays of
-    some 40 times its size; time is about linear in its length, also without any blank.
-    """
-    if chunk_bytes < 2:
-        raise ValueError("chunk_bytes must be at least 2")
-    spark, codec, key = docs.sparkSession, ChunkCodec(tokenizer, chunk_bytes), F.xxhash64("doc_id", "text")
+def _encoded(docs: DataFrame, codec: ChunkCodec, present: Callable[..., list[pa.Array]], layout: str) -> DataFrame:
+    """Add ``reused_bytes``, and the columns of ``layout`` that ``present(ids, offsets)`` makes of each batch."""
+    spark, key = docs.sparkSession, F.xxhash64("doc_id", "text")
     keyed = [key.alias("key"), "text"]
-    uses = materialize_result(spark, lambda: _shared_chunks(docs.select(keyed), chunk_bytes))
+    uses = materialize_result(spark, lambda: _shared_chunks(docs.select(keyed), codec.chunk_bytes))
     shares = _perhaps_among(uses, key)
 
     receiver, supplied = f"_{uuid.uuid4().hex}", f"_{uuid.uuid4().hex}"
@@ -89,10 +82,35 @@ def encode_texts(docs: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES
 
     def encode(texts: pa.Array, packed: pa.ListArray) -> list[pa.Array]:
         ids, offsets, reused = codec.encode(texts, packed.flatten())
-        return [to_lists(ids, offsets), pa.array(reused)]
+        return [*present(ids, offsets), pa.array(reused)]
 
     rows = stack([served, docs.where(~shares)])
-    return map_texts(rows, encode, "ids array<int>, reused_bytes bigint", F.col(supplied)).drop(supplied)
+    return map_texts(rows, encode, f"{layout}, reused_bytes bigint", F.col(supplied)).drop(supplied)
+
+
+def encode_texts(docs: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Add each whole text's ``ids``, and its ``reused_bytes``: those in chunks that the corpus has more than once.
+
+    The ids equal those of the ``tokenizers`` library without added special tokens, truncation or padding. The two
+    columns replace namesakes and all others stay. A null text counts as empty and has no ids. Rows with a null or
+    repeated ``doc_id`` are encoded like any other, and no rows give no rows. A task holds a whole text and arrays of
+    some 40 times its size; time is about linear in its length, also without any blank.
+    """
+    return _encoded(docs, ChunkCodec(tokenizer, chunk_bytes), lambda *runs: [to_lists(*runs)], "ids array<int>")
+
+
+def encode_and_decode(docs: DataFrame, tokenizer: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """Like ``encode_texts``, but give the ids as ``id_bytes``, little-endian 32-bit words, and add them ``decoded``.
+
+    One Python worker per task does both, where ``decode_ids`` after ``encode_texts`` would take the memory of two.
+    """
+    codec = ChunkCodec(tokenizer, chunk_bytes)
+
+    def present(ids: np.ndarray, offsets: np.ndarray) -> list[pa.Array]:
+        words = ids.astype("<u4")
+        return [to_binaries(words.view(np.uint8), offsets * words.itemsize), codec.decode(ids, offsets)]
+
+    return _encoded(docs, codec, present, "id_bytes binary, decoded string")
 
 
 def decode_ids(rows: DataFrame, tokenizer: str) -> DataFrame:

@@ -51,6 +51,8 @@ class ChunkCodec:
     """A byte-level BPE file of the ``tokenizers`` library. A chunk's ids are *packed* into a byte string."""
 
     def __init__(self, path: str, chunk_bytes: int = 512):
+        if chunk_bytes < 2:
+            raise ValueError("chunk_bytes must be at least 2")
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         if not encodes_word_by_word(definition):
             raise ValueError(f"{path} is no plain byte-level BPE, so the joins of its chunks cannot be proved right")

@@ -4,16 +4,12 @@ The ``*_SQL`` constants state in plain DuckDB SQL, without regard to cost, the c
 fitted model. The tests hold the jobs to them.
 """
 
-import hashlib
 from collections.abc import Sequence
-from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slatewise.llm.arrays import from_lists
-from slatewise.llm.bpe import CHUNK_BYTES, decode_ids, encode_texts
+from slatewise.llm.bpe import CHUNK_BYTES, encode_and_decode
 from slatewise.llm.contamination import PassageSearch, flag_contamination
 from slatewise.llm.conversations import repair_conversations
 from slatewise.llm.hard_negatives import Mining, mine_hard_negatives
@@ -237,22 +233,15 @@ def hard_negatives(
     return mine_hard_negatives(rows.where(F.col("id") % anchor_every == 0), rows, Mining(n_positives, n_negatives))
 
 
-def _ids_sha256(lists: pa.Array) -> pa.Array:
-    ids, offsets = from_lists(lists)
-    words = ids.astype("<u4")
-    return pa.array([hashlib.sha256(words[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())
-
-
 def bpe_round_trip(
     spark: SparkSession, data: str, tokenizers: str | None = None, chunk_bytes: int = CHUNK_BYTES
 ) -> DataFrame:
     """Encode and decode every document with byte-level BPE; give its number of tokens and digests of both results."""
     docs = read_corpus_table(spark, data, "documents").select("doc_id", "text")
-    tokenizer = tokenizer_file(BYTE_TOKENIZER, tokenizers)
-    return decode_ids(encode_texts(docs, tokenizer, chunk_bytes), tokenizer).select(
+    return encode_and_decode(docs, tokenizer_file(BYTE_TOKENIZER, tokenizers), chunk_bytes).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
+        F.expr("length(id_bytes) div 4 AS n_tokens"),
+        F.sha2("id_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "reused_bytes",
     )

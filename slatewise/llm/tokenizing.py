@@ -83,6 +83,9 @@ class TextEncoder:
             self._tokenizer = Tokenizer.from_str(self._definition)
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
+            if self._token_bytes is not None:
+                # Words are remembered here. The library's own cache outlives the task, in a worker that runs thousands.
+                self._tokenizer.model._resize_cache(0)
         ids, lengths = [np.zeros(0, np.uint32)], []
         for first, end in row_runs(from_strings(texts)[1], _BYTES_PER_CALL):
             encoded = self._tokenizer.encode_batch_fast(texts[first:end].to_pylist(), add_special_tokens=False)

@@ -95,6 +95,15 @@ def test_odd_rows_and_shared_passages(spark, path, library, monkeypatch, filter_
     assert reused[prose(6, 500)] == 0 and min(reused[text] for text in quoting) > 0.7 * len(passage)
 
 
+def test_one_pass_encodes_and_decodes_odd_rows(spark, path, library):
+    docs = documents(spark, [*ODD_TEXTS, *ODD_TEXTS], clashing=("id_bytes", "decoded", "key"))
+    rows = bpe.encode_and_decode(docs, path).toArrow().to_pylist()
+    assert Counter(row["text"] for row in rows) == Counter([*ODD_TEXTS, *ODD_TEXTS])
+    expected = library_ids(library, [row["text"] for row in rows])
+    assert [np.frombuffer(row["id_bytes"], "<u4").tolist() for row in rows] == expected
+    assert all(row["decoded"] == (row["text"] or "") and row["key"] == "extra" for row in rows)
+
+
 def test_any_ids_decode_as_in_the_library(spark, path, library):
     draw = random.Random(0)
     lists = [[draw.randrange(limit) for _ in range(40)] for limit in [256, 50_257, 60_000] * 30] + [[*range(50_257)]]
