@@ -6,8 +6,6 @@ columns pass through whatever their names, except those that a stage says it rep
 processed whole, each within one task.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,7 @@ from slatewise.llm.quality import keep_quality
 from slatewise.llm.span_examples import annotated_examples
 from slatewise.llm.tables import read_corpus_table
 from slatewise.llm.tokenizing import tokenizer_file
-from slatewise.sources.folders import materialize_result
+from slatewise.sources.folders import RollingTable, discard_scratch, scratch_path
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,8 +69,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and read again by the next stage."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each result is stored as Parquet, read again by the next stage, and released once that stage's own is complete.
+    """
+    docs, latest = read_corpus_table(spark, sf_dir, "documents"), RollingTable(scratch_path(spark, "stages"))
     for _, stage in STAGES:
-        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
+        with discard_scratch(spark):
+            docs = latest.store(stage(spark, docs, sf_dir))
     return docs
