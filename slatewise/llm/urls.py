@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from slatewise.functions.numeric import draw, sigmoid
 from slatewise.llm.calibration import Calibration, calibrate
 from slatewise.llm.tables import text_or_empty
-from slatewise.operators.frames import broadcast_if_small, lookup, lookup_table
+from slatewise.operators.frames import broadcast_if_small, lookup_table
 from slatewise.sources.folders import materialize
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
+# No gram beyond this many of the commonest has more than that fraction of all uses, so none of them is a hot key.
+COMMON_GRAMS = 500_000
 
 _START, _END = "\x02", "\x03"
 _CHANCE_WITHOUT_COUNTS = 1 / 256
@@ -110,21 +112,33 @@ def _smoothed(levels: Column, verdict: str) -> Column:
     return F.aggregate(levels, F.lit(_CHANCE_WITHOUT_COUNTS), blend)
 
 
-def log_ratios(texts: DataFrame, models: MarkovModels) -> DataFrame:
-    """For distinct (key, text): (key, log_ratio), the mean per character of log P(block model) - log P(allow model)."""
+def _with_units(grams: DataFrame, by_gram: DataFrame, common_grams: int) -> DataFrame:
+    """Look each gram up in a stored table. Its commonest rows are broadcast, so only rare grams are ever shuffled."""
+    if by_gram.count() <= common_grams:
+        return grams.join(F.broadcast(by_gram), "gram")
+    common = F.broadcast(materialize(by_gram.orderBy(F.desc("n_uses"), "gram").limit(common_grams)))
+    rare = grams.join(common, "gram", "left_anti").join(broadcast_if_small(by_gram), "gram")
+    return grams.join(common, "gram").unionByName(rare)
+
+
+def log_ratios(texts: DataFrame, models: MarkovModels, common_grams: int = COMMON_GRAMS) -> DataFrame:
+    """For distinct (key, text): (key, log_ratio), the mean per character of log P(block model) - log P(allow model).
+
+    A text's ``common_grams`` are added up before any shuffle. Their number changes the plan but not the result.
+    """
     grams = texts.select("key", _grams(models.order))
     counts = [f"{verdict}{suffix}" for verdict in VERDICTS for suffix in ("", "_total", "_kinds")]
     ratio = F.log(_smoothed(F.col("levels"), BLOCK) / _smoothed(F.col("levels"), ALLOW))
-    by_gram = (
-        _by_context(grams.select("gram").distinct(), models.order)
+    by_gram = materialize(
+        _by_context(grams.groupBy("gram").agg(F.count("*").alias("n_uses")), models.order)
         .join(models.followers, ["context", "follower"], "left")
         .join(models.contexts, "context", "left")
-        .groupBy("gram")
+        .groupBy("gram", "n_uses")
         .agg(F.sort_array(F.collect_list(F.struct("depth", *counts))).alias("levels"))
-        .select("gram", F.rint(ratio * _UNITS_PER_NAT).cast("bigint").alias("units"))
+        .select("gram", "n_uses", F.rint(ratio * _UNITS_PER_NAT).cast("bigint").alias("units"))
     )
     mean = F.sum("units") / F.count("*") / _UNITS_PER_NAT
-    return lookup(grams, by_gram, "gram", "inner").groupBy("key").agg(mean.alias("log_ratio"))
+    return _with_units(grams, by_gram, common_grams).groupBy("key").agg(mean.alias("log_ratio"))
 
 
 def filter_urls(

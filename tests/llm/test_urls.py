@@ -29,12 +29,13 @@ def log_probability(text, examples, order):
     return total
 
 
-def test_log_ratios_match_a_plain_computation(spark):
+@pytest.mark.parametrize("common_grams", [3, 1_000])
+def test_log_ratios_match_a_plain_computation(spark, common_grams):
     allowed, blocked = ["news.example/a", "news.example/b🙂c", "wiki.example/"], ["bets.example/win", "win.example/🙂"]
     examples = [(text, ALLOW) for text in allowed] + [(text, BLOCK) for text in blocked]
     models = fit_markov_models(table(spark, examples, "text string, verdict string"), order=3)
     texts = ["", "news.example/win", "zzz", "🙂🙂c\nd"]
-    found = by_id(log_ratios(table(spark, list(enumerate(texts)), "key int, text string"), models), "key")
+    found = by_id(log_ratios(table(spark, list(enumerate(texts)), "key int, text string"), models, common_grams), "key")
     for key, text in enumerate(texts):
         expected = (log_probability(text, blocked, 3) - log_probability(text, allowed, 3)) / (len(text) + 1)
         assert found[key]["log_ratio"] == pytest.approx(expected, abs=1e-8)
