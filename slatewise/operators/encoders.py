@@ -77,6 +77,11 @@ def label_encode(rows: DataFrame, columns: Sequence[str], shared: bool = False)
     return dictionary_encode(rows, dictionary, fields)
 
 
+def catalogue_codes(items: DataFrame) -> DataFrame:
+    """Add ``item_code``, each distinct item's place by id. Unlike an id of 18 digits, it survives a cast to floats."""
+    return row_index(materialize(items), ["item_id"], "item_code")[0]
+
+
 def item_mentions(log: DataFrame) -> DataFrame:
     """Every mention of an ``item_id`` with its ``place`` in the log: a row's list first, then its reference."""
     shown = F.coalesce(events.shown_items(), F.array())

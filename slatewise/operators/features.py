@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from slatewise.operators import candidates, history, items, logs, properties, sessions
 from slatewise.operators.cooccurrence import AFFINITY, cooccurrence_affinity
 from slatewise.operators.encoders import (
+    catalogue_codes,
     dictionary_encode,
     first_seen_dictionary,
     item_dictionary,
@@ -18,7 +19,7 @@ from slatewise.operators.encoders import (
     means_by_key,
 )
 from slatewise.operators.feature_state import ITEM_COUNTS, FeatureState
-from slatewise.operators.frames import broadcast_if_small, stack
+from slatewise.operators.frames import broadcast_if_small, lookup_table, stack
 from slatewise.operators.ordering import row_index
 from slatewise.operators.profiles import offers
 from slatewise.operators.scaling import gauss_rank, quantile_bins
@@ -70,8 +71,9 @@ POINT_IN_TIME_INPUTS = (
     "price_diff",
     "price_ratio",
 )
+CODED_POINT_IN_TIME_INPUTS = tuple(_ITEM_CODES.get(name, name) for name in POINT_IN_TIME_INPUTS)
 RANKER_INPUTS = (
-    *[_ITEM_CODES.get(name, name) for name in POINT_IN_TIME_INPUTS],
+    *CODED_POINT_IN_TIME_INPUTS,
     *history.USER_HISTORY,
     *CONTEXT_CATEGORIES,
     "last_action",
@@ -146,6 +148,14 @@ def point_in_time_features(log: DataFrame, metadata: DataFrame, *carry: str) ->
     return described.select(*event_key(log), *carry, "clicked_item", "label", *POINT_IN_TIME_INPUTS)
 
 
+def with_catalogue_codes(cands: DataFrame, metadata: DataFrame) -> DataFrame:
+    """Complete ``CODED_POINT_IN_TIME_INPUTS`` with codes that depend on no log. An item without metadata has none."""
+    codes = lookup_table(catalogue_codes(metadata.select("item_id")).select("item_id", "item_code"))
+    for item, code in _ITEM_CODES.items():
+        cands = cands.join(codes.toDF(item, code), item, "left")
+    return cands
+
+
 def _test_sides(lists: DataFrame) -> DataFrame:
     shows_click = F.col("target_index").isNotNull()
     test = lists.where(F.col(IS_TEST) & (shows_click | F.col("reference").isNull()))
