@@ -10,8 +10,10 @@ import logging
 import math
 import unicodedata
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +21,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slatewise.llm.arrays import GOLDEN, offsets_of, ranges, row_numbers, row_runs, to_lists
+from slatewise.llm.arrays import GOLDEN, from_strings, offsets_of, ranges, row_numbers, row_runs, to_lists
 from slatewise.llm.tables import document_key
-from slatewise.llm.texts import SPACE, Folded, code_points, map_texts, translate
+from slatewise.llm.texts import SLICE_BYTES, SPACE, Folded, code_points, map_texts, translate
 from slatewise.operators.frames import lookup, lookup_table, stack
 from slatewise.sources.folders import materialize
 
 _HITS_AT_ONCE = 2**20
 _BANDS_AT_ONCE = 2**13
 _PASSAGES_PER_SECTION = 1_000
+# A task that goes through several blocks holds this much text, so that building each index again costs little.
+_HELD_BYTES = 16 * SLICE_BYTES
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _MATCHES = "matches array<struct<section_id: bigint, edits: int, n_passages: bigint>>"
 # A short item is sought where this many of its first tokens occur.
@@ -47,12 +51,15 @@ class PassageSearch:
     """What counts as a leak. Texts are compared by their words in lower case, joined by single blanks.
 
     Every stretch of ``passage_chars`` in an item is a passage, wherever it starts, so a part of a long item is found
-    too. A shorter item is one passage. A passage may differ by ``edit_rate`` of its length. One pass over the corpus
-    looks for about as much text as ``passages_per_pass`` passages hold end to end.
+    too. A shorter item is one passage. A passage may differ by ``edit_rate`` of its length.
 
     An item of fewer than ``min_chars`` would match by chance that way, so it must agree exactly in its tokens: words,
     symbols and single East Asian characters. It is found anywhere in a document. That is a leak if the item is the
     whole document, or has ``min_tokens`` and half that many different ones; otherwise it is only an *echo*.
+
+    The benchmark is indexed in blocks of about as much text as ``passages_per_pass`` passages hold end to end, and a
+    task passes over its texts once per block. One scan of the corpus carries up to ``bytes_per_scan`` of compressed
+    blocks. Both bound memory, and neither limits what is found.
     """
 
     passage_chars: int = 100
@@ -61,6 +68,7 @@ class PassageSearch:
     q: int = 8
     passages_per_pass: int = 20_000
     min_tokens: int = 5
+    bytes_per_scan: int = 64 * 2**20
 
     def __post_init__(self):
         lengths = np.arange(self.min_chars, self.passage_chars + 1)
@@ -296,19 +304,48 @@ class ShortItemIndex:
         return rows, items, np.zeros(len(rows), np.int32), leaks
 
 
+class _Block(NamedTuple):
+    """As many (section_id, section), or short items, as fit one index. They travel compressed."""
+
+    packed: bytes
+    short: bool
+
+    @classmethod
+    def of(cls, sections: pa.Table, short: bool) -> "_Block":
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, sections.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            stream.write_table(sections.sort_by("section"))
+        return cls(sink.getvalue().to_pybytes(), short)
+
+    def indexed(self, search: PassageSearch) -> tuple[np.ndarray, PassageIndex | ShortItemIndex]:
+        """The ids of the sections, and their index."""
+        sections, build = pa.ipc.open_stream(self.packed).read_all(), ShortItemIndex if self.short else PassageIndex
+        return sections["section_id"].to_numpy(), build(sections["section"].combine_chunks(), search)
+
+
 class _Scanner:
-    """Travels as a block of sections, or of short items, and indexes them on arrival."""
+    """Folds texts once and passes over them for each of its blocks. Only the latest block's index is kept."""
+
+    def __init__(self, blocks: Sequence[_Block], search: PassageSearch):
+        self.blocks, self.search, self.latest = blocks, search, {}
 
-    def __init__(self, block: pa.Table, search: PassageSearch, short: bool):
-        self.ids, self.sections = block["section_id"].combine_chunks(), block["section"].combine_chunks()
-        self.search, self.short, self.index = search, short, None
+    def _matches(self, block: _Block, slices: dict[int, Folded]) -> Iterator[tuple[np.ndarray, ...]]:
+        if block not in self.latest:
+            self.latest.clear()
+            self.latest[block] = block.indexed(self.search)
+        ids, index = self.latest[block]
+        for first_row, text in slices.items():
+            rows, sections, *figures = index.counted_matches(text)
+            yield first_row + rows, ids[sections], *figures
 
     def __call__(self, texts: pa.Array) -> Sequence[pa.Array]:
-        build, fold = (ShortItemIndex, _tokens) if self.short else (PassageIndex, Folded.of)
-        self.index = self.index or build(self.sections, self.search)
-        rows, sections, *figures = self.index.counted_matches(fold(texts))
-        found = pa.StructArray.from_arrays([self.ids.take(sections), *figures], ["section_id", "edits", "n_passages"])
-        return [to_lists(found, offsets_of(np.bincount(rows, minlength=len(texts))))]
+        runs, found = list(row_runs(from_strings(texts)[1], SLICE_BYTES)), []
+        for fold, blocks in groupby(self.blocks, lambda block: _tokens if block.short else Folded.of):
+            slices = {first: fold(texts[first:end]) for first, end in runs}
+            found += [part for block in blocks for part in self._matches(block, slices)]
+        rows, *fields = map(np.concatenate, zip(*found))
+        matches = pa.StructArray.from_arrays(fields, ["section_id", "edits", "n_passages"]).take(np.argsort(rows))
+        return [to_lists(matches, offsets_of(np.bincount(rows, minlength=len(texts))))]
 
 
 def benchmark_sections(benchmark: DataFrame, search: PassageSearch) -> DataFrame:
@@ -336,27 +373,48 @@ def benchmark_sections(benchmark: DataFrame, search: PassageSearch) -> DataFrame
     return items.select("item_id", "kind", F.explode("sections").alias("section")).distinct()
 
 
+def _blocks(sections: DataFrame, search: PassageSearch) -> Iterator[_Block]:
+    """Deal distinct (kind, section, section_id) to blocks, and fetch one at a time. Short items have their own."""
+    sections = sections.where("kind != 'empty'").selectExpr("kind != 'passages' AS short", "section", "section_id")
+    n_chars = defaultdict(int, sections.groupBy("short").agg(F.sum(F.length("section"))).collect())
+    block_chars = search.passages_per_pass * search.passage_chars
+    n_long, n_short = (math.ceil(n_chars[short] / block_chars) for short in (False, True))
+    first, count = F.when(F.col("short"), n_long).otherwise(0), F.when(F.col("short"), n_short).otherwise(n_long)
+    dealt = sections.select("section", "section_id", (first + F.pmod("section_id", count)).alias("block"))
+    stored = materialize(dealt.repartition("block"), ["block"])
+    for number in range(n_long + n_short):
+        block = stored.where(F.col("block") == number).drop("block").toArrow()
+        if block.num_rows:
+            yield _Block.of(block, short=number >= n_long)
+
+
+def _loads(blocks: Iterable[_Block], n_bytes: int) -> Iterator[list[_Block]]:
+    """Consecutive blocks whose measured size fits ``n_bytes``; a larger block goes alone."""
+    load = []
+    for block in blocks:
+        if load and sum(len(one.packed) for one in [*load, block]) > n_bytes:
+            yield load
+            load = []
+        load.append(block)
+    if load:
+        yield load
+
+
 def _section_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
     """(key, section_id, edits, n_passages), and all (section_id, item_id). Equal sections are sought once."""
     named = benchmark_sections(benchmark, search).withColumn("section_id", F.xxhash64("kind", "section"))
     members = materialize(named)
-    sections = materialize(members.drop("item_id").distinct())
     n_items = defaultdict(int, members.select("kind", "item_id").distinct().groupBy("kind").count().collect())
-    n_chars = defaultdict(int, sections.groupBy("kind").agg(F.sum(F.length("section"))).collect())
     if n_items["empty"] or n_items["whole"]:
         message = "Of %d benchmark items, %d have no word or symbol and take no part, and %d only leak as whole texts"
         _log.warning(message, sum(n_items.values()), n_items["empty"], n_items["whole"])
     keyed = docs.select(document_key(docs).alias("key"), "text")
 
     found = [keyed.limit(0).select("key", F.lit(None).cast(_MATCHES.partition(" ")[2]).alias("matches"))]
-    for short, kinds in [(False, ["passages"]), (True, ["distinctive", "whole"])]:
-        chosen = sections.where(F.col("kind").isin(kinds)).select("section", "section_id")
-        n_passes = math.ceil(sum(n_chars[kind] for kind in kinds) / (search.passages_per_pass * search.passage_chars))
-        for number in range(n_passes):
-            block = chosen.where(F.pmod(F.xxhash64("section"), F.lit(n_passes)) == number).toArrow()
-            if block.num_rows:
-                scanned = map_texts(keyed, _Scanner(block.sort_by("section"), search, short), _MATCHES)
-                found.append(materialize(scanned.where(F.size("matches") > 0).select("key", "matches")))
+    for load in _loads(_blocks(members.drop("item_id").distinct(), search), search.bytes_per_scan):
+        held = _HELD_BYTES if len(load) > 1 else SLICE_BYTES
+        scanned = map_texts(keyed, _Scanner(load, search), _MATCHES, slice_bytes=held)
+        found.append(materialize(scanned.where(F.size("matches") > 0).select("key", "matches")))
     matches = stack(found).select("key", F.inline("matches")).distinct()
     return matches, members.select("section_id", "item_id")
 
@@ -364,9 +422,9 @@ def _section_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearc
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per distinct document and item in it: its ``key``, ``item_id``, ``n_passages`` and the fewest ``edits``.
 
-    An echo has no passages. Items of equal text each get their row. The corpus is not shuffled. A benchmark too large
-    for one index takes several passes, one block at a time, and short items have blocks of their own. A warning counts
-    the items that take no part or only leak as whole documents.
+    An echo has no passages. Items of equal text each get their row. The corpus is not shuffled, and is read once for
+    every ``search.bytes_per_scan`` of compressed benchmark. A warning counts the items that take no part or only leak
+    as whole documents.
     """
     matches = lookup(*_section_matches(docs, benchmark, search), "section_id", "inner")
     return matches.groupBy("key", "item_id").agg(F.sum("n_passages").alias("n_passages"), F.min("edits").alias("edits"))

@@ -18,7 +18,21 @@ SLICE_BYTES = 2**20
 SPACE = ord(" ")
 
 # A batch lies in several buffers outside the heap at once, and neither the JVM nor Python gives those back soon.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * SLICE_BYTES)}
+_BATCH_BYTES = 4 * SLICE_BYTES
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(_BATCH_BYTES)}
+
+
+def gather_batches(batches: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
+    """Join consecutive batches while they fit ``size`` bytes; a larger batch stays by itself."""
+    held, n_bytes = [], 0
+    for batch in batches:
+        if held and n_bytes + batch.nbytes > size:
+            yield pa.concat_arrays(held)
+            held, n_bytes = [], 0
+        held.append(batch)
+        n_bytes += batch.nbytes
+    if held:
+        yield pa.concat_arrays(held)
 
 
 def text_kernel(
@@ -34,7 +48,7 @@ def text_kernel(
     names = schema.names
 
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
+        for batch in gather_batches(batches, slice_bytes) if slice_bytes > _BATCH_BYTES else batches:
             for first, end in row_runs(from_strings(batch.field(0))[1], slice_bytes):
                 yield pa.StructArray.from_arrays(kernel(*batch[first:end].flatten()), names)
         pa.default_memory_pool().release_unused()
