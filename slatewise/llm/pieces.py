@@ -6,6 +6,7 @@ exactly its probability. Each draw is a hash of the seed, the row's key and the
 does not depend on partitioning, batching or retries.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,8 @@ _BLANK_MARK = "▁"
 # So low that a raw byte is drawn only where no piece covers its character.
 _BYTE_LOG_WEIGHT = -1000.0
 _IDS_AT_ONCE = 2**19
+# With this few paths left, a step for all of them costs more than a draw at every byte that they have yet to cross.
+_FEW_PATHS = 16
 
 
 class PieceVocabulary(NamedTuple):
@@ -116,7 +119,7 @@ class Lattice:
         self.beginning = len(data)
         node_of = np.empty(len(data), np.int64)
         node_of[np.argsort(depths.astype(np.min_scalar_type(depths.max())), kind="stable")] = np.arange(len(data))
-        self.last_nodes = node_of[offsets[1:] - 1]
+        self.node_of, self.first_bytes, self.last_nodes = node_of, offsets[:-1], node_of[offsets[1:] - 1]
 
         found = vocabulary.occurrences(data, offsets)
         degrees = np.zeros(len(data), np.int64)
@@ -136,10 +139,11 @@ class Lattice:
     def _filter(self, scores: np.ndarray, layers: np.ndarray, degrees: np.ndarray) -> np.ndarray:
         """For each edge, the probability of arriving at its node by it or by an earlier edge."""
         totals = np.zeros(self.beginning + 1)
-        for first, end in zip(layers.tolist(), layers[1:].tolist()):
-            edges = slice(self.first_edges[first], self.first_edges[end])
-            scores[edges] += totals[self.sources[edges]]
-            totals[first:end] = np.logaddexp.reduceat(scores[edges], self.first_edges[first:end] - edges.start)
+        within_layer = self.first_edges[:-1] - np.repeat(self.first_edges[layers[:-1]], np.diff(layers))
+        for (first, end), (low, high) in zip(pairwise(layers.tolist()), pairwise(self.first_edges[layers].tolist())):
+            arriving = scores[low:high]
+            arriving += totals[self.sources[low:high]]
+            totals[first:end] = np.logaddexp.reduceat(arriving, within_layer[first:end])
         cumulative = np.exp(scores - np.repeat(totals[:-1], degrees))
         edges, left = self.first_edges[:-1], degrees
         while len(edges):
@@ -159,13 +163,31 @@ class Lattice:
         return self.pieces[edges], self.sources[edges]
 
 
+def _draws(places: np.ndarray) -> np.ndarray:
+    """A uniform number for each sum of a row's seed and a place in its text."""
+    return (mix(places.view(np.uint64) * GOLDEN) >> np.uint64(11)) * 2.0**-53
+
+
+def _visited(steps: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places met on going back by ``steps`` from the last place of each row. Jumps double from pass to pass."""
+    outside = len(steps)
+    jumps = np.arange(outside) - steps
+    jumps = np.append(np.where(jumps < np.repeat(offsets[:-1], np.diff(offsets)), outside, jumps), outside)
+    met = offsets[1:] - 1
+    while (inside := jumps[met] != outside).any():
+        met, jumps = np.append(met, jumps[met[inside]]), jumps[jumps]
+    return met
+
+
 def sample_paths(
     texts: pa.Array, seeds: np.ndarray, vocabulary: PieceVocabulary, alpha: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """One sampled segmentation per text: all ids and their offsets.
 
     Every path crosses the gap between two bytes that are neighbours in no piece. The lattice falls apart there into
-    short strings, and each distinct one is filtered once and sampled at every place where it occurs.
+    short strings, and each distinct one is filtered once and sampled at every place where it occurs. The last few
+    paths, those through the longest strings, are finished at once: a draw depends on its place alone, so it can be
+    made before it is known whether the path comes by.
     """
     data, offsets = from_strings(texts)
     filled = np.diff(offsets) > 0
@@ -180,12 +202,20 @@ def sample_paths(
     # Adding a place in the batch to such a number gives the row's seed plus the place in its own text.
     streams = np.repeat(seeds - offsets[:-1], np.diff(np.searchsorted(chunks.bounds, offsets)))
     ending_at = np.full(len(data) + 1, -1, np.int32)
-    while len(nodes):
-        draws = (mix((streams + ends).view(np.uint64) * GOLDEN) >> np.uint64(11)) * 2.0**-53
-        pieces, nodes = lattice.step_back(nodes, draws)
+    while len(nodes) > _FEW_PATHS:
+        pieces, nodes = lattice.step_back(nodes, _draws(streams + ends))
         ending_at[ends] = pieces
         open_ = np.flatnonzero(nodes != lattice.beginning)
         nodes, ends, streams = nodes[open_], ends[open_] - lengths[pieces[open_]], streams[open_]
+
+    unfinished = np.searchsorted(chunks.bounds, ends) - 1
+    starts = chunks.bounds[unfinished]
+    n_left = ends - starts
+    nodes = lattice.node_of[ranges(lattice.first_bytes[chunks.which[unfinished]], n_left)]
+    ends = ranges(starts + 1, n_left)
+    pieces, _ = lattice.step_back(nodes, _draws(np.repeat(streams, n_left) + ends))
+    on_path = _visited(lengths[pieces], offsets_of(n_left))
+    ending_at[ends[on_path]] = pieces[on_path]
     places = np.flatnonzero(ending_at >= 0)
     return ending_at[places], np.searchsorted(places, offsets, "right")
 
@@ -196,7 +226,7 @@ def sample_pieces(docs: DataFrame, model: str, key: str = "doc_id", alpha: float
     A segmentation is drawn in proportion to its probability to the power ``alpha``; pass another ``seed`` for each
     epoch. Texts are not normalised, and a blank is put first, as SentencePiece does. A null or empty text has no
     pieces. Rows with equal keys, null among them, and equal texts get equal ids. Nothing is shuffled. Time and memory
-    grow in proportion to a text's length; a long run without blanks is some 40 times slower than prose.
+    grow in proportion to a text's length; a long run without blanks is filtered byte by byte, far slower than prose.
     """
     vocabulary = PieceVocabulary.load(model)
 

@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from slatewise.llm import pieces
 from slatewise.llm.jobs import PIECE_MODEL, sampled_pieces
 from slatewise.llm.pieces import PieceVocabulary, decode_pieces, sample_paths, sample_pieces
 from slatewise.llm.tokenizing import tokenizer_file
@@ -56,6 +57,17 @@ def test_any_text_decodes_without_loss(vocabulary, library, texts):
     assert [library.decode(ids[start:end].tolist()) for start, end in zip(offsets, offsets[1:])] == texts
 
 
+@pytest.mark.parametrize("few_paths", [3, 10**6], ids=["the longest runs", "all strings"])
+def test_finishing_paths_at_once_equals_walking_them_piece_by_piece(vocabulary, monkeypatch, few_paths):
+    texts = pa.array(["-" * 3_000, "", f"{prose(1, 40)} {'=' * 700} é {'ab' * 400}", "-" * 3_000, " " * 500, "x"])
+
+    def sampled(limit):
+        monkeypatch.setattr(pieces, "_FEW_PATHS", limit)
+        return [part.tolist() for part in sample_paths(texts, np.arange(len(texts)) * 10**9, vocabulary, 0.3)]
+
+    assert sampled(few_paths) == sampled(0)
+
+
 def test_a_segmentation_depends_on_key_and_seed_alone(spark, model):
     docs = documents(spark, [prose(0, 200)] * 6 + [prose(seed, seed) for seed in range(30)])
     first = by_id(sample_pieces(docs, model))
