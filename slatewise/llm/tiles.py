@@ -5,6 +5,7 @@ A small group is one tile. A large one is hashed into blocks, and every two bloc
 copies costs linear time. The same goes for members that are known *not* to be linked to each other.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from itertools import accumulate
 
@@ -14,7 +15,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slatewise.llm.arrays import offsets_of
-from slatewise.operators.frames import lookup, spread
+from slatewise.operators.frames import broadcast_if_small, spread
+from slatewise.sources.folders import materialize
+
+_KINDS = ("settled", "open", "aloof")
+# Finer blocks would cost more in repeated members than their tiles save.
+_MOST_PARTS = 16
 
 
 def whole_groups(members: DataFrame) -> DataFrame:
@@ -22,20 +28,31 @@ def whole_groups(members: DataFrame) -> DataFrame:
     return members.withColumns({"low": F.lit(0), "high": F.lit(0), "second": F.lit(False)})
 
 
+def _parts_per_block(loads: DataFrame) -> int:
+    """How finely to cut blocks, so that every task gets about one tile. They stay whole if there are tiles enough."""
+    n_tasks = int(loads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    full_tiles = loads.selectExpr("sum(open * (open / 2 + settled + aloof) + settled * aloof)").first()[0]
+    return min(max(int(math.sqrt(n_tasks / full_tiles)), 1), _MOST_PARTS) if full_tiles else 1
+
+
 def split_groups(members: DataFrame, load: Column, aloof: Column | None = None) -> DataFrame:
     """Repeat each member for the tiles of its block. ``load`` is the share of a block that a member fills.
 
-    Blocks hold settled members, then open ones, then those that are ``aloof``, no two of which can be linked.
+    Blocks hold settled members, then open ones, then those that are ``aloof``, no two of which can be linked. They are
+    made smaller where full ones would leave the work of all groups to a few tasks.
     """
     kinds = F.when(F.col("settled"), 0).when(F.lit(False) if aloof is None else aloof, 2).otherwise(1)
     kind, block, partner = F.col("kind"), F.col("block"), F.col("partner")
     members = members.withColumn("kind", kinds)
-    sizes = [F.ceil(F.sum(F.when(kind == own, load).otherwise(0))).cast("int") for own in range(3)]
-    blocks = members.groupBy("group").agg(F.array(*accumulate(sizes, initial=F.lit(0))).alias("starts"))
+    sums = [F.sum(F.when(kind == own, load).otherwise(0)).alias(name) for own, name in enumerate(_KINDS)]
+    loads = materialize(members.groupBy("group").agg(*sums))
+    n_parts = _parts_per_block(loads)
+    sizes = [F.ceil(F.col(name) * n_parts).cast("int") for name in _KINDS]
+    blocks = broadcast_if_small(loads).select("group", F.array(*accumulate(sizes, initial=F.lit(0))).alias("starts"))
     start, end = F.get("starts", kind), F.get("starts", kind + 1)
     first, after_last = F.expr("starts[IF(kind = 0, 1, 0)]"), F.expr("starts[IF(kind = 2, 2, 3)]")
     return (
-        lookup(members, blocks, "group", "inner")
+        members.join(blocks, "group")
         .withColumn("block", start + F.pmod(F.hash("set_id"), end - start))
         .withColumn("partner", F.explode(F.when(first < after_last, F.sequence(first, after_last - 1))))
         .withColumns({"low": F.least(block, partner), "high": F.greatest(block, partner), "second": block > partner})
