@@ -19,8 +19,8 @@ from slatewise.operators.frames import broadcast_if_small, lookup_table
 from slatewise.sources.folders import materialize
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
-# No gram beyond this many of the commonest has more than that fraction of all uses, so none of them is a hot key.
-COMMON_GRAMS = 500_000
+# No gram or URL beyond this many of the commonest has more than that fraction of all uses, so none is a hot key.
+COMMON_KEYS = 500_000
 
 _START, _END = "\x02", "\x03"
 _CHANCE_WITHOUT_COUNTS = 1 / 256
@@ -112,21 +112,23 @@ def _smoothed(levels: Column, verdict: str) -> Column:
     return F.aggregate(levels, F.lit(_CHANCE_WITHOUT_COUNTS), blend)
 
 
-def _with_units(grams: DataFrame, by_gram: DataFrame, common_grams: int) -> DataFrame:
-    """Look each gram up in a stored table. Its commonest rows are broadcast, so only rare grams are ever shuffled."""
-    if by_gram.count() <= common_grams:
-        return grams.join(F.broadcast(by_gram), "gram")
-    common = F.broadcast(materialize(by_gram.orderBy(F.desc("n_uses"), "gram").limit(common_grams)))
-    rare = grams.join(common, "gram", "left_anti").join(broadcast_if_small(by_gram), "gram")
-    return grams.join(common, "gram").unionByName(rare)
+def _join_by_frequency(rows: DataFrame, stored: DataFrame, on: str, uses: str, n_common: int) -> DataFrame:
+    """Look each row up in a stored table. The keys of most ``uses`` are broadcast, so only rare ones are shuffled."""
+    if stored.count() <= n_common:
+        return rows.join(F.broadcast(stored), on)
+    common = F.broadcast(materialize(stored.orderBy(F.desc(uses), on).limit(n_common)))
+    rare = rows.join(common, on, "left_anti").join(broadcast_if_small(stored), on)
+    return rows.join(common, on).unionByName(rare)
 
 
-def log_ratios(texts: DataFrame, models: MarkovModels, common_grams: int = COMMON_GRAMS) -> DataFrame:
-    """For distinct (key, text): (key, log_ratio), the mean per character of log P(block model) - log P(allow model).
+def log_ratios(texts: DataFrame, models: MarkovModels, common_grams: int = COMMON_KEYS) -> DataFrame:
+    """Replace ``text`` by ``log_ratio``, its mean per character of log P(block model) - log P(allow model).
 
-    A text's ``common_grams`` are added up before any shuffle. Their number changes the plan but not the result.
+    The other columns must tell the rows apart. A text's ``common_grams`` are added up before any shuffle. Their number
+    changes the plan but not the result.
     """
-    grams = texts.select("key", _grams(models.order))
+    owner = texts.drop("text").columns
+    grams = texts.select(*owner, _grams(models.order))
     counts = [f"{verdict}{suffix}" for verdict in VERDICTS for suffix in ("", "_total", "_kinds")]
     ratio = F.log(_smoothed(F.col("levels"), BLOCK) / _smoothed(F.col("levels"), ALLOW))
     by_gram = materialize(
@@ -138,7 +140,8 @@ def log_ratios(texts: DataFrame, models: MarkovModels, common_grams: int = COMMO
         .select("gram", "n_uses", F.rint(ratio * _UNITS_PER_NAT).cast("bigint").alias("units"))
     )
     mean = F.sum("units") / F.count("*") / _UNITS_PER_NAT
-    return _with_units(grams, by_gram, common_grams).groupBy("key").agg(mean.alias("log_ratio"))
+    scored = _join_by_frequency(grams, by_gram, "gram", "n_uses", common_grams)
+    return scored.groupBy(*owner).agg(mean.alias("log_ratio"))
 
 
 def filter_urls(
@@ -148,6 +151,7 @@ def filter_urls(
     order: int = 6,
     block_above: float = 0.5,
     held_out_share: float = 0.2,
+    common_keys: int = COMMON_KEYS,
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict``, ``log_ratio`` and ``block_probability``, replacing namesakes.
 
@@ -155,6 +159,8 @@ def filter_urls(
     URLs, exceeds ``block_above``. The models read all that follows ``://``, and count a repeated URL once. A null URL
     or one without ``://`` is judged as the empty text. If no ruled URL is held out, every probability is one half,
     which by default allows. An empty table stays empty.
+
+    The ``common_keys`` most repeated grams and URLs are broadcast, so the pages of a hot URL never meet in one task.
     """
     address = F.col(url)
     parsed = (
@@ -167,11 +173,12 @@ def filter_urls(
         .withColumns({"text": F.concat("host", "rest"), "ruled": longest_rule(F.col("host"), F.col("path"), rules)})
         .withColumn("key", F.unhex(F.md5("text")))
     )
-    urls = materialize(parsed.select("key", "text", "ruled.verdict").distinct())
-    ruled, held_out = urls.where(F.col("verdict").isNotNull()), draw(0, "key") < held_out_share
+    copies = parsed.select("key", "text", "ruled.verdict")
+    urls = materialize(copies.groupBy(*copies.columns).agg(F.count("*").alias("n_pages")))
+    ruled, held_out = F.col("verdict").isNotNull(), draw(0, "key") < held_out_share
 
-    scores = lookup_table(log_ratios(urls, fit_markov_models(ruled.where(~held_out), order)))
-    trial = ruled.where(held_out).join(scores, "key")
+    scores = materialize(log_ratios(urls, fit_markov_models(urls.where(ruled & ~held_out), order), common_keys))
+    trial = scores.where(ruled & held_out)
     fitted = calibrate(trial, F.col("log_ratio"), F.col("verdict") == BLOCK, F.lit(BLOCK)).get(BLOCK, Calibration())
 
     chance = sigmoid(fitted.log_odds(F.col("log_ratio")))
@@ -184,4 +191,5 @@ def filter_urls(
         "block_probability": chance,
     }
     kept = [F.col("page")[name].alias(name) for name in pages.columns if name.lower() not in added]
-    return parsed.join(scores, "key", "left").select(*kept, *[value.alias(name) for name, value in added.items()])
+    scored = _join_by_frequency(parsed, scores.drop("verdict"), "key", "n_pages", common_keys)
+    return scored.select(*kept, *[value.alias(name) for name, value in added.items()])

@@ -2,10 +2,11 @@ import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from slatewise.llm.jobs import URL_RULES, URL_RULES_SQL, url_verdicts
 from slatewise.llm.urls import ALLOW, BLOCK, UrlRule, filter_urls, fit_markov_models, log_ratios
-from tests.helpers import assert_same_table
+from tests.helpers import assert_same_table, settings
 from tests.llm.corpus import by_id, corpus_sql, physical_plan, prose, table
 
 PAGES = "page_id bigint, url string"
@@ -53,6 +54,19 @@ def test_the_models_carry_the_rules_over_to_other_hosts(spark):
     assert "Python" not in physical_plan(judged)
 
 
+def test_the_pages_of_hot_urls_stay_spread_where_scores_are_too_many_to_broadcast(spark):
+    hot = "http://example.org/es/hot"
+    rare = "concat('http://example.org/', IF(id % 2 = 0, 'es/', 'fr/'), id)"
+    pages = spark.range(600, numPartitions=4).selectExpr(
+        "id AS page_id", f"CASE id % 3 WHEN 0 THEN '{hot}' WHEN 1 THEN {rare} END AS url"
+    )
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        split = filter_urls(pages, URL_RULES, common_keys=2).withColumn("task", F.spark_partition_id()).toArrow()
+    loads = Counter((row["url"], row["task"]) for row in split.to_pylist() if row["url"] in (hot, None))
+    assert list(loads.values()) == [50] * 8
+    assert_same_table(split.drop_columns("task"), filter_urls(pages, URL_RULES).toArrow())
+
+
 def test_hosts_paths_and_rules_of_odd_urls(spark):
     cases = {
         "https://WWW.Example.ORG/en/12?x=/es/": ("www.example.org", "/en/12", "example.org/en/1", BLOCK),
