@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from slatewise.plans import rating_models
 from slatewise.plans.catalog import JOBS
 from slatewise.sources import folders
 from tests.helpers import settings
@@ -30,3 +31,23 @@ def test_candidates_meet_their_items_without_the_key_of_their_list(shuffles_of,
     by_item = [columns for columns, keys in shuffles_of(job) if keys.startswith("hashpartitioning(item_id")]
     priced = [columns for columns in by_item if "price#" in columns]
     assert priced and not any("session_id" in columns for columns in priced)
+
+
+def test_a_network_s_weights_are_shuffled_as_they_are_and_not_as_sums(shuffles_of):
+    shuffles = shuffles_of("rating_neural_model")
+    by_feature = [columns for columns, keys in shuffles if keys.startswith("hashpartitioning(feature")]
+    assert any("uses#" in columns for columns in by_feature) and not any("sum#" in columns for columns in by_feature)
+
+
+def test_large_trials_run_one_after_the_other(spark, small, monkeypatch):
+    steps = []
+
+    def trial(liked, *options):
+        steps.append(options[-1])
+        stored = folders.materialize(liked)
+        steps.append(options[-1])
+        return stored
+
+    monkeypatch.setattr(rating_models, "RATINGS_PER_CORE", 0)
+    monkeypatch.setattr(rating_models, "_network_trial", trial)
+    assert len(rating_models._network_trials(spark, small, 1, 0, 3)) == 3 and steps == [0, 0, 1, 1, 2, 2]
