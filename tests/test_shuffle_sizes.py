@@ -4,9 +4,12 @@ import re
 
 import pytest
 
+from slatewise.operators import slates
+from slatewise.operators.candidates import shown_lists
 from slatewise.plans import rating_models
 from slatewise.plans.catalog import JOBS
 from slatewise.sources import folders
+from slatewise.sources.tables import read_table
 from tests.helpers import settings
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": -1}
@@ -51,3 +54,10 @@ def test_large_trials_run_one_after_the_other(spark, small, monkeypatch):
     monkeypatch.setattr(rating_models, "RATINGS_PER_CORE", 0)
     monkeypatch.setattr(rating_models, "_network_trial", trial)
     assert len(rating_models._network_trials(spark, small, 1, 0, 3)) == 3 and steps == [0, 0, 1, 1, 2, 2]
+
+
+def test_a_slot_returns_to_its_slate_with_one_code_and_not_a_column_per_slot(spark, small, capsys):
+    lists = shown_lists(read_table(spark, small, "train_log"))
+    with settings(spark, NO_BROADCAST):
+        slates.encode_slates(lists, folders.materialize(slates.slate_dictionary(lists))).explain("formatted")
+    assert max(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out))) < 10
