@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from slatewise.operators import slates
+from slatewise.operators import frames, slates
 from slatewise.operators.candidates import shown_lists
 from slatewise.plans import rating_models
 from slatewise.plans.catalog import JOBS
@@ -61,3 +61,10 @@ def test_a_slot_returns_to_its_slate_with_one_code_and_not_a_column_per_slot(spa
     with settings(spark, NO_BROADCAST):
         slates.encode_slates(lists, folders.materialize(slates.slate_dictionary(lists))).explain("formatted")
     assert max(map(int, re.findall(r"\) Exchange\nInput \[(\d+)\]", capsys.readouterr().out))) < 10
+
+
+@pytest.mark.parametrize("job", ["session_context", "session_ranks", "item_dwell_recency", "session_item_counts"])
+def test_more_events_are_shared_among_more_tasks(spark, small, shuffles_of, monkeypatch, job):
+    monkeypatch.setattr(frames, "ROWS_PER_TASK", read_table(spark, small, "train_log").count() // 100)
+    counts = [re.match(r"hashpartitioning\(session_id#\d+, (\d+)\)", keys) for _, keys in shuffles_of(job)]
+    assert max(int(count[1]) for count in counts if count) > 25
