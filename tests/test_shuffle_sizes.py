@@ -68,3 +68,9 @@ def test_more_events_are_shared_among_more_tasks(spark, small, shuffles_of, monk
     monkeypatch.setattr(frames, "ROWS_PER_TASK", read_table(spark, small, "train_log").count() // 100)
     counts = [re.match(r"hashpartitioning\(session_id#\d+, (\d+)\)", keys) for _, keys in shuffles_of(job)]
     assert max(int(count[1]) for count in counts if count) > 25
+
+
+def test_a_slate_s_items_are_looked_up_without_its_key_or_prices(shuffles_of):
+    shuffles = shuffles_of("slate_training_table")
+    by_item = [columns for columns, keys in shuffles if keys.startswith("hashpartitioning(item_id")]
+    assert by_item and not any(re.search("session_id|price", columns) for columns in by_item)
