@@ -1,5 +1,6 @@
 """Linear and factor models that predict likes from indicators of users, movies and genres."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.ml import Pipeline
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slatewise.functions.vectors import indicator_vector
 from slatewise.models.sparse_logistic import SparseLogistic
-from slatewise.operators.frames import lookup
+from slatewise.operators.frames import ROWS_PER_TASK, lookup
 from slatewise.operators.ordering import row_index
 from slatewise.sources.folders import materialize
 
@@ -70,6 +71,9 @@ def wide_and_factor_model(
         commonest = train.agg(Summarizer.sum(F.col(indicators))).first()[0].toArray().max()
         step = n_rows / (2 * float(commonest) + 4)
         regressor = FMRegressor(solver="gd", stepSize=step, regParam=4 / n_rows, **factors, **shared)
+    if mode != "wide":
+        # At every step each task shuffles a gradient as large as the model, however few rows it has.
+        train = train.coalesce(math.ceil(n_rows / ROWS_PER_TASK))
     model = regressor.fit(train.withColumns({"label": F.col("label") - mean, "_one": F.lit(1.0)}))
     shifted = (F.col(score) + mean).alias(score)
     return lambda rows: model.transform(rows.withColumn("_one", F.lit(1.0))).select(*rows.columns, shifted)

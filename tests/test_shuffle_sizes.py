@@ -3,7 +3,9 @@
 import re
 
 import pytest
+from pyspark.ml.functions import array_to_vector
 
+from slatewise.models import likes
 from slatewise.operators import frames, slates
 from slatewise.operators.candidates import shown_lists
 from slatewise.plans import rating_models
@@ -74,3 +76,12 @@ def test_a_slate_s_items_are_looked_up_without_its_key_or_prices(shuffles_of):
     shuffles = shuffles_of("slate_training_table")
     by_item = [columns for columns, keys in shuffles if keys.startswith("hashpartitioning(item_id")]
     assert by_item and not any(re.search("session_id|price", columns) for columns in by_item)
+
+
+def test_a_factor_model_has_as_many_gradients_to_add_as_its_rows_call_for(spark, monkeypatch):
+    tasks = []
+    monkeypatch.setattr(likes, "ROWS_PER_TASK", 50)
+    monkeypatch.setattr(likes.FMRegressor, "fit", lambda _, rows: tasks.append(rows.rdd.getNumPartitions()))
+    rows = spark.range(100, numPartitions=12).selectExpr("id % 2 AS label", "array(double(id)) AS x")
+    likes.wide_and_factor_model(rows.withColumn("x", array_to_vector("x")), "x", "deep")
+    assert tasks == [2]
