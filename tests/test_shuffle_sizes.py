@@ -85,3 +85,10 @@ def test_a_factor_model_has_as_many_gradients_to_add_as_its_rows_call_for(spark,
     rows = spark.range(100, numPartitions=12).selectExpr("id % 2 AS label", "array(double(id)) AS x")
     likes.wide_and_factor_model(rows.withColumn("x", array_to_vector("x")), "x", "deep")
     assert tasks == [2]
+
+
+def test_a_single_log_is_shuffled_by_session_once(shuffles_of):
+    shuffles = shuffles_of("store_feature_state")
+    assert shuffles and not any(re.match(r"hashpartitioning\((false|true), session_id", keys) for _, keys in shuffles)
+    by_last_click = [columns for columns, keys in shuffles if keys.startswith("hashpartitioning(last_click_item")]
+    assert by_last_click and not any("item_list" in columns for columns in by_last_click)
