@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from slatewise.functions.numeric import sigmoid
-from slatewise.operators.frames import constant_rows
+from slatewise.operators.frames import broadcast_if_small, complete_rows, constant_rows
 from slatewise.operators.key_store import KeyStore
 from slatewise.sources.batches import BatchedTable
 from slatewise.sources.folders import child, materialize
@@ -90,10 +90,15 @@ def incremental_logistic(
         model = IncrementalLogistic(model.inputs, curvature, np.array(state.pull))
 
     for batch in batches:
-        unseen = materialize(learnt.unseen(batch.select(*keys).distinct(), done))
-        if unseen.isEmpty():
+        arrived = materialize(batch.select(*keys).distinct())
+        unseen = materialize(learnt.unseen(arrived, done))
+        if not (n_unseen := unseen.count()):
             continue
-        model = model.update(batch.join(unseen, keys, "left_semi"))
+        # A batch is usually new as a whole, and then its rows need not meet their keys.
+        if n_unseen == arrived.count():
+            model = model.update(complete_rows(batch, keys))
+        else:
+            model = model.update(batch.join(broadcast_if_small(unseen), keys, "left_semi"))
         state = {"curvature": model.curvature.ravel().tolist(), "pull": model.pull.tolist()}
         # Keys count only once the state of the same number is complete.
         learnt.write(unseen, len(done))

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.ml.functions import array_to_vector
 
-from slatewise.models import likes
+from slatewise.models import incremental, likes
 from slatewise.operators import frames, slates
 from slatewise.operators.candidates import shown_lists
 from slatewise.plans import rating_models
@@ -92,3 +92,12 @@ def test_a_single_log_is_shuffled_by_session_once(shuffles_of):
     assert shuffles and not any(re.match(r"hashpartitioning\((false|true), session_id", keys) for _, keys in shuffles)
     by_last_click = [columns for columns, keys in shuffles if keys.startswith("hashpartitioning(last_click_item")]
     assert by_last_click and not any("item_list" in columns for columns in by_last_click)
+
+
+def test_the_rows_of_a_wholly_new_batch_are_not_joined_to_their_keys(spark, tmp_path, monkeypatch, capsys):
+    learnt = []
+    monkeypatch.setattr(incremental.IncrementalLogistic, "update", lambda model, rows: learnt.append(rows) or model)
+    rows = spark.range(40, numPartitions=2).selectExpr("id div 2 AS key", "id AS x", "int(id % 2) AS label")
+    incremental.incremental_logistic([rows.where("key < 5"), rows], ["key"], ["x"], str(tmp_path))
+    learnt[0].explain()
+    assert "Join" not in capsys.readouterr().out and [batch.count() for batch in learnt] == [10, 30]
