@@ -101,3 +101,10 @@ def test_the_rows_of_a_wholly_new_batch_are_not_joined_to_their_keys(spark, tmp_
     incremental.incremental_logistic([rows.where("key < 5"), rows], ["key"], ["x"], str(tmp_path))
     learnt[0].explain()
     assert "Join" not in capsys.readouterr().out and [batch.count() for batch in learnt] == [10, 30]
+
+
+@pytest.mark.parametrize("job", ["logistic_click_model"])
+def test_lists_meet_a_large_item_table_whole(shuffles_of, job):
+    shuffles = shuffles_of(job)
+    assert shuffles and not any("item_id#" in columns and "impression_index#" in columns for columns, _ in shuffles)
+    assert not any("item_id#" in columns and "label#" in columns for columns, _ in shuffles)
