@@ -8,6 +8,8 @@ from slatewise.functions.events import source
 from slatewise.operators import encoders, features, scaling, slates
 from slatewise.operators.candidates import (
     candidates,
+    described_candidates,
+    narrow_lists,
     price_deviation,
     price_rank,
     priced_lists,
@@ -15,7 +17,7 @@ from slatewise.operators.candidates import (
     training_candidates,
 )
 from slatewise.operators.flags import one_hot
-from slatewise.operators.frames import lookup_table, value_distribution
+from slatewise.operators.frames import value_distribution
 from slatewise.operators.logs import (
     clickouts,
     distinct_events,
@@ -94,11 +96,12 @@ def one_hot_context(spark: SparkSession, data: str, as_columns: bool = False, as
 def target_mean_encoding(spark: SparkSession, data: str) -> DataFrame:
     """Give each masked test candidate the training click rate and mean price of its categories."""
     train, test, metadata = read_tables(spark, data, "train_log", "test_log", "item_metadata")
-    stars = lookup_table(item_quality(metadata).select("item_id", "star"))
-    fitting = training_candidates(split_location(train)).join(stars, "item_id", "left")
-    targets = price_rank(candidates(priced_lists(split_location(prediction_targets(test)))))
+    stars = materialize(item_quality(metadata).select("item_id", "star"))
+    context = ("platform", "device", "country")
+    fitting = training_candidates(split_location(train), stars, context)
+    masked = narrow_lists(priced_lists(split_location(prediction_targets(test))), *context)
     means = features.LABEL_MEANS | features.PRICE_MEANS
-    encoded = encoders.mean_encode(targets.join(stars, "item_id", "left"), encoders.fit_means(fitting, means))
+    encoded = encoders.mean_encode(price_rank(described_candidates(masked, stars)), encoders.fit_means(fitting, means))
     return encoded.select(*CANDIDATE_KEY, "item_id", *means)
 
 
