@@ -103,7 +103,7 @@ def test_the_rows_of_a_wholly_new_batch_are_not_joined_to_their_keys(spark, tmp_
     assert "Join" not in capsys.readouterr().out and [batch.count() for batch in learnt] == [10, 30]
 
 
-@pytest.mark.parametrize("job", ["logistic_click_model", "target_mean_encoding"])
+@pytest.mark.parametrize("job", ["logistic_click_model", "target_mean_encoding", "pointwise_training_table"])
 def test_lists_meet_a_large_item_table_whole(shuffles_of, job):
     shuffles = shuffles_of(job)
     assert shuffles and not any("item_id#" in columns and "impression_index#" in columns for columns, _ in shuffles)
