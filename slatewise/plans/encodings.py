@@ -97,11 +97,14 @@ def target_mean_encoding(spark: SparkSession, data: str) -> DataFrame:
     """Give each masked test candidate the training click rate and mean price of its categories."""
     train, test, metadata = read_tables(spark, data, "train_log", "test_log", "item_metadata")
     stars = materialize(item_quality(metadata).select("item_id", "star"))
-    context = ("platform", "device", "country")
-    fitting = training_candidates(split_location(train), stars, context)
-    masked = narrow_lists(priced_lists(split_location(prediction_targets(test))), *context)
+    fitting = training_candidates(split_location(train), stars, ["platform", "device", "country"])
     means = features.LABEL_MEANS | features.PRICE_MEANS
-    encoded = encoders.mean_encode(price_rank(described_candidates(masked, stars)), encoders.fit_means(fitting, means))
+    by_list = encoders.fit_means(fitting, means)
+    # These have a row per slot or star class at most. The other means are joined before the lists are expanded.
+    by_position = {key: F.broadcast(by_list.pop(key)) for key in ("price_rank", "impression_index", "star")}
+    masked = encoders.mean_encode(priced_lists(split_location(prediction_targets(test))), by_list)
+    masked = narrow_lists(masked, *[name for name, (key, _) in means.items() if key in by_list])
+    encoded = encoders.mean_encode(price_rank(described_candidates(masked, stars)), by_position)
     return encoded.select(*CANDIDATE_KEY, "item_id", *means)
 
 
