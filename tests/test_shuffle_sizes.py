@@ -108,3 +108,9 @@ def test_lists_meet_a_large_item_table_whole(shuffles_of, job):
     shuffles = shuffles_of(job)
     assert shuffles and not any("item_id#" in columns and "impression_index#" in columns for columns, _ in shuffles)
     assert not any("item_id#" in columns and "label#" in columns for columns, _ in shuffles)
+
+
+def test_the_feature_state_is_fitted_without_shuffling_lists_or_candidates(shuffles_of):
+    shuffled = [columns for columns, _ in shuffles_of("later_log_coverage")]
+    assert shuffled and not any("item_list#" in columns for columns in shuffled)
+    assert not any("item_id#" in columns and "impression_index#" in columns for columns in shuffled)
