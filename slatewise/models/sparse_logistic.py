@@ -1,23 +1,28 @@
 """Logistic regression on indicator inputs whose coefficients are a table, for vocabularies of any size.
 
 MLlib keeps the coefficients, and some twenty vectors as long, in the driver. Here every such vector is a column of a
-table with one row per feature. A shard of examples gets the coefficients that it needs by a join, once each however
-common the feature is, and returns its part of the gradient. L-BFGS then needs only the inner products of those vectors
-(Chen, Wang and Zhou, 2014), so the driver sees a small matrix of fixed size and answers with a few factors.
+table with one row per block of features. A shard of examples gets the coefficients that it needs by a join, once each
+however common the feature is, and returns its part of the gradient. L-BFGS then needs only the inner products of those
+vectors (Chen, Wang and Zhou, 2014), so the driver sees a small matrix of fixed size and answers with a few factors.
+
+Each pass adds a table of its own. All are partitioned alike, so the earlier ones are never shuffled or written again.
+They are kept as RDDs, since a query over twenty cached tables takes longer to plan than a pass takes to run.
 """
 
-import json
 import logging
 import math
 import sys
-from collections.abc import Iterator
+from collections import deque
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark import RDD, StorageLevel, cloudpickle
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from slatewise.functions.numeric import or_zero, sigmoid
@@ -32,7 +37,9 @@ MAX_PASSES = 500
 
 _MEMORY = 20
 _SUFFICIENT_DECREASE = 1e-4
-_HISTORY = ("points", "gradients")
+_BLOCK_FEATURES = 4_096
+_BLOCKS_PER_TASK = 64
+_HISTORY = ("coefficient", "gradient")
 _DERIVATIVES = ("gradient", "curvature", "loss")
 
 _log = logging.getLogger(__name__)
@@ -54,27 +61,41 @@ def _shard_derivatives(examples: pa.Table, supplied: pa.Table) -> pa.Table:
     chance, loss = (1 + np.tanh(margin / 2)) / 2, np.zeros(len(features))
     loss[0] = counts @ np.logaddexp(0, margin) - positives @ margin
     sums = [np.bincount(columns, each[rows]) for each in (counts * chance - positives, counts * chance * (1 - chance))]
-    return pa.table([features, *sums, loss], ["feature", *_DERIVATIVES])
+    return pa.table([features, supplied["coefficient"], *sums, loss], ["feature", "coefficient", *_DERIVATIVES])
+
+
+def _placed(blocks: DataFrame, pass_no: int, n_tasks: int) -> RDD:
+    """A table from ``_in_blocks``, kept where all others with as many tasks have the same blocks."""
+
+    def entry(row: Row) -> tuple[int, tuple[int, dict]]:
+        arrays = {name: values if name == "feature" else np.array(values) for name, values in row.asDict().items()}
+        return row.block, (pass_no, arrays)
+
+    return blocks.rdd.map(entry).partitionBy(n_tasks).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _together(placed: Sequence[RDD]) -> RDD:
+    """Per block, its columns in each of these tables, oldest first."""
+    grouped = reduce(RDD.union, placed).groupByKey(placed[0].getNumPartitions())
+    return grouped.values().map(lambda entries: [arrays for _, arrays in sorted(entries)])
+
 
+def _history(points: Sequence[dict]) -> list[np.ndarray]:
+    return [np.column_stack([point[name] for point in points]) for name in _HISTORY]
 
-def _partial_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _partial_products(points: Sequence[dict]) -> np.ndarray:
     """The inner products of the past steps, their changes of the gradient and the gradient itself; and last the loss.
 
     Each feature is scaled to a curvature of one, so that rare and common ones converge alike.
     """
-    sums = 0
-    for batch in batches:
-        points, gradients = (batch[name].flatten().to_numpy().reshape(len(batch), -1) for name in _HISTORY)
-        root = np.sqrt(batch["curvature"].to_numpy())[:, None]
-        basis = np.hstack([np.diff(points) * root, np.diff(gradients) / root, gradients[:, -1:] / root])
-        sums = sums + np.append(basis.T @ basis, batch["loss"].to_numpy().sum())
-    if np.ndim(sums):
-        yield pa.record_batch([np.arange(len(sums)), sums], ["cell", "amount"])
-
-
-def _measure(state: DataFrame) -> tuple[np.ndarray, float]:
-    parts = state.drop("feature").mapInArrow(_partial_products, "cell bigint, amount double")
-    *products, loss = (amount for _, amount in sorted(parts.groupBy("cell").sum("amount").collect()))
+    (coefficients, gradients), root = _history(points), np.sqrt(points[-1]["curvature"])[:, None]
+    basis = np.hstack([np.diff(coefficients) * root, np.diff(gradients) / root, gradients[:, -1:] / root])
+    return np.append(basis.T @ basis, points[-1]["loss"])
+
+
+def _measure(points: Sequence[RDD]) -> tuple[np.ndarray, float]:
+    *products, loss = _together(points).map(_partial_products).sum()
     return np.reshape(products, (math.isqrt(len(products)), -1)), loss
 
 
@@ -93,37 +114,42 @@ def _direction(products: np.ndarray) -> np.ndarray:
     return factors
 
 
-def _moved(factors: np.ndarray) -> Column:
-    """The latest point plus that combination of the basis, in terms of the stored points and gradients."""
+def _coefficients(names: RDD, points: Sequence[RDD], of_block: Callable[[Sequence[dict]], np.ndarray]) -> DataFrame:
+    """A row (feature, coefficient) for each of the values that ``of_block`` finds from a block's points."""
+    blocks = _together([names, *points]).map(lambda block: (block[0]["feature"], of_block(block[1:]).tolist()))
+    listed = blocks.toDF("feature array<string>, coefficient array<double>")
+    return listed.select(F.inline(F.arrays_zip("feature", "coefficient")))
+
 
-    def combined(column: str, of_differences: np.ndarray, of_last: float) -> Column:
-        weights = np.append(0, of_differences) - np.append(of_differences, -of_last)
-        listed = F.from_json(F.lit(json.dumps(weights.tolist())), "array<double>")
-        return F.aggregate(F.zip_with(column, listed, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+def _moved(points: Sequence[dict], factors: np.ndarray) -> np.ndarray:
+    """A block's coefficients at the latest point plus that combination of the basis."""
 
-    steps, changes = np.split(factors[:-1], 2)
-    return combined("points", steps, 1.0) + combined("gradients", changes, factors[-1]) / F.col("curvature")
+    def weights(of_differences: np.ndarray, of_last: float) -> np.ndarray:
+        return np.append(0, of_differences) - np.append(of_differences, -of_last)
 
+    (coefficients, gradients), (steps, changes) = _history(points), np.split(factors[:-1], 2)
+    return coefficients @ weights(steps, 1.0) + gradients @ weights(changes, factors[-1]) / points[-1]["curvature"]
 
-def _evaluated(state: DataFrame, coefficient: Column, shards: DataFrame, needs: DataFrame) -> DataFrame:
-    """The state with a further point, and the penalised loss and its derivatives there."""
-    trial = state.select("feature", *_HISTORY, coefficient.alias("coefficient"))
-    supplies = spread(needs.join(trial.select("feature", "coefficient"), "feature"), "shard")
-    layout = f"feature string, {', '.join(f'{name} double' for name in _DERIVATIVES)}"
+
+def _evaluated(trial: DataFrame, shards: DataFrame, needs: DataFrame) -> DataFrame:
+    """Each feature's coefficient with its part of the penalised loss, and the derivatives of that loss."""
+    supplies = spread(needs.join(trial, "feature"), "shard")
+    layout = f"feature string, coefficient double, {', '.join(f'{name} double' for name in _DERIVATIVES)}"
     parts = shards.groupBy("shard").cogroup(supplies.groupBy("shard")).applyInArrow(_shard_derivatives, layout)
-    totals = parts.groupBy("feature").agg(*[F.sum(name).alias(name) for name in _DERIVATIVES])
+    sums = [F.sum(name).alias(name) for name in _DERIVATIVES]
+    totals = parts.groupBy("feature").agg(F.max("coefficient").alias("coefficient"), *sums)
     penalty, point = (F.col("feature") != INTERCEPT).cast("double"), F.col("coefficient")
+    added = {"gradient": penalty * point, "curvature": 1, "loss": penalty * point * point / 2}
+    return totals.withColumns({name: F.col(name) + term for name, term in added.items()})
 
-    def remembered(column: str, newest: Column) -> Column:
-        return F.array_append(F.slice(column, F.greatest(F.size(column) - _MEMORY, F.lit(0)) + 1, _MEMORY), newest)
 
-    return totals.join(trial, "feature").select(
-        "feature",
-        remembered("points", point).alias("points"),
-        remembered("gradients", F.col("gradient") + penalty * point).alias("gradients"),
-        (F.col("curvature") + 1).alias("curvature"),
-        (F.col("loss") + penalty * point * point / 2).alias("loss"),
-    )
+def _in_blocks(rows: DataFrame, n_blocks: int, *totals: str) -> DataFrame:
+    """Per ``block`` of features: the sums of the columns ``totals``, and the others as arrays ordered by feature."""
+    listed = rows.drop("feature", *totals).columns
+    entries = F.sort_array(F.collect_list(F.struct("feature", *listed))).alias("entries")
+    blocks = rows.groupBy(F.pmod(F.hash("feature"), F.lit(n_blocks)).alias("block"))
+    packed = blocks.agg(entries, *[F.sum(name).alias(name) for name in totals])
+    return packed.select("block", *[f"entries.{name}" for name in ("feature", *listed)], *totals)
 
 
 def _minimise(examples: DataFrame, tolerance: float, max_passes: int) -> DataFrame:
@@ -136,25 +162,43 @@ def _minimise(examples: DataFrame, tolerance: float, max_passes: int) -> DataFra
     if positives in (0, n_rows):
         return needs.select("feature", odds.alias("coefficient")).distinct()
 
-    no_past = dict.fromkeys(_HISTORY, F.array().cast("array<double>"))
-    accepted, tried = RollingTable(), RollingTable()
-    with cached(spread(examples, "shard")) as shards:
-        state = accepted.store(_evaluated(needs.select("feature").distinct().withColumns(no_past), odds, shards, needs))
+    features = materialize(needs.select("feature").distinct())
+    n_blocks, cores = math.ceil(features.count() / _BLOCK_FEATURES), needs.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(min(n_blocks, cores), math.ceil(n_blocks / _BLOCKS_PER_TASK))
+    # The first of these holds no remembered point, so it takes the next trial.
+    tables = deque(RollingTable() for _ in range(_MEMORY + 2))
+    with cached(spread(examples, "shard")) as shards, ExitStack() as held:
+
+        def kept(blocks: DataFrame, pass_no: int) -> RDD:
+            held.callback((placed := _placed(blocks, pass_no, n_tasks)).unpersist)
+            return placed
+
+        def point_at(trial: DataFrame, pass_no: int) -> RDD:
+            blocks = _in_blocks(_evaluated(trial, shards, needs), n_blocks, "loss")
+            return kept(tables[0].store(blocks.drop("feature")), pass_no)
+
+        names = kept(_in_blocks(features, n_blocks), -1)
+        points = [point_at(features.withColumn("coefficient", odds), 0)]
+        tables.rotate()
         # All features of an example move at once, so they share the first step.
-        (products, loss), length = _measure(state), 1 / widest
-        for _ in range(max_passes):
+        (products, loss), length = _measure(points), 1 / widest
+        for pass_no in range(1, max_passes + 1):
             if products[-1, -1] <= tolerance * loss:
                 break
             factors = length * _direction(products)
-            trial = tried.store(_evaluated(state, _moved(factors), shards, needs))
-            measured = _measure(trial)
+            trial = point_at(_coefficients(names, points, partial(_moved, factors=factors)), pass_no)
+            measured = _measure([*points[-_MEMORY:], trial])
             if measured[1] <= loss + _SUFFICIENT_DECREASE * products[-1] @ factors:
-                state, (products, loss), length, accepted, tried = trial, measured, 1.0, tried, accepted
+                for forgotten in points[:-_MEMORY]:
+                    forgotten.unpersist()
+                points, (products, loss), length = [*points[-_MEMORY:], trial], measured, 1.0
+                tables.rotate()
             else:
+                trial.unpersist()
                 length /= 2
         else:
             _log.warning("The logistic model has not converged after %d passes", max_passes)
-    return state.select("feature", F.element_at("points", -1).alias("coefficient"))
+        return materialize(_coefficients(names, points[-1:], lambda latest: latest[0]["coefficient"]))
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from pyspark.ml.feature import CountVectorizer
 
 from slatewise.models import sparse_logistic
 from slatewise.models.sparse_logistic import INTERCEPT, SparseLogistic
+from slatewise.sources.folders import RollingTable
 
 
 @pytest.fixture(scope="module")
@@ -48,3 +49,17 @@ def test_unseen_null_and_repeated_names_add_nothing(spark):
 def test_one_class_alone_sets_only_the_intercept(ratings):
     coefficients = SparseLogistic.fit(ratings.where("label = 1"), "names").coefficients.where("coefficient != 0")
     assert [(row.feature, row.coefficient > 5) for row in coefficients.collect()] == [(INTERCEPT, True)]
+
+
+def test_a_pass_writes_only_its_own_point_however_many_are_remembered(ratings, monkeypatch):
+    sizes, store = [], RollingTable.store
+
+    def measured(table, rows):
+        sizes.append((stored := store(table, rows)).toArrow().combine_chunks().nbytes)
+        return stored
+
+    monkeypatch.setattr(RollingTable, "store", measured)
+    monkeypatch.setattr(sparse_logistic, "_MEMORY", 2)
+    model = SparseLogistic.fit(ratings, "names", max_passes=4)
+    assert len(sizes) == 5 and max(sizes) < 1.1 * min(sizes)
+    assert model.coefficients.count() == ratings.selectExpr("explode(names)").distinct().count() + 1
