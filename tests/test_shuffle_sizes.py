@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from slatewise.models import incremental, likes
 from slatewise.operators import frames, slates
 from slatewise.operators.candidates import shown_lists
+from slatewise.operators.encoders import item_dictionary
 from slatewise.plans import rating_models
 from slatewise.plans.catalog import JOBS
 from slatewise.sources import folders
@@ -114,3 +115,9 @@ def test_the_feature_state_is_fitted_without_shuffling_lists_or_candidates(shuff
     shuffled = [columns for columns, _ in shuffles_of("later_log_coverage")]
     assert shuffled and not any("item_list#" in columns for columns in shuffled)
     assert not any("item_id#" in columns and "impression_index#" in columns for columns in shuffled)
+
+
+def test_first_mentions_are_found_without_sorting_all_mentions(spark, small, shuffles_of, capsys):
+    item_dictionary(read_table(spark, small, "train_log"))
+    plan = capsys.readouterr().out
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
