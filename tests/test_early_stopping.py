@@ -73,6 +73,38 @@ def test_a_few_passes_fit_many_trees_as_one_pass_per_tree_would(rows, monkeypatc
     assert len(passes) <= 8
 
 
+def test_late_passes_work_only_on_rows_whose_leaves_moved_and_find_the_same_values(spark, monkeypatch):
+    # Only the small leaves have anything to learn: half of the other rows are clicks, as their margin says.
+    routed = spark.range(3_000, numPartitions=2).selectExpr(
+        "id % 3 = 0 AS validates",
+        "int(id < 60 OR id % 2 = 0) AS label",
+        "0D AS _margin",
+        "array_repeat(int(id < 60), 8) AS _leaves",
+    )
+    batches, sizes, derivatives = routed.toArrow().to_batches(), [], leaf_fitting._derivatives
+
+    def in_this_process(_, add, *shape):
+        sizes.append([])
+        add(sums := np.zeros(shape), batches)
+        return sums
+
+    def counted(*given):
+        sizes[-1].append(len(given[-1]))
+        return derivatives(*given)
+
+    monkeypatch.setattr(leaf_fitting, "total", in_this_process)
+    monkeypatch.setattr(leaf_fitting, "_derivatives", counted)
+    values, _ = leaf_fitting.fit_leaves(routed, 8, 2, 0.02)
+    *worked, _ = map(sum, sizes)
+
+    expected = np.zeros((8, 2))
+    for _ in worked[1:]:
+        gradient, curvature = leaf_fitting._sums(routed, expected)
+        expected = np.round(0.02 * gradient / (curvature + 1) * (curvature >= 1), 6)
+    assert values.any() and values.tolist() == expected.tolist()
+    assert worked[0] == 2_000 and 0 < worked[-1] < 200
+
+
 def test_validation_labels_end_the_training_but_are_not_learnt(rows, fitted):
     contrary = rows.withColumn("label", F.when(F.col("held_out"), 1 - F.col("label")).otherwise(F.col("label")))
     model, history = fit(contrary, patience=3, max_rounds=100)
