@@ -45,6 +45,12 @@ def test_a_network_s_weights_are_shuffled_as_they_are_and_not_as_sums(shuffles_o
     assert any("uses#" in columns for columns in by_feature) and not any("sum#" in columns for columns in by_feature)
 
 
+def test_a_network_s_stored_weights_are_shuffled_for_a_join_only_to_score(shuffles_of):
+    shuffles = shuffles_of("rating_neural_model")
+    by_feature = [columns for columns, keys in shuffles if keys.startswith("hashpartitioning(feature")]
+    assert sum("weights#" in columns and "uses#" not in columns for columns in by_feature) == 1
+
+
 def test_large_trials_run_one_after_the_other(spark, small, monkeypatch):
     steps = []
 
